@@ -1,0 +1,112 @@
+"""Small relational building blocks that the analyses share.
+
+Nothing here, or anywhere else in the library, forces a broadcast. Spark broadcasts a side only
+after checking its size, from file sizes or at run time, and otherwise shuffles both sides.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from clickloom.functions.ratios import safe_ratio
+from clickloom.functions.values import ColumnLike, as_column
+
+
+def literal_rows(
+    spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str
+) -> DataFrame:
+    """A table of constants that, unlike `createDataFrame`, needs no Python worker to be read."""
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    text = json.dumps([dict(zip(schema.names, row)) for row in rows])
+    records = F.from_json(F.lit(text), T.ArrayType(schema))
+    return spark.range(1, numPartitions=1).select(F.inline(records))
+
+
+def record(**fields: ColumnLike) -> Column:
+    """A struct with the given field names."""
+    return F.struct(*[as_column(value).alias(name) for name, value in fields.items()])
+
+
+def as_rows(records: Iterable[Column]) -> Column:
+    """A generator that turns each input row into one output row per struct."""
+    return F.inline(F.array(*records))
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
+def stack(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
+    """The union of the parts, with each one's name in a leading column called `label`."""
+    return union_all(part.select(F.lit(name).alias(label), "*") for name, part in parts.items())
+
+
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """An equi-join in which null equals null. The key columns are those of `left`.
+
+    Unless one is broadcast, both sides are shuffled right before such a join. That is the shape in
+    which adaptive execution can split a hot key over several tasks.
+    """
+    renamed = {key: f"_right_{key}" for key in keys}
+    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[ColumnLike]) -> DataFrame:
+    """The rows whose key also occurs in `others`. Null equals null."""
+    return _filter_by_keys(rows, others, keys, "left_semi")
+
+
+def lacking_keys(rows: DataFrame, others: DataFrame, keys: Sequence[ColumnLike]) -> DataFrame:
+    """The rows whose key does not occur in `others`. Null equals null."""
+    return _filter_by_keys(rows, others, keys, "left_anti")
+
+
+def with_totals(rows: DataFrame, by: Sequence[str] = (), **aggregates: Column) -> DataFrame:
+    """Add aggregates over each row's group, or over all rows if `by` is empty.
+
+    A window would sort every group, however large, in one task; this aggregates and joins back.
+    """
+    if by:
+        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        return join_on(rows, rows.groupBy(*by).agg(*named), by)
+    overall = rows.agg(record(**aggregates)).scalar()
+    return rows.withColumn("_totals", overall).select(*rows.columns, "_totals.*")
+
+
+def share_of_total(
+    rows: DataFrame, count: str, by: Sequence[str] = (), name: str = "share"
+) -> DataFrame:
+    """Add each row's share of the sum of `count` within its group."""
+    totalled = with_totals(rows, by, _whole=F.sum(count))
+    return totalled.withColumn(name, safe_ratio(count, "_whole")).drop("_whole")
+
+
+def by_volume(count: str, label: str) -> list[Column]:
+    """The order of every ranking: largest first, ties by label, a null label last."""
+    return [F.desc(count), F.asc_nulls_last(label)]
+
+
+def top_k(
+    rows: DataFrame, k: int, order: Sequence[ColumnLike], by: Sequence[str] = ()
+) -> DataFrame:
+    """The first `k` rows of each group, numbered from 1 in `place`.
+
+    Spark applies the limit within each task first, so at most `k` rows per task and group move.
+    """
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= k)
+
+
+def _filter_by_keys(
+    rows: DataFrame, others: DataFrame, keys: Sequence[ColumnLike], how: str
+) -> DataFrame:
+    named = {f"_key_{index}": as_column(key) for index, key in enumerate(keys)}
+    other_keys = others.select(*[key.alias(name) for name, key in named.items()])
+    return rows.join(other_keys, [key.eqNullSafe(F.col(name)) for name, key in named.items()], how)
