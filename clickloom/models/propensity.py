@@ -12,7 +12,7 @@ from clickloom.functions.params import event_param
 from clickloom.functions.values import is_event, is_missing, site_section
 from clickloom.models.conversion import magnitude, train_and_score, trait
 from clickloom.operators.relational import record
-from clickloom.sources.layouts import SESSION_KEY
+from clickloom.sources.layouts import SESSION_KEY, session_rows
 
 
 def session_examples(events: DataFrame, goal: str = PURCHASE) -> DataFrame:
@@ -28,7 +28,7 @@ def session_examples(events: DataFrame, goal: str = PURCHASE) -> DataFrame:
         "logged_in": F.when(~is_missing("login_id"), True),
     }
     return (
-        events.where(F.col("in_session") & F.col("event_micros").isNotNull())
+        session_rows(events, "event_micros")
         .groupBy(*SESSION_KEY)
         .agg(
             F.min("event_date").alias("first_date"),

@@ -23,7 +23,7 @@ from clickloom.operators.ordering import reach_in_order
 from clickloom.operators.relational import as_rows, join_on, literal_rows, record
 from clickloom.operators.rollups import step_column, step_label
 from clickloom.runtime import materialize
-from clickloom.sources.layouts import SESSION_KEY
+from clickloom.sources.layouts import SESSION_KEY, session_rows
 
 # Visit, product view, cart, checkout, payment and purchase.
 MACRO_STAGES = (1, 2, 4, 5, 7, 8)
@@ -246,10 +246,8 @@ def ordered_funnel(events: DataFrame, steps: Sequence[str]) -> DataFrame:
     if len(set(steps)) < len(steps):
         raise ValueError(f"An ordered funnel names each event once: {steps}")
     position = F.array_position(F.lit(list(steps)), F.col("event_name"))
-    timed = events.where(F.col("in_session") & F.col("event_micros").isNotNull())
-    marks = timed.where(F.col("event_name").isin(*steps)).withColumns(
-        {"step": position - 1, "detail": F.lit(0)}
-    )
+    timed = session_rows(events.where(F.col("event_name").isin(*steps)), "event_micros")
+    marks = timed.withColumns({"step": position - 1, "detail": F.lit(0)})
     reached = reach_in_order(marks, SESSION_KEY, len(steps))
 
     def outcome(step: int) -> Column:

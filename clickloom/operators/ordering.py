@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.times import MINUTE
 from clickloom.functions.values import ColumnLike, as_column
+from clickloom.operators.relational import record
 
 SLICE = "_slice"
 SLICE_WIDTH = 10 * MINUTE
 
 
 def time_slice(micros: ColumnLike = "event_micros", width: int = SLICE_WIDTH) -> Column:
-    return F.floor(as_column(micros) / width)
+    """The number of the slice that holds a time. Rows without a time share the lowest one."""
+    return F.coalesce(F.floor(as_column(micros) / width), F.lit(-(2**63)))
 
 
 def with_preceding(
@@ -41,38 +43,34 @@ def with_preceding(
     Neither that time nor the keys may be null.
     """
     sums, latest = sums or {}, latest or {}
-    sliced = rows.withColumn(SLICE, time_slice(order[0], width))
-    rank = [as_column(column).alias(f"rank_{index}") for index, column in enumerate(order)]
+    sliced = rows.withColumn(SLICE, time_slice(order[0], width)).repartition(*keys, SLICE)
+    earlier_rows = _rows_before(Window.partitionBy(*keys, SLICE).orderBy(*order))
+    within_slice = record(
+        **{name: F.sum(value).over(earlier_rows) for name, value in sums.items()},
+        **{name: F.last(value, True).over(earlier_rows) for name, value in latest.items()},
+    )
+
+    rank = {f"rank_{index}": column for index, column in enumerate(order)}
     summaries = sliced.groupBy(*keys, SLICE).agg(
         *[F.sum(value).alias(name) for name, value in sums.items()],
         *[
-            F.max(F.when(value.isNotNull(), F.struct(*rank, value.alias("value")))).alias(name)
+            F.max(F.when(value.isNotNull(), record(**rank, value=value))).alias(name)
             for name, value in latest.items()
         ],
     )
-
     earlier_slices = _rows_before(Window.partitionBy(*keys).orderBy(SLICE))
-    carried = summaries.select(
-        *keys,
-        SLICE,
-        F.struct(
-            *[F.sum(name).over(earlier_slices).alias(name) for name in sums],
-            *[F.max(name).over(earlier_slices)["value"].alias(name) for name in latest],
-        ).alias("_carried"),
+    before_slice = record(
+        **{name: F.sum(name).over(earlier_slices) for name in sums},
+        **{name: F.max(name).over(earlier_slices)["value"] for name in latest},
     )
 
-    earlier_rows = _rows_before(Window.partitionBy(*keys, SLICE).orderBy(*order))
-    carry, zero = F.col("_carried"), F.lit(0)
-    return sliced.join(carried, [*keys, SLICE]).select(
+    carried = summaries.select(*keys, SLICE, before_slice.alias("_far"))
+    joined = sliced.withColumn("_near", within_slice).join(carried, [*keys, SLICE])
+    near, far, zero = F.col("_near"), F.col("_far"), F.lit(0)
+    return joined.select(
         *rows.columns,
-        *[
-            (F.nvl(F.sum(value).over(earlier_rows), zero) + F.nvl(carry[name], zero)).alias(name)
-            for name, value in sums.items()
-        ],
-        *[
-            F.nvl(F.last(value, ignorenulls=True).over(earlier_rows), carry[name]).alias(name)
-            for name, value in latest.items()
-        ],
+        *[(F.nvl(near[name], zero) + F.nvl(far[name], zero)).alias(name) for name in sums],
+        *[F.nvl(near[name], far[name]).alias(name) for name in latest],
     )
 
 

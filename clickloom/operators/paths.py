@@ -16,7 +16,7 @@ from clickloom.functions.values import is_event, without_query
 from clickloom.operators.ordering import with_preceding
 from clickloom.operators.relational import as_rows, join_on, record
 from clickloom.runtime import materialize
-from clickloom.sources.layouts import SESSION_KEY
+from clickloom.sources.layouts import SESSION_KEY, session_rows
 
 # The pages and links that one task solves together; about 50 MB of numbers.
 BLOCK_SIZE = 2_000_000
@@ -31,12 +31,10 @@ def page_moves(events: DataFrame, goal: str = PURCHASE) -> DataFrame:
     Pages are taken without their query. A null `from_page` is the start of a session, and a null
     `to_page` the conversion.
     """
+    relevant = session_rows(events.where(F.col("event_name").isin(PAGE_VIEW, goal)), "event_micros")
     page = F.when(is_event(PAGE_VIEW), without_query("page"))
-    moments = (
-        events.where(F.col("in_session") & F.col("event_micros").isNotNull())
-        .where(is_event(goal) | page.isNotNull())
-        .select(*SESSION_KEY, "event_micros", page.alias("to_page"))
-    )
+    moments = relevant.where(is_event(goal) | page.isNotNull())
+    moments = moments.select(*SESSION_KEY, "event_micros", page.alias("to_page"))
     converts = F.isnull("to_page")
     walks = with_preceding(
         moments.distinct(),

@@ -19,7 +19,7 @@ from clickloom.operators.ordering import SLICE, time_slice
 from clickloom.operators.relational import as_rows, record
 from clickloom.operators.rollups import event_counts
 from clickloom.operators.segments import is_artifact
-from clickloom.sources.layouts import EVENT_KEY, SESSION_KEY, Layout, canonical_columns
+from clickloom.sources.layouts import EVENT_KEY, SESSION_KEY, Layout, canonical_columns, session_rows
 from clickloom.sources.schemas import field_type
 
 # The fields that the analyses look for in each layout.
@@ -217,7 +217,7 @@ def session_integrity(sessions: DataFrame, limits: Limits = DEFAULT_LIMITS) -> D
 def session_anomalies(events: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The sessions without exactly one start, with one row or too many, or idle for too long."""
     instants = (
-        events.where("in_session")
+        session_rows(events)
         .groupBy(*SESSION_KEY, "event_micros", "event_date")
         .agg(F.count("*").alias("events"), F.count_if(is_event(SESSION_START)).alias("starts"))
         .withColumn(SLICE, time_slice())
@@ -290,7 +290,7 @@ def trusted_funnel(
     """
     revenue = F.when(is_event(goal), finite("value_usd"))
     distinct = (
-        events.where("in_session")
+        session_rows(events)
         .groupBy(*EVENT_KEY)
         .agg(
             F.count("*").alias("raw_events"),

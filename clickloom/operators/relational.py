@@ -58,14 +58,19 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[ColumnLike]) -> DataFrame:
-    """The rows whose key also occurs in `others`. Null equals null."""
-    return _filter_by_keys(rows, others, keys, "left_semi")
+def key_columns(rows: DataFrame, keys: Sequence[ColumnLike]) -> DataFrame:
+    """Only the keys of the rows, in the form that `having_keys` and `lacking_keys` take."""
+    return rows.select(*[as_column(key).alias(f"_key_{index}") for index, key in enumerate(keys)])
 
 
-def lacking_keys(rows: DataFrame, others: DataFrame, keys: Sequence[ColumnLike]) -> DataFrame:
-    """The rows whose key does not occur in `others`. Null equals null."""
-    return _filter_by_keys(rows, others, keys, "left_anti")
+def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[ColumnLike]) -> DataFrame:
+    """The rows whose key is among the `key_columns` in `wanted`. Null equals null."""
+    return rows.join(wanted, _same_keys(keys, wanted), "left_semi")
+
+
+def lacking_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[ColumnLike]) -> DataFrame:
+    """The rows whose key is not among the `key_columns` in `unwanted`. Null equals null."""
+    return rows.join(unwanted, _same_keys(keys, unwanted), "left_anti")
 
 
 def with_totals(rows: DataFrame, by: Sequence[str] = (), **aggregates: Column) -> DataFrame:
@@ -104,9 +109,6 @@ def top_k(
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
-def _filter_by_keys(
-    rows: DataFrame, others: DataFrame, keys: Sequence[ColumnLike], how: str
-) -> DataFrame:
-    named = {f"_key_{index}": as_column(key) for index, key in enumerate(keys)}
-    other_keys = others.select(*[key.alias(name) for name, key in named.items()])
-    return rows.join(other_keys, [key.eqNullSafe(F.col(name)) for name, key in named.items()], how)
+def _same_keys(keys: Sequence[ColumnLike], others: DataFrame) -> list[Column]:
+    pairs = zip(keys, others.columns, strict=True)
+    return [as_column(key).eqNullSafe(F.col(other)) for key, other in pairs]

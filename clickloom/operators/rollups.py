@@ -18,7 +18,7 @@ from clickloom.conventions import FIRST_VISIT, PURCHASE, SESSION_START
 from clickloom.functions.aggregates import earliest
 from clickloom.functions.params import param_keys
 from clickloom.functions.values import is_event, list_size
-from clickloom.sources.layouts import EVENT_KEY, SESSION_KEY
+from clickloom.sources.layouts import EVENT_KEY, SESSION_KEY, session_rows
 
 VISITOR = "visitor"
 
@@ -55,7 +55,7 @@ def session_table(
     if by_id_alone:
         grouped = events.groupBy("session_id")
     else:
-        grouped = events.where("in_session").groupBy(*SESSION_KEY)
+        grouped = session_rows(events).groupBy(*SESSION_KEY)
     is_new = F.bool_or(is_event(FIRST_VISIT))
     return grouped.agg(
         F.count("*").alias("events"),

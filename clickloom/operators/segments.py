@@ -32,7 +32,7 @@ from clickloom.operators.relational import (
     with_totals,
 )
 from clickloom.operators.rollups import step_column, step_label
-from clickloom.sources.layouts import SESSION_KEY
+from clickloom.sources.layouts import SESSION_KEY, session_rows
 
 # The dimension in which all sessions form a single, null segment.
 ALL = "all"
@@ -204,7 +204,7 @@ def new_returning_conversion(events: DataFrame, goal: str = PURCHASE) -> DataFra
     A session is new if it contains a first visit. A user can have sessions of both types.
     """
     decisive = F.when(F.col("event_name").isin(FIRST_VISIT, goal), F.col("event_name"))
-    visits = events.where("in_session").select(*SESSION_KEY, "user_key", decisive.alias("event_name"))
+    visits = session_rows(events).select(*SESSION_KEY, "user_key", decisive.alias("event_name"))
     typed = with_totals(visits.distinct(), SESSION_KEY, firsts=F.count_if(is_event(FIRST_VISIT)))
     visitor_type = F.when(F.col("firsts") > 0, "new").otherwise("returning")
 
@@ -248,7 +248,7 @@ def revenue_by_segment(
 
 def item_category_totals(events: DataFrame, steps: Sequence[str]) -> DataFrame:
     """Per `item_category`, the sessions in which each step carried an item of that category."""
-    entries = events.where(F.col("in_session") & F.col("event_name").isin(*steps)).select(
+    entries = session_rows(events.where(F.col("event_name").isin(*steps))).select(
         *SESSION_KEY, "event_name", F.explode("item_categories").alias("item_category")
     )
     visits = entries.groupBy(*SESSION_KEY, "item_category").agg(

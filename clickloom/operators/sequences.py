@@ -12,10 +12,10 @@ from clickloom.functions.times import SECOND
 from clickloom.functions.values import is_event
 from clickloom.operators.medians import exact_median
 from clickloom.operators.ordering import with_preceding
-from clickloom.operators.relational import having_keys, join_on, top_k
+from clickloom.operators.relational import join_on, top_k
 from clickloom.operators.rollups import event_counts, sum_events
 from clickloom.runtime import materialize
-from clickloom.sources.layouts import SESSION_KEY
+from clickloom.sources.layouts import SESSION_KEY, session_rows
 
 EVENT_ORDER = ("event_micros", "event_name")
 
@@ -55,7 +55,7 @@ def session_shapes(events: DataFrame, k: int = 20, min_sessions: int = 2) -> Dat
     rank = [F.desc("sessions"), F.asc("length")]
     common = shapes.where(F.col("sessions") >= min_sessions)
     # The text of a shape only breaks ties, so whatever ties with one of the top is a contender.
-    contenders = having_keys(common, top_k(common, k, rank), ["sessions", "length"])
+    contenders = common.join(top_k(common, k, rank), ["sessions", "length"], "left_semi")
     contenders = contenders.select("example.*", "length", "sessions", "cookies")
 
     names = F.sort_array(F.collect_set(F.struct(*EVENT_ORDER)))["event_name"]
@@ -77,16 +77,16 @@ def page_load_triggers(events: DataFrame, roles: DataFrame, on_load: int = SECON
     """
     is_view, micros = F.col("event_name") == PAGE_VIEW, F.col("event_micros")
     staged = F.col("stage").isNotNull()
-    placed = events.where(F.col("in_session") & F.col("page").isNotNull() & micros.isNotNull())
-    relevant = placed.join(roles, "event_name", "left").where(is_view | staged)
+    relevant = session_rows(events, "page", "event_micros").join(roles, "event_name", "left")
     visit_key = [*SESSION_KEY, "page"]
     moments = with_preceding(
-        event_counts(relevant, [*visit_key, *EVENT_ORDER, "stage"]),
+        event_counts(relevant.where(is_view | staged), [*visit_key, *EVENT_ORDER, "stage"]),
         visit_key,
         [micros, ~is_view, "event_name"],
+        sums={"views": F.when(is_view, F.col("events"))},
         latest={"loaded": F.when(is_view, micros)},
     )
-    delay = F.when(is_view, 0).otherwise(F.try_subtract(micros, "loaded"))
+    delay = F.when(is_view, 0).when(F.col("views") > 0, F.try_subtract(micros, "loaded"))
     delays = moments.where(staged).withColumn("delay", delay)
     delays = materialize(sum_events(delays, ["event_name", "delay"]))
 
@@ -108,7 +108,7 @@ def source_consistency(events: DataFrame, goal: str = PURCHASE) -> DataFrame:
     source = F.when(F.col("event_micros").isNotNull(), F.col("source"))
     touch = F.when(source.isNotNull(), F.struct("event_micros", "source"))
     sessions = (
-        events.where("in_session")
+        session_rows(events)
         .groupBy(*SESSION_KEY)
         .agg(
             F.min(touch)["source"].alias("first_source"),
@@ -125,4 +125,4 @@ def source_consistency(events: DataFrame, goal: str = PURCHASE) -> DataFrame:
 
 
 def _named_moments(events: DataFrame) -> DataFrame:
-    return events.where("in_session").select(*SESSION_KEY, *EVENT_ORDER).dropna()
+    return session_rows(events, *EVENT_ORDER).select(*SESSION_KEY, *EVENT_ORDER)

@@ -6,12 +6,42 @@ examples. Where SQL can state a query's result, `sql/<name>.sql` does, for DuckD
 
 from __future__ import annotations
 
+import inspect
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "reports",
+    "storage",
+    "discovery",
+    "quality",
+    "trends",
+    "funnels",
+    "segments",
+    "retention",
+    "kpis",
+    "behaviour",
+    "streams",
+)
+
 _SQL = files(__name__) / "sql"
 _SHARED = "shared_views"
 
 
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name: the public functions of the modules in `TOPICS`."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.getmodule(function) is module and not name.startswith("_")
+    }
+
+
 def sql_names() -> list[str]:
     """The names of the queries whose result is also stated in SQL."""
     names = {file.name.removesuffix(".sql") for file in _SQL.iterdir()}

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickloom.functions.values import ColumnLike
-from clickloom.operators.relational import having_keys, lacking_keys, literal_rows
+from clickloom.operators.relational import having_keys, key_columns, lacking_keys, literal_rows
 from clickloom.runtime import cached
 from clickloom.sources.files import Folder, Journal, Record
 from clickloom.sources.parquet import write_parquet
@@ -95,7 +95,7 @@ class IncrementalTable:
             return
         with cached(rows):
             stored = self.read(self.partitions_of(rows))
-            self.append(lacking_keys(rows, stored, keys), progress)
+            self.append(lacking_keys(rows, key_columns(stored, keys), keys), progress)
 
     def upsert(
         self,
@@ -113,12 +113,15 @@ class IncrementalTable:
         if not self.exists:
             self.append(rows, progress)
             return
-        with cached(rows), cached(having_keys(self._may_hold(rows, keys), rows, keys)) as stored:
-            merged = rows if combine is None else combine(stored.unionByName(rows))
-            merged = merged.select(*stored.columns)
-            touched = self.partitions_of(_differing_rows(stored, merged))
-            kept = lacking_keys(self.read(touched), rows, keys)
-            self._commit(kept.unionByName(self._within(merged, touched)), touched, progress)
+        with cached(rows), cached(key_columns(rows, keys)) as wanted:
+            # Counting fills the cache, whose true size then decides whether the keys are broadcast.
+            wanted.count()
+            holders = self.read(self._holding(rows, wanted, keys))
+            with cached(having_keys(holders, wanted, keys)) as stored:
+                merged = rows if combine is None else combine(stored.unionByName(rows))
+                touched = self.partitions_of(_differing_rows(stored, merged))
+                kept = lacking_keys(self.read(touched), wanted, keys)
+                self._commit(kept.unionByName(self._within(merged, touched)), touched, progress)
 
     def compact(self, max_folders: int = 1) -> None:
         """Rewrite the partitions that appends have spread over more than `max_folders` folders."""
@@ -137,10 +140,13 @@ class IncrementalTable:
     def _state(self) -> Record:
         return self._journal.current or {}
 
-    def _may_hold(self, rows: DataFrame, keys: Sequence[ColumnLike]) -> DataFrame:
-        key_names = [key for key in keys if isinstance(key, str)]
-        partitions = self.partitions_of(rows)
-        return self.read(partitions if self.partition_by in key_names or not partitions else None)
+    def _holding(self, rows: DataFrame, wanted: DataFrame, keys: Sequence[ColumnLike]) -> set[str]:
+        """The partitions that can hold the wanted keys. Looking for them reads only key columns."""
+        if self.partition_by is None:
+            return {_NO_VALUE}
+        if self.partition_by in [key for key in keys if isinstance(key, str)]:
+            return self.partitions_of(rows)
+        return self.partitions_of(having_keys(self.read(), wanted, keys))
 
     def _within(self, rows: DataFrame, partitions: set[str]) -> DataFrame:
         if self.partition_by is None:

@@ -7,11 +7,11 @@ and one shard per day. Operators see neither: they work on canonical events, wit
     event_micros        when the event happened, in microseconds since 1970
     event_name          what happened
     event_id            a flat table's id; in an export, which has none, the event key
-    login_id, cookie_id the two identities; a flat table has no cookies, so that column is empty
+    login_id, cookie_id the two identities; in a flat table, all sessions share an empty cookie
     user_key            the login id or, without one, the cookie
     first_touch_micros  when the cookie was first seen
     session_id          as delivered; in an export it is unique only together with the cookie
-    in_session          whether the row has a complete session key
+    in_session          whether the row has both a session id and a cookie
     engaged             whether the row marks its session as engaged
     page, source, device, browser, country, state, platform
     params              the list of parameters, for `clickloom.functions.params`
@@ -91,6 +91,12 @@ def canonical_events(table: DataFrame, window: DateWindow | None = None) -> Data
     return rows.select(*canonical_columns(table.schema).values())
 
 
+def session_rows(events: DataFrame, *required: str) -> DataFrame:
+    """The canonical events that are in a session and have a value in each `required` column."""
+    # Spark expands a null test on a parameter into one per level of nesting, but not `dropna`.
+    return events.dropna(subset=[*SESSION_KEY, *required])
+
+
 def normalize_events(table: DataFrame) -> DataFrame:
     """Either layout as a flat table of eight columns, for tools that read only that layout.
 
@@ -154,18 +160,18 @@ def _export_columns(schema: T.StructType) -> dict[str, Column]:
 
 def _flat_columns(schema: T.StructType) -> dict[str, Column]:
     micros = _epoch_micros(F.col("created_at"), schema["created_at"].dataType)
-    login = _optional(schema, "user_id")
+    login, in_session = _optional(schema, "user_id"), ~is_missing("session_id")
     return {
         "event_date": utc_day(micros),
         "event_micros": micros,
         "event_name": F.col("event_type"),
         "event_id": _optional(schema, "id"),
         "login_id": login,
-        "cookie_id": F.lit(""),
+        "cookie_id": F.when(in_session, ""),
         "user_key": login,
         "first_touch_micros": F.lit(None).cast("bigint"),
         "session_id": F.col("session_id"),
-        "in_session": ~is_missing("session_id"),
+        "in_session": in_session,
         "engaged": F.lit(False),
         "page": _optional(schema, "uri"),
         "source": _optional(schema, "traffic_source"),
