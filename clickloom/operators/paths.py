@@ -61,32 +61,38 @@ def reach_probability(
     pages = materialize(_pages(moves))
     links = materialize(_links(moves, pages))
     block = _blocking(pages, links, block_size)
-    from_block, to_block = block("id", "tier"), block("to_id", "to_tier")
-    inner = links.where(from_block == to_block).select(from_block.alias("block"), "id", "to_id", "p")
-    outer = links.where(from_block != to_block)
+    links = links.withColumn("block", block("from_id", "from_tier"))
+    is_inner = F.col("block") == block("to_id", "to_tier")
+    inner = links.where(is_inner).select("block", "from_id", "to_id", "p")
 
     direct = pages.select(block("id", "tier").alias("block"), "id", "moves", *_ENDS)
     boundary, settled_before = direct, -1.0
     while True:
         blocks = boundary.groupBy("block").cogroup(inner.groupBy("block"))
-        chances = materialize(
-            blocks.applyInArrow(_block_solver(), "id bigint, converts double, exits double")
-        )
+        chances = blocks.applyInArrow(_block_solver(), "id bigint, converts double, exits double")
+        chances = materialize(chances)
         known = F.col("converts") + F.col("exits")
         error, settled = chances.agg(F.max(1 - known), total(known)).first()
         # A pass that settles nothing more has reached the limit of floating point.
         if (error or 0) <= tolerance or settled <= settled_before:
-            return pages.drop(*_ENDS).join(chances, "id").select(
-                "page", "moves", F.least("converts", F.lit(1.0)).alias("probability")
-            )
-        beyond = join_on(outer, chances.withColumnRenamed("id", "to_id"), ["to_id"], "inner").select(
-            from_block.alias("block"),
-            "id",
-            *[(F.col("p") * F.col(end)).alias(end) for end in _ENDS],
-        )
-        boundary = direct.unionByName(beyond, allowMissingColumns=True).groupBy("block", "id")
-        boundary = boundary.agg(*[F.sum(name).alias(name) for name in ("moves", *_ENDS)])
-        settled_before = settled
+            break
+        boundary, settled_before = _boundary(direct, links.where(~is_inner), chances), settled
+
+    probabilities = chances.select("id", F.least("converts", F.lit(1.0)).alias("probability"))
+    return pages.join(probabilities, "id").select("page", "moves", "probability")
+
+
+def _boundary(direct: DataFrame, outer_links: DataFrame, chances: DataFrame) -> DataFrame:
+    """Per page, the chances of ending either at once or by way of a page in another block."""
+    targets = join_on(outer_links, chances.withColumnRenamed("id", "to_id"), ["to_id"], "inner")
+    beyond = targets.select(
+        "block", F.col("from_id").alias("id"), *[(F.col("p") * F.col(e)).alias(e) for e in _ENDS]
+    )
+    return (
+        direct.unionByName(beyond, allowMissingColumns=True)
+        .groupBy("block", "id")
+        .agg(*[F.sum(name).alias(name) for name in ("moves", *_ENDS)])
+    )
 
 
 def _pages(moves: DataFrame) -> DataFrame:
@@ -111,11 +117,11 @@ def _pages(moves: DataFrame) -> DataFrame:
 
 def _links(moves: DataFrame, pages: DataFrame) -> DataFrame:
     """Per pair of pages, the chance `p` that a move from the first leads to the second."""
-    sources = pages.selectExpr("page AS from_page", "id", "tier", "moves AS all_moves")
+    sources = pages.selectExpr("page AS from_page", "id AS from_id", "tier AS from_tier", "moves AS n")
     targets = pages.selectExpr("page AS to_page", "id AS to_id", "tier AS to_tier")
     linked = join_on(moves.dropna(), sources, ["from_page"], "inner")
     linked = join_on(linked, targets, ["to_page"], "inner")
-    return linked.selectExpr("id", "tier", "to_id", "to_tier", "moves / all_moves AS p")
+    return linked.selectExpr("from_id", "from_tier", "to_id", "to_tier", "moves / n AS p")
 
 
 def _blocking(pages: DataFrame, links: DataFrame, block_size: int) -> Callable[[str, str], Column]:
@@ -141,7 +147,8 @@ def _block_solver(hubs: int = 200) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def solve(pages: pa.Table, links: pa.Table) -> pa.Table:
         pages = pages.sort_by("id")
         ids, p = pages["id"].to_numpy(), links["p"].to_numpy()
-        source, target = (np.searchsorted(ids, links[end].to_numpy()) for end in ("id", "to_id"))
+        source = np.searchsorted(ids, links["from_id"].to_numpy())
+        target = np.searchsorted(ids, links["to_id"].to_numpy())
         ends = np.column_stack([pages["converts"].to_numpy(), pages["exits"].to_numpy()])
 
         # A robot can circle a few pages millions of times, which sweeps would follow lap by lap.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickloom.dates import EMPTY_WINDOW, DateWindow
 from clickloom.functions.aggregates import total
 from clickloom.functions.ratios import safe_ratio
-from clickloom.functions.times import strict_date
+from clickloom.functions.times import strict_date, time_bucket
 from clickloom.operators.discovery import event_inventory
 from clickloom.operators.relational import stack
 from clickloom.operators.rollups import event_counts
@@ -93,8 +93,26 @@ def run_scan_requests(
         dataset: session_arrivals(canonical_events(scan_events(spark, tables[dataset], window)))
         for dataset, window in (windows or {default_dataset: EMPTY_WINDOW}).items()
     }
-    in_window = stack("dataset", arrivals).join(accepted, "dataset")
-    in_window = in_window.where(F.col("event_date").between(F.col("start"), F.col("end")))
+    steps = _requested_steps(stack("dataset", arrivals), accepted)
+    results = checked.join(steps, "request_id", "left").select(
+        "request_id",
+        "status",
+        "step_no",
+        F.col("event_name").alias("step"),
+        "sessions",
+        safe_ratio("reached", "sessions").alias("rate"),
+    )
+    return store(results, f"{output}/results", partition_by="request_id")
+
+
+def _requested_steps(arrivals: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each request's discovered steps, with the sessions that `reached` them and all `sessions`."""
+    months = F.expr("explode(sequence(trunc(start, 'month'), end, INTERVAL 1 MONTH))")
+    in_window = (
+        arrivals.withColumn("month", time_bucket("event_date", "month"))
+        .join(requests.where("start <= end").withColumn("month", months), ["dataset", "month"])
+        .where("event_date BETWEEN start AND end")
+    )
 
     def first_in_window(last_seen: str) -> Column:
         return total("sessions", F.isnull(last_seen) | (F.col(last_seen) < F.col("start")))
@@ -104,17 +122,8 @@ def run_scan_requests(
         first_in_window("event_seen").alias("reached"),
         first_in_window("session_seen").alias("begun"),
     )
-    steps = (
+    return (
         event_inventory(inventories, by=["request_id"])
         .withColumn("sessions", F.sum("begun").over(Window.partitionBy("request_id")))
         .where(F.col("step_no").isNotNull())
     )
-    results = checked.join(steps, "request_id", "left").select(
-        "request_id",
-        "status",
-        "step_no",
-        F.col("event_name").alias("step"),
-        "sessions",
-        safe_ratio("reached", "sessions").alias("rate"),
-    )
-    return store(results, f"{output}/results", partition_by="request_id")

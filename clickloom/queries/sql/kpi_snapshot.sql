@@ -2,7 +2,7 @@ WITH periods AS (FROM (VALUES ('week', 7), ('month', 30)) AS t(period, length)),
 figures AS (
     SELECT
         period,
-        ((SELECT max(day) FROM shop) - day) // length AS ago,
+        coalesce(((SELECT max(day) FROM shop) - day) // length, 0) AS ago,
         count(DISTINCT user_key)::DOUBLE AS active_users,
         count(DISTINCT user_key) FILTER (event_name = 'purchase') AS purchasers,
         count(DISTINCT (user_key, day)) FILTER (user_key IS NOT NULL) / length AS mean_dau,
@@ -13,7 +13,7 @@ figures AS (
             AS purchase_rate,
         count(*) FILTER (event_name = 'first_visit') AS new_sessions,
         count(*) FILTER (event_name = 'session_start') - new_sessions AS returning_sessions
-    FROM shop, periods GROUP BY period, length, ago
+    FROM periods LEFT JOIN shop ON true GROUP BY period, length, ago
 )
 SELECT
     period, metric,

@@ -73,15 +73,16 @@ def filter_window(table: DataFrame, window: DateWindow) -> DataFrame:
     The stored column is compared with constants of its own type, so the filter prunes partitions
     and reaches the Parquet reader.
     """
+    first, last = window.start.isoformat(), window.end.isoformat()
     if detect_layout(table.schema) is Layout.EXPORT:
         kind = table.schema["event_date"].dataType
-        separator = "-" if isinstance(kind, T.DateType) else ""
-        bounds = [day.isoformat().replace("-", separator) for day in (window.start, window.end)]
-        return table.where(F.col("event_date").between(*[F.lit(b).cast(kind) for b in bounds]))
+        if not isinstance(kind, T.DateType):
+            first, last = first.replace("-", ""), last.replace("-", "")
+        bounds = F.lit(first).cast(kind), F.lit(last).cast(kind)
+        return table.where(F.col("event_date").between(*bounds))
 
-    kind = table.schema["created_at"].dataType
-    start, after_end = F.lit(window.start), F.date_add(F.lit(window.end), 1)
-    created = F.col("created_at")
+    kind, created = table.schema["created_at"].dataType, F.col("created_at")
+    start, after_end = F.lit(first).cast("date"), F.date_add(F.lit(last).cast("date"), 1)
     return table.where((created >= _midnight(start, kind)) & (created < _midnight(after_end, kind)))
 
 

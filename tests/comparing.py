@@ -42,11 +42,11 @@ def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
+def assert_matches_sql(result: pa.Table, sql: str, data_dir: str | Path) -> None:
     with duckdb_over(data_dir) as connection:
         expected = connection.sql(sql).to_arrow_table()
-    assert result.columns == expected.column_names
-    assert_rows(result, rows_of(expected))
+    assert result.column_names == expected.column_names
+    assert_rows(rows_of(result), rows_of(expected))
 
 
 def _plain(value):
