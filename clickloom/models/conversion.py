@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from clickloom.functions.ratios import safe_ratio
 from clickloom.functions.values import ColumnLike, as_column
 from clickloom.operators.relational import literal_rows
+from clickloom.runtime import materialize
 from clickloom.sources.parquet import store, write_parquet
 
-TRAIT_SLOTS = 2**14
+SLOTS = 2**16
 # The penalty on each weight, as a number of examples. Rare traits stay near zero because of it.
-PRIOR_STRENGTH = 4.0
+PRIOR_STRENGTH = 10.0
 SCORE_BINS = 100_000
 
 
@@ -41,11 +42,19 @@ def train(examples: DataFrame, label: str) -> PipelineModel:
         examples.sparkSession, [([], 0.0), ([], 1.0)], "traits array<string>, label double"
     )
     labelled = examples.select("traits", F.col(label).cast("double").alias("label")).union(blanks)
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=TRAIT_SLOTS, binary=True)
+    # Most examples look alike, so the optimizer passes over the distinct ones with their counts.
+    distinct = materialize(labelled.groupBy("traits", "label").count())
+    size = distinct.agg(F.sum("count")).first()[0]
+
+    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=SLOTS, binary=True)
     regression = LogisticRegression(
-        family="binomial", regParam=PRIOR_STRENGTH / labelled.count(), standardization=False, tol=1e-4
+        family="binomial",
+        weightCol="count",
+        regParam=PRIOR_STRENGTH / size,
+        standardization=False,
+        tol=1e-4,
     )
-    return Pipeline(stages=[hashing, regression]).fit(labelled)
+    return Pipeline(stages=[hashing, regression]).fit(distinct)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -27,14 +27,14 @@ def session_examples(events: DataFrame, goal: str = PURCHASE) -> DataFrame:
         "first_visit": F.when(is_event(FIRST_VISIT), True),
         "logged_in": F.when(~is_missing("login_id"), True),
     }
-    return (
-        session_rows(events, "event_micros")
-        .groupBy(*SESSION_KEY)
-        .agg(
-            F.min("event_date").alias("first_date"),
-            F.bool_or(is_event(goal)).alias("purchased"),
-            F.array(*[trait(name, _at_start(sign)) for name, sign in signs.items()]).alias("traits"),
-        )
+    traits = [trait(name, _at_start(sign)) for name, sign in signs.items()]
+    # The combination is a trait too, which sets apart a robot whose every single trait is common.
+    profile = F.concat_ws("&", *traits)
+    sessions = session_rows(events, "event_micros").groupBy(*SESSION_KEY)
+    return sessions.agg(
+        F.min("event_date").alias("first_date"),
+        F.bool_or(is_event(goal)).alias("purchased"),
+        F.array(*traits, profile).alias("traits"),
     )
 
 

@@ -71,6 +71,16 @@ def health_score(coverage: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def zero_param_events(tallies: DataFrame) -> DataFrame:
+    """Per event, from `event_tallies`, the rows that fired without any parameter at all."""
+    bare = total("events", list_size("param_keys") == 0)
+    return tallies.groupBy("event_name").agg(
+        F.sum("events").alias("events"),
+        bare.alias("zero_params"),
+        safe_ratio(bare, F.sum("events")).alias("share"),
+    )
+
+
 def param_value_presence(events: DataFrame, expected_params: DataFrame) -> DataFrame:
     """Per expected parameter, the rows that have its key and those that also have a usable value.
 

@@ -21,6 +21,7 @@ from clickloom.operators.rollups import event_counts
 
 UNMAPPED = "unmapped"
 NEAR_DEAD_SHARE = 0.001
+MAX_NAMED_STEPS = 500
 
 
 def event_inventory(
@@ -60,6 +61,14 @@ def role_steps(
     return observed.select(step_no.alias("step_no"), "event_name", "event_role", "stage")
 
 
+def step_names(steps: DataFrame, at_most: int = MAX_NAMED_STEPS) -> list[str]:
+    """The steps' names in order, for the funnels that have columns per step."""
+    first = steps.orderBy("step_no").take(at_most + 1)
+    if len(first) > at_most:
+        raise ValueError(f"Over {at_most} steps do not fit in columns; step_funnel takes any number")
+    return [step.event_name for step in first]
+
+
 def assign_roles(inventory: DataFrame, roles: DataFrame) -> DataFrame:
     """Add `event_role` and `event_class`; both are 'unmapped' for a name the vocabulary lacks."""
     labels = ["event_role", "event_class"]

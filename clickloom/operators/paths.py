@@ -126,7 +126,7 @@ def _links(moves: DataFrame, pages: DataFrame) -> DataFrame:
 
 def _blocking(pages: DataFrame, links: DataFrame, block_size: int) -> Callable[[str, str], Column]:
     """A page's block, from its id and tier: one for the top tiers that fit, the rest by hash."""
-    tiers = pages.select("tier").union(links.select(F.least("tier", "to_tier")))
+    tiers = pages.select("tier").union(links.select(F.least("from_tier", "to_tier")))
     sizes = dict(tiers.groupBy("tier").count().collect())
     core_tier, core_size = 64, 0
     for tier in sorted(sizes, reverse=True):

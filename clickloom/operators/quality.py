@@ -13,7 +13,7 @@ from clickloom.conventions import PURCHASE, SAAS, SESSION_START
 from clickloom.functions.aggregates import count_unique, earliest, total
 from clickloom.functions.params import param_keys
 from clickloom.functions.ratios import safe_ratio
-from clickloom.functions.times import MINUTE
+from clickloom.functions.times import MINUTE, utc_day
 from clickloom.functions.values import finite, if_present, is_event, is_missing, list_size
 from clickloom.operators.ordering import SLICE, time_slice
 from clickloom.operators.relational import as_rows, record
@@ -111,23 +111,19 @@ def gate_verdicts(
 
     Missing login ids are only a 'NOTE' unless the site is a subscription product.
     """
-    row_defects = {
-        "null_cookie": F.isnull("cookie_id"),
-        "null_session": F.isnull("session_id"),
-        "zero_params": list_size(param_keys()) == 0,
-        "login_id": is_missing("login_id"),
-    }
-    distinct = events.groupBy(*EVENT_KEY, "in_session").agg(
+    distinct = events.groupBy(*EVENT_KEY).agg(
         F.count("*").alias("events"),
-        (F.count("*") - 1).alias("duplicates"),
-        *[F.count_if(defect).alias(name) for name, defect in row_defects.items()],
+        F.count_if(list_size(param_keys()) == 0).alias("zero_params"),
+        F.count_if(is_missing("login_id")).alias("login_id"),
     )
-    row_checks = ["duplicates", *row_defects]
-    sums = [total(name).alias(name) for name in ("events", *row_checks)]
-    size = F.when(F.col("in_session"), F.col("events"))
-    counts = distinct.groupBy(*SESSION_KEY, "in_session").agg(*sums)
-    counts = counts.agg(
+    sums = [total(name).alias(name) for name in ("events", "duplicates", "zero_params", "login_id")]
+    keyed = distinct.withColumn("duplicates", F.col("events") - 1).groupBy(*SESSION_KEY).agg(*sums)
+    no_cookie, no_session_id = F.isnull("cookie_id"), is_missing("session_id")
+    size = F.when(~no_cookie & ~no_session_id, F.col("events"))
+    counts = keyed.agg(
         *sums,
+        total("events", no_cookie).alias("null_cookie"),
+        total("events", no_session_id).alias("null_session"),
         F.count(size).alias("sessions"),
         F.count_if(size == 1).alias("single_event_sessions"),
         F.count_if(size > limits.session_events).alias("long_sessions"),
@@ -138,6 +134,7 @@ def gate_verdicts(
         verdict = F.when(safe_ratio(name, whole) > limit, otherwise).otherwise("PASS")
         return record(check_name=F.lit(name), failing=name, total=whole, verdict=verdict)
 
+    row_checks = ("duplicates", "null_cookie", "null_session", "zero_params", "login_id")
     checks = [
         *[check(name, "events", limits.defective_row_share) for name in row_checks],
         check("single_event_sessions", "sessions", limits.single_event_share),
@@ -168,6 +165,17 @@ def duplicates_by_event(deliveries: DataFrame) -> DataFrame:
     return counts.withColumn("surplus_share", safe_ratio("surplus", "events"))
 
 
+def delivery_lag(events: DataFrame) -> DataFrame:
+    """How many rows landed in a shard how many days after they happened, and the share in by then.
+
+    It tells how long to wait before a day's figures are final. Lags of years are wrong clocks.
+    """
+    lag = F.datediff("event_date", utc_day("event_micros"))
+    counts = event_counts(events.withColumn("lag_days", lag).where(lag.isNotNull()), ["lag_days"])
+    so_far = F.sum("events").over(Window.orderBy("lag_days"))
+    return counts.withColumn("arrived_share", so_far / F.sum("events").over(Window.partitionBy()))
+
+
 def event_key(schema: T.StructType) -> list[Column]:
     """The expressions that identify an event in a stored table with this schema."""
     return [canonical_columns(schema)[name] for name in EVENT_KEY]

@@ -38,16 +38,22 @@ def step_column(step: str) -> str:
     return f"s_{step_label(step)}"
 
 
+def step_flag(step: str) -> Column:
+    """1 on the rows of this event and 0 on all others."""
+    return is_event(step).cast("int")
+
+
 def session_table(
     events: DataFrame,
-    steps: Iterable[str] = (),
+    steps: Iterable[str] | None = (),
     dimensions: Iterable[str] = (),
     by_id_alone: bool = False,
 ) -> DataFrame:
-    """One row per session, with its size, time span, visitor type and the events it contains.
+    """One row per session, with its size, time span, visitor type and the steps it contains.
 
-    Each step gets a 0/1 column for which order and repeats do not matter. Each of the `dimensions`,
-    any column of `events`, becomes the session's earliest non-null value.
+    Each step gets a 0/1 column for which order and repeats do not matter, and `event_names` lists
+    those that the session has. If `steps` is None it lists all the session's distinct names instead.
+    Each of the `dimensions`, any column of `events`, becomes the session's earliest non-null value.
 
     Rows without a complete session key are left out. With `by_id_alone` nothing is: rows are then
     grouped by `session_id` whatever their cookie, and a null or empty id forms one session each.
@@ -56,6 +62,11 @@ def session_table(
         grouped = events.groupBy("session_id")
     else:
         grouped = session_rows(events).groupBy(*SESSION_KEY)
+    flags = {step: F.max(step_flag(step)) for step in steps or ()}
+    if steps is None:
+        names = F.collect_set("event_name")
+    else:
+        names = F.array_compact(F.array(*[F.when(flag == 1, step) for step, flag in flags.items()]))
     is_new = F.bool_or(is_event(FIRST_VISIT))
     return grouped.agg(
         F.count("*").alias("events"),
@@ -66,9 +77,8 @@ def session_table(
         is_new.alias("is_new"),
         F.when(is_new, "new").otherwise("returning").alias(VISITOR),
         F.bool_or("engaged").alias("engaged"),
-        # One entry per distinct name, so no longer than the event inventory.
-        F.collect_set("event_name").alias("event_names"),
-        *[F.max(is_event(s).cast("int")).alias(step_column(s)) for s in dict.fromkeys(steps)],
+        names.cast("array<string>").alias("event_names"),
+        *[flag.alias(step_column(step)) for step, flag in flags.items()],
     )
 
 

@@ -7,7 +7,9 @@ and of those that contain each step; see `segment_totals`. Null is a segment lik
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from datetime import date
 from itertools import pairwise
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,7 +33,7 @@ from clickloom.operators.relational import (
     top_k,
     with_totals,
 )
-from clickloom.operators.rollups import step_column, step_label
+from clickloom.operators.rollups import step_column, step_flag, step_label
 from clickloom.sources.layouts import SESSION_KEY, session_rows
 
 # The dimension in which all sessions form a single, null segment.
@@ -198,6 +200,78 @@ def best_worst_segments(
     )
 
 
+def segment_significance(
+    totals: DataFrame, goal: str = PURCHASE, confidence: float = 0.95
+) -> DataFrame:
+    """Whether each segment really converts differently from the rest, or merely has few sessions.
+
+    `low` and `high` bound its rate (Wilson's interval), and `z_score` compares it with all other
+    sessions. The `verdict` allows for the number of segments that a dimension puts to the test.
+    """
+    hits, size = F.col(step_column(goal)), F.col("sessions")
+    compared = with_totals(
+        totals, ["dimension"], _hits=F.sum(hits), _size=F.sum(size), _tests=F.count("*")
+    )
+    z = NormalDist().inv_cdf((1 + confidence) / 2)
+    rate, overall = hits / size, F.col("_hits") / F.col("_size")
+    centre = (hits + z**2 / 2) / (size + z**2)
+    margin = z * F.sqrt(hits * (1 - rate) + z**2 / 4) / (size + z**2)
+
+    variance = size * overall * (1 - overall) * (1 - size / F.col("_size"))
+    z_score = safe_ratio(hits - size * overall, F.sqrt(variance))
+    # A normal score exceeds t with a chance below exp(-t²/2), and is near normal from a variance of 5.
+    critical = F.sqrt(2 * F.log(F.col("_tests") / (1 - confidence)))
+    verdict = (
+        F.when(variance < 5, "too_small")
+        .when(z_score > critical, "above")
+        .when(z_score < -critical, "below")
+        .otherwise("in_line")
+    )
+    return compared.select(
+        *SEGMENT_KEY,
+        "sessions",
+        rate.alias("rate"),
+        (centre - margin).alias("low"),
+        (centre + margin).alias("high"),
+        z_score.alias("z_score"),
+        verdict.alias("verdict"),
+    )
+
+
+def conversion_shift(
+    sessions: DataFrame, dimension: str, as_of: date, days: int, goal: str = PURCHASE
+) -> DataFrame:
+    """Why conversion in the last `days` differs from the `days` before, in points per segment.
+
+    `mix_pp` is due to the segment's share of sessions changing and `rate_pp` to its own rate
+    changing. Over all segments the two add up to the change of the overall rate.
+    """
+    ago = F.floor(F.datediff(F.lit(as_of), "first_date") / days)
+    periods = {"": ago == 0, "previous_": ago == 1}
+    counts = sessions.where(ago.between(0, 1)).groupBy(dimension)
+    counts = counts.agg(
+        *[F.count_if(within).alias(f"{p}sessions") for p, within in periods.items()],
+        *[total(step_column(goal), within).alias(f"{p}hits") for p, within in periods.items()],
+    )
+    compared = with_totals(counts, whole=record(**{n: F.sum(n) for n in counts.columns[1:]}))
+
+    share, share_before = [safe_ratio(f"{p}sessions", f"whole.{p}sessions") for p in periods]
+    overall, overall_before = [safe_ratio(f"whole.{p}hits", f"whole.{p}sessions") for p in periods]
+    rate, rate_before = [safe_ratio(f"{p}hits", f"{p}sessions") for p in periods]
+    # A segment that has sessions in one period only changes the mix and nothing else.
+    now, before = F.nvl(rate, rate_before), F.nvl(rate_before, rate)
+    advantage = (now + before - overall - overall_before) / 2
+    return compared.select(
+        dimension,
+        "sessions",
+        "previous_sessions",
+        rate.alias("rate"),
+        rate_before.alias("previous_rate"),
+        (100 * (share - share_before) * advantage).alias("mix_pp"),
+        (100 * (now - before) * (share + share_before) / 2).alias("rate_pp"),
+    )
+
+
 def new_returning_conversion(events: DataFrame, goal: str = PURCHASE) -> DataFrame:
     """User-level conversion in new and in returning sessions, and the `lift` over new ones.
 
@@ -252,6 +326,6 @@ def item_category_totals(events: DataFrame, steps: Sequence[str]) -> DataFrame:
         *SESSION_KEY, "event_name", F.explode("item_categories").alias("item_category")
     )
     visits = entries.groupBy(*SESSION_KEY, "item_category").agg(
-        *[F.max(is_event(step).cast("int")).alias(step_column(step)) for step in steps]
+        *[F.max(step_flag(step)).alias(step_column(step)) for step in steps]
     )
     return step_totals(visits, steps, ["item_category"])

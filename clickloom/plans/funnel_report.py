@@ -55,7 +55,7 @@ def funnel_report(
     snapshot = store.open_run(run_id, arguments)
     report = Sections(snapshot)
     builders = {
-        "inventory": lambda: event_inventory(inventory),
+        "inventory": lambda: event_inventory(inventory).orderBy(by_volume("events", "event_name")),
         "steps": lambda: _named_steps(spark, steps) if steps else discover_steps(inventory),
         "funnels": lambda: _funnels(events, report["steps"]),
         "dropoffs": lambda: _dropoffs(report["funnels"]),
@@ -78,21 +78,24 @@ def _named_steps(spark: SparkSession, steps: Sequence[str]) -> DataFrame:
 
 def _funnels(events: DataFrame, steps: DataFrame) -> DataFrame:
     """The funnel overall and per segment of every dimension, from one pass over the sessions."""
-    sessions = session_table(events, dimensions=DIMENSIONS, by_id_alone=True)
+    sessions = session_table(events, None, DIMENSIONS, by_id_alone=True)
     funnels = step_funnel(by_segment(sessions, [ALL, *DIMENSIONS]), steps, SEGMENT_KEY)
     is_state = F.col("dimension") == "state"
     states = funnels.where(is_state & (F.col("base") >= MIN_SESSIONS))
     largest = top_k(states, TOP_STATES, by_volume("base", "segment"), ["step_no"]).drop("place")
-    return funnels.where(~is_state).unionByName(largest)
+    shown = funnels.where(~is_state).unionByName(largest)
+    return shown.orderBy("dimension", *by_volume("base", "segment"), "step_no")
 
 
 def _dropoffs(funnels: DataFrame) -> DataFrame:
-    return step_dropoff(funnels.where(F.col("dimension").isin(*DROPOFF_DIMENSIONS)), SEGMENT_KEY)
+    dropoffs = step_dropoff(funnels.where(F.col("dimension").isin(*DROPOFF_DIMENSIONS)), SEGMENT_KEY)
+    return dropoffs.orderBy("dimension", *by_volume("sessions", "segment"), "step_no")
 
 
 def _last_step_by_user(events: DataFrame, steps: DataFrame) -> DataFrame:
     step_no, goal = steps.agg(F.max("step_no"), F.max_by("event_name", "step_no")).first()
-    return user_conversion(events, "source", goal).withColumns(
+    conversion = user_conversion(events, "source", goal).orderBy(by_volume("users", "segment"))
+    return conversion.withColumns(
         {"step_no": F.lit(step_no).cast("int"), "event_name": F.lit(goal).cast("string")}
     )
 

@@ -5,18 +5,14 @@ from __future__ import annotations
 import logging
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Generic, TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
+from clickloom.runtime import concurrently
 from clickloom.sources.snapshots import Snapshot
 
-# Most sections are small jobs on a rollup, which one at a time would leave the cluster idle.
-CONCURRENT_SECTIONS = 6
-
 Builders = Mapping[str, Callable[[], DataFrame]]
 Result = TypeVar("Result")
 
@@ -65,13 +61,11 @@ class Sections:
     def write(self, names: Iterable[str]) -> None:
         """Store the named sections side by side, noting in `failures` those that fail."""
 
-        @inheritable_thread_target(self.snapshot.folder.spark)
         def attempt(name: str) -> None:
             with self.recording_failure(name):
                 self[name]
 
-        with ThreadPoolExecutor(CONCURRENT_SECTIONS) as pool:
-            list(pool.map(attempt, names))
+        concurrently(self.snapshot.folder.spark, attempt, names)
 
     @contextmanager
     def recording_failure(self, name: str) -> Iterator[None]:

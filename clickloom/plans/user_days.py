@@ -66,7 +66,8 @@ class UserDayTable:
 
     def refresh(self, export: DataFrame) -> None:
         """Fold in every shard that is not done yet, a month at a time."""
-        for shards in monthly_batches(export) or [[]]:
+        pending = export.where(~F.col(SHARD_COLUMN).isin(self.shards_done))
+        for shards in monthly_batches(pending) or [[]]:
             self.fold(export, shards)
 
 

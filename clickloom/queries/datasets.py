@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from clickloom.conventions import ECOMMERCE, PURCHASE, SAAS
 from clickloom.dates import DateWindow
 from clickloom.operators.relational import stack
 from clickloom.operators.rollups import event_counts
+from clickloom.runtime import concurrently
 from clickloom.sources.layouts import canonical_events
 from clickloom.sources.tables import read_table
 from clickloom.sources.vocabulary import Vocabulary, load_expected_params, load_roles
@@ -60,7 +61,6 @@ class Datasets:
     def vocabulary(self) -> Vocabulary:
         return Vocabulary(self.roles(), self.expected_params())
 
-
-def per_dataset(names: Iterable[str], analyse: Callable[[str], DataFrame]) -> DataFrame:
-    """The results for several tables, one below the other, told apart by `dataset`."""
-    return stack("dataset", {name: analyse(name) for name in names})
+    def each(self, names: Sequence[str], analyse: Callable[[str], DataFrame]) -> DataFrame:
+        """The results for several tables, one below the other, told apart by `dataset`."""
+        return stack("dataset", dict(zip(names, concurrently(self._spark, analyse, names))))

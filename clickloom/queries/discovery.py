@@ -19,7 +19,6 @@ from clickloom.queries.datasets import (
     PROPERTY_TYPE,
     SHOP,
     Datasets,
-    per_dataset,
 )
 from clickloom.runtime import materialize
 
@@ -45,7 +44,7 @@ def approx_event_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def param_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parameters of every event in both exports, and the slots that hold their values."""
     data = Datasets(spark, data_dir)
-    return per_dataset(EXPORTS, lambda name: discovery.param_map(data.events(name)))
+    return data.each(EXPORTS, lambda name: discovery.param_map(data.events(name)))
 
 
 def event_page_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +75,7 @@ def classify_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's events as indicative, noise or unmapped, with the nearly dead ones marked."""
     data = Datasets(spark, data_dir)
     roles = data.roles()
-    return per_dataset(
+    return data.each(
         EVENT_TABLES, lambda name: discovery.classify_events(data.inventory(name), roles)
     )
 
@@ -85,7 +84,7 @@ def missing_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommended events that each site never sends."""
     data = Datasets(spark, data_dir)
     roles = data.roles()
-    return per_dataset(
+    return data.each(
         EVENT_TABLES,
         lambda name: discovery.missing_events(data.inventory(name), roles, PROPERTY_TYPE[name]),
     )
@@ -97,7 +96,8 @@ def event_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     events, roles = data.events(), data.roles()
     tallies = materialize(event_tallies(events))
     inventory = materialize(sum_events(tallies))
-    funnel = step_funnel(session_table(events), discovery.role_steps(inventory, roles))
+    steps = materialize(discovery.role_steps(inventory, roles))
+    funnel = step_funnel(session_table(events, discovery.step_names(steps)), steps)
     return recommendations.event_recommendations(
         discovery.classify_events(inventory, roles),
         discovery.missing_events(inventory, roles, PROPERTY_TYPE[SHOP]),
@@ -110,6 +110,6 @@ def suggest_event_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested role for every event name in the exports that the vocabulary lacks."""
     data = Datasets(spark, data_dir)
     roles = data.roles()
-    return per_dataset(
+    return data.each(
         EXPORTS, lambda name: role_suggestions.suggest_event_roles(data.events(name), roles)
     )

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.conventions import PURCHASE, SESSION_START
 from clickloom.operators import funnels, segments
-from clickloom.operators.discovery import role_steps
+from clickloom.operators.discovery import role_steps, step_names
+from clickloom.operators.relational import by_volume
 from clickloom.operators.rollups import session_table
 from clickloom.queries.datasets import FLAT, FLAT_STEPS, FLAT_WINDOW, PRODUCT, SHOP_STEPS, Datasets
+from clickloom.runtime import materialize
 
 CHANNELS = ("traffic_source", "browser")
 
@@ -45,7 +47,7 @@ def segment_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion between any two events of the flat table, overall and by traffic source."""
-    sessions = _flat_sessions(spark, data_dir, ["traffic_source"])
+    sessions = _flat_sessions(spark, data_dir, ["traffic_source"], steps=None)
     segmented = segments.by_segment(sessions, [segments.ALL, "traffic_source"])
     return funnels.pair_conversion(segmented, segments.SEGMENT_KEY)
 
@@ -53,7 +55,7 @@ def pair_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of the flat table's users who buy, per traffic source."""
     events = Datasets(spark, data_dir).events(FLAT, FLAT_WINDOW)
-    return funnels.user_conversion(events, "source", PURCHASE)
+    return funnels.user_conversion(events, "source", PURCHASE).orderBy(by_volume("users", "segment"))
 
 
 def user_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,18 +72,25 @@ def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def macro_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's funnel of main stages, week by week."""
     data = Datasets(spark, data_dir)
-    steps = role_steps(data.inventory(), data.roles(), funnels.MACRO_STAGES)
-    return funnels.funnel_by_period(session_table(data.events()), steps).select(
+    steps = materialize(role_steps(data.inventory(), data.roles(), funnels.MACRO_STAGES))
+    sessions = session_table(data.events(), step_names(steps))
+    return funnels.funnel_by_period(sessions, steps).select(
         "week_start", "step_no", "event_name", "sessions", "share", "step_ratio"
     )
 
 
-def _flat_sessions(spark: SparkSession, data_dir: str, dimensions: Sequence[str] = ()) -> DataFrame:
+def _flat_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    dimensions: Sequence[str] = (),
+    steps: Sequence[str] | None = FLAT_STEPS,
+) -> DataFrame:
     events = Datasets(spark, data_dir).events(FLAT, FLAT_WINDOW)
     events = events.withColumnRenamed("source", "traffic_source")
-    return session_table(events, FLAT_STEPS, dimensions, by_id_alone=True)
+    return session_table(events, steps, dimensions, by_id_alone=True)
 
 
 def _flat_totals(spark: SparkSession, data_dir: str, dimensions: Sequence[str]) -> DataFrame:
     sessions = _flat_sessions(spark, data_dir, dimensions)
-    return segments.segment_totals(sessions, dimensions, FLAT_STEPS)
+    totals = segments.segment_totals(sessions, dimensions, FLAT_STEPS)
+    return totals.orderBy("dimension", *by_volume("sessions", "segment"))

@@ -17,7 +17,6 @@ from clickloom.queries.datasets import (
     SHOP,
     SHOP_DOMAINS,
     Datasets,
-    per_dataset,
 )
 from clickloom.runtime import new_folder
 from clickloom.sources.layouts import canonical_events
@@ -27,7 +26,7 @@ from clickloom.sources.parquet import write_parquet
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the expected fields each table has, and how well they are filled."""
     data = Datasets(spark, data_dir)
-    return per_dataset(EVENT_TABLES, lambda name: quality.column_completeness(data.table(name)))
+    return data.each(EVENT_TABLES, lambda name: quality.column_completeness(data.table(name)))
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +37,7 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def gate_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A pass, fail or note for each quality check on each export."""
     data = Datasets(spark, data_dir)
-    return per_dataset(
+    return data.each(
         EXPORTS, lambda name: quality.gate_verdicts(data.events(name), PROPERTY_TYPE[name])
     )
 
@@ -52,6 +51,12 @@ def duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated.select(*key, *repeated.drop(*key).columns).withColumnsRenamed(EXPORT_NAMES)
 
 
+def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days late the rows of each export arrive."""
+    data = Datasets(spark, data_dir)
+    return data.each(EXPORTS, lambda name: quality.delivery_lag(data.events(name)))
+
+
 def orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's rows that have no session, or one that never started."""
     data = Datasets(spark, data_dir)
@@ -61,7 +66,7 @@ def orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each table's sessions have plausible sizes."""
     data = Datasets(spark, data_dir)
-    return per_dataset(
+    return data.each(
         EVENT_TABLES, lambda name: quality.session_integrity(session_table(data.events(name)))
     )
 
@@ -76,7 +81,7 @@ def session_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def identity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each table's login ids can carry user-level analysis."""
     data = Datasets(spark, data_dir)
-    return per_dataset(
+    return data.each(
         EVENT_TABLES,
         lambda name: quality.identity_coverage(data.events(name), GOAL[name], PROPERTY_TYPE[name]),
     )
@@ -96,11 +101,24 @@ def param_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the events of each export carry the parameters expected of them."""
     data = Datasets(spark, data_dir)
     expected = data.expected_params()
-    return per_dataset(
+    return data.each(
         EXPORTS, lambda name: coverage.param_coverage(event_tallies(data.events(name)), expected)
     )
 
 
+def health_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each export's share of expected parameters that arrive reliably."""
+    return coverage.health_score(param_coverage(spark, data_dir), ["dataset"])
+
+
+def zero_param_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each event of the exports fires without any parameter."""
+    data = Datasets(spark, data_dir)
+    return data.each(
+        EXPORTS, lambda name: coverage.zero_param_events(event_tallies(data.events(name)))
+    )
+
+
 def param_value_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's expected parameters: merely present, against holding a usable value."""
     data = Datasets(spark, data_dir)
@@ -121,7 +139,7 @@ def role_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roles in either shop that have far fewer rows than the role after them."""
     data = Datasets(spark, data_dir)
     roles = data.roles()
-    return per_dataset(
+    return data.each(
         [SHOP, FLAT], lambda name: coverage.role_volume_check(data.inventory(name), roles)
     )
 

@@ -22,7 +22,6 @@ from clickloom.queries.datasets import (
     SHOP_MONTH,
     SHOP_STEPS,
     Datasets,
-    per_dataset,
 )
 from clickloom.runtime import new_folder
 from clickloom.sources.snapshots import Snapshot
@@ -30,6 +29,7 @@ from clickloom.sources.snapshots import Snapshot
 SHOP_SETTINGS = SiteSettings(
     own_domains=SHOP_DOMAINS, segment_steps=SHOP_STEPS, unreliable_steps=("select_item",)
 )
+_FUNNEL_DETAILS = ("stage", "base", "previous_sessions", "pass_through")
 
 
 def funnel_report_flat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,13 @@ def tracking_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's funnel in stage order, with suspect steps and the biggest leak marked."""
     funnel = _analyse(spark, data_dir, SHOP, "events").read("events.funnel")
-    return funnel.drop("stage", "base", "previous_sessions", "pass_through")
+    return funnel.drop(*_FUNNEL_DETAILS)
+
+
+def event_funnel_report_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same analysis on the flat table, whose steps it puts in stage and not frequency order."""
+    funnel = _analyse(spark, data_dir, FLAT, "events").read("events.funnel")
+    return funnel.drop(*_FUNNEL_DETAILS)
 
 
 def segmentation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +72,7 @@ def segmentation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export's weekly cohorts with their retention, activation, payment and churn."""
-    cohorts = per_dataset(
+    cohorts = Datasets(spark, data_dir).each(
         EXPORTS, lambda name: _analyse(spark, data_dir, name, "retention").read("retention.cohorts")
     )
     return cohorts.withColumnRenamed("cohort", "cohort_week")
@@ -80,7 +86,9 @@ def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the gate and every analysis on each export; returns their headline figures."""
-    return per_dataset(EXPORTS, lambda name: _analyse(spark, data_dir, name).read("summary.headline"))
+    return Datasets(spark, data_dir).each(
+        EXPORTS, lambda name: _analyse(spark, data_dir, name).read("summary.headline")
+    )
 
 
 def cross_analysis_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,10 +119,12 @@ def _analyse(spark: SparkSession, data_dir: str, name: str, *parts: str) -> Snap
 
 def _funnel_overview(spark: SparkSession, table: str, window: DateWindow) -> DataFrame:
     report = funnel_report(spark, table, window.start, window.end, new_folder(spark, "report"))
-    by_session = report.read("funnels").replace({ALL: "baseline", "source": "traffic_source"}, subset="dimension")
-    by_session = by_session.select("dimension", "segment", "step_no", "event_name", "base", "sessions", "share")
+    sections = {ALL: "baseline", "source": "traffic_source"}
+    by_session = report.read("funnels").replace(sections, subset="dimension")
     by_user = report.read("user_conversion").where(F.col("step_no").isNotNull())
-    by_user = by_user.select(F.lit("users"), "segment", "step_no", "event_name", "users", "converters", "conv_rate")
-    return by_session.union(by_user).toDF(
-        "section", "segment", "step_no", "step", "base", "reached", "rate"
+    step = ["segment", "step_no", "event_name"]
+    return (
+        by_session.select("dimension", *step, "base", "sessions", "share")
+        .union(by_user.select(F.lit("users"), *step, "users", "converters", "conv_rate"))
+        .toDF("section", "segment", "step_no", "step", "base", "reached", "rate")
     )

@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickloom.dates import DateWindow
 from clickloom.operators import lifecycle, retention
+from clickloom.operators.identity import as_people, stitch_identities
+from clickloom.operators.relational import stack
 from clickloom.operators.rollups import user_table
-from clickloom.queries.datasets import EXPORTS, PRODUCT, Datasets, per_dataset
+from clickloom.queries.datasets import EXPORTS, PRODUCT, Datasets
 
 
 def assign_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +34,20 @@ def retention_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_source.withColumnRenamed("offset", "week_offset")
 
 
+def retention_by_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subscription product's weekly retention, counting cookies, users and stitched people."""
+    events = Datasets(spark, data_dir).events(PRODUCT)
+    span = DateWindow.spanning(events)
+    views = {
+        "cookie": events.withColumn("user_key", F.col("cookie_id")),
+        "user": events,
+        "person": as_people(events, stitch_identities(events)),
+    }
+    users = stack("counting", {name: user_table(rows) for name, rows in views.items()})
+    compared = retention.retention_by_segment(retention.assign_cohorts(users, span), span, "counting")
+    return compared.withColumnRenamed("offset", "week_offset")
+
+
 def repeat_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the shop's users buy, and how many buy again."""
     return retention.repeat_purchase(Datasets(spark, data_dir).events())
@@ -45,7 +62,7 @@ def activation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of signed-up users who activate within a week, where that is tracked."""
     data = Datasets(spark, data_dir)
     roles = data.roles()
-    return per_dataset(EXPORTS, lambda name: lifecycle.activation_rate(data.events(name), roles))
+    return data.each(EXPORTS, lambda name: lifecycle.activation_rate(data.events(name), roles))
 
 
 def trial_to_paid(spark: SparkSession, data_dir: str) -> DataFrame:

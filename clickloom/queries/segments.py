@@ -7,11 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.conventions import PURCHASE, SESSION_START
+from clickloom.dates import DateWindow
 from clickloom.functions.ratios import safe_ratio
 from clickloom.operators import segments
 from clickloom.operators.rollups import VISITOR, session_table
 from clickloom.queries.datasets import SHOP_DOMAINS, SHOP_STEPS, Datasets
 
+DIMENSIONS = ("device", "source", "country", VISITOR)
+
 
 def biggest_leak(spark: SparkSession, data_dir: str) -> DataFrame:
     """The step at which each traffic source loses the largest share of its sessions."""
@@ -33,10 +36,22 @@ def attribution_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_worst_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best and worst segment of each dimension, and whether the dimension is flat."""
-    totals = _totals(spark, data_dir, ["device", "source", "country", VISITOR], [PURCHASE])
+    totals = _totals(spark, data_dir, DIMENSIONS, [PURCHASE])
     return segments.best_worst_segments(totals, own_domains=SHOP_DOMAINS)
 
 
+def segment_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which segments differ from the rest by more than chance, and which are too small to tell."""
+    return segments.segment_significance(_totals(spark, data_dir, DIMENSIONS, [PURCHASE]))
+
+
+def conversion_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last month's change in conversion, split into each source's mix and rate effect."""
+    events = Datasets(spark, data_dir).events()
+    sessions = session_table(events, [PURCHASE], ["source"])
+    return segments.conversion_shift(sessions, "source", DateWindow.spanning(events).end, days=30)
+
+
 def revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue by traffic source and device."""
     return segments.revenue_by_segment(Datasets(spark, data_dir).events())

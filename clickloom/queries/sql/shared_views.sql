@@ -152,6 +152,23 @@ role_rows AS (
     FROM export_rows JOIN event_roles USING (event_name)
     WHERE user_key IS NOT NULL AND ts IS NOT NULL
 ),
+saas_people AS (
+    WITH RECURSIVE seen AS (
+        SELECT DISTINCT 'login:' || nullif(login, '') AS a, 'cookie:' || nullif(cookie, '') AS b
+        FROM saas
+    ),
+    links AS (FROM seen UNION SELECT b, a FROM seen),
+    reach AS (
+        SELECT DISTINCT a AS origin, a AS node FROM seen WHERE a IS NOT NULL
+        UNION
+        SELECT origin, b FROM reach JOIN links ON a = node WHERE b IS NOT NULL
+    )
+    SELECT
+        split_part(node, ':', 1) AS kind, node[len(kind) + 2:] AS identity,
+        coalesce(min(origin), node) AS person_key
+    FROM (SELECT DISTINCT a AS node FROM links WHERE a IS NOT NULL) LEFT JOIN reach USING (node)
+    GROUP BY node
+),
 logged_values AS (
     SELECT run_id, dataset, run_date, metric, if(isfinite(number), number, NULL) AS value
     FROM (

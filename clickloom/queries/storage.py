@@ -24,7 +24,6 @@ from clickloom.queries.datasets import (
     SHOP_MONTH,
     SHOP_STEPS,
     Datasets,
-    per_dataset,
 )
 from clickloom.runtime import materialize, new_folder
 from clickloom.sources import layouts, shards
@@ -49,7 +48,7 @@ LOGGED_RATIOS = {
 def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat table and the shop's export in the same eight columns."""
     data = Datasets(spark, data_dir)
-    return per_dataset([FLAT, SHOP], lambda name: layouts.normalize_events(data.table(name)))
+    return data.each([FLAT, SHOP], lambda name: layouts.normalize_events(data.table(name)))
 
 
 def scan_daily_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,18 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CONCURRENT_JOBS = 6
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -27,6 +31,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+Item, Result = TypeVar("Item"), TypeVar("Result")
+
 _checkpoint_setup = threading.Lock()
 
 
@@ -75,6 +81,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def concurrently(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Call `work` for each item, a few at a time, since one small Spark job leaves a cluster idle."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        # Wrapped anew for each item, so that every thread gets its own copy of the job settings.
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in futures]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached for the actions of one block. Lost blocks are recomputed."""

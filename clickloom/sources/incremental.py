@@ -27,6 +27,7 @@ from clickloom.sources.files import Folder, Journal, Record
 from clickloom.sources.parquet import write_parquet
 
 COMMITS_FOLDER = "_commits"
+MAX_FOLDERS = 64
 
 # The name under which Spark files a null partition value. An unpartitioned table uses it too.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -80,7 +81,9 @@ class IncrementalTable:
         return {value or _NO_VALUE for (value,) in values}
 
     def append(self, rows: DataFrame, progress: Record | None = None) -> None:
+        """Add the rows. A partition that has been appended to very often is compacted."""
         self._commit(rows, replacing=(), progress=progress)
+        self.compact(MAX_FOLDERS)
 
     def replace(self, rows: DataFrame, progress: Record | None = None) -> None:
         """Make `rows` the whole content of the table."""

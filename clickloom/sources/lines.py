@@ -18,8 +18,9 @@ LOADED = "loaded"
 def parse_export_lines(lines: DataFrame, schema: T.StructType = EXPORT_SCHEMA) -> DataFrame:
     """Add each line's `status` and, where that is 'loaded', its `event` as a struct.
 
-    Otherwise the status is the first that applies of 'malformed' (not one complete JSON object),
-    'bad_date' and 'bad_timestamp'. Numbers may stand in quotes; unknown fields are dropped.
+    Otherwise the status is the first that applies of 'malformed' (not one complete JSON object with
+    the export's nesting), 'bad_date' and 'bad_timestamp'. Numbers may stand in quotes. Unknown
+    fields are dropped, and any other field that is absent or no number where one belongs is null.
     """
     require_fields(lines.schema, LINE_COLUMNS)
     # As the output of a generator the parsed text is a plain column, so filters and projections

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from clickloom.runtime import cached
 from clickloom.sources.files import Folder
 from clickloom.sources.incremental import IncrementalTable
 
@@ -27,6 +26,7 @@ class StreamingJob(ABC):
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
+        self._tables: dict[str, IncrementalTable] = {}
 
     @abstractmethod
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -44,6 +44,7 @@ class StreamingJob(ABC):
         self, source: str, every: str | None = None, max_batch_bytes: int = MAX_BATCH_BYTES
     ) -> StreamingQuery:
         """Follow the Parquet files in `source`: at an interval, or until none is left to read."""
+        self._tables.clear()
         if Folder(self.spark, source).is_file:
             # The file source takes folders and patterns, so a single file is named by a pattern.
             parent, slash, name = source.rpartition("/")
@@ -53,7 +54,7 @@ class StreamingJob(ABC):
         writer = self.prepare(arrivals).writeStream.outputMode(self.output_mode)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         writer = writer.option("checkpointLocation", f"{self.root}/checkpoint")
-        return writer.foreachBatch(self._absorb_cached).start()
+        return writer.foreachBatch(self.absorb).start()
 
     def catch_up(self, source: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """Take in the files that have arrived since the last run, and return the result."""
@@ -61,8 +62,11 @@ class StreamingJob(ABC):
         return self.read()
 
     def table(self, name: str, partition_by: str | None = None) -> IncrementalTable:
-        return IncrementalTable(self.spark, f"{self.root}/{name}", partition_by)
-
-    def _absorb_cached(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.absorb(batch, batch_id)
+        """A table for `absorb` to change. It stays open from one batch to the next."""
+        if name not in self._tables:
+            self._tables[name] = IncrementalTable(self.spark, f"{self.root}/{name}", partition_by)
+        return self._tables[name]
+
+    def stored(self, name: str) -> DataFrame:
+        """A table as last committed, also if the job is running in another process."""
+        return IncrementalTable(self.spark, f"{self.root}/{name}").read()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.times import utc_day
 from clickloom.operators import quality
+from clickloom.runtime import cached
 from clickloom.sources.layouts import canonical_events
 from clickloom.sources.schemas import EXPORT_SCHEMA, FLAT_SCHEMA
 from clickloom.streaming.job import StreamingJob
@@ -21,27 +22,31 @@ class DailyQualityGate(StreamingJob):
         return canonical_events(arrivals).select("event_date", "event_id", "session_id", "user_key")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        gate, seen = self.table("gate"), self.table("ids", "event_date")
-        if gate.progress.get("batch_id", -1) >= batch_id:
-            return
-        ids = batch.select("event_date", "event_id").where(F.col("event_id").isNotNull())
-        seen.insert_new(ids.distinct(), ids.columns)
+        gate = self.table("gate")
+        if batch_id > gate.progress.get("batch_id", -1):
+            with cached(batch):
+                counts = batch.groupBy("event_date").agg(*quality.missing_key_counts())
+                changes = counts.unionByName(self._recount_ids(batch), allowMissingColumns=True)
+                gate.upsert(_add_up(changes), ["event_date"], _add_up, {"batch_id": batch_id})
 
-        # Rows add up over batches. Distinct ids do not, so they are recounted for the batch's days.
-        counts = batch.groupBy("event_date").agg(*quality.missing_key_counts())
-        recounted = seen.read(seen.partitions_of(ids)).groupBy("event_date")
-        recounted = recounted.agg(F.count("*").alias("distinct_ids"))
-        sums = [F.sum(name).alias(name) for name in counts.drop("event_date").columns]
+    def read(self) -> DataFrame:
+        return quality.with_duplicate_rate(self.stored("gate"))
 
-        def combine(days: DataFrame) -> DataFrame:
-            distinct_ids = F.nvl(F.max("distinct_ids"), F.lit(0)).alias("distinct_ids")
-            return quality.with_duplicate_rate(days.groupBy("event_date").agg(*sums, distinct_ids))
+    def _recount_ids(self, batch: DataFrame) -> DataFrame:
+        """Note the batch's ids, and return the number of `distinct_ids` so far on each of its days."""
+        seen = self.table("ids", "event_date")
+        ids = batch.select("event_date", "event_id").where(F.col("event_id").isNotNull())
+        seen.insert_new(ids.distinct(), ids.columns)
+        days = seen.read(seen.partitions_of(ids)).groupBy("event_date")
+        return days.agg(F.count("*").alias("distinct_ids"))
 
-        changes = combine(counts.unionByName(recounted, allowMissingColumns=True))
-        gate.upsert(changes, ["event_date"], combine, {"batch_id": batch_id})
 
-    def read(self) -> DataFrame:
-        return self.table("gate").read()
+def _add_up(days: DataFrame) -> DataFrame:
+    """Row counts add up over batches; of the counts of distinct ids, the latest is the largest."""
+    return days.groupBy("event_date").agg(
+        *[F.sum(name).alias(name) for name in days.drop("event_date", "distinct_ids").columns],
+        F.nvl(F.max("distinct_ids"), F.lit(0)).alias("distinct_ids"),
+    )
 
 
 class Deduplicator(StreamingJob):
@@ -59,4 +64,4 @@ class Deduplicator(StreamingJob):
         events.insert_new(quality.deduplicate(batch), quality.event_key(self.schema))
 
     def read(self) -> DataFrame:
-        return self.table("events").read().drop("happened_on")
+        return self.stored("events").drop("happened_on")

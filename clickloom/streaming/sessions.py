@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.aggregates import in_time_order
-from clickloom.functions.values import is_event
 from clickloom.operators.funnels import step_totals
-from clickloom.operators.rollups import step_column, step_label
+from clickloom.operators.rollups import step_column, step_flag, step_label
 from clickloom.sources.layouts import canonical_events
 from clickloom.sources.schemas import FLAT_SCHEMA
 from clickloom.streaming.job import StreamingJob
@@ -37,7 +36,7 @@ class SessionFunnel(StreamingJob):
             "session_id",
             F.col("event_date").alias("start_date"),
             in_time_order(self.dimension).alias("first_segment"),
-            *[is_event(step).cast("int").alias(step_column(step)) for step in self.steps],
+            *[step_flag(step).alias(step_column(step)) for step in self.steps],
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
@@ -45,7 +44,7 @@ class SessionFunnel(StreamingJob):
         sessions.upsert(self._combine(batch), ["session_id"], self._combine)
 
     def read(self) -> DataFrame:
-        sessions = self.table("sessions").read().withColumn("segment", F.col("first_segment.value"))
+        sessions = self.stored("sessions").withColumn("segment", F.col("first_segment.value"))
         totals = step_totals(sessions, self.steps, ["start_date", "segment"])
         return totals.withColumnsRenamed(
             {step_column(step): f"{step_label(step)}_sessions" for step in self.steps}

@@ -41,7 +41,7 @@ class DailyTrackingHealth(StreamingJob):
         self.table("health").replace(health_score(judge_coverage(batch), ["event_date"]))
 
     def read(self) -> DataFrame:
-        return self.table("health").read()
+        return self.stored("health")
 
 
 class ParamCatalogue(StreamingJob):
@@ -73,5 +73,5 @@ class ParamCatalogue(StreamingJob):
     def read(self) -> DataFrame:
         """The catalogue, with `is_expected` judged by the current list of expected parameters."""
         expected = self.expected_params.select(*PAIR, F.lit(True).alias("is_expected"))
-        catalogue = self.table("catalogue").read().join(expected, PAIR, "left")
+        catalogue = self.stored("catalogue").join(expected, PAIR, "left")
         return catalogue.fillna(False, ["is_expected"])

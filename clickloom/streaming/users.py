@@ -43,7 +43,7 @@ class DailyActiveUsers(StreamingJob):
         daily.replace(figures.select("event_date", "active_users", "new_users", "purchasers"))
 
     def read(self) -> DataFrame:
-        return self.table("daily").read()
+        return self.stored("daily")
 
     def _note_first_days(self, visits: DataFrame) -> DataFrame:
         """Record the users who are new or now known to have come earlier; return `new_users` per day.

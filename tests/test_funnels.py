@@ -173,3 +173,23 @@ def test_order_matters_only_to_the_ordered_funnel(spark):
         funnels.ordered_funnel(events_of(spark, rows), ["a", "b", "c"]),
         [(1, "a", 2, 2, None), (2, "b", 2, 2, 1.5), (3, "c", 2, 1, 1.0)],
     )
+
+
+def test_mix_and_rate_effects_add_up_to_the_change_in_conversion(spark):
+    before = [("mail", 1), ("mail", 0), ("gone", 1), ("ads", 0)]
+    now = [("mail", 1), ("ads", 0), ("ads", 0), ("ads", 0), (None, 0)]
+    rows = [(*s, date(2026, 6, day)) for day, period in [(7, before), (8, now)] for s in period]
+    sessions = table(spark, rows, "source string, s_purchase int, first_date date")
+    shift = segments.conversion_shift(sessions, "source", date(2026, 6, 14), days=7)
+    assert_rows(shift.agg(F.sum(F.col("mix_pp") + F.col("rate_pp"))), [(-30.0,)])
+    assert_rows(shift.where("rate_pp != 0").select("source", "rate_pp"), [("mail", 17.5)])
+
+
+def test_a_striking_rate_on_few_sessions_is_not_significant(spark):
+    sizes = [("tiny", 4, 4), ("good", 2000, 300), ("usual", 2000, 205), ("bad", 2000, 100)]
+    columns = "dimension string, segment string, sessions long, s_purchase long"
+    judged = segments.segment_significance(table(spark, [("d", *s) for s in sizes], columns))
+    assert_rows(
+        judged.select("segment", "verdict"),
+        [("tiny", "too_small"), ("good", "above"), ("usual", "in_line"), ("bad", "below")],
+    )

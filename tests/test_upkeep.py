@@ -113,3 +113,12 @@ def test_user_days_equal_one_computation_and_late_rows_update_earlier_days(spark
         UserDayTable(spark, str(tmp_path)).refresh(export)
     assert_same(UserDayTable(spark, str(tmp_path)).read(), user_days(events_of(spark, rows)))
     assert len(list(tmp_path.glob(f"*/activity_date={on(1)}"))) == 1
+
+
+def test_a_field_of_the_wrong_type_never_loses_a_line(spark, reopen):
+    # These events are mistyped on purpose.
+    mistyped = [{**SOLD, "user_first_touch_timestamp": "long ago"}, {**SOLD, "items": "lamp"}]
+    reopen().load(lines_table(spark, [line(n, event) for n, event in enumerate(mistyped)]))
+    loaded = reopen().events.read().select("delivery.line_id", "user_first_touch_timestamp")
+    assert_rows(loaded, [(0, None)])
+    assert_rows(reopen().quarantine.read().select("line_id", "reason"), [(1, "malformed")])
