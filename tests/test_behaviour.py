@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from clickloom.operators import identity, sequences, templates
 from clickloom.operators.role_suggestions import suggest_event_roles
-from tests.building import events_of, hit, visit
+from tests.building import events_of, hit
 from tests.comparing import assert_rows
 
 SCRIPT = ["session_start", *["page_view", "view_item", "scroll"] * 4, "user_engagement"]
