@@ -16,8 +16,8 @@ from clickloom.operators.kpis import PERIODS
 from clickloom.plans.deliveries import DeliveredExport
 from clickloom.plans.funnel_report import funnel_report
 from clickloom.plans.scan_requests import run_scan_requests
-from clickloom.plans.site import DIMENSIONS, SiteSettings
-from clickloom.plans.site_report import ANALYSES, site_report
+from clickloom.plans.site import DIMENSIONS, PARTS, SiteSettings
+from clickloom.plans.site_report import site_report
 from clickloom.plans.user_days import UserDayTable
 from clickloom.queries import all_queries
 from clickloom.runtime import build_session
@@ -59,16 +59,9 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the quality gate and the analyses of a site."""
     given = {field.name: getattr(args, field.name) for field in fields(SiteSettings)}
     settings = SiteSettings(**{name: value for name, value in given.items() if value})
+    vocabulary = load_vocabulary(spark, args.roles, args.expected_params)
     snapshot = site_report(
-        spark,
-        args.table,
-        args.output,
-        start=args.start,
-        end=args.end,
-        parts=args.parts,
-        settings=settings,
-        vocabulary=load_vocabulary(spark, args.roles, args.expected_params),
-        run_id=args.run_id,
+        spark, args.table, args.start, args.end, args.output, settings, vocabulary, args.run_id
     )
     return _announce(snapshot)
 
@@ -139,7 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run, needs_output: bool = True):
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
-        sub.add_argument("--output", required=needs_output, help="the folder that holds the results")
+        sub.add_argument("--output", required=needs_output, help="the folder for the results")
         return sub.add_argument
 
     option = command("funnel", _funnel)
@@ -153,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--table", required=True, help=_TABLE_HELP)
     option("--start", type=date.fromisoformat)
     option("--end", type=date.fromisoformat)
-    option("--parts", nargs="+", choices=ANALYSES, help="default: all that the layout allows")
+    option("--parts", nargs="+", choices=PARTS, help="default: all that the layout allows")
     option("--property-type", choices=PROPERTY_TYPES, help="default: inferred from the events")
     option("--own-domains", nargs="+", help="traffic from these is a self-referral")
     option("--dimensions", nargs="+", choices=DIMENSIONS)

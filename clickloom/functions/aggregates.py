@@ -35,7 +35,7 @@ def earliest(value: ColumnLike, micros: ColumnLike = "event_micros") -> Column:
 
 
 def most_frequent(value: ColumnLike, count: ColumnLike) -> Column:
-    """Over one row per value, the non-null value with the highest count; ties go to the smallest."""
+    """Over one row per value, the non-null one with the highest count; ties go to the smallest."""
     value = as_column(value)
     rank = F.struct((-as_column(count)).alias("rank"), value.alias("value"))
     return F.min(F.when(value.isNotNull(), rank))["value"]

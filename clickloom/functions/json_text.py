@@ -23,7 +23,8 @@ def json_object(text: ColumnLike, schema: T.StructType | T.MapType) -> Column:
     parser reaches that seal, without an error, only after consuming all of the text.
     """
     seal = F.xxhash64(text)
-    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+    parts = [F.lit('{"body":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}")]
+    envelope = F.concat(*parts)
     envelope_schema = (
         T.StructType().add("body", T.ArrayType(schema)).add("seal", "long").add("error", "string")
     )

@@ -14,6 +14,7 @@ from clickloom.functions.times import DAY, utc_day
 from clickloom.functions.values import is_event
 from clickloom.models.conversion import magnitude, train_and_score, trait
 from clickloom.operators.relational import join_on
+from clickloom.runtime import measured
 
 TRIAL_LENGTH = 14 * DAY
 
@@ -28,20 +29,21 @@ def trial_examples(
 
     The traits are where they came from, the plan they chose, and how often they sent each event.
     """
-    timed = events.where(F.col("user_key").isNotNull() & F.col("event_micros").isNotNull())
+    signs = ("source", "device", "plan")
+    timed = events.dropna(subset=["user_key", "event_micros"])
+    timed = timed.withColumn("plan", event_param(PLAN_PARAM))
     trials = timed.where(F.col("event_name") == trial).groupBy("user_key")
     trials = trials.agg(F.min("event_micros").alias("trial_micros"))
 
     since_trial = F.try_subtract("event_micros", "trial_micros")
     is_known = F.col("event_micros") <= F.col("trial_micros")
-    signs = {"source": F.col("source"), "device": F.col("device"), "plan": event_param(PLAN_PARAM)}
     per_event = (
-        join_on(timed, trials, ["user_key"], "inner")
+        join_on(timed, measured(trials), ["user_key"], "inner")
         .groupBy("user_key", "trial_micros", "event_name")
         .agg(
             F.count_if(is_known).alias("uses"),
             F.count_if(is_event(subscribe) & since_trial.between(0, within)).alias("payments"),
-            *[F.min(in_time_order(F.when(is_known, s))).alias(name) for name, s in signs.items()],
+            *[F.min(in_time_order(F.when(is_known, F.col(sign)))).alias(sign) for sign in signs],
         )
     )
     used = F.when(F.col("uses") > 0, F.col("event_name"))

@@ -60,7 +60,7 @@ def param_coverage(
 
 
 def health_score(coverage: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The share of event and parameter pairs without a defect, and the parameters missing in all."""
+    """The share of event and parameter pairs without a defect, and all parameters missed."""
     is_pair = F.col("param_key").isNotNull()
     pairs, healthy = F.count_if(is_pair), F.count_if(is_pair & ~F.col("defect"))
     return coverage.groupBy(*by).agg(
@@ -127,7 +127,8 @@ def value_coverage(events: DataFrame) -> DataFrame:
     The readings are the numeric slots of the `value` parameter, the dollar column, and 'combined',
     the first of them that is there. `captured` is a reading's share of the combined total.
     """
-    sources = {slot: event_param(VALUE_PARAM, slot) for slot in NUMERIC_SLOTS} | {"usd": "value_usd"}
+    sources = {slot: event_param(VALUE_PARAM, slot) for slot in NUMERIC_SLOTS}
+    sources["usd"] = F.col("value_usd")
     amounts = events.select("event_name", *[finite(v).alias(name) for name, v in sources.items()])
     amounts = amounts.withColumn("combined", F.coalesce(*sources))
 

@@ -1,4 +1,4 @@
-"""Finding out what a table holds: its events, their parameters and pages, and the funnel they imply.
+"""What a table holds: its events, their parameters and pages, and the funnel they imply.
 
 An *inventory* has one row per `event_name` with its number of `events`; see `rollups.event_counts`.
 A table of *steps* has a `step_no`, counted from 1, for each `event_name` in a funnel.
@@ -54,7 +54,7 @@ def discover_steps(inventory: DataFrame, noise: Collection[str] = NAVIGATION_EVE
 def role_steps(
     inventory: DataFrame, roles: DataFrame, stages: Sequence[int] | None = None
 ) -> DataFrame:
-    """The observed events that have a stage, or one of the given stages, as steps in stage order."""
+    """The observed events that have a stage, or one of the given ones, as steps in stage order."""
     staged = roles.where(F.col("stage").isin(*stages) if stages else F.col("stage").isNotNull())
     step_no = F.row_number().over(Window.orderBy("stage", "event_name"))
     observed = staged.join(inventory, "event_name", "left_semi")
@@ -65,7 +65,7 @@ def step_names(steps: DataFrame, at_most: int = MAX_NAMED_STEPS) -> list[str]:
     """The steps' names in order, for the funnels that have columns per step."""
     first = steps.orderBy("step_no").take(at_most + 1)
     if len(first) > at_most:
-        raise ValueError(f"Over {at_most} steps do not fit in columns; step_funnel takes any number")
+        raise ValueError(f"Over {at_most} steps do not fit in columns; use step_funnel for them")
     return [step.event_name for step in first]
 
 
@@ -166,7 +166,7 @@ def infer_property_type(
 
 
 def missing_events(inventory: DataFrame, roles: DataFrame, property_type: str) -> DataFrame:
-    """The events recommended for this kind of site that it never sends, and what they would unblock.
+    """The events recommended for this kind of site that it never sends, and what each unblocks.
 
     `role_covered` says that the site sends another event with the same role instead.
     """

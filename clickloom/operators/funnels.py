@@ -150,7 +150,8 @@ def mark_biggest_leak(
 def funnel_by_period(sessions: DataFrame, steps: DataFrame, unit: str = "week") -> DataFrame:
     """A `step_funnel` per `<unit>_start`. A session belongs to the period of its earliest shard."""
     period = f"{unit}_start"
-    return step_funnel(sessions.withColumn(period, time_bucket("first_date", unit)), steps, [period])
+    dated = sessions.withColumn(period, time_bucket("first_date", unit))
+    return step_funnel(dated, steps, [period])
 
 
 def pair_conversion(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -169,7 +170,8 @@ def pair_conversion(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     both = materialize(both.agg(F.sum("sessions").alias("both_sessions")))
     alone = both.where(F.col("from_event") == F.col("to_event"))
     names = alone.select(F.col("from_event").alias("event_name")).distinct()
-    names = materialize(names.withColumn("step_no", F.row_number().over(Window.orderBy("event_name"))))
+    step_no = F.row_number().over(Window.orderBy("event_name"))
+    names = materialize(names.withColumn("step_no", step_no))
 
     pairs = patterns.select(*by).distinct()
     for side in ("from", "to"):

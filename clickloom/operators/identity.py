@@ -23,7 +23,8 @@ def stitch_identities(events: DataFrame) -> DataFrame:
     # Every identity is anchored to a login: its own, or the smallest seen on the cookie.
     sides = as_rows(record(kind=F.lit(kind), identity=kind) for kind in ("login", "cookie"))
     identities = pairs.select(sides, "login").where(F.col("identity").isNotNull())
-    identities = materialize(identities.groupBy("kind", "identity").agg(F.min("login").alias("node")))
+    identities = identities.groupBy("kind", "identity").agg(F.min("login").alias("node"))
+    identities = materialize(identities)
 
     # Only cookies shared by several logins leave anything to solve, and each as a star of logins.
     is_cookie = F.col("kind") == "cookie"
@@ -31,9 +32,9 @@ def stitch_identities(events: DataFrame) -> DataFrame:
     shared = join_on(pairs.dropna(), anchors, ["cookie"], "inner").where("login != node")
     components = connected_components(shared.selectExpr("login AS a", "node AS b").distinct())
 
-    anchored = join_on(identities.dropna(), components, ["node"]).select(
-        "kind", "identity", F.concat(F.lit("login:"), F.nvl("component", "node")).alias("person_key")
-    )
+    person_key = F.concat(F.lit("login:"), F.nvl("component", "node")).alias("person_key")
+    anchored = join_on(identities.dropna(), components, ["node"])
+    anchored = anchored.select("kind", "identity", person_key)
     people = with_totals(
         materialize(anchored),
         ["person_key"],

@@ -81,7 +81,7 @@ def rolling_active_users(users: DataFrame, span: DateWindow) -> DataFrame:
     counts = (
         spells.withColumn("as_of", F.explode(F.sequence("day", "until")))
         .groupBy("as_of")
-        .agg(*[total("users", age < days).alias(name) for name, days in ACTIVE_USER_WINDOWS.items()])
+        .agg(*[total("users", age < n).alias(name) for name, n in ACTIVE_USER_WINDOWS.items()])
     )
     series = span.calendar(users.sparkSession, "as_of").join(counts, "as_of", "left").fillna(0)
     mean_dau = F.avg("dau").over(Window.orderBy("as_of").rowsBetween(1 - MONTH_DAYS, 0))
@@ -174,7 +174,7 @@ def session_totals(activity: DataFrame, unit: str = "month") -> DataFrame:
 
 
 def top_pages_and_events(events: DataFrame, k: int = 10, unit: str = "month") -> DataFrame:
-    """Each period's `k` busiest pages and `k` most frequent events, with their share of its rows."""
+    """Each period's `k` busiest pages and most frequent events, with their share of its rows."""
     period = f"{unit}_start"
     dated = events.withColumn(period, time_bucket("event_date", unit))
     kinds = {"page": "page", "event": "event_name"}

@@ -97,8 +97,10 @@ def activation_rate(
     )
 
 
-def trial_to_paid(events: DataFrame, roles: DataFrame, transition: Transition = PAYMENT) -> DataFrame:
-    """Per plan of the first trial: the share of users who subscribe, and the median days it takes."""
+def trial_to_paid(
+    events: DataFrame, roles: DataFrame, transition: Transition = PAYMENT
+) -> DataFrame:
+    """Per plan of the first trial: the share of users who subscribe, and their median days."""
     trials = _user_journeys(events, roles, transition).where(transition.started)
     days = F.datediff(utc_day("followed_micros"), utc_day("started_micros"))
     return trials.groupBy("plan").agg(
@@ -157,10 +159,14 @@ def lifecycle_by_cohort(
     )
     names = [transition.rate_name for transition in transitions]
     tracked = {f"{name}_tracked": F.bool_or(f"{name}.tracked") for name in names}
+
+    def if_tracked(name: str) -> Column:
+        return F.when(F.col(f"{name}_tracked"), F.col(f"{name}.rate"))
+
     return (
         with_totals(materialize(rates), **tracked)
         .where(F.col("cohort").isNotNull())
-        .select("cohort", *[F.when(F.col(f"{n}_tracked"), F.col(f"{n}.rate")).alias(n) for n in names])
+        .select("cohort", *[if_tracked(name).alias(name) for name in names])
     )
 
 

@@ -96,8 +96,8 @@ def _boundary(direct: DataFrame, outer_links: DataFrame, chances: DataFrame) ->
 
 
 def _pages(moves: DataFrame) -> DataFrame:
-    """Per page: an id, its moves and their order of magnitude, and its chances of ending at once."""
-    ends = [record(page="to_page", arrives=F.lit(True)), record(page="from_page", arrives=F.lit(False))]
+    """Per page: an id, its moves, their magnitude as `tier`, and its chances of ending at once."""
+    ends = [record(page=f"{end}_page", arrives=F.lit(end == "to")) for end in ("from", "to")]
     arrives = F.col("arrives")
     # Every arrival at a page makes one move, and the moves that lead nowhere are exits.
     arrivals, departures = total("moves", arrives), total("moves", ~arrives)
@@ -117,11 +117,13 @@ def _pages(moves: DataFrame) -> DataFrame:
 
 def _links(moves: DataFrame, pages: DataFrame) -> DataFrame:
     """Per pair of pages, the chance `p` that a move from the first leads to the second."""
-    sources = pages.selectExpr("page AS from_page", "id AS from_id", "tier AS from_tier", "moves AS n")
+    sources = pages.selectExpr(
+        "page AS from_page", "id AS from_id", "tier AS from_tier", "moves AS all_moves"
+    )
     targets = pages.selectExpr("page AS to_page", "id AS to_id", "tier AS to_tier")
     linked = join_on(moves.dropna(), sources, ["from_page"], "inner")
     linked = join_on(linked, targets, ["to_page"], "inner")
-    return linked.selectExpr("from_id", "from_tier", "to_id", "to_tier", "moves / n AS p")
+    return linked.selectExpr("from_id", "from_tier", "to_id", "to_tier", "moves / all_moves AS p")
 
 
 def _blocking(pages: DataFrame, links: DataFrame, block_size: int) -> Callable[[str, str], Column]:
@@ -142,7 +144,7 @@ def _blocking(pages: DataFrame, links: DataFrame, block_size: int) -> Callable[[
 
 
 def _block_solver(hubs: int = 200) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """A closure, so that it travels to executors by value, which solves x = b + Px for one block."""
+    """A function that solves x = b + Px for one block. As a closure it is shipped by value."""
 
     def solve(pages: pa.Table, links: pa.Table) -> pa.Table:
         pages = pages.sort_by("id")

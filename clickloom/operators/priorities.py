@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.aggregates import total
 from clickloom.functions.ratios import safe_ratio
 from clickloom.functions.values import ColumnLike, as_column
+from clickloom.operators.recommendations import describe_role_volume
 from clickloom.operators.relational import stack, union_all
 
 
@@ -33,7 +34,8 @@ def rank_findings(findings: Mapping[str, DataFrame]) -> DataFrame:
 
     There is at most a handful per check, known event, dimension and metric, so the list is short.
     """
-    urgency = Window.orderBy("concern", F.desc_nulls_last("impact"), "analysis", "subject", "evidence")
+    tie_break = ("analysis", "subject", "evidence")
+    urgency = Window.orderBy("concern", F.desc_nulls_last("impact"), *tie_break)
     concern_names = F.lit([concern.name.lower() for concern in Concern])
     return stack("analysis", findings).select(
         F.row_number().over(urgency).alias("priority"),
@@ -50,10 +52,10 @@ def audit_findings(
     roles: DataFrame,
 ) -> DataFrame:
     """Failed gate checks, events that lack parameters, and events that are rare or never sent."""
-    failing = safe_ratio("failing", "total")
+    failing, is_failure = safe_ratio("failing", "total"), F.col("verdict") == "FAIL"
     gate = _findings(
         verdicts.where("verdict != 'PASS'"),
-        _either(F.col("verdict") == "FAIL", Concern.DISTORTS_ALL_FIGURES, Concern.LEAVES_A_BLIND_SPOT),
+        _either(is_failure, Concern.DISTORTS_ALL_FIGURES, Concern.LEAVES_A_BLIND_SPOT),
         "FIX",
         "check_name",
         failing,
@@ -78,9 +80,7 @@ def audit_findings(
         "FIX",
         "upstream_role",
         1 - F.col("ratio"),
-        F.format_string(
-            "has %d rows against %d for %s", "upstream_events", "downstream_events", "downstream_role"
-        ),
+        describe_role_volume(),
     )
     absent = _findings(
         missing.where("NOT role_covered"),
@@ -94,7 +94,7 @@ def audit_findings(
 
 
 def trend_findings(regressions: DataFrame, min_days: int = 3) -> DataFrame:
-    """The longest outage of each parameter in `param_regressions`; one that still lasts comes first."""
+    """Each parameter's outage in `param_regressions` that still lasts, or else its longest one."""
     outage = F.struct(~F.col("recovered"), "bad_days", "first_date", "recovered")
     worst = regressions.where(F.col("bad_days") >= min_days).groupBy("event_name", "param_key")
     recovered = F.col("recovered")
@@ -151,7 +151,9 @@ def segment_findings(best_worst: DataFrame, sources: DataFrame) -> DataFrame:
         "INVESTIGATE",
         F.concat_ws(" ", "dimension", "worst_segment"),
         1 - safe_ratio("worst_pct", "best_pct"),
-        F.format_string("converts %.1f%% against %.1f%% for %s", "worst_pct", "best_pct", "best_segment"),
+        F.format_string(
+            "converts %.1f%% against %.1f%% for %s", "worst_pct", "best_pct", "best_segment"
+        ),
     )
     is_artifact = F.col("kind").isin("filler", "self_referral")
     share = safe_ratio(total("sessions", is_artifact), total("sessions"))

@@ -19,8 +19,14 @@ from clickloom.operators.ordering import SLICE, time_slice
 from clickloom.operators.relational import as_rows, record
 from clickloom.operators.rollups import event_counts
 from clickloom.operators.segments import is_artifact
-from clickloom.sources.layouts import EVENT_KEY, SESSION_KEY, Layout, canonical_columns, session_rows
-from clickloom.sources.schemas import field_type
+from clickloom.sources.layouts import (
+    EVENT_KEY,
+    SESSION_KEY,
+    Layout,
+    canonical_columns,
+    session_rows,
+)
+from clickloom.sources.schemas import FIELD_DESCRIPTION, describe_field, field_type
 
 # The fields that the analyses look for in each layout.
 NEEDED_FIELDS = {
@@ -58,25 +64,19 @@ DEFAULT_LIMITS = Limits()
 
 
 def column_completeness(table: DataFrame, fields: Sequence[str] = EXPECTED_FIELDS) -> DataFrame:
-    """For each expected field of a stored table: its presence, type and place, and how it is filled."""
+    """Each expected field of a stored table: its presence, type and place, and how it is filled."""
 
     def describe(path: str) -> Column:
-        kind = field_type(table.schema, path)
-        data_type = ordinal = None
-        nulls = empties = F.lit(None)
-        if kind is not None:
-            data_type = "array" if isinstance(kind, T.ArrayType) else kind.simpleString()
-            ordinal = table.columns.index(path.partition(".")[0]) + 1
+        nulls = empties = F.lit(None).cast("bigint")
+        if (kind := field_type(table.schema, path)) is not None:
             length = _length(path, kind)
             nulls, empties = F.count_if(length.isNull()), F.count_if(length == 0)
+        facts = zip(FIELD_DESCRIPTION, describe_field(table.schema, path))
         return record(
-            field=F.lit(path),
-            present=F.lit(kind is not None),
-            data_type=F.lit(data_type).cast("string"),
-            ordinal=F.lit(ordinal).cast("int"),
+            **{field.name: F.lit(fact).cast(field.dataType) for field, fact in facts},
             events=F.count("*"),
-            null_rows=nulls.cast("bigint"),
-            empty_rows=empties.cast("bigint"),
+            null_rows=nulls,
+            empty_rows=empties,
         )
 
     return table.agg(F.array(*map(describe, fields)).alias("fields")).select(F.inline("fields"))
@@ -105,29 +105,29 @@ def quality_gate(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def gate_verdicts(
-    events: DataFrame, property_type: str, limits: Limits = DEFAULT_LIMITS
+    events: DataFrame, deliveries: DataFrame, property_type: str, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """'PASS' or 'FAIL' for each check of an export, with the counts behind it, from a single scan.
+    """'PASS' or 'FAIL' for each check of an export, with the counts behind it.
 
-    Missing login ids are only a 'NOTE' unless the site is a subscription product.
+    `deliveries` are the events' `delivery_tallies`. Missing login ids are only a 'NOTE' unless the
+    site is a subscription product.
     """
-    distinct = events.groupBy(*EVENT_KEY).agg(
+    keyed = events.groupBy(*SESSION_KEY).agg(
         F.count("*").alias("events"),
         F.count_if(list_size(param_keys()) == 0).alias("zero_params"),
         F.count_if(is_missing("login_id")).alias("login_id"),
     )
-    sums = [total(name).alias(name) for name in ("events", "duplicates", "zero_params", "login_id")]
-    keyed = distinct.withColumn("duplicates", F.col("events") - 1).groupBy(*SESSION_KEY).agg(*sums)
     no_cookie, no_session_id = F.isnull("cookie_id"), is_missing("session_id")
     size = F.when(~no_cookie & ~no_session_id, F.col("events"))
+    surplus = deliveries.agg(total("events") - total("distinct_events"))
     counts = keyed.agg(
-        *sums,
+        *[total(name).alias(name) for name in ("events", "zero_params", "login_id")],
         total("events", no_cookie).alias("null_cookie"),
         total("events", no_session_id).alias("null_session"),
         F.count(size).alias("sessions"),
         F.count_if(size == 1).alias("single_event_sessions"),
         F.count_if(size > limits.session_events).alias("long_sessions"),
-    )
+    ).withColumn("duplicates", surplus.scalar())
 
     def check(name: str, whole: str, limit: float) -> Column:
         otherwise = "NOTE" if name == "login_id" and property_type != SAAS else "FAIL"
@@ -160,7 +160,7 @@ def duplicates_by_event(deliveries: DataFrame) -> DataFrame:
         F.sum("events").alias("events"),
         F.sum("repeated_events").alias("repeated_events"),
         F.sum(F.col("events") - F.col("distinct_events")).alias("surplus"),
-        total("distinct_events", F.size("shards") > 1).alias("across_shards"),
+        F.sum("across_shards").alias("across_shards"),
     )
     return counts.withColumn("surplus_share", safe_ratio("surplus", "events"))
 
@@ -196,7 +196,8 @@ def orphan_events(events: DataFrame, roles: DataFrame) -> DataFrame:
     keyed = events.withColumns({k: F.when(F.col("in_session"), F.col(k)) for k in SESSION_KEY})
     counts = event_counts(keyed, [*SESSION_KEY, "event_name"]).join(roles, "event_name", "left")
     is_visit = F.col("event_role").eqNullSafe("visit")
-    marked = counts.withColumn("started", F.bool_or(is_visit).over(Window.partitionBy(*SESSION_KEY)))
+    session = Window.partitionBy(*SESSION_KEY)
+    marked = counts.withColumn("started", F.bool_or(is_visit).over(session))
     no_session = F.isnull("session_id")
     orphans = marked.groupBy("event_name").agg(
         F.sum("events").alias("events"),
@@ -278,7 +279,8 @@ def identity_coverage(events: DataFrame, goal: str | None, property_type: str) -
         F.count_if(known & F.col("bought")).alias("buyer_ids"),
     )
     usable = F.col("buyer_ids") < F.col("login_ids")
-    pattern = F.when(usable, "usable").when(F.col("login_ids") == 0, "empty").otherwise("buyers_only")
+    unusable = F.when(F.col("login_ids") == 0, "empty").otherwise("buyers_only")
+    pattern = F.when(usable, "usable").otherwise(unusable)
     verdict = F.when(usable, "PASS").otherwise("FAIL" if property_type == SAAS else "NOTE")
     return counts.withColumns({"pattern": pattern, "verdict": verdict})
 

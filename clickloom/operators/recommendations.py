@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.aggregates import total
@@ -65,7 +65,8 @@ def event_recommendations(
 
     def too_rare(upstream: str, downstream: str) -> DataFrame:
         volumes = [total("events", is_event(name)) for name in (upstream, downstream)]
-        ratio = classes.agg(F.lit(upstream).alias("event_name"), safe_ratio(*volumes).alias("ratio"))
+        ratio = classes.agg(safe_ratio(*volumes).alias("ratio"))
+        ratio = ratio.withColumn("event_name", F.lit(upstream))
         return ratio.where(F.col("ratio") < MIN_UPSTREAM_RATIO)
 
     findings = [
@@ -81,6 +82,12 @@ def event_recommendations(
     )
 
 
+def describe_role_volume() -> Column:
+    """A row of `role_volume_check` in words."""
+    figures = ("upstream_events", "downstream_events", "downstream_role")
+    return F.format_string("has %d rows against %d for %s", *figures)
+
+
 def data_gaps(
     completeness: DataFrame, missing: DataFrame, role_volumes: DataFrame, min_fill: float = 0.95
 ) -> DataFrame:
@@ -102,10 +109,7 @@ def data_gaps(
             "event_name", F.format_string("would make the %s stage measurable", "unblocks")
         ),
         "under_tracked_role": role_volumes.where("verdict = 'FAIL'").select(
-            "upstream_role",
-            F.format_string(
-                "%d rows against %d for %s", "upstream_events", "downstream_events", "downstream_role"
-            ),
+            "upstream_role", describe_role_volume()
         ),
     }
     return stack("gap", {gap: rows.toDF("subject", "detail") for gap, rows in gaps.items()})

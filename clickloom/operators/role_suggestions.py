@@ -34,7 +34,7 @@ def suggest_event_roles(events: DataFrame, roles: DataFrame, likely: float = 0.4
     features = stack(
         "facet",
         {
-            "name": names.select("*", F.explode(_trigrams()).alias("feature"), F.lit(1).alias("events")),
+            "name": names.withColumns({"feature": F.explode(_trigrams()), "events": F.lit(1)}),
             "params": usage.select("event_name", F.explode("keys").alias("feature"), "events"),
             "pages": usage.select("event_name", F.col("section").alias("feature"), "events"),
             "neighbours": _neighbours(events),
@@ -42,11 +42,13 @@ def suggest_event_roles(events: DataFrame, roles: DataFrame, likely: float = 0.4
     )
     similarities = _similarities(materialize(_profiles(features, usage)), roles)
 
-    same_spelling = (_letters("event_name") == _letters("closest_event")) & (_letters("event_name") != "")
+    letters = _letters("event_name")
+    same_spelling = (letters == _letters("closest_event")) & (letters != "")
     score = sum(weight * F.col(f"{facet}_similarity") for facet, weight in FACET_WEIGHTS.items())
     scored = similarities.withColumns({"same_spelling": same_spelling, "score": F.round(score, 6)})
     rank = [F.desc("same_spelling"), F.desc("score"), "closest_event"]
-    confidence = F.when(F.col("same_spelling"), "misspelling").when(F.col("score") >= likely, "likely")
+    is_likely = F.col("score") >= likely
+    confidence = F.when(F.col("same_spelling"), "misspelling").when(is_likely, "likely")
     return unknown.join(top_k(scored, 1, rank, ["event_name"]), "event_name", "left").select(
         "event_name",
         "events",
@@ -79,7 +81,7 @@ def _usage(events: DataFrame) -> DataFrame:
 
 
 def _neighbours(events: DataFrame) -> DataFrame:
-    pairs = session_sequences(events).select("event_name", F.col("previous.event_name").alias("before"))
+    pairs = session_sequences(events).selectExpr("event_name", "previous.event_name AS before")
     sides = [
         record(event_name="event_name", feature=F.concat(F.lit("after "), "before")),
         record(event_name="before", feature=F.concat(F.lit("before "), "event_name")),

@@ -11,7 +11,7 @@ import re
 import zlib
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.conventions import FIRST_VISIT, PURCHASE, SESSION_START
@@ -52,7 +52,7 @@ def session_table(
     """One row per session, with its size, time span, visitor type and the steps it contains.
 
     Each step gets a 0/1 column for which order and repeats do not matter, and `event_names` lists
-    those that the session has. If `steps` is None it lists all the session's distinct names instead.
+    those that the session has; if `steps` is None, all its distinct names, at most the inventory.
     Each of the `dimensions`, any column of `events`, becomes the session's earliest non-null value.
 
     Rows without a complete session key are left out. With `by_id_alone` nothing is: rows are then
@@ -139,17 +139,20 @@ def event_tallies(events: DataFrame) -> DataFrame:
     )
 
 
-def delivery_tallies(events: DataFrame) -> DataFrame:
-    """How many distinct events of each name were delivered in each combination of shards.
+def delivery_tallies(events: DataFrame, by_shards: bool = False) -> DataFrame:
+    """Per event name: its rows, its distinct events, and those that came twice or in two shards.
 
-    Copies of an event can lie in several shards. Keeping the combination lets distinct events be
-    counted for any week, month or range of days without going back to the rows.
+    With `by_shards` they are also split by the combination of `shards` that holds their copies.
+    Distinct events can then be counted for any week or month without going back to the rows.
     """
     distinct = events.groupBy(*EVENT_KEY).agg(
-        F.count("*").alias("copies"), F.sort_array(F.collect_set("event_date")).alias("shards")
+        F.count("*").alias("copies"),
+        (F.min("event_date") < F.max("event_date")).alias("is_spread"),
+        F.sort_array(F.collect_set("event_date")).alias("shards"),
     )
-    return distinct.groupBy("event_name", "shards").agg(
+    return distinct.groupBy("event_name", *(["shards"] if by_shards else [])).agg(
         F.sum("copies").alias("events"),
         F.count("*").alias("distinct_events"),
         F.count_if(F.col("copies") > 1).alias("repeated_events"),
+        F.count_if("is_spread").alias("across_shards"),
     )

@@ -219,7 +219,7 @@ def segment_significance(
 
     variance = size * overall * (1 - overall) * (1 - size / F.col("_size"))
     z_score = safe_ratio(hits - size * overall, F.sqrt(variance))
-    # A normal score exceeds t with a chance below exp(-t²/2), and is near normal from a variance of 5.
+    # From a variance of 5 the score is near normal, and exceeds t with a chance below exp(-t²/2).
     critical = F.sqrt(2 * F.log(F.col("_tests") / (1 - confidence)))
     verdict = (
         F.when(variance < 5, "too_small")

@@ -14,14 +14,14 @@ from clickloom.operators.medians import exact_median
 from clickloom.operators.ordering import with_preceding
 from clickloom.operators.relational import join_on, top_k
 from clickloom.operators.rollups import event_counts, sum_events
-from clickloom.runtime import materialize
+from clickloom.runtime import materialize, measured
 from clickloom.sources.layouts import SESSION_KEY, session_rows
 
 EVENT_ORDER = ("event_micros", "event_name")
 
 
 def session_sequences(events: DataFrame) -> DataFrame:
-    """Each distinct named and timed event of a session, with its `position` and the `previous` one."""
+    """Each distinct named, timed event of a session, with its `position` and the `previous` one."""
     return with_preceding(
         _named_moments(events).distinct(),
         SESSION_KEY,
@@ -56,7 +56,7 @@ def session_shapes(events: DataFrame, k: int = 20, min_sessions: int = 2) -> Dat
     common = shapes.where(F.col("sessions") >= min_sessions)
     # The text of a shape only breaks ties, so whatever ties with one of the top is a contender.
     contenders = common.join(top_k(common, k, rank), ["sessions", "length"], "left_semi")
-    contenders = contenders.select("example.*", "length", "sessions", "cookies")
+    contenders = measured(contenders.select("example.*", "length", "sessions", "cookies"))
 
     names = F.sort_array(F.collect_set(F.struct(*EVENT_ORDER)))["event_name"]
     spelt = (

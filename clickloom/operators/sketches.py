@@ -25,7 +25,7 @@ def distinct_sketch(*columns: str, where: Column | None = None) -> Column:
 
 
 def daily_user_sketches(events: DataFrame, dimension: str) -> DataFrame:
-    """One sketch of the `users` per day and segment. Windows of any length can be read off these."""
+    """One sketch of the `users` per day and segment, from which any window can be read off."""
     return events.groupBy("event_date", dimension).agg(distinct_sketch("user_key").alias("users"))
 
 
@@ -65,7 +65,7 @@ def approx_event_reach(events: DataFrame) -> DataFrame:
 def approx_top_pages(
     events: DataFrame, min_share: float = 0.005, tolerance: float = 0.001
 ) -> DataFrame:
-    """The pages that have at least `min_share` of all rows with a page, from a fixed set of counters.
+    """The pages with at least `min_share` of all rows that have one, from a fixed set of counters.
 
     Every such page appears, none that falls short by more than `tolerance` does, and each count is
     off by less than `tolerance` times those rows.
@@ -74,7 +74,7 @@ def approx_top_pages(
     counters = math.ceil(7 / tolerance)
     most_pages = math.ceil(1 / (min_share - tolerance))
     top = F.call_function("approx_top_k", F.col("page"), F.lit(most_pages), F.lit(counters))
-    pages = events.where(F.col("page").isNotNull()).agg(top.alias("top"), F.count("*").alias("rows"))
+    pages = events.dropna(subset="page").agg(top.alias("top"), F.count("*").alias("rows"))
     return (
         pages.select("rows", F.inline("top"))
         .where(F.col("count") >= (min_share - tolerance / 2) * F.col("rows"))

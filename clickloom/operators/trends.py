@@ -30,7 +30,7 @@ def quality_trend(
     span: DateWindow,
     units: Sequence[str] = ("week", "month"),
 ) -> DataFrame:
-    """Rows and defects per bucket, from `event_tallies` and `delivery_tallies`.
+    """Rows and defects per bucket, from `event_tallies` and `delivery_tallies` by shards.
 
     A bucket `is_partial` if it reaches outside the span.
     """
@@ -53,7 +53,8 @@ def quality_trend(
     return (
         counts.join(distinct, list(BUCKET_KEY))
         .withColumn("duplicates", F.col("events") - F.col("distinct_events"))
-        .select(*BUCKET_KEY, (~is_whole).alias("is_partial"), "events", *DEFECT_COUNTS, "event_names")
+        .withColumn("is_partial", ~is_whole)
+        .select(*BUCKET_KEY, "is_partial", "events", *DEFECT_COUNTS, "event_names")
     )
 
 

@@ -25,10 +25,12 @@ from clickloom.operators import (
     segments,
     trends,
 )
-from clickloom.operators.rollups import VISITOR, session_table
+from clickloom.operators.relational import literal_rows, record
+from clickloom.operators.rollups import VISITOR
 from clickloom.plans.sections import Builders
 from clickloom.plans.site import Site
 from clickloom.sources.layouts import Layout
+from clickloom.sources.schemas import FIELD_DESCRIPTION, describe_field
 
 CHECKOUT_PAIR = ("begin_checkout", PURCHASE)
 # Dimensions with a long tail, and how many of their segments a report shows.
@@ -36,14 +38,20 @@ SEGMENTS_SHOWN = {"country": 12, "state": 15}
 
 
 def gate_sections(site: Site) -> Builders:
-    """What kind of site this is, and whether its rows can be trusted."""
+    """Which columns there are, what kind of site this is, and whether its rows can be trusted."""
 
     def verdicts() -> DataFrame:
-        checks = quality.gate_verdicts(site.events, site.property_type())
+        deliveries = site.rollups["deliveries"]
+        checks = quality.gate_verdicts(site.events, deliveries, site.property_type())
         not_applicable = () if site.layout is Layout.EXPORT else ("null_cookie", "zero_params")
         return checks.where(~F.col("check_name").isin(*not_applicable))
 
+    def columns() -> DataFrame:
+        fields = [describe_field(site.table.schema, f) for f in quality.NEEDED_FIELDS[site.layout]]
+        return literal_rows(site.table.sparkSession, fields, FIELD_DESCRIPTION)
+
     return {
+        "gate.columns": columns,
         "gate.property_type": lambda: discovery.infer_property_type(
             site.rollups["inventory"], site.roles, site.settings.property_type
         ),
@@ -87,7 +95,9 @@ def trend_sections(site: Site) -> Builders:
         "trend.param_regressions": lambda: trends.param_regressions(
             rollups["tallies"], site.expected_params
         ),
-        "trend.volume_growth": lambda: trends.volume_growth(rollups["tallies"], site.span(), units[0]),
+        "trend.volume_growth": lambda: trends.volume_growth(
+            rollups["tallies"], site.span(), units[0]
+        ),
         "trend.flagged": lambda: report["trend.buckets"].where("regressed"),
     }
 
@@ -133,12 +143,6 @@ def segment_sections(site: Site) -> Builders:
         rates = segments.segment_funnel(totals, steps, **ratios)
         return segments.mark_artifacts(rates, settings.own_domains)
 
-    def sources() -> DataFrame:
-        goal = site.conversion_event()
-        is_shared = "source" in settings.dimensions
-        sessions = rollups["sessions"] if is_shared else session_table(site.events, [goal], ["source"])
-        return segments.attribution_artifacts(sessions, settings.own_domains, goal)
-
     return {
         "segments.fill": lambda: quality.column_completeness(site.events, columns).select(
             "field", "events", "null_rows", "empty_rows"
@@ -150,7 +154,9 @@ def segment_sections(site: Site) -> Builders:
         "segments.best_worst": lambda: segments.best_worst_segments(
             rollups["segment_totals"], site.conversion_event(), settings.own_domains
         ),
-        "segments.attribution": sources,
+        "segments.attribution": lambda: segments.attribution_artifacts(
+            rollups["sessions"], settings.own_domains, site.conversion_event()
+        ),
     }
 
 
@@ -230,15 +236,24 @@ def summary_sections(site: Site) -> Builders:
     return {"summary.headline": lambda: _headline(site), "summary.priorities": ranked_findings}
 
 
+SECTIONS = {
+    "audit": audit_sections,
+    "trend": trend_sections,
+    "events": event_sections,
+    "segments": segment_sections,
+    "retention": retention_sections,
+    "kpis": kpi_sections,
+    "summary": summary_sections,
+}
+
+
 def _headline(site: Site) -> DataFrame:
     goal = F.lit(site.goal()).cast("string")
     converted, returning = F.array_contains("event_names", goal), ~F.col("is_new")
-    sessions = F.struct(
-        F.count("*").alias("sessions"),
-        safe_ratio(F.count_if(converted), F.count("*")).alias("conversion"),
-        safe_ratio(F.count_if(converted & returning), F.count_if(returning)).alias(
-            "returning_conversion"
-        ),
+    sessions = record(
+        sessions=F.count("*"),
+        conversion=safe_ratio(F.count_if(converted), F.count("*")),
+        returning_conversion=safe_ratio(F.count_if(converted & returning), F.count_if(returning)),
     )
     last_month = DateWindow.ending(site.span().end, kpis.MONTH_DAYS - 1)
     mau = F.count_if(last_month.contains(F.array_max("active_dates")))

@@ -20,7 +20,7 @@ _DELIVERY = "struct<delivered_at: timestamp, line_id: bigint, file_name: string>
 
 
 class DeliveredExport:
-    """An export's daily shards, in `events`, and the lines that could not go there, in `quarantine`.
+    """An export's daily shards, in `events`, and the lines that are unusable, in `quarantine`.
 
     Beside the export's columns, an event has `delivery`, the line that it came from if any, and
     `replaced`, whether that line took the place of an event that had come with its shard. Reports
@@ -50,7 +50,7 @@ class DeliveredExport:
 
     @contextmanager
     def _usable_events(self, lines: DataFrame) -> Iterator[DataFrame]:
-        """Quarantine the unusable lines, with their reason and text, and yield the events of the rest."""
+        """Quarantine the unusable lines with their reason, and yield the events of the others."""
         with cached(parse_export_lines(lines)) as parsed:
             usable = F.col("status") == LOADED
             rejected = parsed.where(~usable).select(*LINE_COLUMNS, F.col("status").alias("reason"))
@@ -62,7 +62,7 @@ class DeliveredExport:
 
 
 def _latest(events: DataFrame) -> DataFrame:
-    """The most recently delivered row of each event. Any line beats a row that came with its shard."""
+    """Each event's most recently delivered row. Any line beats a row that came with its shard."""
     versions = events.groupBy(*event_key(EXPORT_SCHEMA)).agg(
         F.max_by(F.struct(*EXPORT_SCHEMA.names, "delivery"), F.struct("delivery")).alias("latest"),
         F.bool_or(F.isnull("delivery") | F.col("replaced")).alias("replaced"),

@@ -88,7 +88,8 @@ def _funnels(events: DataFrame, steps: DataFrame) -> DataFrame:
 
 
 def _dropoffs(funnels: DataFrame) -> DataFrame:
-    dropoffs = step_dropoff(funnels.where(F.col("dimension").isin(*DROPOFF_DIMENSIONS)), SEGMENT_KEY)
+    channels = funnels.where(F.col("dimension").isin(*DROPOFF_DIMENSIONS))
+    dropoffs = step_dropoff(channels, SEGMENT_KEY)
     return dropoffs.orderBy("dimension", *by_volume("sessions", "segment"), "step_no")
 
 

@@ -37,8 +37,9 @@ def validate_requests(
         }
     )
     start, end = strict_date("start_date", "-"), strict_date("end_date", "-")
+    is_known = F.col("dataset").isin(*datasets)
     reason = (
-        F.when(~F.col("dataset").isin(*datasets), F.format_string("unknown dataset '%s'", "dataset"))
+        F.when(~is_known, F.format_string("unknown dataset '%s'", "dataset"))
         .when(start.isNull(), F.format_string("start '%s' is no YYYY-MM-DD date", "start_date"))
         .when(end.isNull(), F.format_string("end '%s' is no YYYY-MM-DD date", "end_date"))
     )

@@ -1,4 +1,4 @@
-"""Writing the sections of a report: each one once, and each apart from the failures of the others."""
+"""Writing the sections of a report: each one once, and unaffected by the failure of others."""
 
 from __future__ import annotations
 

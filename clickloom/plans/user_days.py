@@ -14,8 +14,6 @@ from clickloom.sources.incremental import IncrementalTable
 from clickloom.sources.layouts import canonical_events
 from clickloom.sources.shards import SHARD_COLUMN
 
-USER_DAY_KEY = ("user_key", "activity_date")
-
 
 def user_days(events: DataFrame) -> DataFrame:
     """One row per user and UTC day on which their events happened, whichever shard holds them."""
@@ -62,7 +60,7 @@ class UserDayTable:
         if new or not self._table.exists:
             rows = user_days(canonical_events(export.where(F.col(SHARD_COLUMN).isin(new))))
             progress = {"shards_done": sorted([*self.shards_done, *new])}
-            self._table.upsert(rows, USER_DAY_KEY, _combine, progress)
+            self._table.fold(rows, _combine, progress)
 
     def refresh(self, export: DataFrame) -> None:
         """Fold in every shard that is not done yet, a month at a time."""
@@ -72,7 +70,7 @@ class UserDayTable:
 
 
 def _combine(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*USER_DAY_KEY).agg(
+    return rows.groupBy("user_key", "activity_date").agg(
         F.sum("events").alias("events"),
         F.sum("purchases").alias("purchases"),
         F.min("first_at").alias("first_at"),

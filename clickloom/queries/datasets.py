@@ -27,6 +27,7 @@ FLAT_WINDOW = DateWindow.ending(date(2026, 8, 16))
 FLAT_STEPS = ("product", "department", "cart", "purchase", "cancel")
 
 SHOP_DOMAINS = ("quillmart.example",)
+SHOP_DIMENSIONS = ("device", "source", "country", "visitor")
 SHOP_MONTH = DateWindow(date(2026, 6, 1), date(2026, 6, 30))
 SHOP_STEPS = ("view_item", "add_to_cart", "begin_checkout", "add_payment_info", "purchase")
 

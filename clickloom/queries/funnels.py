@@ -55,7 +55,8 @@ def pair_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of the flat table's users who buy, per traffic source."""
     events = Datasets(spark, data_dir).events(FLAT, FLAT_WINDOW)
-    return funnels.user_conversion(events, "source", PURCHASE).orderBy(by_volume("users", "segment"))
+    conversion = funnels.user_conversion(events, "source", PURCHASE)
+    return conversion.orderBy(by_volume("users", "segment"))
 
 
 def user_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def top_pages_and_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of the users per day and device, and estimate active users from those alone."""
+    """Store a sketch of the users per day and device, and estimate active users from those."""
     daily = sketches.daily_user_sketches(Datasets(spark, data_dir).events(), "device")
     return sketches.approx_active_users(store(daily, new_folder(spark, "sketches")), "device")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.operators import coverage, quality
-from clickloom.operators.rollups import event_tallies, session_table
+from clickloom.operators.rollups import delivery_tallies, event_tallies, session_table
 from clickloom.queries.datasets import (
     EVENT_TABLES,
     EXPORT_NAMES,
@@ -37,9 +37,12 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def gate_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A pass, fail or note for each quality check on each export."""
     data = Datasets(spark, data_dir)
-    return data.each(
-        EXPORTS, lambda name: quality.gate_verdicts(data.events(name), PROPERTY_TYPE[name])
-    )
+
+    def verdicts(name: str) -> DataFrame:
+        events = data.events(name)
+        return quality.gate_verdicts(events, delivery_tallies(events), PROPERTY_TYPE[name])
+
+    return data.each(EXPORTS, verdicts)
 
 
 def duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:

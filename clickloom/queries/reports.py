@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from clickloom.queries.datasets import (
     FLAT,
     FLAT_WINDOW,
     SHOP,
+    SHOP_DIMENSIONS,
     SHOP_DOMAINS,
     SHOP_MONTH,
     SHOP_STEPS,
@@ -27,7 +30,10 @@ from clickloom.runtime import new_folder
 from clickloom.sources.snapshots import Snapshot
 
 SHOP_SETTINGS = SiteSettings(
-    own_domains=SHOP_DOMAINS, segment_steps=SHOP_STEPS, unreliable_steps=("select_item",)
+    own_domains=SHOP_DOMAINS,
+    dimensions=SHOP_DIMENSIONS,
+    segment_steps=SHOP_STEPS,
+    unreliable_steps=("select_item",),
 )
 _FUNNEL_DETAILS = ("stage", "base", "previous_sessions", "pass_through")
 
@@ -106,15 +112,9 @@ def run_scan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _analyse(spark: SparkSession, data_dir: str, name: str, *parts: str) -> Snapshot:
-    data = Datasets(spark, data_dir)
-    return site_report(
-        spark,
-        data.path(name),
-        new_folder(spark, "report"),
-        parts=parts,
-        settings=SHOP_SETTINGS if name == SHOP else SiteSettings(),
-        vocabulary=data.vocabulary(),
-    )
+    data, output = Datasets(spark, data_dir), new_folder(spark, "report")
+    settings = replace(SHOP_SETTINGS if name == SHOP else SiteSettings(), parts=parts)
+    return site_report(spark, data.path(name), None, None, output, settings, data.vocabulary())
 
 
 def _funnel_overview(spark: SparkSession, table: str, window: DateWindow) -> DataFrame:

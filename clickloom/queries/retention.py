@@ -18,13 +18,14 @@ from clickloom.queries.datasets import EXPORTS, PRODUCT, Datasets
 def assign_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first-touch day and week of each of the shop's users, without stale cookies."""
     cohorts, _ = _shop_cohorts(spark, data_dir)
-    return cohorts.select("user_key", "cohort_date", "cohort_week", "from_first_touch", "active_days")
+    return cohorts.drop("first_touch_micros", "active_dates")
 
 
 def daily_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's full retention matrix by first-touch day."""
     cells = retention.cohort_retention(*_shop_cohorts(spark, data_dir), unit="day")
-    return cells.drop("observed").withColumnsRenamed({"cohort": "cohort_date", "offset": "day_offset"})
+    names = {"cohort": "cohort_date", "offset": "day_offset"}
+    return cells.drop("observed").withColumnsRenamed(names)
 
 
 def retention_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,8 @@ def retention_by_identity(spark: SparkSession, data_dir: str) -> DataFrame:
         "person": as_people(events, stitch_identities(events)),
     }
     users = stack("counting", {name: user_table(rows) for name, rows in views.items()})
-    compared = retention.retention_by_segment(retention.assign_cohorts(users, span), span, "counting")
+    cohorts = retention.assign_cohorts(users, span)
+    compared = retention.retention_by_segment(cohorts, span, "counting")
     return compared.withColumnRenamed("offset", "week_offset")
 
 

@@ -10,10 +10,8 @@ from clickloom.conventions import PURCHASE, SESSION_START
 from clickloom.dates import DateWindow
 from clickloom.functions.ratios import safe_ratio
 from clickloom.operators import segments
-from clickloom.operators.rollups import VISITOR, session_table
-from clickloom.queries.datasets import SHOP_DOMAINS, SHOP_STEPS, Datasets
-
-DIMENSIONS = ("device", "source", "country", VISITOR)
+from clickloom.operators.rollups import session_table
+from clickloom.queries.datasets import SHOP_DIMENSIONS, SHOP_DOMAINS, SHOP_STEPS, Datasets
 
 
 def biggest_leak(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,13 +34,13 @@ def attribution_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_worst_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best and worst segment of each dimension, and whether the dimension is flat."""
-    totals = _totals(spark, data_dir, DIMENSIONS, [PURCHASE])
+    totals = _totals(spark, data_dir, SHOP_DIMENSIONS, [PURCHASE])
     return segments.best_worst_segments(totals, own_domains=SHOP_DOMAINS)
 
 
 def segment_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which segments differ from the rest by more than chance, and which are too small to tell."""
-    return segments.segment_significance(_totals(spark, data_dir, DIMENSIONS, [PURCHASE]))
+    return segments.segment_significance(_totals(spark, data_dir, SHOP_DIMENSIONS, [PURCHASE]))
 
 
 def conversion_shift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,14 @@ lengths AS (
     FROM exports
     UNION ALL
     SELECT 'flat_events', unnest([3, 4, 6, 5, 7]), unnest([
-        len(user_id::VARCHAR), len(session_id), len(event_type), len(sequence_number::VARCHAR), len(uri)
+        len(user_id::VARCHAR), len(session_id), len(event_type), len(sequence_number::VARCHAR),
+        len(uri)
     ])
     FROM flat_events
 ),
 counts AS (
-    SELECT dataset, ordinal, count(*) - count(length) AS nulls, count(*) FILTER (length = 0) AS empties
+    SELECT
+        dataset, ordinal, count(*) - count(length) AS nulls, count(*) FILTER (length = 0) AS empties
     FROM lengths GROUP BY ALL
 ),
 fields AS (
@@ -45,7 +47,8 @@ fields AS (
 )
 SELECT
     dataset, field, data_type IS NOT NULL AS present, data_type, ordinal,
-    (SELECT coalesce(sum(events), 0)::BIGINT FROM inventory WHERE dataset = fields.dataset) AS events,
+    (SELECT coalesce(sum(events), 0)::BIGINT FROM inventory WHERE dataset = fields.dataset)
+        AS events,
     if(present, coalesce(nulls, 0), NULL) AS null_rows,
     if(present, coalesce(empties, 0), NULL) AS empty_rows
 FROM fields LEFT JOIN counts USING (dataset, ordinal)

@@ -11,5 +11,6 @@ SELECT
         WHEN expected >= 10 AND today.events < 0.5 * expected THEN 'drop'
     END AS anomaly
 FROM grid AS today
-LEFT JOIN grid AS past ON past.event_name = today.event_name AND today.day - past.day IN (7, 14, 21, 28)
+LEFT JOIN grid AS past
+    ON past.event_name = today.event_name AND today.day - past.day IN (7, 14, 21, 28)
 GROUP BY today.event_name, today.day, today.events

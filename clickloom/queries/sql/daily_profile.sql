@@ -7,7 +7,8 @@ WITH days AS (
 )
 SELECT
     metric,
-    min(n) AS min_value, first(day ORDER BY n, day) AS min_date, isodow(min_date)::INT AS min_weekday,
+    min(n) AS min_value, first(day ORDER BY n, day) AS min_date,
+    isodow(min_date)::INT AS min_weekday,
     max(n) AS max_value, first(day ORDER BY n DESC, day) AS max_date,
     isodow(max_date)::INT AS max_weekday,
     avg(n) FILTER (isodow(day) <= 5) AS weekday_mean,

@@ -1,7 +1,8 @@
 WITH counts AS (
     SELECT
         event_type, count(*) AS n,
-        event_type IN ('home', 'page_view', 'session_start', 'user_engagement', 'first_visit') AS noise
+        event_type IN ('home', 'page_view', 'session_start', 'user_engagement', 'first_visit')
+            AS noise
     FROM flat_window GROUP BY event_type
 ),
 steps AS (

@@ -23,10 +23,11 @@ segments AS (
 ),
 counts AS (
     SELECT
-        section, segment, step_no, step, count(*) AS base, count(*) FILTER (step IN names) AS reached
+        section, segment, step_no, step,
+        count(*) AS base, count(*) FILTER (step IN names) AS reached
     FROM segments, steps GROUP BY section, segment, step_no, step
-    QUALIFY section <> 'state' OR base >= 100
-        AND row_number() OVER (PARTITION BY section, step ORDER BY base DESC, segment NULLS LAST) <= 15
+    QUALIFY section <> 'state' OR base >= 100 AND row_number()
+        OVER (PARTITION BY section, step ORDER BY base DESC, segment NULLS LAST) <= 15
     UNION ALL
     SELECT
         'users', source, step_no, step,

@@ -1,7 +1,8 @@
 WITH outcomes AS (
     SELECT
         dataset,
-        unnest(['duplicates', 'null_cookie', 'null_session', 'zero_params', 'login_id']) AS check_name,
+        unnest(['duplicates', 'null_cookie', 'null_session', 'zero_params', 'login_id'])
+            AS check_name,
         unnest([
             copy > 1, cookie IS NULL, sid IS NULL, coalesce(len(event_params), 0) = 0,
             coalesce(login, '') = ''
@@ -12,7 +13,9 @@ WITH outcomes AS (
     )
     UNION ALL
     SELECT
-        dataset, unnest(['single_event_sessions', 'long_sessions']), unnest([events = 1, events > 100])
+        dataset,
+        unnest(['single_event_sessions', 'long_sessions']),
+        unnest([events = 1, events > 100])
     FROM export_sessions
 ),
 checks AS (

@@ -9,7 +9,8 @@ SELECT
     count(login) / nullif(events, 0) AS fill_rate,
     count(DISTINCT login) AS login_ids,
     count(DISTINCT login) FILTER (event_name = goal) AS buyer_ids,
-    CASE login_ids WHEN 0 THEN 'empty' WHEN buyer_ids THEN 'buyers_only' ELSE 'usable' END AS pattern,
+    CASE login_ids WHEN 0 THEN 'empty' WHEN buyer_ids THEN 'buyers_only' ELSE 'usable' END
+        AS pattern,
     if(pattern = 'usable', 'PASS', otherwise) AS verdict
 FROM (VALUES
     ('shop_export', 'purchase', 'NOTE'),

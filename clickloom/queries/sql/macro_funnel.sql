@@ -6,5 +6,6 @@ SELECT
     date_trunc('week', first_day)::DATE AS week_start, step_no, event_name,
     count(*) FILTER (event_name IN names) AS sessions,
     sessions / count(*) AS share,
-    sessions / nullif(lag(sessions) OVER (PARTITION BY week_start ORDER BY step_no), 0) AS step_ratio
+    sessions / nullif(lag(sessions) OVER (PARTITION BY week_start ORDER BY step_no), 0)
+        AS step_ratio
 FROM shop_sessions, steps GROUP BY week_start, step_no, event_name

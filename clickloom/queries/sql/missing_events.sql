@@ -1,7 +1,8 @@
-WITH sent AS (SELECT dataset, event_name, event_role FROM inventory JOIN event_roles USING (event_name))
+WITH sent AS (FROM inventory JOIN event_roles USING (event_name))
 SELECT
     site.dataset, known.event_name, known.event_role, unblocks,
-    EXISTS (FROM sent WHERE dataset = site.dataset AND event_role = known.event_role) AS role_covered
+    EXISTS (FROM sent WHERE dataset = site.dataset AND event_role = known.event_role)
+        AS role_covered
 FROM (
     VALUES ('shop_export', 'ecommerce'), ('saas_export', 'saas'), ('flat_events', 'ecommerce')
 ) AS site(dataset, kind)

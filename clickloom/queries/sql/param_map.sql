@@ -4,7 +4,9 @@ WITH keyed AS (
         unnest(list_distinct(list_transform(event_params, lambda p: p.key))) AS param_key
     FROM (SELECT *, count(*) OVER (PARTITION BY dataset, event_name) AS all_events FROM export_rows)
 ),
-firsts AS (SELECT *, list_filter(event_params, lambda p: p.key = param_key)[1].value AS v FROM keyed)
+firsts AS (
+    SELECT *, list_filter(event_params, lambda p: p.key = param_key)[1].value AS v FROM keyed
+)
 SELECT
     dataset, event_name, param_key,
     count(*) AS events,

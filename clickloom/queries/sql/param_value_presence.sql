@@ -4,7 +4,8 @@ SELECT
     count(entry) AS with_key,
     count(*) FILTER (if(
         param_key = 'value',
-        coalesce(entry.value.int_value, entry.value.float_value, entry.value.double_value) IS NOT NULL,
+        coalesce(entry.value.int_value, entry.value.float_value, entry.value.double_value)
+            IS NOT NULL,
         entry.value.string_value <> ''
     )) AS with_value,
     with_key - with_value AS gap,

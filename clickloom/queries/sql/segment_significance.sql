@@ -14,7 +14,8 @@ rates AS (
 )
 SELECT
     dimension, segment, n AS sessions, p AS rate,
-    (p + z * z / (2 * n) - z * sqrt(p * (1 - p) / n + z * z / (4 * n * n))) / (1 + z * z / n) AS low,
+    (p + z * z / (2 * n) - z * sqrt(p * (1 - p) / n + z * z / (4 * n * n))) / (1 + z * z / n)
+        AS low,
     (p + z * z / (2 * n) + z * sqrt(p * (1 - p) / n + z * z / (4 * n * n))) / (1 + z * z / n)
         AS high,
     (p - other_k / nullif(other_n, 0))

@@ -1,5 +1,6 @@
 WITH shaped AS (
-    SELECT cookie, string_agg(event_name, ' > ' ORDER BY ts, event_name) AS shape, count(*) AS length
+    SELECT
+        cookie, string_agg(event_name, ' > ' ORDER BY ts, event_name) AS shape, count(*) AS length
     FROM (
         SELECT DISTINCT cookie, sid, ts, event_name FROM shop
         WHERE session IS NOT NULL AND ts IS NOT NULL AND event_name IS NOT NULL

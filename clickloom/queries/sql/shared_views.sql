@@ -34,7 +34,9 @@ WITH export_rows AS NOT MATERIALIZED (
 ),
 shop AS NOT MATERIALIZED (FROM export_rows WHERE dataset = 'shop_export'),
 saas AS NOT MATERIALIZED (FROM export_rows WHERE dataset = 'saas_export'),
-spans AS (SELECT dataset, min(day) AS first_day, max(day) AS last_day FROM export_rows GROUP BY ALL),
+spans AS (
+    SELECT dataset, min(day) AS first_day, max(day) AS last_day FROM export_rows GROUP BY ALL
+),
 shop_days AS (
     SELECT unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS day
     FROM spans WHERE dataset = 'shop_export'
@@ -118,10 +120,11 @@ shop_stage_funnel AS (
 expectations AS NOT MATERIALIZED (
     SELECT
         dataset, day, event_name, param_key,
-        coalesce(
-            if(param_key = 'items', len(items), len(list_filter(event_params, lambda p: p.key = param_key))),
-            0
-        ) > 0 AS carried
+        coalesce(if(
+            param_key = 'items',
+            len(items),
+            len(list_filter(event_params, lambda p: p.key = param_key))
+        ), 0) > 0 AS carried
     FROM export_rows JOIN (SELECT DISTINCT * FROM expected_params) USING (event_name)
 ),
 pair_coverage AS (
@@ -188,7 +191,8 @@ delivered_lines AS (
         CASE
             WHEN json_type(object) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
             WHEN day IS NULL OR NOT regexp_full_match(e.event_date, '[0-9]{8}') THEN 'bad_date'
-            WHEN ts IS NULL OR NOT regexp_full_match(e.event_timestamp, '-?[0-9]+') THEN 'bad_timestamp'
+            WHEN ts IS NULL OR NOT regexp_full_match(e.event_timestamp, '-?[0-9]+')
+                THEN 'bad_timestamp'
             ELSE 'loaded'
         END AS status
     FROM (

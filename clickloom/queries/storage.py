@@ -162,7 +162,7 @@ def merge_late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     export.merge(data.table("export_lines"))
     return (
         export.events.read()
-        .groupBy(shard_date("event_date").alias("event_date"), F.col("geo.country").alias("country"))
+        .groupBy(shard_date("event_date").alias("event_date"), "geo.country")
         .agg(
             F.count("*").alias("events"),
             F.count_if(F.col("delivery").isNotNull() & ~F.col("replaced")).alias("inserted"),
@@ -173,7 +173,7 @@ def merge_late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the shop's user days a month at a time, across a stop and with one month offered twice."""
+    """Build the shop's user days month by month, across a stop and with one month offered twice."""
     export, root = Datasets(spark, data_dir).table(SHOP), new_folder(spark, "user-days")
     batches = monthly_batches(export) or [[]]
     UserDayTable(spark, root).fold(export, batches[0])

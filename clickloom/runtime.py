@@ -7,13 +7,14 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.sources.files import Folder
+from clickloom.sources.parquet import store
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 6
@@ -24,6 +25,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A report runs hundreds of stages, more than the default cache keeps generated code for.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -68,11 +70,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[Folder]:
     """A new folder inside the shared one, which is removed again when the block ends."""
-    with Folder(spark, shared_folder(spark)).temporary_child(purpose) as folder:
-        yield folder.path
+    return Folder(spark, shared_folder(spark)).temporary_child(purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -81,10 +81,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a table whose true size the planner knows.
+
+    If it turns out small, it is broadcast before the other side of a join has been shuffled.
+    """
+    return store(rows, new_folder(rows.sparkSession, "table"))
+
+
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Call `work` for each item, a few at a time, since one small Spark job leaves a cluster idle."""
+    """Call `work` for each item, a few at a time, as one small Spark job leaves a cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         # Wrapped anew for each item, so that every thread gets its own copy of the job settings.
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]

@@ -13,14 +13,14 @@ Readers follow the last record, so they never see an unfinished change. Nothing
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickloom.functions.values import ColumnLike
+from clickloom.functions.values import ColumnLike, if_present
 from clickloom.operators.relational import having_keys, key_columns, lacking_keys, literal_rows
 from clickloom.runtime import cached
 from clickloom.sources.files import Folder, Journal, Record
@@ -38,8 +38,8 @@ Combine = Callable[[DataFrame], DataFrame]
 class IncrementalTable:
     """The table under `root`, as of its last commit. The first write creates it.
 
-    Every write takes `progress`, values that are committed together with the rows. A job notes
-    there which input it has taken in, and so never takes the same input twice.
+    The writes that it would be wrong to repeat take `progress`, values that are committed together
+    with the rows. A job notes there which input it has taken in, and so never takes any twice.
     """
 
     def __init__(self, spark: SparkSession, root: str, partition_by: str | None = None):
@@ -75,62 +75,62 @@ class IncrementalTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions into which these rows fall."""
-        if self.partition_by is None:
-            return set() if rows.isEmpty() else {_NO_VALUE}
-        values = rows.select(F.col(self.partition_by).cast("string")).distinct().collect()
-        return {value or _NO_VALUE for (value,) in values}
+        return {value for (value,) in rows.select(self._partition()).distinct().collect()}
 
     def append(self, rows: DataFrame, progress: Record | None = None) -> None:
         """Add the rows. A partition that has been appended to very often is compacted."""
         self._commit(rows, replacing=(), progress=progress)
         self.compact(MAX_FOLDERS)
 
-    def replace(self, rows: DataFrame, progress: Record | None = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        self._commit(rows, replacing=self.folders, progress=progress)
+        self._commit(rows, replacing=self.folders)
 
-    def insert_new(
-        self, rows: DataFrame, keys: Sequence[ColumnLike], progress: Record | None = None
-    ) -> None:
+    def insert_new(self, rows: DataFrame, keys: Sequence[ColumnLike]) -> None:
         """Append the rows whose key their partition does not hold yet. A retry adds nothing."""
         if not self.exists:
-            self.append(rows, progress)
+            self.append(rows)
             return
         with cached(rows):
             stored = self.read(self.partitions_of(rows))
-            self.append(lacking_keys(rows, key_columns(stored, keys), keys), progress)
+            self.append(lacking_keys(rows, key_columns(stored, keys), keys))
+
+    def fold(self, rows: DataFrame, combine: Combine, progress: Record | None = None) -> None:
+        """Replace each partition that `rows` fall into by `combine` of its own rows and theirs."""
+        if not self.exists:
+            self.append(rows, progress)
+            return
+        with cached(rows):
+            touched = self.partitions_of(rows)
+            self._commit(combine(self.read(touched).unionByName(rows)), touched, progress)
 
     def upsert(
-        self,
-        rows: DataFrame,
-        keys: Sequence[ColumnLike],
-        combine: Combine | None = None,
-        progress: Record | None = None,
+        self, rows: DataFrame, keys: Sequence[ColumnLike], combine: Combine | None = None
     ) -> None:
-        """Let each of `rows`, one per key, take the place of all stored rows with that key.
+        """Let each of `rows`, one per key, replace all stored rows with that key in any partition.
 
-        With `combine`, the stored and the new rows of those keys are first reduced by it to one
-        row per key. A row may move to another partition. Partitions in which nothing changes are
-        not rewritten and, if the partition column is part of the key, not even read.
+        With `combine`, the stored and the new rows of those keys are first reduced by it to one row
+        per key. Finding them reads only key columns, and only partitions that change are written.
         """
         if not self.exists:
-            self.append(rows, progress)
+            self.append(rows)
             return
         with cached(rows), cached(key_columns(rows, keys)) as wanted:
             # Counting fills the cache, whose true size then decides whether the keys are broadcast.
-            wanted.count()
-            holders = self.read(self._holding(rows, wanted, keys))
+            if wanted.count() == 0:
+                return
+            holders = self.read(self.partitions_of(having_keys(self.read(), wanted, keys)))
             with cached(having_keys(holders, wanted, keys)) as stored:
                 merged = rows if combine is None else combine(stored.unionByName(rows))
-                touched = self.partitions_of(_differing_rows(stored, merged))
-                kept = lacking_keys(self.read(touched), wanted, keys)
-                self._commit(kept.unionByName(self._within(merged, touched)), touched, progress)
+                if touched := self.partitions_of(_differing_rows(stored, merged)):
+                    kept = lacking_keys(self.read(touched), wanted, keys)
+                    self._commit(kept.unionByName(self._within(merged, touched)), touched)
 
     def compact(self, max_folders: int = 1) -> None:
         """Rewrite the partitions that appends have spread over more than `max_folders` folders."""
         spread = {value for value, paths in self.folders.items() if len(paths) > max_folders}
         if spread:
-            self._commit(self.read(spread), replacing=spread, progress=None)
+            self._commit(self.read(spread), replacing=spread)
 
     def unused_folders(self) -> list[str]:
         """The paths of folders that were replaced, or that an unfinished change left behind."""
@@ -143,19 +143,14 @@ class IncrementalTable:
     def _state(self) -> Record:
         return self._journal.current or {}
 
-    def _holding(self, rows: DataFrame, wanted: DataFrame, keys: Sequence[ColumnLike]) -> set[str]:
-        """The partitions that can hold the wanted keys. Looking for them reads only key columns."""
+    def _partition(self) -> Column:
+        """A row's partition value, as the text under which its folder is listed."""
         if self.partition_by is None:
-            return {_NO_VALUE}
-        if self.partition_by in [key for key in keys if isinstance(key, str)]:
-            return self.partitions_of(rows)
-        return self.partitions_of(having_keys(self.read(), wanted, keys))
+            return F.lit(_NO_VALUE)
+        return F.nvl(if_present(self.partition_by).cast("string"), F.lit(_NO_VALUE))
 
     def _within(self, rows: DataFrame, partitions: set[str]) -> DataFrame:
-        if self.partition_by is None:
-            return rows.where(F.lit(bool(partitions)))
-        value = F.nullif(F.col(self.partition_by).cast("string"), F.lit(""))
-        return rows.where(F.coalesce(value, F.lit(_NO_VALUE)).isin(sorted(partitions)))
+        return rows.where(self._partition().isin(sorted(partitions)))
 
     def _written(self, write: str) -> dict[str, str]:
         if self.partition_by is None:
@@ -164,10 +159,14 @@ class IncrementalTable:
         names = [name for name in self._folder.child(write).names() if name.startswith(prefix)]
         return {unquote(name.removeprefix(prefix)): f"{write}/{name}" for name in names}
 
-    def _commit(self, rows: DataFrame, replacing: Iterable[str], progress: Record | None) -> None:
+    def _commit(
+        self, rows: DataFrame, replacing: Collection[str], progress: Record | None = None
+    ) -> None:
         schema = self._state.get("schema", rows.schema.jsonValue())
         _require_same_columns(T.StructType.fromJson(schema), rows.schema)
         write = f"write={uuid.uuid4()}"
+        if self.partition_by is None:
+            rows = rows.hint("rebalance")
         write_parquet(rows, f"{self._folder.path}/{write}", self.partition_by)
 
         folders = {value: paths for value, paths in self.folders.items() if value not in replacing}

@@ -206,13 +206,14 @@ def _item_categories(schema: T.StructType) -> Column:
 
 
 def _epoch_micros(time: Column, kind: T.DataType) -> Column:
-    """A timestamp as microseconds since 1970. One without a zone is taken to be in UTC."""
-    if isinstance(kind, T.TimestampNTZType):
-        return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast(kind), time)
-    return F.unix_micros(time)
+    """A time as microseconds since 1970. One without a zone, or a bare date, is taken as UTC."""
+    if isinstance(kind, T.TimestampType):
+        return F.unix_micros(time)
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, time.cast("timestamp_ntz"))
 
 
 def _midnight(day: Column, kind: T.DataType) -> Column:
-    if isinstance(kind, T.TimestampNTZType):
-        return day.cast(kind)
-    return event_time(F.unix_date(day) * DAY)
+    if isinstance(kind, T.TimestampType):
+        return event_time(F.unix_date(day) * DAY)
+    return day.cast("timestamp_ntz")

@@ -52,6 +52,10 @@ FLAT_SCHEMA = _struct(
     state=_TEXT,
 )
 
+FIELD_DESCRIPTION = _struct(
+    field=_TEXT, present=T.BooleanType(), data_type=_TEXT, ordinal=T.IntegerType()
+)
+
 
 class SchemaError(ValueError):
     """A table lacks columns that the requested work needs."""
@@ -67,6 +71,15 @@ def field_type(schema: T.StructType, path: str) -> T.DataType | None:
     return kind
 
 
+def describe_field(schema: T.StructType, path: str) -> tuple[str, bool, str | None, int | None]:
+    """A `FIELD_DESCRIPTION`: whether the path exists, its type, and its column's place from 1."""
+    kind = field_type(schema, path)
+    if kind is None:
+        return path, False, None, None
+    data_type = "array" if isinstance(kind, T.ArrayType) else kind.simpleString()
+    return path, True, data_type, schema.names.index(path.partition(".")[0]) + 1
+
+
 def absent_fields(schema: T.StructType, paths: Iterable[str]) -> list[str]:
     return [path for path in paths if field_type(schema, path) is None]
 

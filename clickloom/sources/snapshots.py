@@ -11,6 +11,7 @@ ever shown, and a run that is opened again knows which sections it still has to
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Mapping
@@ -100,7 +101,7 @@ class SnapshotStore:
 
         A run is resumed only with the arguments it began with, so its sections belong together.
         """
-        now, arguments = datetime.now(UTC), arguments or {}
+        now, arguments = datetime.now(UTC), json.loads(json.dumps(arguments or {}))
         snapshot = self.run(run_id or now.strftime("%Y%m%d_%H%M%S_%f"))
         begun = snapshot.folder.read_record("_run")
         if begun is None:

@@ -27,13 +27,13 @@ class DailyQualityGate(StreamingJob):
             with cached(batch):
                 counts = batch.groupBy("event_date").agg(*quality.missing_key_counts())
                 changes = counts.unionByName(self._recount_ids(batch), allowMissingColumns=True)
-                gate.upsert(_add_up(changes), ["event_date"], _add_up, {"batch_id": batch_id})
+                gate.fold(_add_up(changes), _add_up, {"batch_id": batch_id})
 
     def read(self) -> DataFrame:
         return quality.with_duplicate_rate(self.stored("gate"))
 
     def _recount_ids(self, batch: DataFrame) -> DataFrame:
-        """Note the batch's ids, and return the number of `distinct_ids` so far on each of its days."""
+        """Note the batch's ids, and return the `distinct_ids` so far on each of its days."""
         seen = self.table("ids", "event_date")
         ids = batch.select("event_date", "event_id").where(F.col("event_id").isNotNull())
         seen.insert_new(ids.distinct(), ids.columns)

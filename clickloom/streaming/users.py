@@ -46,7 +46,7 @@ class DailyActiveUsers(StreamingJob):
         return self.stored("daily")
 
     def _note_first_days(self, visits: DataFrame) -> DataFrame:
-        """Record the users who are new or now known to have come earlier; return `new_users` per day.
+        """Record the users who are new or came earlier than known; return `new_users` per day.
 
         When a late row moves a user's first day, the new entry names the day that it `replaces`.
         """
@@ -54,11 +54,13 @@ class DailyActiveUsers(StreamingJob):
         entries = visits.groupBy("user_key").agg(F.min("event_date").alias("first_date"))
         if first_days.exists:
             stored = first_days.read().join(entries, "user_key", "left_semi").groupBy("user_key")
-            entries = entries.join(stored.agg(F.min("first_date").alias("replaces")), "user_key", "left")
+            stored = stored.agg(F.min("first_date").alias("replaces"))
+            entries = entries.join(stored, "user_key", "left")
         else:
             entries = entries.withColumn("replaces", F.lit(None).cast("date"))
         first_days.append(entries.where("replaces IS NULL OR first_date < replaces"))
 
-        moves = [record(event_date="first_date", n=F.lit(1)), record(event_date="replaces", n=F.lit(-1))]
+        signs = {"first_date": 1, "replaces": -1}
+        moves = [record(event_date=day, n=F.lit(sign)) for day, sign in signs.items()]
         signed = first_days.read().select(as_rows(moves))
         return signed.groupBy("event_date").agg(F.sum("n").alias("new_users"))

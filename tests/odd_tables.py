@@ -45,7 +45,7 @@ ROLES_SCHEMA = _schema(
 )
 
 SHOP_FUNNEL = ["view_item", "add_to_cart", "begin_checkout", "add_payment_info", "purchase"]
-COMMON_EVENTS = ["session_start", "session_start", "page_view", "page_view", "first_visit", "", None]
+COMMON_EVENTS = [*["session_start", "page_view"] * 2, "first_visit", "", None]
 SHOP_EVENTS = [*COMMON_EVENTS, *SHOP_FUNNEL * 2, "select_item", "Purchase", "gift.wrap", "click"]
 SAAS_EVENTS = [
     *COMMON_EVENTS,
@@ -61,7 +61,7 @@ DAYS = [-12, -11, -1, 0, 1, 6, 7, 8, 14, 21, 28, 29, 30, 49, 50, 56, 70, 71, 77]
 SECONDS = [0, 0, 1, 1.000001, 2, 599.999999, 600, 1800, 2400, 3600.000001, 86399.999999, 86400]
 AMOUNTS = [None, None, 0.0, 12.5, -3.25, float("nan"), float("inf")]
 # JSON that is broken on purpose, in ways that lenient parsers overlook.
-NOT_ONE_OBJECT = [None, "", "null", "[]", '[{"a": 1}]', '{"a": 1} x', '{"a": 1}{"b": 2}', "{'a': 1}"]
+NOT_ONE_OBJECT = [None, "", "null", "[]", '[{"a":1}]', '{"a":1} x', '{"a":1}{"b":2}', "{'a':1}"]
 
 
 def write_odd_tables(folder: Path, seed: int) -> Path:
@@ -196,7 +196,8 @@ def _lines(random: Random, shop: list[dict]) -> list[dict]:
     def payload() -> str | None:
         text = json.dumps(_as_delivered(random, random.choice(events) | random.choice(changes)))
         cut_off = text[: random.randrange(len(text))]
-        return random.choices([text, f" {text}\n", cut_off, random.choice(NOT_ONE_OBJECT)], [8, 1, 1, 1])[0]
+        variants = [text, f" {text}\n", cut_off, random.choice(NOT_ONE_OBJECT)]
+        return random.choices(variants, [8, 1, 1, 1])[0]
 
     return [
         {
@@ -237,10 +238,11 @@ def _json_event(random: Random) -> dict:
 
 def _request(random: Random, request_id: int) -> dict:
     days = [None, "2026-02-17", "2026-05-31", "2026-06-08", "2026-07-21", "2026-08-16"]
+    tables = ["flat_events", "shop_export", "saas_export"]
     typos = ["2026-6-1", "2026-02-30", "2026-06-01 ", "20260601", ""]
     return {
         "request_id": request_id,
-        "dataset": random.choice([None, "flat_events", *["shop_export", "saas_export"] * 2, "Shop"]),
+        "dataset": random.choice([None, "Shop", *tables * 2]),
         "start_date": random.choice(days[:4] * 5 + typos),
         "end_date": random.choice([*days * 4, *typos, "9999-12-31"]),
     }

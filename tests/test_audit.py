@@ -22,8 +22,9 @@ def inventory_of(spark, **counts):
 def test_one_percent_passes_and_more_fails(spark, property_type, logins):
     rows = visit(["page_view"] * 97)
     rows += [rows[0], hit("page_view", cookie=None), hit("scroll", cookie=None)]
+    events = events_of(spark, rows)
     assert_rows(
-        quality.gate_verdicts(events_of(spark, rows), property_type),
+        quality.gate_verdicts(events, delivery_tallies(events), property_type),
         [
             ("duplicates", 1, 100, "PASS"),
             ("null_cookie", 2, 100, "FAIL"),
@@ -49,7 +50,8 @@ def test_a_pause_of_exactly_half_an_hour_is_no_anomaly(spark):
     rows = [hit("session_start", session=session) for session in (1, 2)]
     rows += [hit("scroll", session=1, second=1800), hit("scroll", session=2, second=1800.000001)]
     rows.append(hit("scroll", session=2, day=3, second=None))
-    assert_rows(quality.session_anomalies(events_of(spark, rows)), [(2, "c1", 3, 1, 1_800_000_001, 2)])
+    anomalies = quality.session_anomalies(events_of(spark, rows))
+    assert_rows(anomalies, [(2, "c1", 3, 1, 1_800_000_001, 2)])
 
 
 @pytest.mark.parametrize(
@@ -58,7 +60,8 @@ def test_a_pause_of_exactly_half_an_hour_is_no_anomaly(spark):
 )
 def test_patterns_of_login_ids(spark, logins, pattern):
     rows = [hit(name, user_id=login) for name, login in zip(["purchase", "scroll"], logins)]
-    assert quality.identity_coverage(events_of(spark, rows), "purchase", "saas").first().pattern == pattern
+    judged = quality.identity_coverage(events_of(spark, rows), "purchase", "saas")
+    assert judged.first().pattern == pattern
 
 
 def test_coverage_of_95_percent_is_healthy(spark, expected_params):
@@ -66,17 +69,21 @@ def test_coverage_of_95_percent_is_healthy(spark, expected_params):
     pairs = coverage.param_coverage(event_tallies(events_of(spark, rows)), expected_params)
     assert_rows(
         pairs,
-        [("view_search_results", "search_term", 20, 19, 0.95, False), ("view_item", "items", 1, 0, 0.0, True)],
+        [
+            ("view_search_results", "search_term", 20, 19, 0.95, False),
+            ("view_item", "items", 1, 0, 0.0, True),
+        ],
     )
     assert_rows(coverage.health_score(pairs), [(2, 1, 0.5, 2)])
 
 
 def test_regressions_skip_silent_days_and_need_a_good_day_first(spark, expected_params):
     good = {0: False, 1: True, 2: False, 5: False, 6: True, 7: False}
-    rows = [row for day, is_good in good.items() for row in searches(day, 2 * is_good, 2 - 2 * is_good)]
+    rows = [row for day, fine in good.items() for row in searches(day, 2 * fine, 2 - 2 * fine)]
     found = trends.param_regressions(event_tallies(events_of(spark, rows)), expected_params)
     assert_rows(
-        found.drop("event_name", "param_key"), [(on(2), on(5), 2, 4, True), (on(7), on(7), 1, 2, False)]
+        found.drop("event_name", "param_key"),
+        [(on(2), on(5), 2, 4, True), (on(7), on(7), 1, 2, False)],
     )
 
 
@@ -84,20 +91,20 @@ def test_a_copy_in_another_week_is_a_duplicate_only_for_the_month(spark, expecte
     rows = [*searches(0, 1, 0), *searches(7, 0, 1), hit("scroll")]
     rows.append(hit("scroll", day=8, event_timestamp=micros()))
     events = events_of(spark, rows)
-    tallies = event_tallies(events)
+    tallies, deliveries = event_tallies(events), delivery_tallies(events, by_shards=True)
     trend = trends.flag_regressions(
-        trends.quality_trend(tallies, delivery_tallies(events), DateWindow.spanning(events)),
+        trends.quality_trend(tallies, deliveries, DateWindow.spanning(events)),
         trends.health_trend(tallies, expected_params),
     )
     assert_rows(
-        trend.select("unit", "bucket_start", "is_partial", "duplicates", "health_score", "regressed"),
+        trend.select(*trends.BUCKET_KEY, "is_partial", "duplicates", "health_score", "regressed"),
         [
             ("week", on(0), False, 0, 1.0, False),
             ("week", on(7), True, 0, 0.0, True),
             ("month", on(0), True, 1, 0.0, False),
         ],
     )
-    by_event = quality.duplicates_by_event(delivery_tallies(events))
+    by_event = quality.duplicates_by_event(deliveries)
     assert_rows(by_event, [("scroll", 2, 1, 1, 1, 0.5), ("view_search_results", 2, 0, 0, 0, 0.0)])
 
 
@@ -118,13 +125,14 @@ def test_an_empty_week_is_reported_and_is_no_base(spark):
 def test_roles_and_not_rows_decide_the_property_type(spark, roles):
     inventory = inventory_of(spark, view_item=900, product=900, login=1)
     assert_rows(discovery.infer_property_type(inventory, roles), [(1, 1, "unknown", "unknown")])
-    assert_rows(discovery.infer_property_type(inventory, roles, "saas"), [(1, 1, "unknown", "saas")])
+    hinted = discovery.infer_property_type(inventory, roles, "saas")
+    assert_rows(hinted, [(1, 1, "unknown", "saas")])
     with pytest.raises(ValueError, match="property type"):
         discovery.infer_property_type(inventory, roles, "blog")
 
 
 def test_data_gaps(spark, roles):
-    export = export_table(spark, [hit("select_item", platform="WEB"), hit("select_item", platform="")])
+    export = export_table(spark, [hit("select_item", platform=name) for name in ("WEB", "")])
     inventory = inventory_of(spark, select_item=11, department=1)
     gaps = recommendations.data_gaps(
         quality.column_completeness(export, ["event_name", "items", "platform", "session_id"]),

@@ -52,11 +52,13 @@ def test_a_delay_runs_from_the_latest_view_of_the_same_page(spark, roles):
 def test_a_robot_that_drops_events_is_one_template_and_people_are_none(spark):
     random, rows = Random(2), [hit(None), hit("scroll", cookie=None), hit("scroll", second=None)]
     for session in range(80):
-        run = paced(SCRIPT, f"robot {session % 4}", session, [random.uniform(0.35, 0.45) for _ in SCRIPT])
+        steady = [random.uniform(0.35, 0.45) for _ in SCRIPT]
+        run = paced(SCRIPT, f"robot {session % 4}", session, steady)
         if session % 2:
             del run[random.randrange(len(run))]
         rows += run + run[:1]
-        rows += paced(SCRIPT, f"person {session}", session, [random.lognormvariate(3, 1.5) for _ in SCRIPT])
+        erratic = [random.lognormvariate(3, 1.5) for _ in SCRIPT]
+        rows += paced(SCRIPT, f"person {session}", session, erratic)
 
     members = templates.template_members(events_of(spark, rows))
     flagged = templates.templated_traffic_clusters(members).where("templated")
@@ -68,7 +70,8 @@ def test_a_robot_that_drops_events_is_one_template_and_people_are_none(spark):
 
 
 def test_people_are_chained_through_shared_cookies(spark):
-    links = [("cy", "k1"), ("bo", "k1"), ("bo", "k2"), ("al", "k2"), ("di", None), ("", "al"), (None, "")]
+    links = [("cy", "k1"), ("bo", "k1"), ("bo", "k2"), ("al", "k2")]
+    links += [("di", None), ("", "al"), (None, "")]
     events = events_of(spark, [hit("login", cookie, user_id=login) for login, cookie in links])
     people = identity.stitch_identities(events)
     chain = [("login", "al"), ("login", "bo"), ("login", "cy"), ("cookie", "k1"), ("cookie", "k2")]

@@ -38,7 +38,8 @@ def test_percentages_take_halves_away_from_zero(check):
 def test_differences_of_fractions_are_compared_exactly(check):
     rise = ExactRatio.of("a", "b") - ExactRatio.of("c", "d") > 0.05
     huge = 10**15
-    cases = [(4, 5, 3, 4, False), (4 * huge + 1, 5 * huge, 3 * huge, 4 * huge, True), (1, 0, 1, 2, None)]
+    barely = (4 * huge + 1, 5 * huge, 3 * huge, 4 * huge, True)
+    cases = [(4, 5, 3, 4, False), barely, (1, 0, 1, 2, None)]
     check("a long, b long, c long, d long", rise, cases)
 
 
@@ -48,7 +49,8 @@ def test_days_change_at_midnight_utc_also_before_1970(check):
 
 
 def test_only_real_and_exactly_written_dates_parse(check):
-    rejected = ["2026-02-29", "2026-6-01", " 2026-06-01", "2026-06-01\n", "0000-01-01", "20260601", ""]
+    rejected = ["2026-02-29", "0000-01-01"]
+    rejected += ["2026-6-01", " 2026-06-01", "2026-06-01\n", "20260601", ""]
     cases = [("2024-02-29", date(2024, 2, 29)), *[(text, None) for text in rejected]]
     check("text string", strict_date("text", "-"), cases)
 
@@ -60,7 +62,9 @@ def test_weeks_start_on_monday(check):
         time_bucket("day", "fortnight")
 
 
-@pytest.mark.parametrize("unit, before, after", [("day", -1, 30), ("week", -1, 4), ("month", -1, 1)])
+@pytest.mark.parametrize(
+    "unit, before, after", [("day", -1, 30), ("week", -1, 4), ("month", -1, 1)]
+)
 def test_buckets_are_counted_in_both_directions(check, unit, before, after):
     offset = buckets_between(F.lit(date(2026, 6, 1)), "day", unit)
     check("day date", offset, [(date(2026, 5, 31), before), (date(2026, 7, 1), after)])
@@ -84,10 +88,12 @@ def test_site_section(check):
 
 def test_only_one_complete_json_object_parses(check):
     # These are broken on purpose.
-    broken = ['{"a":1} x', '{"a":1}]}', '{"a":1},{"b":2}', "{'a':1}", '{"a":NaN}', '{"a":{"b":x},"c":1}']
+    broken = ['{"a":1} x', '{"a":1}]}', '{"a":1},{"b":2}']
+    broken += ["{'a':1}", '{"a":NaN}', '{"a":{"b":x},"c":1}']
     others = ['{"a":"x', "[]", '[{"a":1}]', "null", '""', "", None]
     cases = [(' {"a": "é", "b": null}\n', ["a", "b"]), ("{}", [])]
-    check("text string", F.map_keys(json_members("text")), cases + [(t, None) for t in broken + others])
+    cases += [(text, None) for text in broken + others]
+    check("text string", F.map_keys(json_members("text")), cases)
 
 
 def test_the_first_entry_of_a_key_counts_even_without_a_value(spark):

@@ -1,6 +1,6 @@
 """Funnels and segments on cases that are small enough to work out by hand."""
 
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ def events(spark):
     columns = ("id", "created_at", "user_id", "session_id", "event_type", "traffic_source")
     rows = [dict(zip(columns, click)) for click in CLICKS]
     for row in rows:
-        row["created_at"] = datetime.fromisoformat(f"2024-01-{row['created_at']}").replace(tzinfo=UTC)
+        row["created_at"] = datetime.fromisoformat(f"2024-01-{row['created_at']}Z")
     return canonical_events(flat_table(spark, rows), DateWindow(date(2024, 1, 1), date(2024, 1, 2)))
 
 
@@ -58,12 +58,18 @@ def sized_funnel(spark, sessions, sizes):
 def test_inventory_and_steps(events):
     assert_rows(
         discovery.event_inventory(event_counts(events)),
-        [("product", 4, 40.0, 1), ("home", 3, 30.0, None), ("cart", 2, 20.0, 2), ("purchase", 1, 10.0, 3)],
+        [
+            ("product", 4, 40.0, 1),
+            ("home", 3, 30.0, None),
+            ("cart", 2, 20.0, 2),
+            ("purchase", 1, 10.0, 3),
+        ],
     )
 
 
 def test_noise_makes_the_funnel_if_there_is_nothing_else(spark):
-    inventory = table(spark, [("page_view", 2), ("home", 2), (None, 9)], "event_name string, events long")
+    counts = [("page_view", 2), ("home", 2), (None, 9)]
+    inventory = table(spark, counts, "event_name string, events long")
     assert_rows(discovery.discover_steps(inventory), [(1, "home"), (2, "page_view")])
 
 
@@ -107,7 +113,7 @@ def test_awkward_step_names_get_columns_of_their_own(spark):
 
 
 def test_suspect_steps_and_the_biggest_leak(spark):
-    sizes = {"visit": 980, "view": 250, "select": 12, "cart": 20, "pay": 19, "confirm": 10, "buy": 10}
+    sizes = dict(visit=980, view=250, select=12, cart=20, pay=19, confirm=10, buy=10)
     funnel = funnels.flag_step_through(sized_funnel(spark, 1000, sizes))
     assert_rows(
         funnel.dropna(subset="flag").select("event_name", "flag"),
@@ -145,7 +151,8 @@ def test_differences_from_the_baseline_are_taken_before_cutting_digits(spark):
 
 
 def test_best_and_worst_leave_out_artifacts_and_two_points_are_not_flat(spark):
-    sources = [("mail", 100, 11), ("ads", 200, 22), ("(not set)", 100, 20), ("m.own.example", 100, 2)]
+    sources = [("mail", 100, 11), ("ads", 200, 22)]
+    sources += [("(not set)", 100, 20), ("m.own.example", 100, 2)]
     rows = [("source", *source) for source in sources]
     rows += [("device", "desk", 100, 9), ("device", "phone", 100, 5)]
     totals = table(spark, rows, "dimension string, segment string, sessions long, s_purchase long")
@@ -160,10 +167,11 @@ def test_best_and_worst_leave_out_artifacts_and_two_points_are_not_flat(spark):
 
 def test_an_order_counts_once(spark):
     def purchase(order, second, amount):
-        return hit("purchase", second=second, params={"value": amount}, ecommerce={"transaction_id": order})
+        ecommerce = {"transaction_id": order}
+        return hit("purchase", second=second, params={"value": amount}, ecommerce=ecommerce)
 
-    rows = [purchase("T1", 0, 5), purchase("T1", 60, 7.5), purchase("(not set)", 1, 2), purchase("", 1, 2)]
-    rows.append(purchase(None, 2, None))
+    orders = [("T1", 0, 5), ("T1", 60, 7.5), ("(not set)", 1, 2), ("", 1, 2), (None, 2, None)]
+    rows = [purchase(*order) for order in orders]
     assert_rows(segments.revenue_by_segment(events_of(spark, rows), []), [(3, 2, 9.5, 4.75)])
 
 

@@ -55,8 +55,8 @@ def test_an_upsert_replaces_every_copy_of_a_key(reopen, rows):
     assert_rows(reopen().read(), START)
 
 
-def test_an_upsert_can_combine_new_rows_with_stored_ones(reopen, rows):
-    reopen().upsert(rows(("a", 1, 5), (None, None, 5)), ["part", "key"], add_up, {"batch": 1})
+def test_folding_combines_new_rows_with_stored_ones(reopen, rows):
+    reopen().fold(rows(("a", 1, 5), (None, None, 5)), add_up, {"batch": 1})
     assert_rows(reopen().read(), [("a", 1, 15), *START[1:4], (None, None, 55)])
     assert reopen().progress == {"batch": 1}
 
@@ -69,7 +69,7 @@ def test_inserting_again_adds_nothing(reopen, rows):
 
 def test_a_change_that_stops_leaves_neither_rows_nor_progress(reopen, rows):
     with stop_at_commit(1), pytest.raises(Stopped):
-        reopen().upsert(rows(("a", 1, 5)), ["part", "key"], add_up, {"batch": 1})
+        reopen().fold(rows(("a", 1, 5)), add_up, {"batch": 1})
     assert_rows(reopen().read(), START)
     assert reopen().progress == {}
     assert len(reopen().unused_folders()) == 1
@@ -144,7 +144,8 @@ def test_history_takes_each_run_once(spark, tmp_path):
     for value in (0.25, 0.75):
         history = MetricHistory(spark, str(tmp_path))
         history.import_log(log)
-        history.append_run(2, "site", time, table(spark, [("rate", value)], "metric string, value double"))
+        metrics = table(spark, [("rate", value)], "metric string, value double")
+        history.append_run(2, "site", time, metrics)
     assert_rows(
         history.read().select("run_id", "metric", "value"),
         [(1, "rate", 0.5), (1, "broken", None), (2, "rate", 0.25)],

@@ -40,8 +40,9 @@ def test_purchase_propensity(spark, tmp_path):
 
 def test_a_session_is_judged_by_its_first_instant_only(spark):
     start = [hit("session_start"), hit("page_view", page="/p/lamp")]
-    later = [hit(name, second=1, source="mail", user_id="ann") for name in ("purchase", "first_visit")]
-    before, after = (propensity.session_examples(events_of(spark, r)).first() for r in (start, start + later))
+    later = [hit(n, second=1, source="mail", user_id="ann") for n in ("purchase", "first_visit")]
+    before = propensity.session_examples(events_of(spark, start)).first()
+    after = propensity.session_examples(events_of(spark, start + later)).first()
     assert before.traits == after.traits and "landing=p" in before.traits
     assert (before.purchased, after.purchased) == (False, True)
 
@@ -54,7 +55,8 @@ def test_trial_conversion(spark, tmp_path):
         rows.append(hit("tutorial_complete", user, day=day, second=50 if activated else 150))
         if random.random() < (0.7 if activated else 0.15):
             rows.append(hit("subscribe", user, day=day + 3))
-    scored = trials.trial_conversion(events_of(spark, rows), on(20), on(34), str(tmp_path)).collect()
+    scores = trials.trial_conversion(events_of(spark, rows), on(20), on(34), str(tmp_path))
+    scored = scores.collect()
     assert 200 < len(scored) < 400
     assert pairwise_auc(scored, "converted") > 0.7
 
@@ -72,7 +74,7 @@ def test_a_trial_is_judged_by_what_came_before_and_converts_within_two_weeks(spa
 
 @pytest.mark.parametrize("outcomes, expected", [([], 0.5), ([False] * 8, 0.1)])
 def test_training_is_defined_with_one_outcome_or_none(spark, outcomes, expected):
-    examples = table(spark, [([], outcome) for outcome in outcomes], "traits array<string>, won boolean")
+    examples = table(spark, [([], won) for won in outcomes], "traits array<string>, won boolean")
     unseen = table(spark, [(["never=seen"],)], "traits array<string>")
     scored = conversion.score(conversion.train(examples, "won"), unseen)
     assert scored.first().score == pytest.approx(expected, abs=0.01)

@@ -1,6 +1,7 @@
 """The skew-proof building blocks against plain Python that sorts each group whole."""
 
 from collections import defaultdict
+from itertools import product
 from random import Random
 from statistics import median
 
@@ -17,7 +18,7 @@ from tests.comparing import assert_rows
 @pytest.mark.parametrize("width", [1, 10, 1000])
 def test_preceding_rows_do_not_depend_on_the_slices(spark, width):
     random = Random(width)
-    places = {(random.randrange(4), random.randrange(-40, 40), random.choice("ab")) for _ in range(200)}
+    places = random.sample(list(product(range(4), range(-40, 40), "ab")), 200)
     rows = [(*place, random.choice([None, None, random.randrange(9)])) for place in sorted(places)]
 
     expected, seen = [], defaultdict(list)
@@ -71,7 +72,7 @@ def test_medians_are_exact(spark):
         "far apart": [(0, 2), (10**15, 2)],
         "one bin": [(10**9 + random.randrange(50), random.randint(1, 3)) for _ in range(41)],
         "signed": [(random.randint(-30, 30), 1) for _ in range(40)],
-        None: [(random.randrange(10 ** random.randrange(12)), random.randint(1, 5)) for _ in range(300)],
+        None: [(random.randrange(10 ** (n % 12)), random.randint(1, 5)) for n in range(300)],
     }
     rows = [(key, *entry) for key, entries in groups.items() for entry in entries]
     rows += [("one", None, 7), ("only nulls", None, 1)]

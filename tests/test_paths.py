@@ -53,7 +53,8 @@ def test_chances_equal_the_dense_solution(spark):
     rows = [hit(name, session=s, second=second, page=page) for s, second, name, page in visits * 2]
     chances = reach_probability(page_moves(events_of(spark, rows)))
     assert_rows(chances, solve_densely(visits))
-    assert [row.probability for row in chances.where("page IN ('/dead', '/end')").collect()] == [0, 0]
+    dead_ends = chances.where("page IN ('/dead', '/end')").collect()
+    assert [row.probability for row in dead_ends] == [0, 0]
 
 
 @pytest.mark.parametrize("block_size", [2, 1000])
@@ -63,14 +64,20 @@ def test_blocks_do_not_change_the_result(spark, block_size):
     from_c = 0.4 / (1 - 1 / 901)
     assert_rows(
         reach_probability(table(spark, moves, MOVES), block_size=block_size),
-        [("a", 901, from_c * 100 / 901), ("b", 300, from_c / 3), ("c", 100, from_c), ("island", 10, 0.0)],
+        [
+            ("a", 901, from_c * 100 / 901),
+            ("b", 300, from_c / 3),
+            ("c", 100, from_c),
+            ("island", 10, 0.0),
+        ],
     )
 
 
 def test_a_robot_circling_a_million_times_does_not_stall_the_solver(spark):
     laps = 10**6
     moves = [(None, "a", 2), ("a", "b", laps), ("b", "a", laps), ("a", None, 1)]
-    assert_rows(reach_probability(table(spark, moves, MOVES)), [("a", laps + 2, 0.5), ("b", laps, 0.5)])
+    chances = reach_probability(table(spark, moves, MOVES))
+    assert_rows(chances, [("a", laps + 2, 0.5), ("b", laps, 0.5)])
 
 
 def test_a_chain_longer_than_the_dense_part_of_a_block(spark):

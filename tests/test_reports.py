@@ -1,5 +1,6 @@
 """The report jobs: what they write, and how they behave when something goes wrong."""
 
+import os
 from pathlib import Path
 from unittest.mock import patch
 
@@ -9,9 +10,8 @@ from clickloom.dates import DateWindow
 from clickloom.plans import funnel_report as funnel_job
 from clickloom.plans.funnel_report import funnel_report
 from clickloom.plans.scan_requests import run_scan_requests
-from clickloom.plans.site import SiteSettings
-from clickloom.plans.site_report import ANALYSES, site_report
-from clickloom.runtime import shared_folder
+from clickloom.plans.site import PARTS, SiteSettings
+from clickloom.plans.site_report import site_report
 from clickloom.sources.history import MetricHistory
 from clickloom.sources.layouts import normalize_events
 from clickloom.sources.schemas import SchemaError
@@ -30,10 +30,8 @@ def shop(tmp_path_factory):
         for number, depth in enumerate([1, 2, 2, 2, 2, 2, 4, 5]):
             params = {"value": 5, "transaction_id": "T"} | ({"currency": "USD"} if day < 14 else {})
             source = "(not set)" if number == 0 else "mail"
-            rows += visit(
-                FUNNEL[:depth], f"c{day}-{number}", 8 * day + number, day,
-                source=source, params=params, items=[{"item_id": "lamp"}],
-            )
+            details = {"source": source, "params": params, "items": [{"item_id": "lamp"}]}
+            rows += visit(FUNNEL[:depth], f"c{day}-{number}", 8 * day + number, day, **details)
     return write_rows(tmp_path_factory.mktemp("shop") / "export.parquet", rows)
 
 
@@ -46,7 +44,7 @@ def flat_shop(spark, shop, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def audit(spark, shop, tmp_path_factory):
-    return site_report(spark, shop, str(tmp_path_factory.mktemp("audit")))
+    return site_report(spark, shop, None, None, str(tmp_path_factory.mktemp("audit")))
 
 
 def test_both_layouts_give_the_same_report_and_every_run_is_kept(spark, shop, flat_shop, tmp_path):
@@ -78,7 +76,8 @@ def test_nothing_is_written_if_discovery_fails(spark, odd_dir, tmp_path):
 
 def test_a_failed_section_is_recorded_and_made_up_for_on_resuming(spark, shop, tmp_path):
     def run():
-        return funnel_report(spark, shop, on(0), on(6), str(tmp_path), ["purchase", "view_item"], "r")
+        steps = ["purchase", "view_item"]
+        return funnel_report(spark, shop, on(0), on(6), str(tmp_path), steps, run_id="r")
 
     with patch.object(funnel_job, "step_dropoff", side_effect=RuntimeError("out of luck")):
         assert run().failures == {"dropoffs": "RuntimeError: out of luck"}
@@ -94,9 +93,9 @@ def test_a_failed_section_is_recorded_and_made_up_for_on_resuming(spark, shop, t
 
 def test_the_full_audit_writes_every_analysis_after_the_gate(audit):
     assert audit.failures == {}
-    assert {section.partition(".")[0] for section in audit.sections} == {"gate", *ANALYSES}
-    records = sorted(Path(audit.folder.path, "_sections").glob("*.json"), key=lambda p: p.stat().st_mtime_ns)
-    assert [path.stem for path in records[:2]] == ["gate.property_type", "gate.verdicts"]
+    assert {section.partition(".")[0] for section in audit.sections} == {"gate", *PARTS}
+    records = sorted(Path(audit.folder.path, "_sections").glob("*.json"), key=os.path.getmtime)
+    assert {p.stem for p in records[:3]} == {"gate.columns", "gate.property_type", "gate.verdicts"}
     assert audit.read("gate.property_type").first().property_type == "ecommerce"
     assert_rows(audit.read("trend.flagged").select("unit", "bucket_start"), [("week", on(14))])
 
@@ -118,11 +117,11 @@ def test_priorities_put_broken_tracking_before_business_findings(audit):
     assert [finding for finding in found if finding in planted] == planted
 
 
-def test_a_stopped_audit_is_not_the_latest_and_resumes_without_redoing_sections(spark, shop, tmp_path):
+def test_a_stopped_audit_is_not_the_latest_and_resumes_where_it_was(spark, shop, tmp_path):
     def run():
-        return site_report(spark, shop, str(tmp_path), end=on(13), parts=["trend"], run_id="r")
+        settings = SiteSettings(parts=("trend",))
+        return site_report(spark, shop, None, on(13), str(tmp_path), settings, run_id="r")
 
-    scratch = set(Path(shared_folder(spark).removeprefix("file:")).glob("rollups-*"))
     with patch("clickloom.operators.trends.volume_growth", side_effect=KeyboardInterrupt):
         with pytest.raises(KeyboardInterrupt):
             run()
@@ -133,16 +132,23 @@ def test_a_stopped_audit_is_not_the_latest_and_resumes_without_redoing_sections(
     added = files_under(tmp_path).items() - files.items()
     assert {path.parent.name for path, _ in added} == {"trend.volume_growth"}
     assert resumed.failures == {} and resumed.read("trend.flagged").isEmpty()
-    assert set(Path(shared_folder(spark).removeprefix("file:")).glob("rollups-*")) == scratch
+
+
+def test_a_report_removes_its_own_rollups_and_nothing_else(spark, shop, tmp_path):
+    neighbour = tmp_path / "shared" / "rollups-of-another-job"
+    neighbour.mkdir(parents=True)
+    with patch("clickloom.runtime.shared_folder", return_value=str(neighbour.parent)):
+        site_report(spark, shop, None, None, str(tmp_path / "out"), SiteSettings(parts=("trend",)))
+    assert list(neighbour.parent.iterdir()) == [neighbour]
 
 
 def test_a_flat_table_gets_the_analyses_that_fit_it(spark, flat_shop, tmp_path):
     with pytest.raises(SchemaError, match="event_params"):
-        site_report(spark, flat_shop, str(tmp_path), parts=["audit"])
+        site_report(spark, flat_shop, None, None, str(tmp_path), SiteSettings(parts=("audit",)))
     assert not list(tmp_path.iterdir())
 
     settings = SiteSettings(property_type="saas", dimensions=("browser",), cohort_unit="day")
-    report = site_report(spark, flat_shop, str(tmp_path), settings=settings)
+    report = site_report(spark, flat_shop, None, None, str(tmp_path), settings)
     assert report.failures == {}
     assert report.read("segments.browser").first().purchase_rate == 0.125
     assert report.read("retention.cohorts").where("day_0 = 1").count() == 21

@@ -23,12 +23,14 @@ def test_an_empty_past_week_is_zero_and_a_future_one_null(spark):
 
 
 def test_activation_counts_from_the_first_signup_through_168_hours(spark, roles):
-    activations = {"at once": [0], "just in time": [-5, 7 * 86400], "late": [-5, 7 * 86400 + 0.000001]}
+    week = 7 * 86400
+    activations = {"at once": [0], "just in time": [-5, week], "late": [-5, week + 0.000001]}
     rows = [hit("sign_up", user) for user in activations] + [hit("signup", "late", day=6)]
     signups_only = lifecycle.activation_rate(events_of(spark, rows), roles)
     assert_rows(signups_only, [(False, 3, 0, None)])
 
-    rows += [hit("tutorial_complete", u, second=s) for u, times in activations.items() for s in times]
+    for user, times in activations.items():
+        rows += [hit("tutorial_complete", user, second=second) for second in times]
     assert_rows(lifecycle.activation_rate(events_of(spark, rows), roles), [(True, 3, 2, 2 / 3)])
 
 
@@ -38,15 +40,21 @@ def test_churn_is_unknown_until_cancellations_are_tracked(spark, roles):
     assert_rows(lifecycle.churn_proxy(events_of(spark, rows), roles), [("team", 2, 0, None, None)])
 
     cancellations = [("a", 2, "price"), ("a", 10, "bugs"), ("b", 0, "bugs")]
-    rows += [hit("cancel_subscription", u, day=d, params={"reason": r}) for u, d, r in cancellations]
-    assert_rows(lifecycle.churn_proxy(events_of(spark, rows), roles), [("team", 2, 1, 0.5, "price")])
+    for user, day, reason in cancellations:
+        rows.append(hit("cancel_subscription", user, day=day, params={"reason": reason}))
+    churn = lifecycle.churn_proxy(events_of(spark, rows), roles)
+    assert_rows(churn, [("team", 2, 1, 0.5, "price")])
 
 
 def test_untracked_roles_get_their_recommended_event(spark, roles):
     inventory = event_counts(events_of(spark, [hit("start_trial"), hit("subscribe")]))
     assert_rows(
         lifecycle.untracked_lifecycle_roles(inventory, roles).drop("unblocks"),
-        [("signup", "sign_up"), ("activation", "tutorial_complete"), ("cancel", "cancel_subscription")],
+        [
+            ("signup", "sign_up"),
+            ("activation", "tutorial_complete"),
+            ("cancel", "cancel_subscription"),
+        ],
     )
 
 

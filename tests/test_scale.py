@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom import runtime
+from clickloom.functions.times import SECOND
+from clickloom.operators.ordering import with_preceding
 from clickloom.queries import all_queries
 from clickloom.queries.datasets import FLAT, FLAT_WINDOW, SHOP, SHOP_MONTH, Datasets
 
@@ -64,6 +66,25 @@ def test_the_events_are_scanned_once_inside_the_jvm_without_a_product(spark, odd
     assert not re.search("Cartesian|NestedLoop|Python", plan)
 
 
+def test_a_group_that_holds_every_row_is_ordered_in_many_tasks(spark):
+    session = spark.newSession()
+    # Planned as for a table that is too large to be broadcast or merged into one partition.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = session.range(50_000).select("id", F.lit("robot").alias("key"))
+    ordered = with_preceding(rows, ["key"], [F.col("id") * 10 * SECOND], sums={"place": F.lit(1)})
+    tasks = ordered.where("place = id").select(F.spark_partition_id().alias("task"))
+    sizes = [row["count"] for row in tasks.groupBy("task").count().collect()]
+    assert sum(sizes) == 50_000 and max(sizes) < 10_000
+
+
+def test_no_result_depends_on_what_executors_hold(spark, odd_dir):
+    names = ("stitch_identities", "ordered_funnel", "load_export_lines")
+    results = [all_queries()[name](spark, str(odd_dir)) for name in names]
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+    assert all(result.count() for result in results)
+
+
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
     folder = runtime.shared_folder(spark)
     assert spark.conf.get(runtime.CHECKPOINT_SETTING, folder).rstrip("/") == folder

@@ -32,7 +32,8 @@ def events(spark):
     rows.append((on(3), None, "lonely", "", "", 1, "watch", None))
     rows.append((on(45), None, "nobody", None, None, None, "unused", None))
     in_session = F.col("cookie_id").isNotNull() & F.col("session_id").isNotNull()
-    return table(spark, rows, COLUMNS).withColumns({"in_session": in_session, "engaged": F.lit(False)})
+    flags = {"in_session": in_session, "engaged": F.lit(False)}
+    return table(spark, rows, COLUMNS).withColumns(flags)
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +48,8 @@ def assert_close(estimate, values):
 
 def test_event_reach(events, rows):
     reach = sketches.approx_event_reach(events).collect()
-    assert {found.event_name: found.events for found in reach} == Counter(r.event_name for r in rows)
+    exact = Counter(row.event_name for row in rows)
+    assert {found.event_name: found.events for found in reach} == exact
     for found in reach:
         own = [row for row in rows if row.event_name == found.event_name]
         assert_close(found.users, [row.user_key for row in own])
@@ -61,7 +63,8 @@ def test_active_users(events, rows):
         users[row.device, row.event_date].add(row.user_key)
     daily = sketches.daily_user_sketches(events, "device")
     estimates = sketches.approx_active_users(daily, "device").collect()
-    assert Counter(found.device for found in estimates) == dict.fromkeys(["desk", "phone", "watch", None], 46)
+    days_per_device = Counter(found.device for found in estimates)
+    assert days_per_device == dict.fromkeys(["desk", "phone", "watch", None], 46)
     for found in estimates:
         for estimate, days in [(found.dau, 1), (found.wau, 7), (found.mau, 30)]:
             covered = [

@@ -55,8 +55,10 @@ def test_optional_columns_may_be_absent_or_named_otherwise(spark):
 
 
 def test_another_table_can_be_mapped_to_the_flat_layout(spark):
-    clicks = table(spark, [(datetime(2026, 6, 1, 23), "tap", 5)], "ts timestamp_ntz, what string, visit int")
-    mapped = project_fields(clicks, {"created_at": "ts", "event_type": "what", "session_id": "visit"})
+    click = (datetime(2026, 6, 1, 23), "tap", 5)
+    clicks = table(spark, [click], "ts timestamp_ntz, what string, visit int")
+    columns = {"created_at": "ts", "event_type": "what", "session_id": "visit"}
+    mapped = project_fields(clicks, columns)
     events = canonical_events(mapped, DateWindow(on(0), on(0)))
     assert_rows(events.select("event_date", "event_name", "in_session"), [(on(0), "tap", True)])
 

@@ -1,4 +1,4 @@
-"""Each stream, fed in shuffled batches and stopped at each of its commits, ends up like a batch job."""
+"""Each stream, fed in shuffled batches and stopped at every commit, ends up like a batch job."""
 
 from random import Random
 
@@ -28,7 +28,8 @@ def feed(odd_dir, tmp_path):
         for number in range(files):
             pq.write_table(rows.take(order[number::files]), arrivals / f"{number}.parquet")
             if number:
-                with stop_at_commit(number), pytest.raises(StreamingQueryException, match="stopped"):
+                stops = pytest.raises(StreamingQueryException, match="stopped")
+                with stop_at_commit(number), stops:
                     job.catch_up(str(arrivals))
             job.catch_up(str(arrivals))
 
@@ -65,7 +66,8 @@ def test_session_funnel(spark, feed, root, odd_dir):
 
 
 def test_tracking_health(spark, feed, root, odd_dir, expected_params):
-    health = feed(DailyTrackingHealth(spark, root, expected_params), "shop_export", commits_per_batch=1)
+    job = DailyTrackingHealth(spark, root, expected_params)
+    health = feed(job, "shop_export", commits_per_batch=1)
     assert_matches_sql(health.toArrow(), expected_sql("stream_tracking_health"), odd_dir)
 
 
@@ -75,5 +77,6 @@ def test_active_users(spark, feed, root, odd_dir):
 
 
 def test_param_catalogue(spark, feed, root, odd_dir, expected_params):
-    catalogue = feed(ParamCatalogue(spark, root, expected_params), "shop_export", commits_per_batch=1)
+    job = ParamCatalogue(spark, root, expected_params)
+    catalogue = feed(job, "shop_export", commits_per_batch=1)
     assert_matches_sql(catalogue.toArrow(), expected_sql("stream_param_discovery"), odd_dir)

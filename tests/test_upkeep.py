@@ -15,7 +15,7 @@ from tests.comparing import assert_rows, assert_same
 from tests.faults import Stopped, stop_at_commit
 
 SOLD = hit("purchase", day=1, event_value_in_usd=1.0)
-STORED = [hit("scroll", day=0), SOLD, {**SOLD, "event_date": "20260603"}, *[hit("scroll", day=2)] * 2]
+STORED = [hit("scroll"), SOLD, {**SOLD, "event_date": "20260603"}, *[hit("scroll", day=2)] * 2]
 # This line is cut off on purpose.
 BROKEN = '{"event_date": "202606'
 
@@ -67,12 +67,14 @@ def test_a_line_loads_with_every_field_and_only_once(spark, reopen):
         ecommerce={"transaction_id": "T"},
     )
     quoted = {**event, "event_timestamp": str(event["event_timestamp"]), "unknown": [1]}
-    lines = lines_table(spark, [line(1, event), line(2, quoted), line(3, {**event, "event_date": "x"})])
+    undated = {**event, "event_date": "x"}
+    lines = lines_table(spark, [line(1, event), line(2, quoted), line(3, undated)])
     with stop_at_commit(2), pytest.raises(Stopped):
         reopen().load(lines)
     for _ in range(2):
         reopen().load(lines)
-    assert_same(reopen().events.read().select(*EXPORT_SCHEMA.names), export_table(spark, [event] * 2))
+    loaded = reopen().events.read().select(*EXPORT_SCHEMA.names)
+    assert_same(loaded, export_table(spark, [event] * 2))
     assert_rows(reopen().quarantine.read().select("line_id", "reason"), [(3, "bad_date")])
 
 
@@ -103,7 +105,8 @@ def test_an_older_line_merged_later_does_not_win(spark, reopen):
 
 def test_user_days_equal_one_computation_and_late_rows_update_earlier_days(spark, tmp_path):
     late = hit("purchase", day=31, event_timestamp=micros(0, 5))
-    rows = [hit("scroll"), hit("scroll", day=1), late, late, hit("scroll", None), hit("x", second=None)]
+    ignored = [hit("scroll", cookie=None), hit("scroll", second=None)]
+    rows = [hit("scroll"), hit("scroll", day=1), late, late, *ignored]
     export = export_table(spark, rows)
     with stop_at_commit(2), pytest.raises(Stopped):
         UserDayTable(spark, str(tmp_path)).refresh(export)
