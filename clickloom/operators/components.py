@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.relational import as_rows, join_on, record, with_totals
-from clickloom.runtime import materialize
+from clickloom.runtime import materialize, scratch_folder
+from clickloom.sources.parquet import store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,28 +21,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shrinks the graph geometrically, so a chain of any length takes a logarithmic number of passes
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    renamings = []
-    edges = materialize(edges.select("a", "b"))
-    for attempt in count():
-        names = materialize(_first_neighbours(edges, attempt))
-        renamings.append(names)
-        edges = materialize(_contract(edges, names))
-        if edges.isEmpty():
-            break
-
-    # From the last and smallest renaming back to the first, so that most joins are small.
-    final = renamings.pop()
-    for names in reversed(renamings):
-        later = final.select(F.col("node").alias("name"), F.col("name").alias("later_name"))
-        renamed = join_on(names, later, ["name"])
-        final = renamed.select("node", F.coalesce("later_name", "name").alias("name"))
-    return with_totals(materialize(final), ["name"], component=F.min("node")).drop("name")
-
-
-def _first_neighbours(edges: DataFrame, attempt: int) -> DataFrame:
+    # Passes are kept as tables. A checkpoint would hand its estimated size on to the next pass,
+    # and those estimates multiply until working them out takes longer than the pass itself.
+    with scratch_folder(edges.sparkSession, "components") as scratch:
+        renamings = []
+        for number in count():
+            edges = store(edges.select("a", "b"), f"{scratch.path}/edges-{number}")
+            if renamings and edges.isEmpty():
+                break
+            names = store(_first_neighbours(edges, number), f"{scratch.path}/names-{number}")
+            renamings.append(names)
+            edges = _contract(edges, names)
+        # From the last and smallest renaming back to the first, so that most joins are small.
+        final = materialize(reduce(_chain, reversed(renamings)))
+    return with_totals(final, ["name"], component=F.min("node")).drop("name")
+
+
+def _first_neighbours(edges: DataFrame, number: int) -> DataFrame:
     def ranked(node: str) -> Column:
         # The first pass takes the natural order, which collapses a star on its smallest node.
-        rank = F.xxhash64(F.lit(attempt), node) if attempt else F.lit(0)
+        rank = F.xxhash64(F.lit(number), node) if number else F.lit(0)
         return record(rank=rank, name=node)
 
     ends = edges.select(as_rows([record(node="a", other="b"), record(node="b", other="a")]))
@@ -54,3 +54,9 @@ def _contract(edges: DataFrame, names: DataFrame) -> DataFrame:
         edges = renamed.drop(end).withColumnRenamed("name", end)
     pairs = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return pairs.where(F.col("a") != F.col("b")).distinct()
+
+
+def _chain(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The renaming that has the effect of `earlier` followed by `later`."""
+    renamed = join_on(earlier, later.selectExpr("node AS name", "name AS new_name"), ["name"])
+    return renamed.select("node", F.coalesce("new_name", "name").alias("name"))

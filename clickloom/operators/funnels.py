@@ -19,7 +19,7 @@ from clickloom.functions.ratios import ExactRatio, safe_ratio
 from clickloom.functions.times import SECOND, time_bucket
 from clickloom.functions.values import ColumnLike, as_column, is_event
 from clickloom.operators.medians import exact_median
-from clickloom.operators.ordering import reach_in_order
+from clickloom.operators.ordering import Slices, reach_in_order
 from clickloom.operators.relational import as_rows, join_on, literal_rows, record
 from clickloom.operators.rollups import step_column, step_label
 from clickloom.runtime import materialize
@@ -250,7 +250,7 @@ def ordered_funnel(events: DataFrame, steps: Sequence[str]) -> DataFrame:
     position = F.array_position(F.lit(list(steps)), F.col("event_name"))
     timed = session_rows(events.where(F.col("event_name").isin(*steps)), "event_micros")
     marks = timed.withColumns({"step": position - 1, "detail": F.lit(0)})
-    reached = reach_in_order(marks, SESSION_KEY, len(steps))
+    reached = reach_in_order(marks, SESSION_KEY, Slices.of(events), len(steps))
 
     def outcome(step: int) -> Column:
         at = F.col(f"at_{step}")

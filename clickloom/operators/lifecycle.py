@@ -18,7 +18,7 @@ from clickloom.functions.params import event_param
 from clickloom.functions.ratios import safe_ratio
 from clickloom.functions.times import DAY, time_bucket, utc_day
 from clickloom.functions.values import if_present
-from clickloom.operators.ordering import reach_in_order
+from clickloom.operators.ordering import Slices, reach_in_order
 from clickloom.operators.relational import as_rows, record, with_totals
 from clickloom.runtime import materialize
 
@@ -68,7 +68,8 @@ def journeys(
     names = roles.select("event_name", "event_role", ends).where("event_role = role")
     detail = event_param(F.when(F.col("step") == 0, PLAN_PARAM).otherwise(REASON_PARAM))
     marks = events.where(F.col("event_micros").isNotNull()).join(names, "event_name")
-    return reach_in_order(marks.withColumn("detail", detail), ["user_key", "transition"], 2).select(
+    marks = marks.withColumn("detail", detail)
+    return reach_in_order(marks, ["user_key", "transition"], Slices.of(events), 2).select(
         "user_key",
         "transition",
         F.col("at_0").alias("started_micros"),

@@ -4,46 +4,70 @@ A window partitioned by session or user sorts each of them in one task, and a ro
 hold a third of a table. So groups are cut into slices of time. Rows are only ever ordered within a
 slice, and what one slice must know about earlier ones travels as one summary row per slice.
 
-Callers collapse repeated rows first, so that a pile of copies cannot fill a slice either.
+Slices follow the quantiles of the table's times, so each holds a small share of its rows however
+they bunch up. Callers collapse repeated rows first, as a pile of copies cannot be cut apart.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clickloom.functions.times import MINUTE
-from clickloom.functions.values import ColumnLike, as_column
+from clickloom.functions.values import ColumnLike
 from clickloom.operators.relational import record
 
 SLICE = "_slice"
-SLICE_WIDTH = 10 * MINUTE
+SLICES_PER_PARTITION = 4
+MAX_SLICES = 20_000
 
 
-def time_slice(micros: ColumnLike = "event_micros", width: int = SLICE_WIDTH) -> Column:
-    """The number of the slice that holds a time. Rows without a time share the lowest one."""
-    return F.coalesce(F.floor(as_column(micros) / width), F.lit(-(2**63)))
+@dataclass(frozen=True)
+class Slices:
+    """Consecutive ranges of a numeric `column`, of which each bound starts the next."""
+
+    column: str
+    bounds: Sequence[float]
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str = "event_micros") -> Slices:
+        """Ranges that each hold well under one shuffle partition's share of the rows.
+
+        Finding them reads that one column. They only spread the work and never change a result.
+        """
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        count = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
+        quantiles = rows.approxQuantile(column, [n / count for n in range(1, count)], 0.5 / count)
+        return cls(column, sorted(set(quantiles)))
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the number of each row's slice. Rows without a value share a slice before all."""
+        splits = [-math.inf, *(self.bounds or [0]), math.inf]
+        numbered = Bucketizer(splits=splits, inputCol=self.column, outputCol=SLICE).transform(rows)
+        return numbered.withColumn(SLICE, F.coalesce(F.col(SLICE).cast("int"), F.lit(-1)))
 
 
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[ColumnLike],
+    slices: Slices,
+    then_by: Sequence[ColumnLike] = (),
     *,
     sums: Mapping[str, Column] | None = None,
     latest: Mapping[str, Column] | None = None,
-    width: int = SLICE_WIDTH,
 ) -> DataFrame:
     """Add to each row what the rows before it in its group amount to.
 
     `sums` names values to add up over those rows, and `latest` values of which the last non-null
-    one is wanted. `order` starts with a time in microseconds and tells all rows of a group apart.
-    Neither that time nor the keys may be null.
+    one is wanted. Rows are ordered by the slices' column and `then_by`, which together must tell
+    all rows of a group apart. Neither that column nor the keys may be null.
     """
-    sums, latest = sums or {}, latest or {}
-    sliced = rows.withColumn(SLICE, time_slice(order[0], width)).repartition(*keys, SLICE)
+    sums, latest, order = sums or {}, latest or {}, [slices.column, *then_by]
+    sliced = slices.assign(rows).repartition(*keys, SLICE)
     earlier_rows = _rows_before(Window.partitionBy(*keys, SLICE).orderBy(*order))
     within_slice = record(
         **{name: F.sum(value).over(earlier_rows) for name, value in sums.items()},
@@ -74,7 +98,9 @@ def with_preceding(
     )
 
 
-def reach_in_order(marks: DataFrame, keys: Sequence[str], step_count: int) -> DataFrame:
+def reach_in_order(
+    marks: DataFrame, keys: Sequence[str], slices: Slices, step_count: int
+) -> DataFrame:
     """When each group got to each step of a sequence, taking the steps in turn.
 
     `marks` has the keys, a `step` counted from 0, a non-null `event_micros` and a `detail`. A group
@@ -102,7 +128,7 @@ def reach_in_order(marks: DataFrame, keys: Sequence[str], step_count: int) -> Da
 
     # A slice does not know which step its group is waiting for when it begins, so it keeps the
     # marks that would count in each case. That is a constant number, however large the slice is.
-    in_slice = follow(instants, Window.partitionBy(*keys, time_slice()), steps)
+    in_slice = follow(slices.assign(instants), Window.partitionBy(*keys, SLICE), steps)
     decisive = [
         F.when(is_step[step], micros.isin(*[F.col(f"at_{e}_{step}") for e in steps[: step + 1]]))
         for step in steps

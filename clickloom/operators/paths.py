@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickloom.conventions import PAGE_VIEW, PURCHASE
 from clickloom.functions.aggregates import total
 from clickloom.functions.values import is_event, without_query
-from clickloom.operators.ordering import with_preceding
+from clickloom.operators.ordering import Slices, with_preceding
 from clickloom.operators.relational import as_rows, join_on, record
 from clickloom.runtime import materialize
 from clickloom.sources.layouts import SESSION_KEY, session_rows
@@ -39,7 +39,8 @@ def page_moves(events: DataFrame, goal: str = PURCHASE) -> DataFrame:
     walks = with_preceding(
         moments.distinct(),
         SESSION_KEY,
-        ["event_micros", converts, "to_page"],
+        Slices.of(events),
+        [converts, "to_page"],
         sums={"conversions": converts.cast("int")},
         latest={"from_page": F.col("to_page")},
     )

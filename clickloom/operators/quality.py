@@ -15,7 +15,7 @@ from clickloom.functions.params import param_keys
 from clickloom.functions.ratios import safe_ratio
 from clickloom.functions.times import MINUTE, utc_day
 from clickloom.functions.values import finite, if_present, is_event, is_missing, list_size
-from clickloom.operators.ordering import SLICE, time_slice
+from clickloom.operators.ordering import SLICE, Slices
 from clickloom.operators.relational import as_rows, record
 from clickloom.operators.rollups import event_counts
 from clickloom.operators.segments import is_artifact
@@ -229,7 +229,6 @@ def session_anomalies(events: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Dat
         session_rows(events)
         .groupBy(*SESSION_KEY, "event_micros", "event_date")
         .agg(F.count("*").alias("events"), F.count_if(is_event(SESSION_START)).alias("starts"))
-        .withColumn(SLICE, time_slice())
     )
     sums = [F.sum("events").alias("events"), F.sum("starts").alias("starts")]
 
@@ -238,7 +237,9 @@ def session_anomalies(events: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Dat
         Window.partitionBy(*SESSION_KEY, SLICE).orderBy("event_micros")
     )
     slices = (
-        instants.withColumn("gap", F.col("event_micros") - previous)
+        Slices.of(events)
+        .assign(instants)
+        .withColumn("gap", F.try_subtract("event_micros", previous))
         .groupBy(*SESSION_KEY, SLICE)
         .agg(
             *sums,

@@ -11,7 +11,7 @@ from clickloom.functions.ratios import safe_ratio
 from clickloom.functions.times import SECOND
 from clickloom.functions.values import is_event
 from clickloom.operators.medians import exact_median
-from clickloom.operators.ordering import with_preceding
+from clickloom.operators.ordering import Slices, with_preceding
 from clickloom.operators.relational import join_on, top_k
 from clickloom.operators.rollups import event_counts, sum_events
 from clickloom.runtime import materialize, measured
@@ -25,7 +25,8 @@ def session_sequences(events: DataFrame) -> DataFrame:
     return with_preceding(
         _named_moments(events).distinct(),
         SESSION_KEY,
-        EVENT_ORDER,
+        Slices.of(events),
+        ["event_name"],
         sums={"position": F.lit(1)},
         latest={"previous": F.struct(*EVENT_ORDER)},
     )
@@ -82,7 +83,8 @@ def page_load_triggers(events: DataFrame, roles: DataFrame, on_load: int = SECON
     moments = with_preceding(
         event_counts(relevant.where(is_view | staged), [*visit_key, *EVENT_ORDER, "stage"]),
         visit_key,
-        [micros, ~is_view, "event_name"],
+        Slices.of(events),
+        [~is_view, "event_name"],
         sums={"views": F.when(is_view, F.col("events"))},
         latest={"loaded": F.when(is_view, micros)},
     )

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from clickloom.dates import DateWindow
 from clickloom.functions.aggregates import count_unique, total
 from clickloom.functions.ratios import ExactRatio, change_pct
-from clickloom.functions.times import DAY, bucket_end, time_bucket
+from clickloom.functions.times import bucket_end, time_bucket
 from clickloom.functions.values import list_size
 from clickloom.operators.coverage import health_score, param_coverage
-from clickloom.operators.ordering import with_preceding
+from clickloom.operators.ordering import Slices, with_preceding
 from clickloom.operators.relational import record
 from clickloom.operators.rollups import sum_events
 
@@ -166,12 +166,13 @@ def daily_anomalies(
 
 def run_over_run(history: DataFrame) -> DataFrame:
     """Each logged value next to the one that the same dataset logged for that metric before."""
+    timed = history.withColumn("run_micros", F.unix_micros(F.col("run_date").cast("timestamp")))
     runs = with_preceding(
-        history.where(F.col("value").isNotNull()),
+        timed.where(F.col("value").isNotNull()),
         ["dataset", "metric"],
-        [F.unix_micros(F.col("run_date").cast("timestamp")), "run_id"],
+        Slices.of(timed, "run_micros"),
+        ["run_id"],
         latest={"previous": F.struct("run_id", "value")},
-        width=DAY,
     )
     return runs.select(
         "dataset",

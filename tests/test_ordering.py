@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickloom.operators.components import connected_components
 from clickloom.operators.medians import exact_median
-from clickloom.operators.ordering import SLICE_WIDTH, reach_in_order, with_preceding
+from clickloom.operators.ordering import Slices, reach_in_order, with_preceding
 from tests.building import table
 from tests.comparing import assert_rows
 
@@ -31,10 +31,10 @@ def test_preceding_rows_do_not_depend_on_the_slices(spark, width):
     result = with_preceding(
         table(spark, random.sample(rows, len(rows)), "key int, time long, tie string, value long"),
         ["key"],
-        ["time", "tie"],
+        Slices("time", list(range(-40, 40, width))),
+        ["tie"],
         sums={"sum_before": F.col("value")},
         latest={"last_before": F.col("value")},
-        width=width,
     )
     assert_rows(result, expected)
 
@@ -46,7 +46,7 @@ def test_steps_are_reached_as_a_walk_through_each_group_finds(spark, step_count)
         own = [
             (
                 random.randrange(step_count),
-                random.randrange(-8, 24) * SLICE_WIDTH // 8,
+                random.randrange(-8, 24),
                 random.choice([None, "x", "y"]),
             )
             for _ in range(random.choice([1, 4, 12, 150]))
@@ -62,7 +62,8 @@ def test_steps_are_reached_as_a_walk_through_each_group_finds(spark, step_count)
         expected.append(tuple(outcome))
 
     rows = table(spark, marks, "key int, step int, event_micros long, detail string")
-    assert_rows(reach_in_order(rows, ["key"], step_count), expected)
+    slices = Slices("event_micros", [0, 8, 9, 16])
+    assert_rows(reach_in_order(rows, ["key"], slices, step_count), expected)
 
 
 def test_medians_are_exact(spark):
@@ -70,7 +71,7 @@ def test_medians_are_exact(spark):
     groups = {
         "one": [(5, 1)],
         "far apart": [(0, 2), (10**15, 2)],
-        "one bin": [(10**9 + random.randrange(50), random.randint(1, 3)) for _ in range(41)],
+        "close": [(10**9 + random.randrange(50), random.randint(1, 3)) for _ in range(41)],
         "signed": [(random.randint(-30, 30), 1) for _ in range(40)],
         None: [(random.randrange(10 ** (n % 12)), random.randint(1, 5)) for n in range(300)],
     }
@@ -101,3 +102,8 @@ def test_components_of_chains_stars_and_random_edges(spark):
 
     result = connected_components(table(spark, edges, "a int, b int"))
     assert_rows(result, [(node, min(group)) for node, group in groups.items()])
+
+
+def test_a_very_long_chain_is_one_component(spark):
+    chain = spark.range(100_000).selectExpr("id AS a", "id + 1 AS b")
+    assert_rows(connected_components(chain).groupBy("component").count(), [(0, 100_001)])

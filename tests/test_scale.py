@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom import runtime
-from clickloom.functions.times import SECOND
-from clickloom.operators.ordering import with_preceding
+from clickloom.functions.times import DAY
+from clickloom.operators.ordering import Slices, with_preceding
 from clickloom.queries import all_queries
 from clickloom.queries.datasets import FLAT, FLAT_WINDOW, SHOP, SHOP_MONTH, Datasets
 
@@ -71,11 +71,13 @@ def test_a_group_that_holds_every_row_is_ordered_in_many_tasks(spark):
     # Planned as for a table that is too large to be broadcast or merged into one partition.
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    rows = session.range(50_000).select("id", F.lit("robot").alias("key"))
-    ordered = with_preceding(rows, ["key"], [F.col("id") * 10 * SECOND], sums={"place": F.lit(1)})
+    # Nine rows in ten come in one burst, a microsecond apart.
+    time = F.when(F.col("id") < 45_000, F.col("id")).otherwise(F.col("id") * DAY)
+    rows = session.range(50_000).withColumns({"key": F.lit("robot"), "event_micros": time})
+    ordered = with_preceding(rows, ["key"], Slices.of(rows), sums={"place": F.lit(1)})
     tasks = ordered.where("place = id").select(F.spark_partition_id().alias("task"))
     sizes = [row["count"] for row in tasks.groupBy("task").count().collect()]
-    assert sum(sizes) == 50_000 and max(sizes) < 10_000
+    assert sum(sizes) == 50_000 and max(sizes) < 15_000
 
 
 def test_no_result_depends_on_what_executors_hold(spark, odd_dir):
