@@ -7,14 +7,15 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.conventions import PAGE_VIEW, PURCHASE
 from clickloom.functions.aggregates import total
 from clickloom.functions.values import is_event, without_query
 from clickloom.operators.ordering import Slices, with_preceding
-from clickloom.operators.relational import as_rows, join_on, record
+from clickloom.operators.relational import as_rows, join_on, record, top_k
 from clickloom.runtime import materialize
 from clickloom.sources.layouts import SESSION_KEY, session_rows
 
@@ -29,7 +30,7 @@ def page_moves(events: DataFrame, goal: str = PURCHASE) -> DataFrame:
     """How many `moves` lead from each page to each other, up to a session's first conversion.
 
     Pages are taken without their query. A null `from_page` is the start of a session, and a null
-    `to_page` the conversion.
+    `to_page` the conversion. `first_micros` is when such a move was first made.
     """
     relevant = session_rows(events.where(F.col("event_name").isin(PAGE_VIEW, goal)), "event_micros")
     page = F.when(is_event(PAGE_VIEW), without_query("page"))
@@ -45,7 +46,7 @@ def page_moves(events: DataFrame, goal: str = PURCHASE) -> DataFrame:
         latest={"from_page": F.col("to_page")},
     )
     moves = walks.where(F.col("conversions") == 0).groupBy("from_page", "to_page")
-    return moves.agg(F.count("*").alias("moves"))
+    return moves.agg(F.count("*").alias("moves"), F.min("event_micros").alias("first_micros"))
 
 
 def reach_probability(
@@ -54,19 +55,16 @@ def reach_probability(
     """Per page of `page_moves`, the chance that a walk along the moves converts before it exits.
 
     Pages are cut into blocks of bounded size. Each pass solves every block exactly, taking the
-    chances of pages outside it from the pass before. The busiest pages share a block, because that
-    is where walks circle longest. The chance of an exit is solved for as well: both grow towards
-    their true values, which sum to 1, so what they lack of 1 bounds the error.
+    chances of pages outside it from the pass before. The chance of an exit is solved for as well:
+    both grow towards their true values, which sum to 1, so what they lack of 1 bounds the error.
     """
     moves = materialize(moves)
-    pages = materialize(_pages(moves))
+    pages = _with_blocks(materialize(_pages(moves)), block_size)
     links = materialize(_links(moves, pages))
-    block = _blocking(pages, links, block_size)
-    links = links.withColumn("block", block("from_id", "from_tier"))
-    is_inner = F.col("block") == block("to_id", "to_tier")
-    inner = links.where(is_inner).select("block", "from_id", "to_id", "p")
+    is_inner = F.col("block") == F.col("to_block")
+    inner = links.where(is_inner).select(F.col("to_block").alias("block"), "from_id", "to_id", "p")
 
-    direct = pages.select(block("id", "tier").alias("block"), "id", "moves", *_ENDS)
+    direct = pages.select("block", "id", "first_micros", "moves", *_ENDS)
     boundary, settled_before = direct, -1.0
     while True:
         blocks = boundary.groupBy("block").cogroup(inner.groupBy("block"))
@@ -92,23 +90,24 @@ def _boundary(direct: DataFrame, outer_links: DataFrame, chances: DataFrame) ->
     return (
         direct.unionByName(beyond, allowMissingColumns=True)
         .groupBy("block", "id")
-        .agg(*[F.sum(name).alias(name) for name in ("moves", *_ENDS)])
+        .agg(*[F.sum(name).alias(name) for name in ("first_micros", "moves", *_ENDS)])
     )
 
 
 def _pages(moves: DataFrame) -> DataFrame:
-    """Per page: an id, its moves, their magnitude as `tier`, and its chances of ending at once."""
+    """Per page: an id, its moves and links, when it was first seen, and its chances of ending."""
     ends = [record(page=f"{end}_page", arrives=F.lit(end == "to")) for end in ("from", "to")]
     arrives = F.col("arrives")
     # Every arrival at a page makes one move, and the moves that lead nowhere are exits.
     arrivals, departures = total("moves", arrives), total("moves", ~arrives)
     return (
-        moves.select("moves", "to_page", as_rows(ends))
+        moves.select("moves", "first_micros", "to_page", as_rows(ends))
         .where(F.col("page").isNotNull())
         .groupBy("page")
         .agg(
             arrivals.alias("moves"),
-            F.floor(F.log2(arrivals)).alias("tier"),
+            F.count_if(~arrives).alias("links"),
+            F.min("first_micros").alias("first_micros"),
             (total("moves", F.isnull("to_page")) / arrivals).alias("converts"),
             ((arrivals - departures) / arrivals).alias("exits"),
         )
@@ -116,62 +115,73 @@ def _pages(moves: DataFrame) -> DataFrame:
     )
 
 
+def _with_blocks(pages: DataFrame, block_size: int) -> DataFrame:
+    """Add a `block` such that long walks mostly stay within one.
+
+    The busiest pages, where walks circle, share a block; there are so few that even all links
+    between them fit. The others are dealt out by when they were first seen, which keeps the trail
+    of a crawler together.
+    """
+    size = 1 + F.col("links")
+    if pages.agg(total(size)).first()[0] <= block_size:
+        return pages.withColumn("block", F.lit(0))
+    by_traffic = [F.desc("moves"), "first_micros", "id"]
+    busiest = top_k(pages, math.isqrt(block_size), by_traffic).drop("place")
+    others = pages.join(busiest, "id", "left_anti")
+    others = with_preceding(others, [], Slices.of(pages, "first_micros"), ["id"], sums={"n": size})
+    others = others.withColumn("block", F.floor(F.col("n") / block_size)).drop("n")
+    return materialize(others.unionByName(busiest.withColumn("block", F.lit(-1))))
+
+
 def _links(moves: DataFrame, pages: DataFrame) -> DataFrame:
     """Per pair of pages, the chance `p` that a move from the first leads to the second."""
-    sources = pages.selectExpr(
-        "page AS from_page", "id AS from_id", "tier AS from_tier", "moves AS all_moves"
-    )
-    targets = pages.selectExpr("page AS to_page", "id AS to_id", "tier AS to_tier")
+    sources = pages.selectExpr("page AS from_page", "id AS from_id", "block", "moves AS all_moves")
+    targets = pages.selectExpr("page AS to_page", "id AS to_id", "block AS to_block")
     linked = join_on(moves.dropna(), sources, ["from_page"], "inner")
     linked = join_on(linked, targets, ["to_page"], "inner")
-    return linked.selectExpr("from_id", "from_tier", "to_id", "to_tier", "moves / all_moves AS p")
+    return linked.selectExpr("block", "from_id", "to_block", "to_id", "moves / all_moves AS p")
 
 
-def _blocking(pages: DataFrame, links: DataFrame, block_size: int) -> Callable[[str, str], Column]:
-    """A page's block, from its id and tier: one for the top tiers that fit, the rest by hash."""
-    tiers = pages.select("tier").union(links.select(F.least("from_tier", "to_tier")))
-    sizes = dict(tiers.groupBy("tier").count().collect())
-    core_tier, core_size = 64, 0
-    for tier in sorted(sizes, reverse=True):
-        if core_size + sizes[tier] > block_size:
-            break
-        core_tier, core_size = tier, core_size + sizes[tier]
-    others = max(math.ceil((sum(sizes.values()) - core_size) / block_size), 1)
-
-    def block(page_id: str, tier: str) -> Column:
-        return F.when(F.col(tier) >= core_tier, others).otherwise(F.pmod(F.hash(page_id), others))
-
-    return block
-
-
-def _block_solver(hubs: int = 200) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _block_solver(
+    hubs: int = 200, quick_sweeps: int = 200
+) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """A function that solves x = b + Px for one block. As a closure it is shipped by value."""
 
     def solve(pages: pa.Table, links: pa.Table) -> pa.Table:
-        pages = pages.sort_by("id")
-        ids, p = pages["id"].to_numpy(), links["p"].to_numpy()
-        source = np.searchsorted(ids, links["from_id"].to_numpy())
-        target = np.searchsorted(ids, links["to_id"].to_numpy())
-        ends = np.column_stack([pages["converts"].to_numpy(), pages["exits"].to_numpy()])
+        pages = pages.sort_by("first_micros")
+        source = pc.index_in(links["from_id"], pages["id"]).to_numpy()
+        target = pc.index_in(links["to_id"], pages["id"]).to_numpy()
+        p = links["p"].to_numpy()
 
         # A robot can circle a few pages millions of times, which sweeps would follow lap by lap.
         # So walks of every length among the hubs are summed up front, by repeated squaring.
-        hub = np.argsort(-pages["moves"].to_numpy())[:hubs]
-        place = np.full(len(ids), -1)
+        hub = np.argsort(-pages["moves"].to_numpy(), kind="stable")[:hubs]
+        place = np.full(len(pages), -1)
         place[hub] = np.arange(len(hub))
         among = (place[source] >= 0) & (place[target] >= 0)
         walks, power = np.eye(len(hub)), np.zeros((len(hub), len(hub)))
         power[place[source[among]], place[target[among]]] = p[among]
         while power.max() > 1e-18:
             walks, power = walks + power @ walks, power @ power
-        source, target, p = source[~among], target[~among], p[~among]
+
+        # A sweep moves chances back by one link. Now and then the links towards newer pages are
+        # followed one by one instead, which carries them down a whole trail at once.
+        trail = np.flatnonzero((place[source] < 0) & (source < target))
+        trail = trail[np.argsort(-source[trail])]
 
         # Only non-negative terms are ever added, so what cannot be reached stays exactly zero.
-        chances, gain = np.zeros_like(ends), ends
+        gain = np.column_stack([pages["converts"].to_numpy(), pages["exits"].to_numpy()])
+        chances, sweeps = np.zeros_like(gain), 0
         while gain.max() > 1e-18:
             gain[hub] = walks @ gain[hub]
+            pending, sweeps = np.where(among, 0, p), sweeps + 1
+            if sweeps % quick_sweeps == 0:
+                for link in trail:
+                    gain[source[link]] += p[link] * gain[target[link]]
+                pending[trail] = 0
             chances += gain
-            gain = np.column_stack([np.bincount(source, p * g[target], len(ids)) for g in gain.T])
-        return pa.table({"id": ids, "converts": chances[:, 0], "exits": chances[:, 1]})
+            moved = [np.bincount(source, pending * end[target], len(pages)) for end in gain.T]
+            gain = np.column_stack(moved)
+        return pa.table({"id": pages["id"], "converts": chances[:, 0], "exits": chances[:, 1]})
 
     return solve

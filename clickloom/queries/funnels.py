@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.conventions import PURCHASE, SESSION_START
 from clickloom.operators import funnels, segments
-from clickloom.operators.discovery import role_steps, step_names
+from clickloom.operators.discovery import discover_steps, role_steps, step_names
 from clickloom.operators.relational import by_volume
-from clickloom.operators.rollups import session_table
+from clickloom.operators.rollups import event_counts, session_table
 from clickloom.queries.datasets import FLAT, FLAT_STEPS, FLAT_WINDOW, PRODUCT, SHOP_STEPS, Datasets
 from clickloom.runtime import materialize
 
@@ -27,6 +27,13 @@ def segment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_funnel(_flat_totals(spark, data_dir, CHANNELS), FLAT_STEPS)
 
 
+def segment_funnel_discovered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same with one rate column for each discovered step, most frequent first."""
+    inventory = event_counts(Datasets(spark, data_dir).events(FLAT, FLAT_WINDOW))
+    steps = step_names(discover_steps(inventory))
+    return segments.segment_funnel(_flat_totals(spark, data_dir, CHANNELS, steps), steps)
+
+
 def top_state_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat table's funnel for the 15 largest states that are big enough to judge."""
     states = _flat_totals(spark, data_dir, ["state"])
@@ -91,7 +98,9 @@ def _flat_sessions(
     return session_table(events, steps, dimensions, by_id_alone=True)
 
 
-def _flat_totals(spark: SparkSession, data_dir: str, dimensions: Sequence[str]) -> DataFrame:
-    sessions = _flat_sessions(spark, data_dir, dimensions)
-    totals = segments.segment_totals(sessions, dimensions, FLAT_STEPS)
+def _flat_totals(
+    spark: SparkSession, data_dir: str, dimensions: Sequence[str], steps: Sequence[str] = FLAT_STEPS
+) -> DataFrame:
+    sessions = _flat_sessions(spark, data_dir, dimensions, steps)
+    totals = segments.segment_totals(sessions, dimensions, steps)
     return totals.orderBy("dimension", *by_volume("sessions", "segment"))

@@ -9,9 +9,11 @@ from clickloom.dates import DateWindow
 from clickloom.operators import discovery, funnels, segments
 from clickloom.operators.quality import quality_gate
 from clickloom.operators.rollups import event_counts, session_table
+from clickloom.queries import expected_sql
+from clickloom.queries.funnels import segment_funnel_discovered
 from clickloom.sources.layouts import canonical_events
 from tests.building import events_of, flat_table, hit, table, visit
-from tests.comparing import assert_rows, assert_same
+from tests.comparing import assert_rows, assert_same, duckdb_over
 
 STEPS = ["product", "cart", "purchase"]
 CLICKS = [
@@ -112,6 +114,26 @@ def test_awkward_step_names_get_columns_of_their_own(spark):
     assert_rows(funnel.select(*funnel.columns), [(4, 1.0, 0.75, 0.5, 0.25)])
 
 
+def test_discovered_steps_become_columns_with_the_rates_of_the_long_report(spark, odd_dir):
+    wide = segment_funnel_discovered(spark, str(odd_dir))
+    long = [
+        (dimension, segment, step_no, rate)
+        for dimension, segment, _, *rates in wide.collect()
+        for step_no, rate in enumerate(rates, 1)
+    ]
+    with duckdb_over(odd_dir) as connection:
+        expected = connection.sql(
+            f"SELECT section, segment, step_no, rate FROM ({expected_sql('funnel_report_flat')}) "
+            "WHERE section IN ('traffic_source', 'browser')"
+        )
+        assert_rows(long, expected.fetchall())
+
+
+def test_too_many_steps_for_columns_are_refused_and_not_cut_short(events):
+    with pytest.raises(ValueError, match="step_funnel"):
+        discovery.step_names(discovery.discover_steps(event_counts(events)), at_most=2)
+
+
 def test_suspect_steps_and_the_biggest_leak(spark):
     sizes = dict(visit=980, view=250, select=12, cart=20, pay=19, confirm=10, buy=10)
     funnel = funnels.flag_step_through(sized_funnel(spark, 1000, sizes))

@@ -11,7 +11,11 @@ from clickloom.operators.paths import page_moves, reach_probability
 from tests.building import events_of, hit, table
 from tests.comparing import assert_rows
 
-MOVES = "from_page string, to_page string, moves long"
+
+def moves_table(spark, moves):
+    """Moves between pages, first made in the order given."""
+    timed = [(*move, time) for time, move in enumerate(moves)]
+    return table(spark, timed, "from_page string, to_page string, moves long, first_micros long")
 
 
 def random_visits(random):
@@ -63,7 +67,7 @@ def test_blocks_do_not_change_the_result(spark, block_size):
     moves += [(None, "island", 5), ("island", "island", 5)]
     from_c = 0.4 / (1 - 1 / 901)
     assert_rows(
-        reach_probability(table(spark, moves, MOVES), block_size=block_size),
+        reach_probability(moves_table(spark, moves), block_size=block_size),
         [
             ("a", 901, from_c * 100 / 901),
             ("b", 300, from_c / 3),
@@ -76,11 +80,12 @@ def test_blocks_do_not_change_the_result(spark, block_size):
 def test_a_robot_circling_a_million_times_does_not_stall_the_solver(spark):
     laps = 10**6
     moves = [(None, "a", 2), ("a", "b", laps), ("b", "a", laps), ("a", None, 1)]
-    chances = reach_probability(table(spark, moves, MOVES))
+    chances = reach_probability(moves_table(spark, moves))
     assert_rows(chances, [("a", laps + 2, 0.5), ("b", laps, 0.5)])
 
 
-def test_a_chain_longer_than_the_dense_part_of_a_block(spark):
-    pages = [None, *[f"/p{number}" for number in range(500)], None]
-    chances = reach_probability(table(spark, [(a, b, 1) for a, b in pairwise(pages)], MOVES))
-    assert_rows(chances, [(page, 1, 1.0) for page in pages[1:-1]])
+def test_the_trail_of_a_crawler_through_several_blocks(spark):
+    pages = [None, *[f"/p{number}" for number in range(60_000)], None]
+    moves = moves_table(spark, [(a, b, 1) for a, b in pairwise(pages)])
+    chances = reach_probability(moves, block_size=50_000)
+    assert_rows(chances.groupBy("moves", "probability").count(), [(1, 1.0, 60_000)])
