@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.ratios import safe_ratio
 from clickloom.functions.values import ColumnLike, as_column
-from clickloom.operators.relational import literal_rows
+from clickloom.relational import literal_rows
 from clickloom.runtime import materialize
 from clickloom.sources.parquet import store, write_parquet
 

@@ -11,7 +11,7 @@ from clickloom.conventions import FIRST_VISIT, PURCHASE, SESSION_NUMBER_PARAM
 from clickloom.functions.params import event_param
 from clickloom.functions.values import is_event, is_missing, site_section
 from clickloom.models.conversion import magnitude, train_and_score, trait
-from clickloom.operators.relational import record
+from clickloom.relational import record
 from clickloom.sources.layouts import SESSION_KEY, session_rows
 
 

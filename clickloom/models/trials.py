@@ -13,7 +13,7 @@ from clickloom.functions.params import event_param
 from clickloom.functions.times import DAY, utc_day
 from clickloom.functions.values import is_event
 from clickloom.models.conversion import magnitude, train_and_score, trait
-from clickloom.operators.relational import join_on
+from clickloom.relational import join_on
 from clickloom.runtime import measured
 
 TRIAL_LENGTH = 14 * DAY

@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.relational import as_rows, join_on, record, with_totals
+from clickloom.relational import as_rows, join_on, record, with_totals
 from clickloom.runtime import materialize, scratch_folder
 from clickloom.sources.parquet import store
 

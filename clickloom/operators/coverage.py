@@ -12,8 +12,8 @@ from clickloom.functions.aggregates import most_frequent, total
 from clickloom.functions.params import NUMERIC_SLOTS, event_param, has_param
 from clickloom.functions.ratios import safe_ratio
 from clickloom.functions.values import finite, is_missing, list_size
-from clickloom.operators.relational import as_rows, record
 from clickloom.operators.rollups import event_counts
+from clickloom.relational import as_rows, record
 
 MIN_COVERAGE = 0.95
 MIN_UPSTREAM_RATIO = 0.1

@@ -16,8 +16,8 @@ from clickloom.functions.aggregates import count_unique
 from clickloom.functions.json_text import json_members
 from clickloom.functions.params import SLOTS, param_keys
 from clickloom.functions.ratios import ExactRatio, safe_ratio
-from clickloom.operators.relational import join_on, share_of_total
 from clickloom.operators.rollups import event_counts
+from clickloom.relational import join_on, share_of_total
 
 UNMAPPED = "unmapped"
 NEAR_DEAD_SHARE = 0.001

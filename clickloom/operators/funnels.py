@@ -20,8 +20,8 @@ from clickloom.functions.times import SECOND, time_bucket
 from clickloom.functions.values import ColumnLike, as_column, is_event
 from clickloom.operators.medians import exact_median
 from clickloom.operators.ordering import Slices, reach_in_order
-from clickloom.operators.relational import as_rows, join_on, literal_rows, record
 from clickloom.operators.rollups import step_column, step_label
+from clickloom.relational import as_rows, join_on, literal_rows, record
 from clickloom.runtime import materialize
 from clickloom.sources.layouts import SESSION_KEY, session_rows
 

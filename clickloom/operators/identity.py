@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.values import if_present
 from clickloom.operators.components import connected_components
-from clickloom.operators.relational import as_rows, join_on, record, with_totals
+from clickloom.relational import as_rows, join_on, record, with_totals
 from clickloom.runtime import materialize
 
 

@@ -15,8 +15,8 @@ from clickloom.dates import DateWindow
 from clickloom.functions.aggregates import count_unique, total
 from clickloom.functions.ratios import change_pct, safe_ratio
 from clickloom.functions.times import time_bucket
-from clickloom.operators.relational import as_rows, by_volume, literal_rows, record, top_k
 from clickloom.operators.rollups import event_counts
+from clickloom.relational import as_rows, by_volume, literal_rows, record, top_k
 from clickloom.sources.layouts import SESSION_KEY
 
 WEEK_DAYS, MONTH_DAYS = 7, 30

@@ -19,7 +19,7 @@ from clickloom.functions.ratios import safe_ratio
 from clickloom.functions.times import DAY, time_bucket, utc_day
 from clickloom.functions.values import if_present
 from clickloom.operators.ordering import Slices, reach_in_order
-from clickloom.operators.relational import as_rows, record, with_totals
+from clickloom.relational import as_rows, record, with_totals
 from clickloom.runtime import materialize
 
 

@@ -5,21 +5,22 @@ hold a third of a table. So groups are cut into slices of time. Rows are only ev
 slice, and what one slice must know about earlier ones travels as one summary row per slice.
 
 Slices follow the quantiles of the table's times, so each holds a small share of its rows however
-they bunch up. Callers collapse repeated rows first, as a pile of copies cannot be cut apart.
+they bunch up. Only a pile of copies cannot be cut apart, so `Slices.grouped` collapses it first.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickloom.functions.values import ColumnLike
-from clickloom.operators.relational import record
+from clickloom.relational import record
 
 SLICE = "_slice"
 SLICES_PER_PARTITION = 4
@@ -28,10 +29,14 @@ MAX_SLICES = 20_000
 
 @dataclass(frozen=True)
 class Slices:
-    """Consecutive ranges of a numeric `column`, of which each bound starts the next."""
+    """Consecutive ranges of a numeric `column`, of which each bound starts the next.
+
+    `has_pile` says that some single value may be on more rows than a slice should hold.
+    """
 
     column: str
     bounds: Sequence[float]
+    has_pile: bool = True
 
     @classmethod
     def of(cls, rows: DataFrame, column: str = "event_micros") -> Slices:
@@ -41,11 +46,28 @@ class Slices:
         """
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         count = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
-        quantiles = rows.approxQuantile(column, [n / count for n in range(1, count)], 0.5 / count)
-        return cls(column, sorted(set(quantiles)))
+        # Rows without a value can be a pile too, so they take part with one below all others.
+        values = rows.select(F.nvl(column, F.lit(-sys.float_info.max)).alias(column))
+        shares = [number / count for number in range(1, count)]
+        quantiles = values.approxQuantile(column, shares, relativeError=0.25 / count)
+        bounds = sorted(set(quantiles))
+        return cls(column, bounds, has_pile=len(bounds) < len(quantiles))
+
+    def grouped(self, rows: DataFrame, keys: Sequence[str], *others: str) -> GroupedData:
+        """The rows grouped by the keys, the sliced column and `others`, to collapse repeats.
+
+        A pile has to shrink before it moves, which takes a shuffle of its own. Without one, rows go
+        straight to the task that will also put their slice in order.
+        """
+        sliced = self.assign(rows)
+        if not self.has_pile:
+            sliced = sliced.repartition(*keys, SLICE)
+        return sliced.groupBy(*keys, SLICE, self.column, *others)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the number of each row's slice. Rows without a value share a slice before all."""
+        if SLICE in rows.columns:
+            return rows
         splits = [-math.inf, *(self.bounds or [0]), math.inf]
         numbered = Bucketizer(splits=splits, inputCol=self.column, outputCol=SLICE).transform(rows)
         return numbered.withColumn(SLICE, F.coalesce(F.col(SLICE).cast("int"), F.lit(-1)))
@@ -92,7 +114,7 @@ def with_preceding(
     joined = sliced.withColumn("_near", within_slice).join(carried, [*keys, SLICE])
     near, far, zero = F.col("_near"), F.col("_far"), F.lit(0)
     return joined.select(
-        *rows.columns,
+        *rows.drop(SLICE).columns,
         *[(F.nvl(near[name], zero) + F.nvl(far[name], zero)).alias(name) for name in sums],
         *[F.nvl(near[name], far[name]).alias(name) for name in latest],
     )
@@ -111,7 +133,7 @@ def reach_in_order(
     """
     steps = range(step_count)
     is_step, micros = [F.col("step") == step for step in steps], F.col("event_micros")
-    instants = marks.groupBy(*keys, "step", "event_micros").agg(F.min("detail").alias("detail"))
+    instants = slices.grouped(marks, keys, "step").agg(F.min("detail").alias("detail"))
 
     def follow(rows: DataFrame, group: WindowSpec, entries: Sequence[int]) -> DataFrame:
         """Add `at_<entry>_<step>`: when a group that waits for step `entry` reaches `step`."""
@@ -128,7 +150,7 @@ def reach_in_order(
 
     # A slice does not know which step its group is waiting for when it begins, so it keeps the
     # marks that would count in each case. That is a constant number, however large the slice is.
-    in_slice = follow(slices.assign(instants), Window.partitionBy(*keys, SLICE), steps)
+    in_slice = follow(instants, Window.partitionBy(*keys, SLICE), steps)
     decisive = [
         F.when(is_step[step], micros.isin(*[F.col(f"at_{e}_{step}") for e in steps[: step + 1]]))
         for step in steps

@@ -15,7 +15,7 @@ from clickloom.conventions import PAGE_VIEW, PURCHASE
 from clickloom.functions.aggregates import total
 from clickloom.functions.values import is_event, without_query
 from clickloom.operators.ordering import Slices, with_preceding
-from clickloom.operators.relational import as_rows, join_on, record, top_k
+from clickloom.relational import as_rows, join_on, record, top_k
 from clickloom.runtime import materialize
 from clickloom.sources.layouts import SESSION_KEY, session_rows
 
@@ -35,12 +35,11 @@ def page_moves(events: DataFrame, goal: str = PURCHASE) -> DataFrame:
     relevant = session_rows(events.where(F.col("event_name").isin(PAGE_VIEW, goal)), "event_micros")
     page = F.when(is_event(PAGE_VIEW), without_query("page"))
     moments = relevant.where(is_event(goal) | page.isNotNull())
-    moments = moments.select(*SESSION_KEY, "event_micros", page.alias("to_page"))
-    converts = F.isnull("to_page")
+    slices, converts = Slices.of(events), F.isnull("to_page")
     walks = with_preceding(
-        moments.distinct(),
+        slices.grouped(moments.withColumn("to_page", page), SESSION_KEY, "to_page").count(),
         SESSION_KEY,
-        Slices.of(events),
+        slices,
         [converts, "to_page"],
         sums={"conversions": converts.cast("int")},
         latest={"from_page": F.col("to_page")},

@@ -16,7 +16,7 @@ from clickloom.functions.aggregates import total
 from clickloom.functions.ratios import safe_ratio
 from clickloom.functions.values import ColumnLike, as_column
 from clickloom.operators.recommendations import describe_role_volume
-from clickloom.operators.relational import stack, union_all
+from clickloom.relational import stack, union_all
 
 
 class Concern(IntEnum):

@@ -14,11 +14,11 @@ from clickloom.functions.aggregates import count_unique, earliest, total
 from clickloom.functions.params import param_keys
 from clickloom.functions.ratios import safe_ratio
 from clickloom.functions.times import MINUTE, utc_day
+from clickloom.functions.traffic import is_artifact
 from clickloom.functions.values import finite, if_present, is_event, is_missing, list_size
 from clickloom.operators.ordering import SLICE, Slices
-from clickloom.operators.relational import as_rows, record
 from clickloom.operators.rollups import event_counts
-from clickloom.operators.segments import is_artifact
+from clickloom.relational import as_rows, record
 from clickloom.sources.layouts import (
     EVENT_KEY,
     SESSION_KEY,
@@ -225,10 +225,9 @@ def session_integrity(sessions: DataFrame, limits: Limits = DEFAULT_LIMITS) -> D
 
 def session_anomalies(events: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The sessions without exactly one start, with one row or too many, or idle for too long."""
-    instants = (
-        session_rows(events)
-        .groupBy(*SESSION_KEY, "event_micros", "event_date")
-        .agg(F.count("*").alias("events"), F.count_if(is_event(SESSION_START)).alias("starts"))
+    repeats = Slices.of(events).grouped(session_rows(events), SESSION_KEY, "event_date")
+    instants = repeats.agg(
+        F.count("*").alias("events"), F.count_if(is_event(SESSION_START)).alias("starts")
     )
     sums = [F.sum("events").alias("events"), F.sum("starts").alias("starts")]
 
@@ -237,9 +236,7 @@ def session_anomalies(events: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Dat
         Window.partitionBy(*SESSION_KEY, SLICE).orderBy("event_micros")
     )
     slices = (
-        Slices.of(events)
-        .assign(instants)
-        .withColumn("gap", F.try_subtract("event_micros", previous))
+        instants.withColumn("gap", F.try_subtract("event_micros", previous))
         .groupBy(*SESSION_KEY, SLICE)
         .agg(
             *sums,
@@ -293,22 +290,19 @@ def trusted_funnel(
     goal: str = PURCHASE,
     limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """The funnel and revenue after each phase of cleaning, from a single scan.
+    """The funnel and revenue after each phase of cleaning, all from one pass over the sessions.
 
     Phase 'raw' has every row of every session, 'deduplicated' one row per event, 'plausible' no
     overlong sessions, and 'attributed' none from artifact sources either. `steps` maps each result
     column to the event whose sessions it counts.
     """
     revenue = F.when(is_event(goal), finite("value_usd"))
-    distinct = (
-        session_rows(events)
-        .groupBy(*EVENT_KEY)
-        .agg(
-            F.count("*").alias("raw_events"),
-            F.sum(revenue).alias("raw_revenue"),
-            F.max(revenue).alias("revenue"),
-            F.min("source").alias("source"),
-        )
+    repeats = Slices.of(events).grouped(session_rows(events), SESSION_KEY, "event_name")
+    distinct = repeats.agg(
+        F.count("*").alias("raw_events"),
+        F.sum(revenue).alias("raw_revenue"),
+        F.max(revenue).alias("revenue"),
+        F.min("source").alias("source"),
     )
     sessions = distinct.groupBy(*SESSION_KEY).agg(
         F.count("*").alias("events"),

@@ -11,7 +11,7 @@ from clickloom.functions.aggregates import total
 from clickloom.functions.ratios import safe_ratio
 from clickloom.functions.values import is_event
 from clickloom.operators.coverage import MIN_UPSTREAM_RATIO, health_score
-from clickloom.operators.relational import stack, union_all
+from clickloom.relational import stack, union_all
 
 # Events of which the first should have at least a tenth of the rows of the second.
 VOLUME_PAIRS = (("view_item_list", "select_item"),)

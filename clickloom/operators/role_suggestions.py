@@ -13,9 +13,9 @@ from clickloom.conventions import ITEMS_PARAM
 from clickloom.functions.aggregates import total
 from clickloom.functions.params import param_keys
 from clickloom.functions.values import list_size, site_section
-from clickloom.operators.relational import as_rows, record, stack, top_k, with_totals
 from clickloom.operators.rollups import event_counts, sum_events
 from clickloom.operators.sequences import session_sequences
+from clickloom.relational import as_rows, record, stack, top_k, with_totals
 from clickloom.runtime import materialize
 
 FACET_WEIGHTS = {"name": 0.55, "params": 0.15, "pages": 0.15, "neighbours": 0.15}

@@ -14,18 +14,20 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.conventions import FILLER_SOURCES, FILLER_TRANSACTION_IDS, FIRST_VISIT, PURCHASE
+from clickloom.conventions import FILLER_TRANSACTION_IDS, FIRST_VISIT, PURCHASE
 from clickloom.functions.aggregates import earliest, total
 from clickloom.functions.params import money_value
 from clickloom.functions.ratios import ExactRatio, safe_ratio
-from clickloom.functions.values import ColumnLike, as_column, is_event
+from clickloom.functions.traffic import is_artifact, source_kind
+from clickloom.functions.values import is_event
 from clickloom.operators.funnels import (
     conversion_and_drop,
     step_rates,
     step_totals,
     user_conversion,
 )
-from clickloom.operators.relational import (
+from clickloom.operators.rollups import step_column, step_flag, step_label
+from clickloom.relational import (
     as_rows,
     by_volume,
     literal_rows,
@@ -33,7 +35,6 @@ from clickloom.operators.relational import (
     top_k,
     with_totals,
 )
-from clickloom.operators.rollups import step_column, step_flag, step_label
 from clickloom.sources.layouts import SESSION_KEY, session_rows
 
 # The dimension in which all sessions form a single, null segment.
@@ -132,20 +133,6 @@ def biggest_leak(totals: DataFrame, steps: Sequence[str]) -> DataFrame:
     )
 
 
-def source_kind(source: ColumnLike, own_domains: Collection[str] = ()) -> Column:
-    """Whether a traffic source is 'missing', a 'filler', a 'self_referral' or 'real'."""
-    source = as_column(source)
-    kind = F.when(source.isNull(), "missing").when(source.isin(*FILLER_SOURCES), "filler")
-    for domain in own_domains:
-        kind = kind.when((source == domain) | source.endswith(f".{domain}"), "self_referral")
-    return kind.otherwise("real")
-
-
-def is_artifact(source: ColumnLike, own_domains: Collection[str] = ()) -> Column:
-    """Whether a source is a product of attribution and not a channel. Never null."""
-    return source_kind(source, own_domains).isin("filler", "self_referral")
-
-
 def mark_artifacts(segments: DataFrame, own_domains: Collection[str] = ()) -> DataFrame:
     """Add `artifact`, true for the segments of dimension 'source' that are no real channel."""
     is_source = F.col("dimension") == "source"

@@ -12,8 +12,8 @@ from clickloom.functions.times import SECOND
 from clickloom.functions.values import is_event
 from clickloom.operators.medians import exact_median
 from clickloom.operators.ordering import Slices, with_preceding
-from clickloom.operators.relational import join_on, top_k
-from clickloom.operators.rollups import event_counts, sum_events
+from clickloom.operators.rollups import sum_events
+from clickloom.relational import join_on, top_k
 from clickloom.runtime import materialize, measured
 from clickloom.sources.layouts import SESSION_KEY, session_rows
 
@@ -22,10 +22,11 @@ EVENT_ORDER = ("event_micros", "event_name")
 
 def session_sequences(events: DataFrame) -> DataFrame:
     """Each distinct named, timed event of a session, with its `position` and the `previous` one."""
+    slices = Slices.of(events)
     return with_preceding(
-        _named_moments(events).distinct(),
+        slices.grouped(_named_moments(events), SESSION_KEY, "event_name").count().drop("count"),
         SESSION_KEY,
-        Slices.of(events),
+        slices,
         ["event_name"],
         sums={"position": F.lit(1)},
         latest={"previous": F.struct(*EVENT_ORDER)},
@@ -79,11 +80,12 @@ def page_load_triggers(events: DataFrame, roles: DataFrame, on_load: int = SECON
     is_view, micros = F.col("event_name") == PAGE_VIEW, F.col("event_micros")
     staged = F.col("stage").isNotNull()
     relevant = session_rows(events, "page", "event_micros").join(roles, "event_name", "left")
-    visit_key = [*SESSION_KEY, "page"]
+    slices, visit_key = Slices.of(events), [*SESSION_KEY, "page"]
+    repeats = slices.grouped(relevant.where(is_view | staged), visit_key, "event_name", "stage")
     moments = with_preceding(
-        event_counts(relevant.where(is_view | staged), [*visit_key, *EVENT_ORDER, "stage"]),
+        repeats.agg(F.count("*").alias("events")),
         visit_key,
-        Slices.of(events),
+        slices,
         [~is_view, "event_name"],
         sums={"views": F.when(is_view, F.col("events"))},
         latest={"loaded": F.when(is_view, micros)},

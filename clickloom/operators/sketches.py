@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickloom.dates import DateWindow
 from clickloom.operators.kpis import ACTIVE_USER_WINDOWS, MONTH_DAYS
-from clickloom.operators.relational import as_rows, join_on, record
+from clickloom.relational import as_rows, join_on, record
 from clickloom.sources.layouts import SESSION_KEY
 
 # 2**15 registers take 16 kB and have a standard error of 0.6%.

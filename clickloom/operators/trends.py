@@ -17,8 +17,8 @@ from clickloom.functions.times import bucket_end, time_bucket
 from clickloom.functions.values import list_size
 from clickloom.operators.coverage import health_score, param_coverage
 from clickloom.operators.ordering import Slices, with_preceding
-from clickloom.operators.relational import record
 from clickloom.operators.rollups import sum_events
+from clickloom.relational import record
 
 BUCKET_KEY = ("unit", "bucket_start")
 DEFECT_COUNTS = ("duplicates", "null_cookies", "null_sessions", "zero_params")

@@ -25,10 +25,10 @@ from clickloom.operators import (
     segments,
     trends,
 )
-from clickloom.operators.relational import literal_rows, record
 from clickloom.operators.rollups import VISITOR
 from clickloom.plans.sections import Builders
 from clickloom.plans.site import Site
+from clickloom.relational import literal_rows, record
 from clickloom.sources.layouts import Layout
 from clickloom.sources.schemas import FIELD_DESCRIPTION, describe_field
 

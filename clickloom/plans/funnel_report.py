@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from clickloom.dates import DateWindow
 from clickloom.operators.discovery import discover_steps, event_inventory
 from clickloom.operators.funnels import step_dropoff, step_funnel, user_conversion
-from clickloom.operators.relational import as_rows, by_volume, literal_rows, record, top_k
 from clickloom.operators.rollups import event_counts, session_table
 from clickloom.operators.segments import ALL, MIN_SESSIONS, SEGMENT_KEY, by_segment
 from clickloom.plans.sections import Sections
+from clickloom.relational import as_rows, by_volume, literal_rows, record, top_k
 from clickloom.runtime import materialize
 from clickloom.sources.history import MetricHistory
 from clickloom.sources.layouts import canonical_events

@@ -15,8 +15,8 @@ from clickloom.functions.aggregates import total
 from clickloom.functions.ratios import safe_ratio
 from clickloom.functions.times import strict_date, time_bucket
 from clickloom.operators.discovery import event_inventory
-from clickloom.operators.relational import stack
 from clickloom.operators.rollups import event_counts
+from clickloom.relational import stack
 from clickloom.sources.layouts import canonical_events
 from clickloom.sources.parquet import store
 from clickloom.sources.tables import scan_events

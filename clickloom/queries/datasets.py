@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.conventions import ECOMMERCE, PURCHASE, SAAS
 from clickloom.dates import DateWindow
-from clickloom.operators.relational import stack
 from clickloom.operators.rollups import event_counts
+from clickloom.relational import stack
 from clickloom.runtime import concurrently
 from clickloom.sources.layouts import canonical_events
 from clickloom.sources.tables import read_table

@@ -9,7 +9,6 @@ from clickloom.conventions import SAAS
 from clickloom.operators import discovery, recommendations, role_suggestions, sketches
 from clickloom.operators.coverage import param_coverage
 from clickloom.operators.funnels import flag_step_through, step_funnel
-from clickloom.operators.relational import by_volume, union_all
 from clickloom.operators.rollups import event_counts, event_tallies, session_table, sum_events
 from clickloom.queries.datasets import (
     EVENT_TABLES,
@@ -20,6 +19,7 @@ from clickloom.queries.datasets import (
     SHOP,
     Datasets,
 )
+from clickloom.relational import by_volume, union_all
 from clickloom.runtime import materialize
 
 

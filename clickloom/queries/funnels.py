@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.conventions import PURCHASE, SESSION_START
 from clickloom.operators import funnels, segments
 from clickloom.operators.discovery import discover_steps, role_steps, step_names
-from clickloom.operators.relational import by_volume
 from clickloom.operators.rollups import event_counts, session_table
 from clickloom.queries.datasets import FLAT, FLAT_STEPS, FLAT_WINDOW, PRODUCT, SHOP_STEPS, Datasets
+from clickloom.relational import by_volume
 from clickloom.runtime import materialize
 
 CHANNELS = ("traffic_source", "browser")

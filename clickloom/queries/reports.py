@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.dates import DateWindow
-from clickloom.operators.relational import union_all
 from clickloom.operators.segments import ALL
 from clickloom.plans import scan_requests
 from clickloom.plans.funnel_report import funnel_report
@@ -26,6 +25,7 @@ from clickloom.queries.datasets import (
     SHOP_STEPS,
     Datasets,
 )
+from clickloom.relational import union_all
 from clickloom.runtime import new_folder
 from clickloom.sources.snapshots import Snapshot
 

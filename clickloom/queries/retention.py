@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from clickloom.dates import DateWindow
 from clickloom.operators import lifecycle, retention
 from clickloom.operators.identity import as_people, stitch_identities
-from clickloom.operators.relational import stack
 from clickloom.operators.rollups import user_table
 from clickloom.queries.datasets import EXPORTS, PRODUCT, Datasets
+from clickloom.relational import stack
 
 
 def assign_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from clickloom.functions.params import param_keys
 from clickloom.functions.times import event_time, shard_date, time_bucket, utc_day
 from clickloom.functions.values import finite, list_size
 from clickloom.operators.funnels import baseline_metrics
-from clickloom.operators.relational import literal_rows, share_of_total, stack
 from clickloom.operators.rollups import event_counts, session_table, step_column, sum_events
 from clickloom.plans.deliveries import DeliveredExport
 from clickloom.plans.user_days import UserDayTable, monthly_batches
@@ -25,6 +24,7 @@ from clickloom.queries.datasets import (
     SHOP_STEPS,
     Datasets,
 )
+from clickloom.relational import literal_rows, share_of_total, stack
 from clickloom.runtime import materialize, new_folder
 from clickloom.sources import layouts, shards
 from clickloom.sources.history import MetricHistory

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickloom.functions.values import ColumnLike, if_present
-from clickloom.operators.relational import having_keys, key_columns, lacking_keys, literal_rows
+from clickloom.relational import having_keys, key_columns, lacking_keys, literal_rows
 from clickloom.runtime import cached
 from clickloom.sources.files import Folder, Journal, Record
 from clickloom.sources.parquet import write_parquet

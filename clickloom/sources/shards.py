@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from clickloom.dates import DateWindow
-from clickloom.operators.relational import literal_rows
+from clickloom.relational import literal_rows
 from clickloom.sources.files import Folder
 from clickloom.sources.parquet import write_parquet
 from clickloom.sources.schemas import EXPORT_SCHEMA

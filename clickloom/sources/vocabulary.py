@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.operators.relational import literal_rows
+from clickloom.relational import literal_rows
 from clickloom.sources.tables import read_table
 
 ROLES_SCHEMA = (

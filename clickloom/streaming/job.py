@@ -52,8 +52,8 @@ class StreamingJob(ABC):
         reader = self.spark.readStream.schema(self.schema)
         arrivals = reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(source)
         writer = self.prepare(arrivals).writeStream.outputMode(self.output_mode)
-        writer = writer.trigger(**{"processingTime": every} if every else {"availableNow": True})
-        writer = writer.option("checkpointLocation", f"{self.root}/checkpoint")
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.root}/checkpoint")
         return writer.foreachBatch(self.absorb).start()
 
     def catch_up(self, source: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.conventions import PURCHASE
 from clickloom.functions.aggregates import count_unique
 from clickloom.functions.values import is_event
-from clickloom.operators.relational import as_rows, record
+from clickloom.relational import as_rows, record
 from clickloom.runtime import cached
 from clickloom.sources.layouts import canonical_events
 from clickloom.sources.schemas import EXPORT_SCHEMA

@@ -134,6 +134,15 @@ def test_a_stopped_audit_is_not_the_latest_and_resumes_where_it_was(spark, shop,
     assert resumed.failures == {} and resumed.read("trend.flagged").isEmpty()
 
 
+def test_a_failed_rollup_fails_only_the_sections_that_need_it(spark, shop, tmp_path):
+    settings = SiteSettings(parts=("retention",))
+    with patch("clickloom.operators.rollups.user_table", side_effect=RuntimeError) as users:
+        report = site_report(spark, shop, None, None, str(tmp_path), settings)
+    assert users.call_count == 1
+    assert set(report.failures) == {"retention.cells", "retention.lifecycle", "retention.cohorts"}
+    assert report.read("retention.logins").first().pattern == "empty"
+
+
 def test_a_report_removes_its_own_rollups_and_nothing_else(spark, shop, tmp_path):
     neighbour = tmp_path / "shared" / "rollups-of-another-job"
     neighbour.mkdir(parents=True)

@@ -6,15 +6,16 @@ from contextlib import redirect_stdout
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clickloom import runtime
 from clickloom.functions.times import DAY
-from clickloom.operators.ordering import Slices, with_preceding
+from clickloom.operators.ordering import SLICE, Slices, with_preceding
 from clickloom.queries import all_queries
 from clickloom.queries.datasets import FLAT, FLAT_WINDOW, SHOP, SHOP_MONTH, Datasets
 
-# Queries that read one event table and do all their work in the plan that they return.
+# Queries that read one event table and do their main work in the plan that they return.
 SINGLE_PASS = [
     "attribution_artifacts",
     "baseline_funnel",
@@ -80,6 +81,15 @@ def test_a_group_that_holds_every_row_is_ordered_in_many_tasks(spark):
     assert sum(sizes) == 50_000 and max(sizes) < 15_000
 
 
+@pytest.mark.parametrize("every_third, shuffles", [("id", 1), ("500", 2), ("NULL", 2)])
+def test_only_a_pile_of_copies_gets_a_shuffle_of_its_own(spark, every_third, shuffles):
+    rows = spark.range(9000).selectExpr("id % 2 AS key", f"if(id % 3 = 0, {every_third}, id) AS at")
+    distinct = Slices.of(rows, "at").grouped(rows, ["key"]).count()
+    place = F.row_number().over(Window.partitionBy("key", SLICE).orderBy("at"))
+    assert plan_of(distinct.select(place)).count("Exchange") == shuffles
+    assert distinct.count() == rows.distinct().count()
+
+
 def test_no_result_depends_on_what_executors_hold(spark, odd_dir):
     names = ("stitch_identities", "ordered_funnel", "load_export_lines")
     results = [all_queries()[name](spark, str(odd_dir)) for name in names]

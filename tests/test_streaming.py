@@ -9,11 +9,13 @@ from pyspark.errors import StreamingQueryException
 from clickloom.queries import expected_sql
 from clickloom.queries.datasets import EXPORT_NAMES
 from clickloom.sources.layouts import canonical_events
+from clickloom.sources.shards import write_daily_shards
 from clickloom.streaming.quality import DailyQualityGate, Deduplicator
 from clickloom.streaming.sessions import SessionFunnel
 from clickloom.streaming.tracking import DailyTrackingHealth, ParamCatalogue
 from clickloom.streaming.users import DailyActiveUsers
-from tests.comparing import assert_matches_sql
+from tests.building import export_table, hit, on
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.faults import stop_at_commit
 
 
@@ -80,3 +82,11 @@ def test_param_catalogue(spark, feed, root, odd_dir, expected_params):
     job = ParamCatalogue(spark, root, expected_params)
     catalogue = feed(job, "shop_export", commits_per_batch=1)
     assert_matches_sql(catalogue.toArrow(), expected_sql("stream_param_discovery"), odd_dir)
+
+
+def test_daily_shards_are_followed_one_small_batch_at_a_time(spark, root, tmp_path):
+    rows = [hit("scroll", "a"), hit("purchase", "a", day=1), hit("scroll", "b", day=1)]
+    write_daily_shards(export_table(spark, rows), str(tmp_path / "shards"))
+    daily = DailyActiveUsers(spark, root).catch_up(str(tmp_path / "shards"), max_batch_bytes=1)
+    assert_rows(daily, [(on(0), 1, 1, 0), (on(1), 2, 1, 1)])
+    assert (tmp_path / "job" / "checkpoint" / "commits" / "1").exists()
