@@ -24,7 +24,8 @@ from clickloom.relational import record
 
 SLICE = "_slice"
 SLICES_PER_PARTITION = 4
-MAX_SLICES = 20_000
+# More would make the quantile summaries, which are merged in a tree, too large.
+MAX_SLICES = 2_000
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ class Slices:
 
     @classmethod
     def of(cls, rows: DataFrame, column: str = "event_micros") -> Slices:
-        """Ranges that each hold well under one shuffle partition's share of the rows.
+        """Ranges that hold about the same number of rows, several for each shuffle partition.
 
         Finding them reads that one column. They only spread the work and never change a result.
         """

@@ -73,11 +73,14 @@ def _trigrams() -> Column:
 
 def _usage(events: DataFrame) -> DataFrame:
     """Rows per event name, site section and list of parameter keys."""
-    items = F.when(list_size("item_categories") > 0, ITEMS_PARAM).alias("items")
-    named = events.where(F.col("event_name").isNotNull())
-    named = named.select("event_name", site_section("page").alias("section"), param_keys(), items)
-    keys = F.array_append(F.nvl("key", F.array()), F.col("items"))
-    return event_counts(named, named.columns).withColumn("keys", F.array_distinct(keys))
+    shapes = events.dropna(subset="event_name").select(
+        "event_name",
+        site_section("page").alias("section"),
+        F.nvl(param_keys(), F.array()).alias("keys"),
+        F.when(list_size("item_categories") > 0, ITEMS_PARAM).alias("items"),
+    )
+    keys = F.array_distinct(F.array_append("keys", F.col("items")))
+    return event_counts(shapes, shapes.columns).withColumn("keys", keys)
 
 
 def _neighbours(events: DataFrame) -> DataFrame:

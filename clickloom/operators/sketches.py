@@ -16,17 +16,30 @@ from clickloom.sources.layouts import SESSION_KEY
 # 2**15 registers take 16 kB and have a standard error of 0.6%.
 LOG_REGISTERS = 15
 
+# Every task of a scan yields a sketch per group, which on a large table are too many for one task
+# to merge. So they are first merged within this many lanes, and the lanes after that.
+MERGE_LANES = 1000
 
-def distinct_sketch(*columns: str, where: Column | None = None) -> Column:
-    """A HyperLogLog sketch of the columns' distinct values; by default, of the non-null ones."""
-    where = F.col(columns[0]).isNotNull() if where is None else where
-    # Hashed first, because the sketch takes neither several columns nor the empty string.
-    return F.hll_sketch_agg(F.when(where, F.xxhash64(*columns)), LOG_REGISTERS)
+
+def distinct_sketches(events: DataFrame, by: Sequence[str], **values: Column) -> DataFrame:
+    """Per group, its number of `events` and a HyperLogLog sketch of each named non-null value."""
+
+    def sketch(value: Column) -> Column:
+        # Hashed first, because the sketch takes neither a struct nor the empty string.
+        return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), LOG_REGISTERS)
+
+    rows = events.select(*by, *[value.alias(name) for name, value in values.items()])
+    lanes = rows.groupBy(*by, _lane()).agg(
+        F.count("*").alias("events"), *[sketch(F.col(name)).alias(name) for name in values]
+    )
+    return lanes.groupBy(*by).agg(
+        F.sum("events").alias("events"), *[F.hll_union_agg(name).alias(name) for name in values]
+    )
 
 
 def daily_user_sketches(events: DataFrame, dimension: str) -> DataFrame:
     """One sketch of the `users` per day and segment, from which any window can be read off."""
-    return events.groupBy("event_date", dimension).agg(distinct_sketch("user_key").alias("users"))
+    return distinct_sketches(events, ["event_date", dimension], users=F.col("user_key"))
 
 
 def approx_active_users(sketches: DataFrame, dimension: str) -> DataFrame:
@@ -51,15 +64,10 @@ def approx_active_users(sketches: DataFrame, dimension: str) -> DataFrame:
 
 def approx_event_reach(events: DataFrame) -> DataFrame:
     """Rows and estimated users, sessions and pages per event. Only sketches are shuffled."""
-    sketches = {
-        "users": distinct_sketch("user_key"),
-        "sessions": distinct_sketch(*SESSION_KEY, where=F.col("in_session")),
-        "pages": distinct_sketch("page"),
-    }
-    return events.groupBy("event_name").agg(
-        F.count("*").alias("events"),
-        *[F.hll_sketch_estimate(sketch).alias(name) for name, sketch in sketches.items()],
-    )
+    session = F.when(F.col("in_session"), F.struct(*SESSION_KEY))
+    values = {"users": F.col("user_key"), "sessions": session, "pages": F.col("page")}
+    sketches = distinct_sketches(events, ["event_name"], **values)
+    return sketches.withColumns({name: F.hll_sketch_estimate(name) for name in values})
 
 
 def approx_top_pages(
@@ -71,10 +79,17 @@ def approx_top_pages(
     off by less than `tolerance` times those rows.
     """
     # The frequent-items sketch errs by under 3.5 / counters of its input: half the tolerance here.
-    counters = math.ceil(7 / tolerance)
-    most_pages = math.ceil(1 / (min_share - tolerance))
-    top = F.call_function("approx_top_k", F.col("page"), F.lit(most_pages), F.lit(counters))
-    pages = events.dropna(subset="page").agg(top.alias("top"), F.count("*").alias("rows"))
+    counters = F.lit(math.ceil(7 / tolerance))
+    most_pages = F.lit(math.ceil(1 / (min_share - tolerance)))
+    lanes = events.select("page").dropna().groupBy(_lane())
+    lanes = lanes.agg(
+        F.call_function("approx_top_k_accumulate", F.col("page"), counters).alias("sketch"),
+        F.count("*").alias("rows"),
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    top = F.call_function("approx_top_k_estimate", merged, most_pages)
+    # Grouped by a constant, because there is no sketch at all to estimate from without any page.
+    pages = lanes.groupBy(F.lit("all")).agg(top.alias("top"), F.sum("rows").alias("rows"))
     return (
         pages.select("rows", F.inline("top"))
         .where(F.col("count") >= (min_share - tolerance / 2) * F.col("rows"))
@@ -102,3 +117,7 @@ def approx_session_quantiles(
         for index, p in enumerate(percentiles)
     )
     return summaries.select(dimension, estimates)
+
+
+def _lane() -> Column:
+    return (F.spark_partition_id() % MERGE_LANES).alias("lane")

@@ -43,15 +43,14 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if the folder does not exist."""
-        here = self._hadoop_path(self.path)
-        if not self._fs.exists(here):
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the entries that match a glob; none if the folder does not exist."""
+        if not self._fs.exists(self._hadoop_path(self.path)):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(here))
+        return sorted(entry.getPath().getName() for entry in self._fs.globStatus(self._at(pattern)))
 
     def record_names(self) -> list[str]:
-        return [name.removesuffix(".json") for name in self.names() if name.endswith(".json")]
+        return [name.removesuffix(".json") for name in self.names("*.json")]
 
     def read_record(self, name: str) -> Record | None:
         if not self.has(f"{name}.json"):

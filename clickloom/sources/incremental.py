@@ -135,7 +135,7 @@ class IncrementalTable:
     def unused_folders(self) -> list[str]:
         """The paths of folders that were replaced, or that an unfinished change left behind."""
         in_force = {path for paths in self.folders.values() for path in paths}
-        writes = [name for name in self._folder.names() if name.startswith("write=")]
+        writes = self._folder.names("write=*")
         written = [path for write in writes for path in self._written(write).values() or [write]]
         return [f"{self._folder.path}/{path}" for path in written if path not in in_force]
 
@@ -156,7 +156,7 @@ class IncrementalTable:
         if self.partition_by is None:
             return {_NO_VALUE: write}
         prefix = f"{self.partition_by}="
-        names = [name for name in self._folder.child(write).names() if name.startswith(prefix)]
+        names = self._folder.child(write).names(f"{prefix}*")
         return {unquote(name.removeprefix(prefix)): f"{write}/{name}" for name in names}
 
     def _commit(

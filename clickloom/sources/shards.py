@@ -36,7 +36,7 @@ def write_daily_shards(export: DataFrame, root: str) -> None:
 def shard_folders(spark: SparkSession, root: str) -> dict[str, str]:
     """The path of every shard under `root`, by its `YYYYMMDD` name."""
     folder = Folder(spark, root)
-    matches = map(_SHARD_FOLDER.fullmatch, folder.names())
+    matches = map(_SHARD_FOLDER.fullmatch, folder.names("event*"))
     return {match[1]: f"{folder.path}/{match[0]}" for match in matches if match}
 
 
