@@ -129,7 +129,7 @@ def flag_step_through(
 
 
 def mark_biggest_leak(
-    funnel: DataFrame, skip: Collection[str] = (), by: Sequence[str] = ()
+    funnel: DataFrame, skip: Collection[str] = (), by: Sequence[str] = (), count: str = "sessions"
 ) -> DataFrame:
     """Add `biggest_leak`, true on the step that keeps the smallest share of the step before it.
 
@@ -137,7 +137,7 @@ def mark_biggest_leak(
     comparison is added as `pass_through`.
     """
     group = Window.partitionBy(*by)
-    trusted = F.when(~F.col("event_name").isin(*skip), F.col("sessions"))
+    trusted = F.when(~F.col("event_name").isin(*skip), F.col(count))
     earlier = group.orderBy("step_no").rowsBetween(Window.unboundedPreceding, -1)
     compared = funnel.withColumn(
         "pass_through", safe_ratio(trusted, F.last(trusted, ignorenulls=True).over(earlier))

@@ -2,6 +2,7 @@
 
 Each is a *transition* from a user's first event of one role to their next event of another. Where
 a site does not track the later role at all, the rate is null: not applicable, rather than zero.
+All rates are read off the table of `user_journeys`.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ CHURN = Transition("churn_rate", "subscribe", "cancel")
 TRANSITIONS = (ACTIVATION, PAYMENT, CHURN)
 
 
-def journeys(
+def user_journeys(
     events: DataFrame, roles: DataFrame, transitions: Sequence[Transition] = TRANSITIONS
 ) -> DataFrame:
     """One row per user and transition of which they have either role. Untimed rows are ignored.
@@ -80,11 +81,9 @@ def journeys(
     )
 
 
-def activation_rate(
-    events: DataFrame, roles: DataFrame, transition: Transition = ACTIVATION
-) -> DataFrame:
+def activation_rate(journeys: DataFrame, transition: Transition = ACTIVATION) -> DataFrame:
     """One row: the users who signed up, and the share of them who activated in time."""
-    counts = _user_journeys(events, roles, transition).agg(
+    counts = _of_known_users(journeys, transition).agg(
         F.count_if("has_later_role").alias("tracked"),
         F.count_if(transition.started).alias("signed_up"),
         F.count_if(transition.completed).alias("activated"),
@@ -98,11 +97,9 @@ def activation_rate(
     )
 
 
-def trial_to_paid(
-    events: DataFrame, roles: DataFrame, transition: Transition = PAYMENT
-) -> DataFrame:
+def trial_to_paid(journeys: DataFrame, transition: Transition = PAYMENT) -> DataFrame:
     """Per plan of the first trial: the share of users who subscribe, and their median days."""
-    trials = _user_journeys(events, roles, transition).where(transition.started)
+    trials = _of_known_users(journeys, transition).where(transition.started)
     days = F.datediff(utc_day("followed_micros"), utc_day("started_micros"))
     return trials.groupBy("plan").agg(
         F.count("*").alias("trial_users"),
@@ -112,10 +109,10 @@ def trial_to_paid(
     )
 
 
-def churn_proxy(events: DataFrame, roles: DataFrame, transition: Transition = CHURN) -> DataFrame:
+def churn_proxy(journeys: DataFrame, transition: Transition = CHURN) -> DataFrame:
     """Per plan first subscribed to: the share of users who later cancel, and their top reason."""
     reasons = (
-        _user_journeys(events, roles, transition)
+        _of_known_users(journeys, transition)
         .groupBy("plan", F.when(transition.completed, if_present("reason")).alias("reason"))
         .agg(
             F.count_if(transition.started).alias("subscribers"),
@@ -138,7 +135,7 @@ def churn_proxy(events: DataFrame, roles: DataFrame, transition: Transition = CH
 
 
 def lifecycle_by_cohort(
-    user_journeys: DataFrame,
+    journeys: DataFrame,
     cohorts: DataFrame,
     unit: str = "week",
     transitions: Sequence[Transition] = TRANSITIONS,
@@ -146,7 +143,7 @@ def lifecycle_by_cohort(
     """The rate of every transition for each cohort in which some user has one of its roles."""
     members = cohorts.select("user_key", time_bucket("cohort_date", unit).alias("cohort"))
     rates = (
-        user_journeys.join(members, "user_key", "left")
+        journeys.join(members, "user_key", "left")
         .groupBy("cohort")
         .agg(
             *[
@@ -187,5 +184,5 @@ def untracked_lifecycle_roles(
     )
 
 
-def _user_journeys(events: DataFrame, roles: DataFrame, transition: Transition) -> DataFrame:
-    return journeys(events.where(F.col("user_key").isNotNull()), roles, [transition])
+def _of_known_users(journeys: DataFrame, transition: Transition) -> DataFrame:
+    return journeys.where(transition.is_row & F.col("user_key").isNotNull())

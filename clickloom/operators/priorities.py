@@ -113,10 +113,10 @@ def trend_findings(regressions: DataFrame, min_days: int = 3) -> DataFrame:
     )
 
 
-def funnel_findings(funnel: DataFrame, classes: DataFrame) -> DataFrame:
-    """Steps with a suspect trigger, the biggest leak, and noise that is nearly dead."""
-    ratio, kept = F.col("step_ratio"), F.col("pass_through")
-    triggers = _findings(
+def step_findings(funnel: DataFrame) -> DataFrame:
+    """The steps whose trigger `flag_step_through` finds suspect."""
+    ratio = F.col("step_ratio")
+    return _findings(
         funnel.where(F.col("flag").isNotNull()),
         Concern.BREAKS_THE_FUNNEL,
         "FIX",
@@ -124,7 +124,12 @@ def funnel_findings(funnel: DataFrame, classes: DataFrame) -> DataFrame:
         F.least(ratio, F.lit(1)),
         F.format_string("has %.0f%% of the sessions of the step before (%s)", 100 * ratio, "flag"),
     )
-    leak = _findings(
+
+
+def leak_findings(funnel: DataFrame) -> DataFrame:
+    """The step that `mark_biggest_leak` has marked."""
+    kept = F.col("pass_through")
+    return _findings(
         funnel.where("biggest_leak"),
         Concern.LOSES_CUSTOMERS,
         "INVESTIGATE",
@@ -132,7 +137,11 @@ def funnel_findings(funnel: DataFrame, classes: DataFrame) -> DataFrame:
         F.greatest(1 - kept, F.lit(0)),
         F.format_string("is the biggest leak, keeping %.1f%% of the step before", 100 * kept),
     )
-    dead = _findings(
+
+
+def dead_event_findings(classes: DataFrame) -> DataFrame:
+    """The noise that `classify_events` finds nearly dead."""
+    return _findings(
         classes.where("near_dead AND event_class = 'noise'"),
         Concern.HOUSEKEEPING,
         "REMOVE",
@@ -140,7 +149,6 @@ def funnel_findings(funnel: DataFrame, classes: DataFrame) -> DataFrame:
         "share",
         F.format_string("is noise with only %d rows", "events"),
     )
-    return union_all([triggers, leak, dead])
 
 
 def segment_findings(best_worst: DataFrame, sources: DataFrame) -> DataFrame:

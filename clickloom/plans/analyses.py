@@ -6,6 +6,9 @@ until a section is asked for.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +31,7 @@ from clickloom.operators import (
 from clickloom.operators.rollups import VISITOR
 from clickloom.plans.sections import Builders
 from clickloom.plans.site import Site
-from clickloom.relational import literal_rows, record
+from clickloom.relational import by_volume, literal_rows, record, union_all
 from clickloom.sources.layouts import Layout
 from clickloom.sources.schemas import FIELD_DESCRIPTION, describe_field
 
@@ -111,10 +114,20 @@ def event_sections(site: Site) -> Builders:
         flagged = funnels.flag_step_through(steps)
         return funnels.mark_biggest_leak(flagged, site.settings.unreliable_steps)
 
+    def user_funnel() -> DataFrame | None:
+        """A subscription takes days, so its funnel is followed per user, one step per stage."""
+        if not site.is_saas():
+            return None
+        label = F.min("event_name").alias("event_name")
+        labels = report["events.steps"].groupBy("stage").agg(label)
+        stages = funnels.user_funnel(site.events, roles).join(labels, "stage")
+        return funnels.mark_biggest_leak(stages, site.settings.unreliable_steps, count="users")
+
     return {
         "events.classes": lambda: discovery.classify_events(rollups["inventory"], roles),
         "events.steps": lambda: discovery.role_steps(rollups["inventory"], roles),
         "events.funnel": funnel,
+        "events.user_funnel": user_funnel,
         "events.data_gaps": lambda: recommendations.data_gaps(
             quality.column_completeness(site.table, quality.NEEDED_FIELDS[site.layout]),
             report["audit.missing_events"],
@@ -141,14 +154,15 @@ def segment_sections(site: Site) -> Builders:
         steps = site.segment_steps()
         ratios = {"checkout_to_purchase": CHECKOUT_PAIR} if set(CHECKOUT_PAIR) <= set(steps) else {}
         rates = segments.segment_funnel(totals, steps, **ratios)
-        return segments.mark_artifacts(rates, settings.own_domains)
+        marked = segments.mark_artifacts(rates, settings.own_domains)
+        return marked.orderBy(by_volume("sessions", "segment"))
 
     return {
         "segments.fill": lambda: quality.column_completeness(site.events, columns).select(
             "field", "events", "null_rows", "empty_rows"
         ),
         **{
-            f"segments.{dimension}": lambda dimension=dimension: funnel(dimension)
+            f"segments.{dimension}": partial(funnel, dimension)
             for dimension in (segments.ALL, *settings.dimensions)
         },
         "segments.best_worst": lambda: segments.best_worst_segments(
@@ -167,6 +181,17 @@ def retention_sections(site: Site) -> Builders:
     def cohorts() -> DataFrame:
         return retention.assign_cohorts(rollups["users"], site.span())
 
+    def by_plan(rates: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+        return rates(rollups["journeys"]) if site.is_saas() else None
+
+    def buyers() -> DataFrame | None:
+        goal = site.conversion_event()
+        return None if site.is_saas() else retention.repeat_purchase(events, goal)
+
+    def matrix() -> DataFrame:
+        returns = retention.retention_matrix(site.report["retention.cells"], unit)
+        return returns.join(site.report["retention.lifecycle"], "cohort", "left").orderBy("cohort")
+
     return {
         "retention.logins": lambda: quality.identity_coverage(
             events, site.conversion_event(), site.property_type()
@@ -175,14 +200,15 @@ def retention_sections(site: Site) -> Builders:
             cohorts(), site.span(), unit, retention.HORIZON
         ),
         "retention.lifecycle": lambda: lifecycle.lifecycle_by_cohort(
-            lifecycle.journeys(events, roles), cohorts(), unit
+            rollups["journeys"], cohorts(), unit
         ),
         "retention.suggested_events": lambda: lifecycle.untracked_lifecycle_roles(
             rollups["inventory"], roles
         ),
-        "retention.cohorts": lambda: retention.retention_matrix(
-            site.report["retention.cells"], unit
-        ).join(site.report["retention.lifecycle"], "cohort", "left"),
+        "retention.trials": partial(by_plan, lifecycle.trial_to_paid),
+        "retention.churn": partial(by_plan, lifecycle.churn_proxy),
+        "retention.buyers": buyers,
+        "retention.cohorts": matrix,
     }
 
 
@@ -193,7 +219,8 @@ def kpi_sections(site: Site) -> Builders:
 
     def headline() -> DataFrame:
         snapshot = kpis.kpi_snapshot(rollups["activity"], site.span().end, periods)
-        return kpis.with_wau_mau(snapshot, report["kpis.active_users"], site.span().end)
+        snapshot = kpis.with_wau_mau(snapshot, report["kpis.active_users"], site.span().end)
+        return snapshot.orderBy("period", "metric")
 
     return {
         "kpis.active_users": lambda: kpis.rolling_active_users(rollups["users"], site.span()),
@@ -212,6 +239,13 @@ def summary_sections(site: Site) -> Builders:
     """The headline figures, and the findings of all six analyses as one ranked list."""
     report = site.report
 
+    def event_findings() -> DataFrame:
+        dead = priorities.dead_event_findings(report["events.classes"])
+        if site.is_saas():
+            return dead.unionByName(priorities.leak_findings(report["events.user_funnel"]))
+        funnel = report["events.funnel"]
+        return union_all([dead, priorities.leak_findings(funnel), priorities.step_findings(funnel)])
+
     def ranked_findings() -> DataFrame:
         findings = {
             "audit": priorities.audit_findings(
@@ -222,7 +256,7 @@ def summary_sections(site: Site) -> Builders:
                 site.roles,
             ),
             "trend": priorities.trend_findings(report["trend.param_regressions"]),
-            "events": priorities.funnel_findings(report["events.funnel"], report["events.classes"]),
+            "events": event_findings(),
             "segments": priorities.segment_findings(
                 report["segments.best_worst"], report["segments.attribution"]
             ),

@@ -6,6 +6,7 @@ import logging
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from clickloom.runtime import concurrently
 from clickloom.sources.snapshots import Snapshot
 
-Builders = Mapping[str, Callable[[], DataFrame]]
+Builders = Mapping[str, Callable[[], DataFrame | None]]
 Result = TypeVar("Result")
 
 log = logging.getLogger(__name__)
@@ -42,8 +43,8 @@ class Once(Generic[Result]):
 class Sections:
     """Named tables that are stored in a snapshot when first needed, and read from it afterwards.
 
-    A builder may look up other sections. What the snapshot already has is not built again, which
-    is all it takes to resume a run.
+    A builder may look up other sections, and returns None if its own does not apply. What the
+    snapshot already has is not built again, which is all it takes to resume a run.
     """
 
     def __init__(self, snapshot: Snapshot):
@@ -53,7 +54,7 @@ class Sections:
 
     def define(self, builders: Builders) -> None:
         for name, build in builders.items():
-            self._tables[name] = Once(lambda name=name, build=build: self._stored(name, build))
+            self._tables[name] = Once(partial(self._stored, name, build))
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._tables[name]()
@@ -75,7 +76,9 @@ class Sections:
             log.exception("Section %s of run %s failed", name, self.snapshot.run_id)
             self.failures[name] = f"{type(error).__name__}: {error}"
 
-    def _stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def _stored(self, name: str, build: Callable[[], DataFrame | None]) -> DataFrame | None:
         if not self.snapshot.has(name):
-            self.snapshot.write(name, build())
+            if (rows := build()) is None:
+                return None
+            self.snapshot.write(name, rows)
         return self.snapshot.read(name)

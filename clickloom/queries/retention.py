@@ -63,20 +63,21 @@ def time_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 def activation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of signed-up users who activate within a week, where that is tracked."""
     data = Datasets(spark, data_dir)
-    roles = data.roles()
-    return data.each(EXPORTS, lambda name: lifecycle.activation_rate(data.events(name), roles))
+    return data.each(EXPORTS, lambda name: lifecycle.activation_rate(_journeys(data, name)))
 
 
 def trial_to_paid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of trial users who subscribe, and how long they take, per plan."""
-    data = Datasets(spark, data_dir)
-    return lifecycle.trial_to_paid(data.events(PRODUCT), data.roles())
+    return lifecycle.trial_to_paid(_journeys(Datasets(spark, data_dir), PRODUCT))
 
 
 def churn_proxy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of subscribers who cancel, and their most common reason, per plan."""
-    data = Datasets(spark, data_dir)
-    return lifecycle.churn_proxy(data.events(PRODUCT), data.roles())
+    return lifecycle.churn_proxy(_journeys(Datasets(spark, data_dir), PRODUCT))
+
+
+def _journeys(data: Datasets, name: str) -> DataFrame:
+    return lifecycle.user_journeys(data.events(name), data.roles())
 
 
 def _shop_cohorts(

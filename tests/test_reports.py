@@ -117,6 +117,22 @@ def test_priorities_put_broken_tracking_before_business_findings(audit):
     assert [finding for finding in found if finding in planted] == planted
 
 
+def test_a_subscription_product_is_judged_per_user_and_not_per_session(spark, tmp_path):
+    rows = []
+    for user in range(10):
+        journey = [["sign_up", "signup"][user % 2], "tutorial_complete", "start_trial", "subscribe"]
+        for day, name in enumerate(journey[: 4 if user < 3 else 3]):
+            rows += visit(["session_start", name], f"u{user}", day, day, params={"plan": "team"})
+    product = write_rows(tmp_path / "product.parquet", rows)
+    settings = SiteSettings(parts=("retention", "summary"))
+    report = site_report(spark, product, None, None, str(tmp_path / "out"), settings)
+
+    assert report.failures == {} and not report.has("retention.buyers")
+    assert_rows(report.read("retention.trials"), [("team", 10, 3, 0.3, 1.0)])
+    findings = report.read("summary.priorities").where("analysis = 'events'")
+    assert_rows(findings.select("subject", "impact"), [("subscribe", 0.7)])
+
+
 def test_a_stopped_audit_is_not_the_latest_and_resumes_where_it_was(spark, shop, tmp_path):
     def run():
         settings = SiteSettings(parts=("trend",))

@@ -1,5 +1,7 @@
 """Cohorts, the lifecycle and KPIs on cases that are small enough to work out by hand."""
 
+import pytest
+
 from clickloom.dates import DateWindow
 from clickloom.operators import kpis, lifecycle, retention
 from clickloom.operators.rollups import daily_activity, event_counts, user_table
@@ -7,6 +9,11 @@ from tests.building import events_of, hit, micros, on
 from tests.comparing import assert_rows
 
 
+@pytest.fixture
+def journeys(spark, roles):
+    return lambda rows: lifecycle.user_journeys(events_of(spark, rows), roles)
+
+
 def test_an_empty_past_week_is_zero_and_a_future_one_null(spark):
     events = events_of(
         spark,
@@ -22,27 +29,27 @@ def test_an_empty_past_week_is_zero_and_a_future_one_null(spark):
     assert_rows(matrix, [(on(0), 2, 0.5, 0.0, 1.0, None, None)])
 
 
-def test_activation_counts_from_the_first_signup_through_168_hours(spark, roles):
+def test_activation_counts_from_the_first_signup_through_168_hours(journeys):
     week = 7 * 86400
     activations = {"at once": [0], "just in time": [-5, week], "late": [-5, week + 0.000001]}
     rows = [hit("sign_up", user) for user in activations] + [hit("signup", "late", day=6)]
-    signups_only = lifecycle.activation_rate(events_of(spark, rows), roles)
+    signups_only = lifecycle.activation_rate(journeys(rows))
     assert_rows(signups_only, [(False, 3, 0, None)])
 
     for user, times in activations.items():
         rows += [hit("tutorial_complete", user, second=second) for second in times]
-    assert_rows(lifecycle.activation_rate(events_of(spark, rows), roles), [(True, 3, 2, 2 / 3)])
+    assert_rows(lifecycle.activation_rate(journeys(rows)), [(True, 3, 2, 2 / 3)])
 
 
-def test_churn_is_unknown_until_cancellations_are_tracked(spark, roles):
+def test_churn_is_unknown_until_cancellations_are_tracked(journeys):
     rows = [hit("subscribe", user, day=1, params={"plan": "team"}) for user in ("a", "b")]
     rows += [hit("subscribe", "a", day=1), hit("subscribe", "a", day=9, params={"plan": "solo"})]
-    assert_rows(lifecycle.churn_proxy(events_of(spark, rows), roles), [("team", 2, 0, None, None)])
+    assert_rows(lifecycle.churn_proxy(journeys(rows)), [("team", 2, 0, None, None)])
 
     cancellations = [("a", 2, "price"), ("a", 10, "bugs"), ("b", 0, "bugs")]
     for user, day, reason in cancellations:
         rows.append(hit("cancel_subscription", user, day=day, params={"reason": reason}))
-    churn = lifecycle.churn_proxy(events_of(spark, rows), roles)
+    churn = lifecycle.churn_proxy(journeys(rows))
     assert_rows(churn, [("team", 2, 1, 0.5, "price")])
 
 
