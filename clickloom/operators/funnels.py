@@ -250,7 +250,7 @@ def ordered_funnel(events: DataFrame, steps: Sequence[str]) -> DataFrame:
     position = F.array_position(F.lit(list(steps)), F.col("event_name"))
     timed = session_rows(events.where(F.col("event_name").isin(*steps)), "event_micros")
     marks = timed.withColumns({"step": position - 1, "detail": F.lit(0)})
-    reached = reach_in_order(marks, SESSION_KEY, Slices.of(events), len(steps))
+    reached = reach_in_order(marks, SESSION_KEY, Slices.of_timed(events), len(steps))
 
     def outcome(step: int) -> Column:
         at = F.col(f"at_{step}")

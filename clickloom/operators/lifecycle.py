@@ -70,7 +70,7 @@ def user_journeys(
     detail = event_param(F.when(F.col("step") == 0, PLAN_PARAM).otherwise(REASON_PARAM))
     marks = events.where(F.col("event_micros").isNotNull()).join(names, "event_name")
     marks = marks.withColumn("detail", detail)
-    return reach_in_order(marks, ["user_key", "transition"], Slices.of(events), 2).select(
+    return reach_in_order(marks, ["user_key", "transition"], Slices.of_timed(events), 2).select(
         "user_key",
         "transition",
         F.col("at_0").alias("started_micros"),

@@ -54,6 +54,11 @@ class Slices:
         bounds = sorted(set(quantiles))
         return cls(column, bounds, has_pile=len(bounds) < len(quantiles))
 
+    @classmethod
+    def of_timed(cls, events: DataFrame) -> Slices:
+        """The slices for work that leaves out untimed events, however many of those there are."""
+        return cls.of(events.dropna(subset="event_micros"))
+
     def grouped(self, rows: DataFrame, keys: Sequence[str], *others: str) -> GroupedData:
         """The rows grouped by the keys, the sliced column and `others`, to collapse repeats.
 

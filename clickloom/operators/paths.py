@@ -35,7 +35,7 @@ def page_moves(events: DataFrame, goal: str = PURCHASE) -> DataFrame:
     relevant = session_rows(events.where(F.col("event_name").isin(PAGE_VIEW, goal)), "event_micros")
     page = F.when(is_event(PAGE_VIEW), without_query("page"))
     moments = relevant.where(is_event(goal) | page.isNotNull())
-    slices, converts = Slices.of(events), F.isnull("to_page")
+    slices, converts = Slices.of_timed(events), F.isnull("to_page")
     walks = with_preceding(
         slices.grouped(moments.withColumn("to_page", page), SESSION_KEY, "to_page").count(),
         SESSION_KEY,

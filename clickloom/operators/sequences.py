@@ -22,7 +22,7 @@ EVENT_ORDER = ("event_micros", "event_name")
 
 def session_sequences(events: DataFrame) -> DataFrame:
     """Each distinct named, timed event of a session, with its `position` and the `previous` one."""
-    slices = Slices.of(events)
+    slices = Slices.of_timed(events)
     return with_preceding(
         slices.grouped(_named_moments(events), SESSION_KEY, "event_name").count().drop("count"),
         SESSION_KEY,
@@ -80,7 +80,7 @@ def page_load_triggers(events: DataFrame, roles: DataFrame, on_load: int = SECON
     is_view, micros = F.col("event_name") == PAGE_VIEW, F.col("event_micros")
     staged = F.col("stage").isNotNull()
     relevant = session_rows(events, "page", "event_micros").join(roles, "event_name", "left")
-    slices, visit_key = Slices.of(events), [*SESSION_KEY, "page"]
+    slices, visit_key = Slices.of_timed(events), [*SESSION_KEY, "page"]
     repeats = slices.grouped(relevant.where(is_view | staged), visit_key, "event_name", "stage")
     moments = with_preceding(
         repeats.agg(F.count("*").alias("events")),

@@ -98,6 +98,15 @@ def test_compacting_keeps_the_rows_and_deletes_nothing(reopen, rows, tmp_path):
     assert len(reopen().unused_folders()) == 2
 
 
+def test_frequent_appends_do_not_pile_up_folders(reopen, rows, monkeypatch):
+    monkeypatch.setattr("clickloom.sources.incremental.MAX_FOLDERS", 2)
+    added = [("a", key, 0) for key in range(7, 11)]
+    for row in added:
+        reopen().append(rows(row))
+        assert len(reopen().folders["a"]) <= 2
+    assert_rows(reopen().read(), START + added)
+
+
 def test_only_a_published_run_becomes_the_latest(spark, tmp_path, rows):
     store = SnapshotStore(spark, str(tmp_path))
     with pytest.raises(LookupError):

@@ -1,5 +1,6 @@
 """Each stream, fed in shuffled batches and stopped at every commit, ends up like a batch job."""
 
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from clickloom.streaming.quality import DailyQualityGate, Deduplicator
 from clickloom.streaming.sessions import SessionFunnel
 from clickloom.streaming.tracking import DailyTrackingHealth, ParamCatalogue
 from clickloom.streaming.users import DailyActiveUsers
-from tests.building import export_table, hit, on
+from tests.building import export_table, hit, on, write_rows
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.faults import stop_at_commit
 
@@ -90,3 +91,17 @@ def test_daily_shards_are_followed_one_small_batch_at_a_time(spark, root, tmp_pa
     daily = DailyActiveUsers(spark, root).catch_up(str(tmp_path / "shards"), max_batch_bytes=1)
     assert_rows(daily, [(on(0), 1, 1, 0), (on(1), 2, 1, 1)])
     assert (tmp_path / "job" / "checkpoint" / "commits" / "1").exists()
+
+
+def test_a_running_job_picks_up_files_as_they_arrive(spark, root, tmp_path):
+    arrivals, job = tmp_path / "arrivals", Deduplicator(spark, root)
+    arrivals.mkdir()
+    query = job.start(str(arrivals), every="1 second")
+    try:
+        for count in (1, 2):
+            rows = [hit("scroll", second=second) for second in range(count)]
+            Path(write_rows(tmp_path / "upload", rows)).rename(arrivals / f"{count}.parquet")
+            query.processAllAvailable()
+            assert job.read().count() == count
+    finally:
+        query.stop()
