@@ -52,7 +52,7 @@ def train(examples: DataFrame, label: str) -> PipelineModel:
         weightCol="count",
         regParam=PRIOR_STRENGTH / size,
         standardization=False,
-        tol=1e-4,
+        tol=1e-3,
     )
     return Pipeline(stages=[hashing, regression]).fit(distinct)
 
