@@ -63,7 +63,7 @@ CHARACTER_CLASSES = (
 ALLOW_LIST = (
     r"\A(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)\z",
     # Words and numbers in a path, slug, constant or camel-case name.
-    r"\A(?:(?:[A-Z]?[a-z]++|[A-Z]++)?[0-9]*+(?:[+/_-]|\z)|[A-Z]?[a-z]{3,}+)++\z",
+    r"\A(?:(?:[A-Z]?[a-z]++|[A-Z]++)?[0-9]*+(?:[+/_-]|\z)|[A-Z]?[a-z]{2,}+)++\z",
     r"(?i)\A[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}\z",
     r"(?i)example|sample|dummy|placeholder|redacted|changeme",
     r"(?i)abcdefgh|01234567|12345678",

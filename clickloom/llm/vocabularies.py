@@ -16,9 +16,11 @@ import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 
-# How text is split into words before the merges of a `.tiktoken` file apply.
+# How text is split into words before the merges of a `.tiktoken` file apply. This is the usual
+# pattern, but takes endless white space by the thousand, which would overflow the matcher's stack.
 RANK_FILE_PATTERN = (
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+    r"|(?:\s{1000}(?=\s\s))*+\s+(?!\S)|\s+"
 )
 
 TOKEN_ID = np.dtype("<u4")
