@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+from itertools import count
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,22 +11,20 @@ from clickloom.conventions import PAGE_VIEW, PURCHASE
 from clickloom.functions.aggregates import total
 from clickloom.functions.values import is_event, without_query
 from clickloom.operators.ordering import Slices, with_preceding
-from clickloom.relational import as_rows, join_on, record, top_k
-from clickloom.runtime import materialize
+from clickloom.operators.walks import expected_gain
+from clickloom.relational import as_rows, join_on, record
+from clickloom.runtime import Keep, materialize, scratch_tables
 from clickloom.sources.layouts import SESSION_KEY, session_rows
 
-# The pages and links that one task solves together; about 50 MB of numbers.
-BLOCK_SIZE = 2_000_000
-
-# The two ways in which a walk ends.
-_ENDS = ("converts", "exits")
+# The two ways in which a walk ends, as nodes beside the pages' non-negative ids.
+_CONVERTS, _EXITS = -1, -2
 
 
 def page_moves(events: DataFrame, goal: str = PURCHASE) -> DataFrame:
     """How many `moves` lead from each page to each other, up to a session's first conversion.
 
     Pages are taken without their query. A null `from_page` is the start of a session, and a null
-    `to_page` the conversion. `first_micros` is when such a move was first made.
+    `to_page` the conversion.
     """
     relevant = session_rows(events.where(F.col("event_name").isin(PAGE_VIEW, goal)), "event_micros")
     page = F.when(is_event(PAGE_VIEW), without_query("page"))
@@ -45,142 +39,107 @@ def page_moves(events: DataFrame, goal: str = PURCHASE) -> DataFrame:
         latest={"from_page": F.col("to_page")},
     )
     moves = walks.where(F.col("conversions") == 0).groupBy("from_page", "to_page")
-    return moves.agg(F.count("*").alias("moves"), F.min("event_micros").alias("first_micros"))
+    return moves.agg(F.count("*").alias("moves"))
 
 
-def reach_probability(
-    moves: DataFrame, tolerance: float = 1e-10, block_size: int = BLOCK_SIZE
-) -> DataFrame:
+def reach_probability(moves: DataFrame, tolerance: float = 1e-10, max_passes: int = 500) -> DataFrame:
     """Per page of `page_moves`, the chance that a walk along the moves converts before it exits.
 
-    Pages are cut into blocks of bounded size. Each pass solves every block exactly, taking the
-    chances of pages outside it from the pass before. The chance of an exit is solved for as well:
-    both grow towards their true values, which sum to 1, so what they lack of 1 bounds the error.
+    The trails of crawlers and the loops of robots make walks very long, so they are contracted
+    first, which is exact. What is left is solved to within `tolerance`, or an `ArithmeticError` is
+    raised after `max_passes`. Every pass is a join and an aggregation, whatever the graph's size.
     """
-    moves = materialize(moves)
-    pages = _with_blocks(materialize(_pages(moves)), block_size)
-    links = materialize(_links(moves, pages))
-    is_inner = F.col("block") == F.col("to_block")
-    inner = links.where(is_inner).select(F.col("to_block").alias("block"), "from_id", "to_id", "p")
-
-    direct = pages.select("block", "id", "first_micros", "moves", *_ENDS)
-    boundary, settled_before = direct, -1.0
-    while True:
-        blocks = boundary.groupBy("block").cogroup(inner.groupBy("block"))
-        chances = blocks.applyInArrow(_block_solver(), "id bigint, converts double, exits double")
-        chances = materialize(chances)
-        known = F.col("converts") + F.col("exits")
-        error, settled = chances.agg(F.max(1 - known), total(known)).first()
-        # A pass that settles nothing more has reached the limit of floating point.
-        if (error or 0) <= tolerance or settled <= settled_before:
-            break
-        boundary, settled_before = _boundary(direct, links.where(~is_inner), chances), settled
-
-    probabilities = chances.select("id", F.least("converts", F.lit(1.0)).alias("probability"))
-    return pages.join(probabilities, "id").select("page", "moves", "probability")
-
-
-def _boundary(direct: DataFrame, outer_links: DataFrame, chances: DataFrame) -> DataFrame:
-    """Per page, the chances of ending either at once or by way of a page in another block."""
-    targets = join_on(outer_links, chances.withColumnRenamed("id", "to_id"), ["to_id"], "inner")
-    beyond = targets.select(
-        "block", F.col("from_id").alias("id"), *[(F.col("p") * F.col(e)).alias(e) for e in _ENDS]
-    )
-    return (
-        direct.unionByName(beyond, allowMissingColumns=True)
-        .groupBy("block", "id")
-        .agg(*[F.sum(name).alias(name) for name in ("first_micros", "moves", *_ENDS)])
-    )
+    with scratch_tables(moves.sparkSession, "walks") as keep:
+        moves = keep(moves)
+        arrivals = moves.dropna(subset="to_page").groupBy(F.col("to_page").alias("page"))
+        pages = arrivals.agg(F.sum("moves").alias("moves"))
+        pages = keep(pages.withColumn("id", F.monotonically_increasing_id()))
+
+        flows, bypassed = _contract(_flows(moves, pages), keep)
+        chances = _solve(flows, tolerance, max_passes, keep)
+        for links in reversed(bypassed):
+            chances = keep(chances.unionByName(_one_move_back(links, chances)))
+        probability = F.least(F.greatest("value", F.lit(0.0)), F.lit(1.0)).alias("probability")
+        return materialize(pages.join(chances, "id").select("page", "moves", probability))
+
+
+def _flows(moves: DataFrame, pages: DataFrame) -> DataFrame:
+    """The `flow` from each `source` to each other `target`. Arrivals that go nowhere are exits."""
+    sources = pages.selectExpr("page AS from_page", "id AS source")
+    targets = pages.selectExpr("page AS to_page", "id AS target")
+    onward = join_on(join_on(moves, sources, ["from_page"], "inner"), targets, ["to_page"])
+    taken = record(target=F.nvl("target", F.lit(_CONVERTS)), flow="moves")
+    no_exit = record(target=F.lit(_EXITS).cast("bigint"), flow=-F.col("moves"))
+    flows = onward.select("source", as_rows([taken, no_exit]))
+    return _summed(flows.union(pages.select("id", F.lit(_EXITS), "moves")))
+
+
+def _summed(flows: DataFrame) -> DataFrame:
+    """One row per link. A move to the same page only delays a walk, and is left out."""
+    links = flows.where(F.col("source") != F.col("target")).groupBy("source", "target")
+    return links.agg(F.sum("flow").cast("double").alias("flow")).where(F.col("flow") > 0)
+
 
+def _contract(flows: DataFrame, keep: Keep) -> tuple[DataFrame, list[DataFrame]]:
+    """Route the flows around pages in chains until there are none; each pass removes about half.
 
-def _pages(moves: DataFrame) -> DataFrame:
-    """Per page: an id, its moves and links, when it was first seen, and its chances of ending."""
-    ends = [record(page=f"{end}_page", arrives=F.lit(end == "to")) for end in ("from", "to")]
-    arrives = F.col("arrives")
-    # Every arrival at a page makes one move, and the moves that lead nowhere are exits.
-    arrivals, departures = total("moves", arrives), total("moves", ~arrives)
-    return (
-        moves.select("moves", "first_micros", "to_page", as_rows(ends))
-        .where(F.col("page").isNotNull())
-        .groupBy("page")
-        .agg(
-            arrivals.alias("moves"),
-            F.count_if(~arrives).alias("links"),
-            F.min("first_micros").alias("first_micros"),
-            (total("moves", F.isnull("to_page")) / arrivals).alias("converts"),
-            ((arrivals - departures) / arrivals).alias("exits"),
+    Also returns, per pass, the chance `p` of each link that leaves a page that was removed.
+    """
+    bypassed = []
+    for number in count():
+        flows = keep(flows)
+        leaving = join_on(flows, _removable(flows, number), ["source"], "inner")
+        links = keep(leaving.selectExpr("source", "target", "flow / outflow AS p"))
+        if links.isEmpty():
+            return flows, bypassed
+        bypassed.append(links)
+        detours = links.selectExpr("source AS target", "target AS onward", "p")
+        rerouted = join_on(flows.join(links, "source", "left_anti"), detours, ["target"])
+        flows = _summed(
+            rerouted.selectExpr("source", "nvl(onward, target) AS target", "flow * nvl(p, 1) AS flow")
         )
-        .withColumn("id", F.monotonically_increasing_id())
+
+
+def _removable(flows: DataFrame, seed: int) -> DataFrame:
+    """Some pages that lie within chains, no two of them neighbours, with their `outflow`.
+
+    A chain consists of pages whose removal does not add to the number of links between pages.
+    """
+    is_link, leaves = F.col("target") >= 0, F.col("leaves")
+    ends = [record(id="source", leaves=F.lit(True)), record(id="target", leaves=F.lit(False))]
+    n_out, n_in = F.count_if(leaves & is_link), F.count_if(~leaves)
+    narrow = (
+        flows.select("target", "flow", as_rows(ends))
+        .where(F.col("id") >= 0)
+        .groupBy("id")
+        .agg(total("flow", leaves).alias("outflow"), (n_in * n_out <= n_in + n_out).alias("narrow"))
+        .where("narrow")
     )
+    chained = join_on(flows, narrow.selectExpr("id AS source"), ["source"], "left_semi")
+    chained = join_on(chained, narrow.selectExpr("id AS target"), ["target"], "left_semi")
+    sides = [record(id="source", other="target"), record(id="target", other="source")]
+    comes_first = F.xxhash64(F.lit(seed), "id") < F.xxhash64(F.lit(seed), "other")
+    firsts = chained.select(as_rows(sides)).groupBy("id").agg(F.bool_and(comes_first).alias("first"))
+    return narrow.join(firsts.where("first"), "id").selectExpr("id AS source", "outflow")
 
 
-def _with_blocks(pages: DataFrame, block_size: int) -> DataFrame:
-    """Add a `block` such that long walks mostly stay within one.
+def _solve(flows: DataFrame, tolerance: float, max_passes: int, keep: Keep) -> DataFrame:
+    """Each page's chance as its `value`.
 
-    The busiest pages, where walks circle, share a block; there are so few that even all links
-    between them fit. The others are dealt out by when they were first seen, which keeps the trail
-    of a crawler together.
+    An equation that is off by e puts a chance off by at most e times the expected length of a walk.
+    So that length is bounded first, and tells how closely the equations have to hold.
     """
-    size = 1 + F.col("links")
-    if pages.agg(total(size)).first()[0] <= block_size:
-        return pages.withColumn("block", F.lit(0))
-    by_traffic = [F.desc("moves"), "first_micros", "id"]
-    busiest = top_k(pages, math.isqrt(block_size), by_traffic).drop("place")
-    others = pages.join(busiest, "id", "left_anti")
-    others = with_preceding(others, [], Slices.of(pages, "first_micros"), ["id"], sums={"n": size})
-    others = others.withColumn("block", F.floor(F.col("n") / block_size)).drop("n")
-    return materialize(others.unionByName(busiest.withColumn("block", F.lit(-1))))
-
-
-def _links(moves: DataFrame, pages: DataFrame) -> DataFrame:
-    """Per pair of pages, the chance `p` that a move from the first leads to the second."""
-    sources = pages.selectExpr("page AS from_page", "id AS from_id", "block", "moves AS all_moves")
-    targets = pages.selectExpr("page AS to_page", "id AS to_id", "block AS to_block")
-    linked = join_on(moves.dropna(), sources, ["from_page"], "inner")
-    linked = join_on(linked, targets, ["to_page"], "inner")
-    return linked.selectExpr("block", "from_id", "to_block", "to_id", "moves / all_moves AS p")
-
-
-def _block_solver(
-    hubs: int = 200, quick_sweeps: int = 200
-) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """A function that solves x = b + Px for one block. As a closure it is shipped by value."""
-
-    def solve(pages: pa.Table, links: pa.Table) -> pa.Table:
-        pages = pages.sort_by("first_micros")
-        source = pc.index_in(links["from_id"], pages["id"]).to_numpy()
-        target = pc.index_in(links["to_id"], pages["id"]).to_numpy()
-        p = links["p"].to_numpy()
-
-        # A robot can circle a few pages millions of times, which sweeps would follow lap by lap.
-        # So walks of every length among the hubs are summed up front, by repeated squaring.
-        hub = np.argsort(-pages["moves"].to_numpy(), kind="stable")[:hubs]
-        place = np.full(len(pages), -1)
-        place[hub] = np.arange(len(hub))
-        among = (place[source] >= 0) & (place[target] >= 0)
-        walks, power = np.eye(len(hub)), np.zeros((len(hub), len(hub)))
-        power[place[source[among]], place[target[among]]] = p[among]
-        while power.max() > 1e-18:
-            walks, power = walks + power @ walks, power @ power
-
-        # A sweep moves chances back by one link. Now and then the links towards newer pages are
-        # followed one by one instead, which carries them down a whole trail at once.
-        trail = np.flatnonzero((place[source] < 0) & (source < target))
-        trail = trail[np.argsort(-source[trail])]
-
-        # Only non-negative terms are ever added, so what cannot be reached stays exactly zero.
-        gain = np.column_stack([pages["converts"].to_numpy(), pages["exits"].to_numpy()])
-        chances, sweeps = np.zeros_like(gain), 0
-        while gain.max() > 1e-18:
-            gain[hub] = walks @ gain[hub]
-            pending, sweeps = np.where(among, 0, p), sweeps + 1
-            if sweeps % quick_sweeps == 0:
-                for link in trail:
-                    gain[source[link]] += p[link] * gain[target[link]]
-                pending[trail] = 0
-            chances += gain
-            moved = [np.bincount(source, pending * end[target], len(pages)) for end in gain.T]
-            gain = np.column_stack(moved)
-        return pa.table({"id": pages["id"], "converts": chances[:, 0], "exits": chances[:, 1]})
-
-    return solve
+    converts = total("flow", F.col("target") == _CONVERTS) / F.sum("flow")
+    nodes = flows.groupBy(F.col("source").alias("id"))
+    nodes = keep(nodes.agg(F.sum("flow").alias("weight"), converts.alias("gain")))
+    links = flows.where(F.col("target") >= 0)
+
+    lengths = expected_gain(nodes.withColumn("gain", F.lit(1.0)), links, 0.9, max_passes, keep)
+    longest = (lengths.agg(F.max("value")).first()[0] or 1) / (1 - 0.9)
+    return expected_gain(nodes, links, tolerance / longest, max_passes, keep)
+
+
+def _one_move_back(links: DataFrame, chances: DataFrame) -> DataFrame:
+    reached = join_on(links, chances.withColumnRenamed("id", "target"), ["target"])
+    chance = F.nvl("value", (F.col("target") == _CONVERTS).cast("double"))
+    return reached.groupBy(F.col("source").alias("id")).agg(F.sum(F.col("p") * chance).alias("value"))

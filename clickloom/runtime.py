@@ -34,6 +34,7 @@ SESSION_SETTINGS = {
 }
 
 Item, Result = TypeVar("Item"), TypeVar("Result")
+Keep = Callable[[DataFrame], DataFrame]
 
 _checkpoint_setup = threading.Lock()
 
@@ -75,6 +76,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[
     return Folder(spark, shared_folder(spark)).temporary_child(purpose)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Keep]:
+    """A function that stores the passes of an iteration as tables, which go when the block ends."""
+    with scratch_folder(spark, purpose) as scratch:
+        yield lambda rows: store(rows, f"{scratch.path}/{uuid.uuid4().hex}")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

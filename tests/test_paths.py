@@ -13,9 +13,7 @@ from tests.comparing import assert_rows
 
 
 def moves_table(spark, moves):
-    """Moves between pages, first made in the order given."""
-    timed = [(*move, time) for time, move in enumerate(moves)]
-    return table(spark, timed, "from_page string, to_page string, moves long, first_micros long")
+    return table(spark, moves, "from_page string, to_page string, moves long")
 
 
 def random_visits(random):
@@ -61,31 +59,23 @@ def test_chances_equal_the_dense_solution(spark):
     assert [row.probability for row in dead_ends] == [0, 0]
 
 
-@pytest.mark.parametrize("block_size", [2, 1000])
-def test_blocks_do_not_change_the_result(spark, block_size):
-    moves = [(None, "a", 900), ("a", "b", 300), ("b", "c", 100), ("c", None, 40), ("c", "a", 1)]
-    moves += [(None, "island", 5), ("island", "island", 5)]
-    from_c = 0.4 / (1 - 1 / 901)
+def test_loops_and_trails_of_any_length_are_solved_exactly(spark):
+    # A robot circles 300 pages 10,000 times in each of two visits, and buys at the end of one.
+    ring = [f"/ring{number}" for number in range(300)]
+    moves = [(a, b, 20_000) for a, b in pairwise([*ring, ring[0]])]
+    moves += [(None, ring[0], 2), (ring[0], None, 1)]
+    trail = [f"/trail{number}" for number in range(1000)]
+    moves += [(a, b, 1) for a, b in pairwise([None, *trail, None])]
+    moves += [(None, "/reload", 1), ("/reload", "/reload", 10**9)]
     assert_rows(
-        reach_probability(moves_table(spark, moves), block_size=block_size),
-        [
-            ("a", 901, from_c * 100 / 901),
-            ("b", 300, from_c / 3),
-            ("c", 100, from_c),
-            ("island", 10, 0.0),
-        ],
+        reach_probability(moves_table(spark, moves), max_passes=5).drop("moves"),
+        [*[(page, 0.5) for page in ring], *[(page, 1.0) for page in trail], ("/reload", 0.0)],
     )
 
 
-def test_a_robot_circling_a_million_times_does_not_stall_the_solver(spark):
-    laps = 10**6
-    moves = [(None, "a", 2), ("a", "b", laps), ("b", "a", laps), ("a", None, 1)]
+def test_a_robot_among_busy_pages_converges_or_is_reported(spark):
+    moves = [(a, b, 10**4) for a in "abcd" for b in "abcd"] + [(None, "a", 4), ("a", None, 1)]
     chances = reach_probability(moves_table(spark, moves))
-    assert_rows(chances, [("a", laps + 2, 0.5), ("b", laps, 0.5)])
-
-
-def test_the_trail_of_a_crawler_through_several_blocks(spark):
-    pages = [None, *[f"/p{number}" for number in range(60_000)], None]
-    moves = moves_table(spark, [(a, b, 1) for a, b in pairwise(pages)])
-    chances = reach_probability(moves, block_size=50_000)
-    assert_rows(chances.groupBy("moves", "probability").count(), [(1, 1.0, 60_000)])
+    assert_rows(chances.drop("moves"), [(page, 0.25) for page in "abcd"])
+    with pytest.raises(ArithmeticError, match="after 1 passes"):
+        reach_probability(moves_table(spark, moves), max_passes=1)
