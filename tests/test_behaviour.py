@@ -1,5 +1,6 @@
 """Sequences, templates, identities and suggested roles on planted cases."""
 
+from collections import Counter
 from random import Random
 
 from pyspark.sql import functions as F
@@ -69,6 +70,24 @@ def test_a_robot_that_drops_events_is_one_template_and_people_are_none(spark):
     assert largest.shapes > 5 and largest.cookies == 4
 
 
+def test_a_four_event_robot_is_flagged_and_short_visits_of_people_are_not(spark):
+    random, rows = Random(3), []
+    for session in range(200):
+        rows += paced(SCRIPT[:4], f"robot {session}", session, [0, 2, 5, 1])
+        # The tracker fires these at the same moments on every arrival.
+        arrival = paced(["first_visit", *SCRIPT[:3]], f"person {session}", session, [0, 0, 0.01, 0.5])
+        stay = paced(SCRIPT[:4], f"reader {session}", 1, [random.expovariate(0.1) for _ in range(4)])
+        rows += arrival[: 1 + session % 4] + stay
+
+    members = templates.template_members(events_of(spark, rows))
+    flagged = templates.templated_traffic_clusters(members).where("templated")
+    caught = members.join(flagged, "cluster_id", "left_semi").collect()
+    kinds = Counter(row.cookie_id.split()[0] for row in caught)
+    assert (members.count(), flagged.count(), kinds["robot"], kinds["person"]) == (600, 1, 200, 0)
+    # A reader can happen to do just what the robot does, at about its pace.
+    assert kinds["robot"] >= 0.95 * len(caught)
+
+
 def test_people_are_chained_through_shared_cookies(spark):
     links = [("cy", "k1"), ("bo", "k1"), ("bo", "k2"), ("al", "k2")]
     links += [("di", None), ("", "al"), (None, "")]
