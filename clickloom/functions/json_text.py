@@ -20,7 +20,8 @@ def json_object(text: ColumnLike, schema: T.StructType | T.MapType) -> Column:
 
     On its own, `from_json` ignores whatever follows the first value and salvages fields from
     broken text. So the text is parsed inside an envelope that ends with the text's own hash: the
-    parser reaches that seal, without an error, only after consuming all of the text.
+    parser reaches that seal, without an error, only after consuming all of the text. A text that
+    closes the envelope's list and opens another shows in the number of the envelope's members.
     """
     seal = F.xxhash64(text)
     parts = [F.lit('{"body":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}")]
@@ -31,6 +32,7 @@ def json_object(text: ColumnLike, schema: T.StructType | T.MapType) -> Column:
 
     def unwrap(parsed: Column) -> Column:
         intact = parsed["error"].isNull() & (parsed["seal"] == seal)
+        intact &= F.array_size(F.json_object_keys(envelope)) == 2
         return F.when(intact & (F.array_size(parsed["body"]) == 1), F.get(parsed["body"], 0))
 
     # Passing the envelope to a lambda parses it once, however many of its fields are looked at.

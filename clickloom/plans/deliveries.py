@@ -8,7 +8,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.functions.times import utc_day
 from clickloom.operators.quality import event_key
+from clickloom.relational import join_on
 from clickloom.runtime import cached
 from clickloom.sources.incremental import IncrementalTable
 from clickloom.sources.lines import LINE_COLUMNS, LOADED, parse_export_lines
@@ -26,15 +28,21 @@ class DeliveredExport:
     `replaced`, whether that line took the place of an event that had come with its shard. Reports
     read the shards by passing `<root>/events` as their table. Every method is safe to repeat,
     whether or not it finished.
+
+    The small table `shard_days` says which shards hold events of which day. An event's key contains
+    its time, so a delivery opens only those shards. Entries are added before the events that they
+    describe, since one too many does no harm.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.events = IncrementalTable(spark, f"{root}/events", SHARD_COLUMN)
         self.quarantine = IncrementalTable(spark, f"{root}/quarantine")
+        self.shard_days = IncrementalTable(spark, f"{root}/shard_days")
 
     def start_from(self, export: DataFrame) -> None:
         """Copy in an export as the first content, unless there is content already."""
         if not self.events.exists:
+            self._note_days(export)
             origin = {"delivery": F.lit(None).cast(_DELIVERY), "replaced": F.lit(False)}
             self.events.append(export.select(*EXPORT_SCHEMA.names).withColumns(origin))
 
@@ -46,7 +54,12 @@ class DeliveredExport:
     def merge(self, lines: DataFrame) -> None:
         """Let the latest line of each event replace all stored rows of it, in whichever shard."""
         with self._usable_events(lines) as events:
-            self.events.upsert(_latest(events), event_key(EXPORT_SCHEMA), combine=_latest)
+            near = join_on(self.shard_days.read(), _days(events), ["day"], "left_semi")
+            shards = self.events.partitions_of(near)
+            self.events.upsert(_latest(events), event_key(EXPORT_SCHEMA), _latest, within=shards)
+
+    def _note_days(self, events: DataFrame) -> None:
+        self.shard_days.insert_new(_days(events), ["day", SHARD_COLUMN])
 
     @contextmanager
     def _usable_events(self, lines: DataFrame) -> Iterator[DataFrame]:
@@ -55,12 +68,18 @@ class DeliveredExport:
             usable = F.col("status") == LOADED
             rejected = parsed.where(~usable).select(*LINE_COLUMNS, F.col("status").alias("reason"))
             self.quarantine.insert_new(rejected, ["file_name", "line_id"])
+            self._note_days(parsed.where(usable).select("event.*"))
             delivery = F.struct("delivered_at", "line_id", "file_name").cast(_DELIVERY)
             yield parsed.where(usable).select(
                 "event.*", delivery.alias("delivery"), F.lit(False).alias("replaced")
             )
 
 
+def _days(events: DataFrame) -> DataFrame:
+    shard = F.col(SHARD_COLUMN).cast("string")
+    return events.select(utc_day("event_timestamp").alias("day"), shard).distinct()
+
+
 def _latest(events: DataFrame) -> DataFrame:
     """Each event's most recently delivered row. Any line beats a row that came with its shard."""
     versions = events.groupBy(*event_key(EXPORT_SCHEMA)).agg(

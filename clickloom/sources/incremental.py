@@ -3,11 +3,12 @@
 Overwriting Parquet folders in place loses rows if a job stops halfway. Here each change writes the
 partitions it affects to a new folder, and then adds a record that lists the folders now in force:
 
-    root/write=3f9a.../event_date=20260601/part-....parquet
+    root/_data/write=3f9a.../event_date=20260601/part-....parquet
     root/_commits/0000000002.json
 
 Readers follow the last record, so they never see an unfinished change. Nothing is deleted;
-`unused_folders` names what a retention policy may remove. A table has one writer at a time.
+`unused_folders` names what a retention policy may remove. Spark hides `_data`, so reading the root
+as plain Parquet fails rather than counts replaced rows too. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from clickloom.sources.files import Folder, Journal, Record
 from clickloom.sources.parquet import write_parquet
 
 COMMITS_FOLDER = "_commits"
+DATA_FOLDER = "_data"
 MAX_FOLDERS = 64
 
 # The name under which Spark files a null partition value. An unpartitioned table uses it too.
@@ -105,12 +107,17 @@ class IncrementalTable:
             self._commit(combine(self.read(touched).unionByName(rows)), touched, progress)
 
     def upsert(
-        self, rows: DataFrame, keys: Sequence[ColumnLike], combine: Combine | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[ColumnLike],
+        combine: Combine | None = None,
+        within: Iterable[str] | None = None,
     ) -> None:
         """Let each of `rows`, one per key, replace all stored rows with that key in any partition.
 
         With `combine`, the stored and the new rows of those keys are first reduced by it to one row
-        per key. Finding them reads only key columns, and only partitions that change are written.
+        per key. Finding them reads only key columns, and only the partitions `within` if the caller
+        knows that no others hold them. Only partitions that change are written.
         """
         if not self.exists:
             self.append(rows)
@@ -119,13 +126,32 @@ class IncrementalTable:
             # Counting fills the cache, whose true size then decides whether the keys are broadcast.
             if wanted.count() == 0:
                 return
-            holders = self.read(self.partitions_of(having_keys(self.read(), wanted, keys)))
+            holders = self.read(self.partitions_of(having_keys(self.read(within), wanted, keys)))
             with cached(having_keys(holders, wanted, keys)) as stored:
                 merged = rows if combine is None else combine(stored.unionByName(rows))
                 if touched := self.partitions_of(_differing_rows(stored, merged)):
                     kept = lacking_keys(self.read(touched), wanted, keys)
                     self._commit(kept.unionByName(self._within(merged, touched)), touched)
 
+    def follow(self, sources: Sequence[IncrementalTable], summarise: Callable[..., DataFrame]) -> None:
+        """Keep this table a summary, per partition value, of tables that are partitioned alike.
+
+        Only the partitions that have changed since the last call are read and summarised again.
+        """
+        now = [source.folders for source in sources]
+        changed = {
+            value
+            for folders, before in zip(now, self.progress.get("followed", [{}] * len(now)))
+            for value in {*folders, *before}
+            if folders.get(value) != before.get(value)
+        }
+        if changed or not self.exists:
+            rows = summarise(*[source.read(changed) for source in sources])
+            if self.exists:
+                is_current = ~sources[0]._partition().isin(sorted(changed))
+                rows = rows.unionByName(self.read().where(is_current))
+            self.replace(rows, {"followed": now})
+
     def compact(self, max_folders: int = 1) -> None:
         """Rewrite the partitions that appends have spread over more than `max_folders` folders."""
         spread = {value for value, paths in self.folders.items() if len(paths) > max_folders}
@@ -135,7 +161,7 @@ class IncrementalTable:
     def unused_folders(self) -> list[str]:
         """The paths of folders that were replaced, or that an unfinished change left behind."""
         in_force = {path for paths in self.folders.values() for path in paths}
-        writes = self._folder.names("write=*")
+        writes = [f"{DATA_FOLDER}/{name}" for name in self._folder.child(DATA_FOLDER).names()]
         written = [path for write in writes for path in self._written(write).values() or [write]]
         return [f"{self._folder.path}/{path}" for path in written if path not in in_force]
 
@@ -164,7 +190,7 @@ class IncrementalTable:
     ) -> None:
         schema = self._state.get("schema", rows.schema.jsonValue())
         _require_same_columns(T.StructType.fromJson(schema), rows.schema)
-        write = f"write={uuid.uuid4()}"
+        write = f"{DATA_FOLDER}/write={uuid.uuid4()}"
         if self.partition_by is None:
             rows = rows.hint("rebalance")
         write_parquet(rows, f"{self._folder.path}/{write}", self.partition_by)

@@ -7,22 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.aggregates import in_time_order
+from clickloom.functions.aggregates import earliest
 from clickloom.operators.funnels import step_totals
 from clickloom.operators.rollups import step_column, step_flag, step_label
+from clickloom.runtime import cached
 from clickloom.sources.layouts import canonical_events
 from clickloom.sources.schemas import FLAT_SCHEMA
+from clickloom.streaming.first_days import days_seen, file_by_first_day
 from clickloom.streaming.job import StreamingJob
 
 
 class SessionFunnel(StreamingJob):
     """A flat table's sessions, and per start day and segment how many contain each step.
 
-    A late row can make a session start earlier and so change both its day and its segment. A stored
-    session therefore keeps the time at which its segment was seen.
+    A late row can make a session start earlier and so change both its day and its segment. Sessions
+    are the stream's keyed state, which hands on those that a batch changes. They are stored by start
+    day, and the stored funnel is worked out again for just the days that change.
     """
 
     schema = FLAT_SCHEMA
+    output_mode = "update"
 
     def __init__(
         self, spark: SparkSession, root: str, steps: Sequence[str], dimension: str = "source"
@@ -32,27 +36,23 @@ class SessionFunnel(StreamingJob):
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         timed = canonical_events(arrivals).where(F.col("event_micros").isNotNull())
-        return timed.select(
-            "session_id",
-            F.col("event_date").alias("start_date"),
-            in_time_order(self.dimension).alias("first_segment"),
-            *[step_flag(step).alias(step_column(step)) for step in self.steps],
+        return timed.groupBy("session_id").agg(
+            days_seen(),
+            earliest(self.dimension).alias("segment"),
+            *[F.max(step_flag(step)).alias(step_column(step)) for step in self.steps],
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         sessions = self.table("sessions", "start_date")
-        sessions.upsert(self._combine(batch), ["session_id"], self._combine)
+        with cached(batch):
+            file_by_first_day(sessions, batch, "session_id")
+        self.table("funnel").follow([sessions], self._funnel)
 
     def read(self) -> DataFrame:
-        sessions = self.stored("sessions").withColumn("segment", F.col("first_segment.value"))
+        return self.stored("funnel")
+
+    def _funnel(self, sessions: DataFrame) -> DataFrame:
         totals = step_totals(sessions, self.steps, ["start_date", "segment"])
         return totals.withColumnsRenamed(
             {step_column(step): f"{step_label(step)}_sessions" for step in self.steps}
         )
-
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("session_id").agg(
-            F.min("start_date").alias("start_date"),
-            F.min("first_segment").alias("first_segment"),
-            *[F.max(name).alias(name) for name in map(step_column, self.steps)],
-        )

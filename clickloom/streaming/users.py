@@ -8,59 +8,49 @@ from pyspark.sql import functions as F
 from clickloom.conventions import PURCHASE
 from clickloom.functions.aggregates import count_unique
 from clickloom.functions.values import is_event
-from clickloom.relational import as_rows, record
 from clickloom.runtime import cached
 from clickloom.sources.layouts import canonical_events
 from clickloom.sources.schemas import EXPORT_SCHEMA
+from clickloom.streaming.first_days import days_seen, file_by_first_day
 from clickloom.streaming.job import StreamingJob
 
 
 class DailyActiveUsers(StreamingJob):
     """Each day's distinct users, those first seen that day, and those who bought.
 
-    Two tables that only grow stand behind it: who was seen on each day, and each user's first day.
+    Two tables by day stand behind it: who was seen, and who was first seen. A user's first day comes
+    from the stream's keyed state, so a batch reads and changes only the days that it concerns.
     """
 
     schema = EXPORT_SCHEMA
+    output_mode = "update"
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
+        """The batch's own rows, and one more for each of its users with all their `days` so far."""
         known = canonical_events(arrivals).where(F.col("user_key").isNotNull())
-        return known.select("event_date", "user_key", is_event(PURCHASE).alias("bought"))
+        visits = known.select("event_date", "user_key", is_event(PURCHASE).alias("bought"))
+        users = visits.groupBy("user_key").agg(days_seen())
+        return visits.unionByName(users, allowMissingColumns=True)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        daily, seen = self.table("daily"), self.table("user_days", "event_date")
-        with cached(batch.distinct()) as visits:
+        seen, first = self.table("user_days", "event_date"), self.table("first_days", "event_date")
+        with cached(batch.distinct()) as rows:
+            visits = rows.where(F.isnull("days")).drop("days")
             seen.insert_new(visits, visits.columns)
-            new_users = self._note_first_days(visits)
-            changed_days = seen.read(seen.partitions_of(visits))
-        days = changed_days.groupBy("event_date").agg(
-            count_unique("user_key").alias("active_users"), F.count_if("bought").alias("purchasers")
-        )
-        if daily.exists:
-            earlier = daily.read().drop("new_users")
-            days = days.unionByName(earlier.join(days, "event_date", "left_anti"))
-        figures = days.join(new_users, "event_date", "left").fillna(0)
-        daily.replace(figures.select("event_date", "active_users", "new_users", "purchasers"))
+            users = rows.dropna(subset="days").withColumn("event_date", F.array_min("days"))
+            # A first day can only have changed to one of the batch's own days.
+            starters = users.join(visits, ["user_key", "event_date"], "left_semi")
+            file_by_first_day(first, starters.select("user_key", "days"), "user_key")
+        self.table("daily").follow([seen, first], _daily_figures)
 
     def read(self) -> DataFrame:
         return self.stored("daily")
 
-    def _note_first_days(self, visits: DataFrame) -> DataFrame:
-        """Record the users who are new or came earlier than known; return `new_users` per day.
 
-        When a late row moves a user's first day, the new entry names the day that it `replaces`.
-        """
-        first_days = self.table("first_days")
-        entries = visits.groupBy("user_key").agg(F.min("event_date").alias("first_date"))
-        if first_days.exists:
-            stored = first_days.read().join(entries, "user_key", "left_semi").groupBy("user_key")
-            stored = stored.agg(F.min("first_date").alias("replaces"))
-            entries = entries.join(stored, "user_key", "left")
-        else:
-            entries = entries.withColumn("replaces", F.lit(None).cast("date"))
-        first_days.append(entries.where("replaces IS NULL OR first_date < replaces"))
-
-        signs = {"first_date": 1, "replaces": -1}
-        moves = [record(event_date=day, n=F.lit(sign)) for day, sign in signs.items()]
-        signed = first_days.read().select(as_rows(moves))
-        return signed.groupBy("event_date").agg(F.sum("n").alias("new_users"))
+def _daily_figures(seen: DataFrame, first: DataFrame) -> DataFrame:
+    days = seen.groupBy("event_date").agg(
+        count_unique("user_key").alias("active_users"), F.count_if("bought").alias("purchasers")
+    )
+    new_users = first.groupBy("event_date").agg(F.count("*").alias("new_users"))
+    figures = days.join(new_users, "event_date", "left").fillna(0)
+    return figures.select("event_date", "active_users", "new_users", "purchasers")

@@ -1,5 +1,6 @@
 """Each stream, fed in shuffled batches and stopped at every commit, ends up like a batch job."""
 
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 
@@ -10,14 +11,16 @@ from pyspark.errors import StreamingQueryException
 from clickloom.queries import expected_sql
 from clickloom.queries.datasets import EXPORT_NAMES
 from clickloom.sources.layouts import canonical_events
+from clickloom.sources.schemas import FLAT_SCHEMA
 from clickloom.sources.shards import write_daily_shards
 from clickloom.streaming.quality import DailyQualityGate, Deduplicator
 from clickloom.streaming.sessions import SessionFunnel
 from clickloom.streaming.tracking import DailyTrackingHealth, ParamCatalogue
 from clickloom.streaming.users import DailyActiveUsers
-from tests.building import export_table, hit, on, write_rows
+from tests.building import MONDAY, export_table, hit, on, write_rows
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.faults import stop_at_commit
+from tests.watching import partitions_read
 
 
 @pytest.fixture
@@ -64,7 +67,7 @@ def test_deduplication_passes_on_unchanged_rows(spark, feed, root, odd_dir):
 
 def test_session_funnel(spark, feed, root, odd_dir):
     job = SessionFunnel(spark, root, ["product", "cart", "purchase"])
-    funnel = feed(job, "flat_events", commits_per_batch=1)
+    funnel = feed(job, "flat_events", commits_per_batch=2)
     assert_matches_sql(funnel.toArrow(), expected_sql("stream_session_funnel"), odd_dir)
 
 
@@ -93,6 +96,34 @@ def test_daily_shards_are_followed_one_small_batch_at_a_time(spark, root, tmp_pa
     assert (tmp_path / "job" / "checkpoint" / "commits" / "1").exists()
 
 
+def test_a_batch_of_users_reads_only_the_days_it_concerns(spark, root, tmp_path):
+    arrivals, job = tmp_path / "arrivals", DailyActiveUsers(spark, root)
+    write_rows(arrivals / "1.parquet", [hit("scroll", f"user {day}", day=day) for day in range(1, 6)])
+    job.catch_up(str(arrivals))
+    write_rows(arrivals / "2.parquet", [hit("scroll", "user 1", day=9), hit("scroll", "user 3")])
+    with partitions_read() as read:
+        daily = job.catch_up(str(arrivals))
+    assert read == {str(on(day)) for day in (0, 3, 9)}
+    newcomers = daily.where("new_users = 1").select("event_date")
+    assert_rows(newcomers, [(on(day),) for day in (0, 1, 2, 4, 5)])
+
+
+def test_a_batch_of_sessions_reads_only_the_days_it_concerns(spark, root, tmp_path):
+    def row(session, day):
+        return {"session_id": session, "created_at": MONDAY + timedelta(day), "event_type": "cart"}
+
+    arrivals, job = tmp_path / "arrivals", SessionFunnel(spark, root, ["cart"])
+    first = [row(session, day) for day in range(1, 6) for session in (f"s{day}", None)]
+    write_rows(arrivals / "1.parquet", first, FLAT_SCHEMA)
+    job.catch_up(str(arrivals))
+    write_rows(arrivals / "2.parquet", [row("s3", 0), row(None, 9)], FLAT_SCHEMA)
+    with partitions_read() as read:
+        funnel = job.catch_up(str(arrivals))
+    assert read == {str(on(day)) for day in (0, 1, 3)}
+    sessions = [(on(0), 1), (on(1), 2), (on(2), 1), (on(4), 1), (on(5), 1)]
+    assert_rows(funnel.select("start_date", "sessions"), sessions)
+
+
 def test_a_running_job_picks_up_files_as_they_arrive(spark, root, tmp_path):
     arrivals, job = tmp_path / "arrivals", Deduplicator(spark, root)
     arrivals.mkdir()

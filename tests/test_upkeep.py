@@ -4,6 +4,7 @@ import json
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from clickloom.dates import DateWindow
 from clickloom.plans.deliveries import DeliveredExport
@@ -13,6 +14,7 @@ from clickloom.sources.tables import scan_events
 from tests.building import MONDAY, events_of, export_table, hit, lines_table, micros, on
 from tests.comparing import assert_rows, assert_same
 from tests.faults import Stopped, stop_at_commit
+from tests.watching import partitions_read
 
 SOLD = hit("purchase", day=1, event_value_in_usd=1.0)
 STORED = [hit("scroll"), SOLD, {**SOLD, "event_date": "20260603"}, *[hit("scroll", day=2)] * 2]
@@ -69,7 +71,7 @@ def test_a_line_loads_with_every_field_and_only_once(spark, reopen):
     quoted = {**event, "event_timestamp": str(event["event_timestamp"]), "unknown": [1]}
     undated = {**event, "event_date": "x"}
     lines = lines_table(spark, [line(1, event), line(2, quoted), line(3, undated)])
-    with stop_at_commit(2), pytest.raises(Stopped):
+    with stop_at_commit(3), pytest.raises(Stopped):
         reopen().load(lines)
     for _ in range(2):
         reopen().load(lines)
@@ -81,9 +83,10 @@ def test_a_line_loads_with_every_field_and_only_once(spark, reopen):
 def test_a_merge_can_stop_and_be_repeated_and_spares_other_shards(spark, reopen, tmp_path):
     reopen().start_from(export_table(spark, STORED))
     before = reopen().events.folders
-    with stop_at_commit(2), pytest.raises(Stopped):
-        reopen().merge(lines_table(spark, LINES))
-    assert reopen().events.folders == before
+    for commit in (2, 3):
+        with stop_at_commit(commit), pytest.raises(Stopped):
+            reopen().merge(lines_table(spark, LINES))
+        assert reopen().events.folders == before
 
     reopen().merge(lines_table(spark, LINES))
     assert_merged(reopen())
@@ -96,6 +99,23 @@ def test_a_merge_can_stop_and_be_repeated_and_spares_other_shards(spark, reopen,
     assert scan_events(spark, str(tmp_path / "events"), DateWindow(on(3), on(9))).count() == 2
 
 
+def test_a_delivery_opens_only_the_shards_with_events_of_its_day(spark, reopen, tmp_path):
+    reopen().start_from(export_table(spark, [*STORED, hit("scroll", day=7)]))
+    with partitions_read() as read:
+        reopen().merge(lines_table(spark, [LINES[1]]))
+    assert read == {"20260602", "20260603"}
+    assert reopen().events.read().count() == 5
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(str(tmp_path / "events"))
+
+
+def test_a_line_cannot_pass_by_closing_its_object_early(spark, reopen):
+    # These lines are broken on purpose.
+    crafted = [json.dumps(SOLD) + tail for tail in ('],"x":[1', '],"body":[' + json.dumps(SOLD))]
+    reopen().load(lines_table(spark, [line(n, payload) for n, payload in enumerate(crafted)]))
+    assert_rows(reopen().quarantine.read().select("reason"), [("malformed",)] * 2)
+
+
 def test_an_older_line_merged_later_does_not_win(spark, reopen):
     reopen().start_from(export_table(spark, STORED))
     for lines in (LINES[0::2], LINES[1::2]):
@@ -115,7 +135,7 @@ def test_user_days_equal_one_computation_and_late_rows_update_earlier_days(spark
     for _ in range(2):
         UserDayTable(spark, str(tmp_path)).refresh(export)
     assert_same(UserDayTable(spark, str(tmp_path)).read(), user_days(events_of(spark, rows)))
-    assert len(list(tmp_path.glob(f"*/activity_date={on(1)}"))) == 1
+    assert len(list(tmp_path.glob(f"*/*/activity_date={on(1)}"))) == 1
 
 
 def test_a_field_of_the_wrong_type_never_loses_a_line(spark, reopen):
