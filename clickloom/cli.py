@@ -14,13 +14,14 @@ from clickloom.dates import DateWindow
 from clickloom.functions.times import UNITS
 from clickloom.operators.kpis import PERIODS
 from clickloom.plans.deliveries import DeliveredExport
-from clickloom.plans.funnel_report import funnel_report
+from clickloom.plans.funnel_report import funnel_report, history_trend
 from clickloom.plans.scan_requests import run_scan_requests
 from clickloom.plans.site import DIMENSIONS, PARTS, SiteSettings
 from clickloom.plans.site_report import site_report
 from clickloom.plans.user_days import UserDayTable
 from clickloom.queries import all_queries
 from clickloom.runtime import build_session
+from clickloom.sources.incremental import IncrementalTable
 from clickloom.sources.parquet import write_parquet
 from clickloom.sources.snapshots import Snapshot, SnapshotStore
 from clickloom.sources.tables import read_table, scan_events
@@ -55,6 +56,16 @@ def _funnel(spark: SparkSession, args: argparse.Namespace) -> int:
     )
 
 
+def _history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print or store the trend of the figures that the funnel reports in a folder have logged."""
+    trend = history_trend(spark, args.output)
+    if args.save_to:
+        write_parquet(trend, args.save_to)
+    else:
+        order = ("dataset", "metric", "from_step", "to_step", "window_start")
+        trend.orderBy(*order).show(args.rows, truncate=80)
+
+
 def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the quality gate and the analyses of a site."""
     given = {field.name: getattr(args, field.name) for field in fields(SiteSettings)}
@@ -94,6 +105,12 @@ def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
     take_in(read_table(spark, args.lines))
 
 
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of a maintained table that were replaced, one a line, for removal."""
+    for path in IncrementalTable(spark, args.output).unused_folders():
+        print(path)
+
+
 def _user_days(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fold an export's new shards into the per-user daily activity table."""
     UserDayTable(spark, args.output).refresh(scan_events(spark, args.table))
@@ -142,16 +159,21 @@ def _parser() -> argparse.ArgumentParser:
     option("--steps", nargs="+", help="default: the discovered events, most frequent first")
     option("--run-id", help="names the run, or resumes it")
 
+    option = command("history", _history)
+    option("--save-to", help="a new folder for the trend; default: print it")
+    option("--rows", type=int, default=50)
+
     option = command("audit", _audit)
     option("--table", required=True, help=_TABLE_HELP)
     option("--start", type=date.fromisoformat)
     option("--end", type=date.fromisoformat)
-    option("--parts", nargs="+", choices=PARTS, help="default: all that the layout allows")
+    option("--parts", nargs="+", choices=PARTS, help="default: all that fit, but users and quirks")
+    option("--skip-gate", action="store_true", help="check the columns but not the rows")
     option("--property-type", choices=PROPERTY_TYPES, help="default: inferred from the events")
     option("--own-domains", nargs="+", help="traffic from these is a self-referral")
     option("--dimensions", nargs="+", choices=DIMENSIONS)
     option("--segment-steps", nargs="+", help="default: the observed events that have a stage")
-    option("--unreliable-steps", nargs="+", help="passed over in the search for the biggest leak")
+    option("--unreliable-steps", nargs="+", help="default: those smaller than both neighbours")
     option("--trend-units", nargs="+", choices=UNITS)
     option("--cohort-unit", choices=UNITS)
     option("--kpi-periods", nargs="+", choices=PERIODS)
@@ -174,6 +196,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--start-from", help="an export to copy in first, if the output is still empty")
     option("--append", action="store_true", help="add every line instead of replacing by event")
 
+    command("unused", _unused)
+
     option = command("user-days", _user_days)
     option("--table", required=True, help=_TABLE_HELP)
 

@@ -16,12 +16,11 @@ from clickloom.functions.aggregates import count_unique
 from clickloom.functions.json_text import json_members
 from clickloom.functions.params import SLOTS, param_keys
 from clickloom.functions.ratios import ExactRatio, safe_ratio
-from clickloom.operators.rollups import event_counts
+from clickloom.operators.rollups import count_rows, event_counts
 from clickloom.relational import join_on, share_of_total
 
 UNMAPPED = "unmapped"
 NEAR_DEAD_SHARE = 0.001
-MAX_NAMED_STEPS = 500
 
 
 def event_inventory(
@@ -61,12 +60,9 @@ def role_steps(
     return observed.select(step_no.alias("step_no"), "event_name", "event_role", "stage")
 
 
-def step_names(steps: DataFrame, at_most: int = MAX_NAMED_STEPS) -> list[str]:
+def step_names(steps: DataFrame) -> list[str]:
     """The steps' names in order, for the funnels that have columns per step."""
-    first = steps.orderBy("step_no").take(at_most + 1)
-    if len(first) > at_most:
-        raise ValueError(f"Over {at_most} steps do not fit in columns; use step_funnel for them")
-    return [step.event_name for step in first]
+    return [step.event_name for step in sorted(steps.select("step_no", "event_name").collect())]
 
 
 def assign_roles(inventory: DataFrame, roles: DataFrame) -> DataFrame:
@@ -90,7 +86,7 @@ def classify_events(
 def event_reach(events: DataFrame, roles: DataFrame) -> DataFrame:
     """Rows, distinct users and distinct pages per event, with the event's role."""
     reach = events.groupBy("event_name").agg(
-        F.count("*").alias("events"),
+        count_rows(events).alias("events"),
         count_unique("user_key").alias("users"),
         count_unique("page").alias("pages"),
     )

@@ -80,12 +80,31 @@ def step_funnel(sessions: DataFrame, steps: DataFrame, by: Sequence[str] = ()) -
     `base` counts the group's sessions and `sessions` those that contain the step. `share` divides
     the two, and `step_ratio` compares with `previous_sessions`, those of the step before.
     """
-    # Every session also counts once under a null name, which makes that the size of its group.
+    return funnel_of_reach(event_sessions(sessions, by), steps, by)
+
+
+def event_sessions(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """How many of each group's `sessions` contain each event. A null name stands for all of them."""
     names = F.explode(F.array_append("event_names", F.lit(None).cast("string")))
     marks = sessions.select(*by, names.alias("event_name"))
-    counts = materialize(marks.groupBy(*by, "event_name").agg(F.count("*").alias("sessions")))
-    bases = counts.groupBy(*by).agg(total("sessions", F.isnull("event_name")).alias("base"))
+    return materialize(marks.groupBy(*by, "event_name").agg(F.count("*").alias("sessions")))
+
+
+def pivoted_rates(reach: DataFrame, steps: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """`event_sessions` as one row per group, with a `<step>_rate` for any number of steps."""
+    named = F.when(F.isnotnull("event_name"), F.struct("event_name", "sessions"))
+    groups = reach.groupBy(*by).agg(
+        total("sessions", F.isnull("event_name")).alias("sessions"),
+        F.map_from_entries(F.collect_list(named)).alias("reached"),
+    )
+    shares = {step: F.zeroifnull(F.col("reached")[step]) / F.col("sessions") for step in steps}
+    rates = [share.alias(f"{step_label(step)}_rate") for step, share in shares.items()]
+    return groups.select(*by, "sessions", *rates)
+
 
+def funnel_of_reach(counts: DataFrame, steps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The `step_funnel` of the groups in `event_sessions`."""
+    bases = counts.groupBy(*by).agg(total("sessions", F.isnull("event_name")).alias("base"))
     reached = join_on(_for_each_step(bases, steps), counts, [*by, "event_name"])
     previous = F.lag("sessions").over(Window.partitionBy(*by).orderBy("step_no"))
     return reached.fillna(0, ["sessions"]).select(
@@ -133,20 +152,47 @@ def mark_biggest_leak(
 ) -> DataFrame:
     """Add `biggest_leak`, true on the step that keeps the smallest share of the step before it.
 
-    Steps in `skip` are known to be under-tracked, so their neighbours are compared directly. That
-    comparison is added as `pass_through`.
+    A step that is smaller than both its neighbours has lost events rather than visitors, and is
+    `under_tracked`; if the caller names such steps in `skip`, just those are. Every other step is
+    compared with `from_step`, the nearest sound one before it, which gives its `pass_through`.
     """
     group = Window.partitionBy(*by)
-    trusted = F.when(~F.col("event_name").isin(*skip), F.col(count))
-    earlier = group.orderBy("step_no").rowsBetween(Window.unboundedPreceding, -1)
-    compared = funnel.withColumn(
-        "pass_through", safe_ratio(trusted, F.last(trusted, ignorenulls=True).over(earlier))
+    in_order, size = group.orderBy("step_no"), F.col(count)
+    is_dip = (size < F.lag(size).over(in_order)) & (size < F.lead(size).over(in_order))
+    is_unsound = F.col("event_name").isin(*skip) if skip else F.nvl(is_dip, F.lit(False))
+
+    sound = F.when(~F.col("under_tracked"), F.struct("event_name", count))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    before = F.when(sound.isNotNull(), F.last(sound, ignorenulls=True).over(earlier))
+    compared = funnel.withColumn("under_tracked", is_unsound).withColumns(
+        {"from_step": before["event_name"], "pass_through": safe_ratio(size, before[count])}
     )
     rank = F.when(F.col("pass_through").isNotNull(), F.struct("pass_through", "step_no"))
     leakiest = F.min(rank).over(group)["step_no"]
     return compared.withColumn("biggest_leak", leakiest.eqNullSafe(F.col("step_no")))
 
 
+def under_tracked_steps(
+    sessions: DataFrame, steps: DataFrame, skip: Collection[str] = ()
+) -> DataFrame:
+    """Each step's `sessions`, judged by `mark_biggest_leak`, and those that `skipped` it.
+
+    A session has skipped a step if it contains a later one but not this one.
+    """
+    patterns = sessions.groupBy("event_names").agg(F.count("*").alias("sessions"))
+    marks = patterns.withColumn("event_name", F.explode("event_names")).join(steps, "event_name")
+    is_last = F.col("step_no") == F.max("step_no").over(Window.partitionBy("event_names"))
+    counts = (
+        marks.withColumn("is_last", is_last)
+        .groupBy("step_no")
+        .agg(F.sum("sessions").alias("sessions"), total("sessions", F.col("is_last")).alias("ended"))
+    )
+    got_this_far = F.sum("ended").over(Window.orderBy(F.desc("step_no")))
+    funnel = steps.join(counts, "step_no", "left").fillna(0, ["sessions", "ended"])
+    skipped = (got_this_far - F.col("sessions")).alias("skipped")
+    return mark_biggest_leak(funnel.select("step_no", "event_name", "sessions", skipped), skip)
+
+
 def funnel_by_period(sessions: DataFrame, steps: DataFrame, unit: str = "week") -> DataFrame:
     """A `step_funnel` per `<unit>_start`. A session belongs to the period of its earliest shard."""
     period = f"{unit}_start"

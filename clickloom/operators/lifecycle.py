@@ -19,8 +19,7 @@ from clickloom.functions.params import event_param
 from clickloom.functions.ratios import safe_ratio
 from clickloom.functions.times import DAY, time_bucket, utc_day
 from clickloom.functions.values import if_present
-from clickloom.operators.ordering import Slices, reach_in_order
-from clickloom.relational import as_rows, record, with_totals
+from clickloom.relational import as_rows, join_on, record, with_totals
 from clickloom.runtime import materialize
 
 
@@ -69,18 +68,30 @@ def user_journeys(
     names = roles.select("event_name", "event_role", ends).where("event_role = role")
     detail = event_param(F.when(F.col("step") == 0, PLAN_PARAM).otherwise(REASON_PARAM))
     marks = events.where(F.col("event_micros").isNotNull()).join(names, "event_name")
-    marks = marks.withColumn("detail", detail)
-    return reach_in_order(marks, ["user_key", "transition"], Slices.of_timed(events), 2).select(
-        "user_key",
-        "transition",
-        F.col("at_0").alias("started_micros"),
-        F.col("detail_0").alias("plan"),
-        F.col("at_1").alias("followed_micros"),
-        F.col("detail_1").alias("reason"),
-        F.col("has_1").alias("has_later_role"),
+    journey, is_later = ["user_key", "transition"], F.col("step") == 1
+    moment = record(micros="event_micros", unnamed=detail.isNull(), detail=detail)
+    marks = materialize(marks.select(*journey, "step", moment.alias("moment")).distinct())
+
+    starts = marks.where(~is_later).groupBy(*journey).agg(F.min("moment").alias("start"))
+    follows = is_later & (F.col("moment.micros") >= F.col("start.micros"))
+    start, sequel = F.min("start"), F.min(F.when(follows, F.col("moment")))
+    return (
+        join_on(marks, starts, journey)
+        .groupBy(*journey)
+        .agg(
+            start["micros"].alias("started_micros"),
+            start["detail"].alias("plan"),
+            sequel["micros"].alias("followed_micros"),
+            sequel["detail"].alias("reason"),
+            F.bool_or(is_later).alias("has_later_role"),
+        )
     )
 
 
+def lifecycle_roles(transitions: Sequence[Transition] = TRANSITIONS) -> list[str]:
+    return sorted({role for t in transitions for role in (t.from_role, t.to_role)})
+
+
 def activation_rate(journeys: DataFrame, transition: Transition = ACTIVATION) -> DataFrame:
     """One row: the users who signed up, and the share of them who activated in time."""
     counts = _of_known_users(journeys, transition).agg(
@@ -172,8 +183,7 @@ def untracked_lifecycle_roles(
     inventory: DataFrame, roles: DataFrame, transitions: Sequence[Transition] = TRANSITIONS
 ) -> DataFrame:
     """The lifecycle roles that no observed event has, each with the event suggested for it."""
-    needed = {role for t in transitions for role in (t.from_role, t.to_role)}
-    known = roles.where(F.col("event_role").isin(sorted(needed)))
+    known = roles.where(F.col("event_role").isin(lifecycle_roles(transitions)))
     recommended_first = F.struct(F.isnull("unblocks"), "event_name", "unblocks")
     return (
         known.join(inventory.select("event_name", "events"), "event_name", "left")

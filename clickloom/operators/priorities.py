@@ -2,6 +2,7 @@
 
 Each function turns the result of one analysis into findings: an `action` on a `subject`, the
 `evidence` in words, a `concern`, and an `impact` from 0 to 1 that orders findings of equal concern.
+Findings that share their subject and their `cause` are one piece of work, and are merged.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 from clickloom.functions.aggregates import total
 from clickloom.functions.ratios import safe_ratio
 from clickloom.functions.values import ColumnLike, as_column
-from clickloom.operators.recommendations import describe_role_volume
-from clickloom.relational import stack, union_all
+from clickloom.operators.funnels import PAGE_LOAD_RATIO
+from clickloom.operators.recommendations import describe_role_volume, step_fixes
+from clickloom.relational import stack, union_all, with_totals
 
 
 class Concern(IntEnum):
@@ -29,18 +31,30 @@ class Concern(IntEnum):
     HOUSEKEEPING = 5
 
 
+# A cause that several analyses run into. Other findings are merged only if their action is equal.
+LOST_PARAMETERS = "lost parameters"
+
+
 def rank_findings(findings: Mapping[str, DataFrame]) -> DataFrame:
-    """The findings of the named analyses, numbered by `priority`.
+    """The findings of the named analyses, merged by subject and cause and numbered by `priority`.
 
-    There is at most a handful per check, known event, dimension and metric, so the list is short.
+    The most urgent of the merged findings sets the action and rank, and all give their evidence.
     """
-    tie_break = ("analysis", "subject", "evidence")
-    urgency = Window.orderBy("concern", F.desc_nulls_last("impact"), *tie_break)
+    urgency = [F.col("concern"), F.nvl(-F.col("impact"), F.lit(1)).alias("rank")]
+    finding = F.struct(*urgency, "analysis", "evidence", "action", "impact")
+    merged = stack("analysis", findings).groupBy("subject", "cause")
+    merged = merged.agg(F.sort_array(F.collect_list(finding)).alias("findings"))
+    lead = F.col("findings")[0]
+    order = Window.orderBy(lead["concern"], lead["rank"], "subject", "cause")
     concern_names = F.lit([concern.name.lower() for concern in Concern])
-    return stack("analysis", findings).select(
-        F.row_number().over(urgency).alias("priority"),
-        F.element_at(concern_names, F.col("concern")).alias("concern"),
-        *["analysis", "action", "subject", "evidence", "impact"],
+    return merged.select(
+        F.row_number().over(order).alias("priority"),
+        F.element_at(concern_names, lead["concern"]).alias("concern"),
+        F.array_join(F.array_distinct("findings.analysis"), ", ").alias("analysis"),
+        lead["action"].alias("action"),
+        "subject",
+        F.array_join("findings.evidence", "; ").alias("evidence"),
+        lead["impact"].alias("impact"),
     )
 
 
@@ -63,8 +77,7 @@ def audit_findings(
     )
     defects = coverage.where("defect").groupBy("event_name")
     defects = defects.agg(
-        F.array_join(F.sort_array(F.collect_list("param_key")), ", ").alias("keys"),
-        (1 - F.sum("carrying") / F.sum("events")).alias("lacking"),
+        _listed_keys(), (1 - F.sum("carrying") / F.sum("events")).alias("lacking")
     )
     params = _findings(
         defects.join(roles, "event_name", "left"),
@@ -73,6 +86,7 @@ def audit_findings(
         "event_name",
         "lacking",
         F.format_string("lacks %s in %.1f%% of cases", "keys", 100 * F.col("lacking")),
+        LOST_PARAMETERS,
     )
     volumes = _findings(
         role_volumes.where("verdict = 'FAIL'"),
@@ -93,37 +107,70 @@ def audit_findings(
     return union_all([gate, params, volumes, absent])
 
 
-def trend_findings(regressions: DataFrame, min_days: int = 3) -> DataFrame:
-    """Each parameter's outage in `param_regressions` that still lasts, or else its longest one."""
+def trend_findings(regressions: DataFrame, full_impact_days: int = 14) -> DataFrame:
+    """Each parameter's outage in `param_regressions` that still lasts, or else its longest one.
+
+    A short outage ranks lower than a long one, but is listed from its first day.
+    """
     outage = F.struct(~F.col("recovered"), "bad_days", "first_date", "recovered")
-    worst = regressions.where(F.col("bad_days") >= min_days).groupBy("event_name", "param_key")
+    worst = regressions.groupBy("event_name", "param_key").agg(F.max(outage).alias("outage"))
+    outages = worst.groupBy("event_name", "outage").agg(_listed_keys())
     recovered = F.col("recovered")
     return _findings(
-        worst.agg(F.max(outage).alias("outage")).select("event_name", "param_key", "outage.*"),
+        outages.select("event_name", "keys", "outage.*"),
         _either(recovered, Concern.HOUSEKEEPING, Concern.BREAKS_THE_FUNNEL),
         F.when(recovered, "ANNOTATE").otherwise("FIX"),
-        F.concat_ws(".", "event_name", "param_key"),
-        F.least(F.col("bad_days") / 28, F.lit(1)),
+        "event_name",
+        F.least(F.col("bad_days") / full_impact_days, F.lit(1)),
         F.format_string(
-            "went missing on %s for %d days and has %s",
+            "lost %s on %s for %d days, %s",
+            "keys",
             F.col("first_date").cast("string"),
             "bad_days",
-            F.when(recovered, "come back").otherwise("not come back"),
+            F.when(recovered, "since mended").otherwise("and that still lasts"),
         ),
+        LOST_PARAMETERS,
     )
 
 
-def step_findings(funnel: DataFrame) -> DataFrame:
-    """The steps whose trigger `flag_step_through` finds suspect."""
-    ratio = F.col("step_ratio")
+def unexpected_param_findings(regressed: DataFrame, expected_params: DataFrame) -> DataFrame:
+    """The lasting losses among `regressed_params` that no list of expected parameters covers."""
+    lost = regressed.where("lasts").join(expected_params, ["event_name", "param_key"], "left_anti")
+    events = lost.groupBy("event_name").agg(
+        _listed_keys(), F.min("first_week").alias("since"), F.min("last_coverage").alias("coverage")
+    )
     return _findings(
-        funnel.where(F.col("flag").isNotNull()),
-        Concern.BREAKS_THE_FUNNEL,
+        events,
+        Concern.LEAVES_A_BLIND_SPOT,
         "FIX",
         "event_name",
-        F.least(ratio, F.lit(1)),
-        F.format_string("has %.0f%% of the sessions of the step before (%s)", 100 * ratio, "flag"),
+        1 - F.col("coverage"),
+        F.format_string("has been losing %s since the week of %s", "keys", F.col("since").cast("string")),
+        LOST_PARAMETERS,
+    )
+
+
+def step_findings(funnel: DataFrame) -> DataFrame:
+    """The steps of `under_tracked_steps` that lose events, and middle ones that lose no visitors.
+
+    A step is held against the last sound one before it, so it is not blamed for that one's fault.
+    """
+    under_tracked = _findings(
+        step_fixes(funnel), Concern.BREAKS_THE_FUNNEL, "FIX", "event_name", "missed_share", "evidence"
+    )
+    kept, is_middle = F.col("pass_through"), F.col("step_no") < F.col("last_step")
+    suspect = with_totals(funnel, last_step=F.max("step_no"))
+    evidence = "has %.0f%% of the sessions of %s, so it may not fire on what the visitor does"
+    triggers = _findings(
+        suspect.where(is_middle & (kept > PAGE_LOAD_RATIO)),
+        Concern.BREAKS_THE_FUNNEL,
+        "CHECK",
+        "event_name",
+        # A suspicion ranks below a loss of the same size that is certain.
+        F.least(kept, F.lit(1)) / 2,
+        F.format_string(evidence, 100 * kept, "from_step"),
     )
+    return under_tracked.unionByName(triggers)
 
 
 def leak_findings(funnel: DataFrame) -> DataFrame:
@@ -135,7 +182,7 @@ def leak_findings(funnel: DataFrame) -> DataFrame:
         "INVESTIGATE",
         "event_name",
         F.greatest(1 - kept, F.lit(0)),
-        F.format_string("is the biggest leak, keeping %.1f%% of the step before", 100 * kept),
+        F.format_string("is the biggest leak, keeping %.1f%% of %s", 100 * kept, "from_step"),
     )
 
 
@@ -212,6 +259,10 @@ def kpi_findings(snapshot: DataFrame, min_fall: float = 0.1) -> DataFrame:
     )
 
 
+def _listed_keys() -> Column:
+    return F.array_join(F.sort_array(F.collect_list("param_key")), ", ").alias("keys")
+
+
 def _either(condition: Column, concern: Concern, otherwise: Concern) -> Column:
     return F.when(condition, concern.value).otherwise(otherwise.value)
 
@@ -222,12 +273,14 @@ def _findings(
     action: str | Column,
     subject: ColumnLike,
     impact: ColumnLike,
-    evidence: Column,
+    evidence: ColumnLike,
+    cause: str | None = None,
 ) -> DataFrame:
     return rows.select(
         F.lit(concern).alias("concern"),
         F.lit(action).alias("action"),
         as_column(subject).alias("subject"),
-        evidence.alias("evidence"),
+        F.lit(action if cause is None else cause).alias("cause"),
+        as_column(evidence).alias("evidence"),
         F.round(as_column(impact).cast("double"), 6).alias("impact"),
     )

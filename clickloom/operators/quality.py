@@ -17,7 +17,7 @@ from clickloom.functions.times import MINUTE, utc_day
 from clickloom.functions.traffic import is_artifact
 from clickloom.functions.values import finite, if_present, is_event, is_missing, list_size
 from clickloom.operators.ordering import SLICE, Slices
-from clickloom.operators.rollups import event_counts
+from clickloom.operators.rollups import count_rows, event_counts
 from clickloom.relational import as_rows, record
 from clickloom.sources.layouts import (
     EVENT_KEY,
@@ -63,18 +63,26 @@ class Limits:
 DEFAULT_LIMITS = Limits()
 
 
-def column_completeness(table: DataFrame, fields: Sequence[str] = EXPECTED_FIELDS) -> DataFrame:
-    """Each expected field of a stored table: its presence, type and place, and how it is filled."""
+def column_completeness(
+    table: DataFrame, fields: Sequence[str] = EXPECTED_FIELDS, weight: str | None = None
+) -> DataFrame:
+    """Each expected field of a stored table: its presence, type and place, and how it is filled.
+
+    With `weight`, each row counts as many times as that column says.
+    """
+
+    def count(where: Column) -> Column:
+        return total(weight, where) if weight else F.count_if(where)
 
     def describe(path: str) -> Column:
         nulls = empties = F.lit(None).cast("bigint")
         if (kind := field_type(table.schema, path)) is not None:
             length = _length(path, kind)
-            nulls, empties = F.count_if(length.isNull()), F.count_if(length == 0)
+            nulls, empties = count(length.isNull()), count(length == 0)
         facts = zip(FIELD_DESCRIPTION, describe_field(table.schema, path))
         return record(
             **{field.name: F.lit(fact).cast(field.dataType) for field, fact in facts},
-            events=F.count("*"),
+            events=count(F.lit(True)),
             null_rows=nulls,
             empty_rows=empties,
         )
@@ -105,29 +113,38 @@ def quality_gate(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def gate_verdicts(
-    events: DataFrame, deliveries: DataFrame, property_type: str, limits: Limits = DEFAULT_LIMITS
+    events: DataFrame,
+    deliveries: DataFrame,
+    property_type: str,
+    limits: Limits = DEFAULT_LIMITS,
+    tallies: DataFrame | None = None,
 ) -> DataFrame:
     """'PASS' or 'FAIL' for each check of an export, with the counts behind it.
 
-    `deliveries` are the events' `delivery_tallies`. Missing login ids are only a 'NOTE' unless the
-    site is a subscription product.
+    `deliveries` are the events' `delivery_tallies`. Condensed events have lost their parameters, so
+    their `event_tallies` are needed too. Missing login ids are only a 'NOTE' unless the site is a
+    subscription product.
     """
+    measures = {"events": None, "login_id": is_missing("login_id")}
+    if tallies is None:
+        measures["zero_params"] = list_size(param_keys()) == 0
     keyed = events.groupBy(*SESSION_KEY).agg(
-        F.count("*").alias("events"),
-        F.count_if(list_size(param_keys()) == 0).alias("zero_params"),
-        F.count_if(is_missing("login_id")).alias("login_id"),
+        *[count_rows(events, where).alias(name) for name, where in measures.items()]
     )
     no_cookie, no_session_id = F.isnull("cookie_id"), is_missing("session_id")
     size = F.when(~no_cookie & ~no_session_id, F.col("events"))
     surplus = deliveries.agg(total("events") - total("distinct_events"))
     counts = keyed.agg(
-        *[total(name).alias(name) for name in ("events", "zero_params", "login_id")],
+        *[total(name).alias(name) for name in measures],
         total("events", no_cookie).alias("null_cookie"),
         total("events", no_session_id).alias("null_session"),
         F.count(size).alias("sessions"),
         F.count_if(size == 1).alias("single_event_sessions"),
         F.count_if(size > limits.session_events).alias("long_sessions"),
     ).withColumn("duplicates", surplus.scalar())
+    if tallies is not None:
+        bare = tallies.agg(total("events", list_size("param_keys") == 0))
+        counts = counts.withColumn("zero_params", bare.scalar())
 
     def check(name: str, whole: str, limit: float) -> Column:
         otherwise = "NOTE" if name == "login_id" and property_type != SAAS else "FAIL"
@@ -227,7 +244,8 @@ def session_anomalies(events: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Dat
     """The sessions without exactly one start, with one row or too many, or idle for too long."""
     repeats = Slices.of(events).grouped(session_rows(events), SESSION_KEY, "event_date")
     instants = repeats.agg(
-        F.count("*").alias("events"), F.count_if(is_event(SESSION_START)).alias("starts")
+        count_rows(events).alias("events"),
+        count_rows(events, is_event(SESSION_START)).alias("starts"),
     )
     sums = [F.sum("events").alias("events"), F.sum("starts").alias("starts")]
 
@@ -267,7 +285,7 @@ def identity_coverage(events: DataFrame, goal: str | None, property_type: str) -
     Unusable ids are a defect for a subscription product and only worth a note elsewhere.
     """
     logins = events.groupBy(if_present("login_id").alias("login")).agg(
-        F.count("*").alias("events"), F.bool_or(is_event(goal)).alias("bought")
+        count_rows(events).alias("events"), F.bool_or(is_event(goal)).alias("bought")
     )
     known = F.col("login").isNotNull()
     counts = logins.agg(

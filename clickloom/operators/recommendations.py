@@ -11,18 +11,20 @@ from clickloom.functions.aggregates import total
 from clickloom.functions.ratios import safe_ratio
 from clickloom.functions.values import is_event
 from clickloom.operators.coverage import MIN_UPSTREAM_RATIO, health_score
-from clickloom.relational import stack, union_all
+from clickloom.relational import as_rows, record, stack, union_all
 
 # Events of which the first should have at least a tenth of the rows of the second.
 VOLUME_PAIRS = (("view_item_list", "select_item"),)
 
 
-def fix_list(coverage: DataFrame, verdicts: DataFrame, roles: DataFrame) -> DataFrame:
+def fix_list(
+    coverage: DataFrame, verdicts: DataFrame, roles: DataFrame, absent_columns: Sequence[str] = ()
+) -> DataFrame:
     """The defects of a `param_coverage` and of the gate's login check, ranked and routed.
 
     A parameter that is never sent is for the 'tag_manager', one that is sometimes sent for the
-    'app_code', and missing login ids for the 'schema'. Funnel events come first, then whatever
-    affects the most rows. Every row carries the overall health score.
+    'app_code', and missing login ids and `absent_columns` for the 'schema'. Funnel events come
+    first, then whatever affects the most rows. Every row carries the overall health score.
     """
     params = coverage.where("defect").join(roles, "event_name", "left")
     params = params.select(
@@ -32,15 +34,16 @@ def fix_list(coverage: DataFrame, verdicts: DataFrame, roles: DataFrame) -> Data
         (F.col("events") - F.col("carrying")).alias("rows_affected"),
         "stage",
     )
-    logins = verdicts.where((F.col("check_name") == "login_id") & (F.col("failing") > 0)).select(
-        F.lit("user_id").alias("param_key"),
+    lacking = {"user_id": "failing", **dict.fromkeys(absent_columns, "total")}
+    columns = verdicts.where(F.col("check_name") == "login_id").select(
+        as_rows(record(param_key=F.lit(key), rows_affected=rows) for key, rows in lacking.items()),
         F.lit("schema").alias("route"),
-        F.col("failing").alias("rows_affected"),
     )
+    columns = columns.where(F.col("rows_affected") > 0)
     urgency = Window.orderBy(
         F.isnull("stage"), F.desc("rows_affected"), F.asc_nulls_last("event_name"), "param_key"
     )
-    return params.unionByName(logins, allowMissingColumns=True).select(
+    return params.unionByName(columns, allowMissingColumns=True).select(
         F.row_number().over(urgency).alias("priority"),
         "event_name",
         "param_key",
@@ -82,6 +85,18 @@ def event_recommendations(
     )
 
 
+def step_fixes(funnel: DataFrame) -> DataFrame:
+    """A 'FIX' for each step that `under_tracked_steps` finds, with the share of it that is missed."""
+    passed = F.col("sessions") + F.col("skipped")
+    evidence = "is under-tracked: %d sessions reach a later step without it, and only %d send it"
+    return funnel.where("under_tracked").select(
+        F.lit("FIX").alias("action"),
+        "event_name",
+        safe_ratio("skipped", passed).alias("missed_share"),
+        F.format_string(evidence, "skipped", "sessions").alias("evidence"),
+    )
+
+
 def describe_role_volume() -> Column:
     """A row of `role_volume_check` in words."""
     figures = ("upstream_events", "downstream_events", "downstream_role")

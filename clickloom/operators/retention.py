@@ -75,8 +75,12 @@ def cohort_retention(
     )
 
 
-def retention_matrix(cells: DataFrame, unit: str = "week", horizon: int = HORIZON) -> DataFrame:
+def retention_matrix(
+    cells: DataFrame, unit: str = "week", horizon: int | None = HORIZON
+) -> DataFrame:
     """A `cohort_retention` with one row per cohort and one `<unit>_<offset>` column per offset."""
+    if horizon is None:
+        horizon = cells.agg(F.max("offset")).first()[0] or 0
     shares = [
         F.max(F.when(F.col("offset") == offset, F.col("retention"))).alias(f"{unit}_{offset}")
         for offset in range(horizon + 1)

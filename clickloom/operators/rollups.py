@@ -3,6 +3,9 @@
 Each one is a single aggregation of canonical events. It is combined within each task before the
 shuffle, so a hot session, user or event costs no more than any other. Measures that a query does
 not go on to use are pruned by Spark and never computed.
+
+`condensed` events are themselves canonical events, of which each row stands for several. Whatever
+counts with `count_rows` gives the same result on them, so many analyses can share one scan.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.conventions import FIRST_VISIT, PURCHASE, SESSION_START
-from clickloom.functions.aggregates import earliest
+from clickloom.functions.aggregates import earliest, total
 from clickloom.functions.params import param_keys
 from clickloom.functions.values import is_event, list_size
 from clickloom.sources.layouts import EVENT_KEY, SESSION_KEY, session_rows
@@ -43,6 +46,23 @@ def step_flag(step: str) -> Column:
     return is_event(step).cast("int")
 
 
+def condensed(events: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row for all `events` that agree in the columns `by`, at the time of the earliest."""
+    return events.groupBy(*by).agg(
+        F.count("*").alias("events"),
+        F.min("event_micros").alias("event_micros"),
+        F.min("first_touch_micros").alias("first_touch_micros"),
+        F.bool_or("engaged").alias("engaged"),
+    )
+
+
+def count_rows(events: DataFrame, where: Column | None = None) -> Column:
+    """An aggregate for the number of matching events, also if a row stands for several `events`."""
+    if "events" in events.columns:
+        return total("events", where)
+    return F.count("*") if where is None else F.count_if(where)
+
+
 def session_table(
     events: DataFrame,
     steps: Iterable[str] | None = (),
@@ -69,7 +89,7 @@ def session_table(
         names = F.array_compact(F.array(*[F.when(flag == 1, step) for step, flag in flags.items()]))
     is_new = F.bool_or(is_event(FIRST_VISIT))
     return grouped.agg(
-        F.count("*").alias("events"),
+        count_rows(events).alias("events"),
         F.min("event_date").alias("first_date"),
         F.min("event_micros").alias("started_micros"),
         F.max("event_micros").alias("ended_micros"),
@@ -102,10 +122,10 @@ def user_table(rows: DataFrame, dimensions: Iterable[str] = ()) -> DataFrame:
 def daily_activity(events: DataFrame, goal: str | None = PURCHASE) -> DataFrame:
     """One row per day, user and session, including rows that have no user or no session."""
     return events.groupBy("event_date", "user_key", *SESSION_KEY, "in_session").agg(
-        F.count("*").alias("events"),
-        F.count_if(is_event(goal)).alias("purchases"),
-        F.count_if(is_event(FIRST_VISIT)).alias("first_visits"),
-        F.count_if(is_event(SESSION_START)).alias("session_starts"),
+        count_rows(events).alias("events"),
+        count_rows(events, is_event(goal)).alias("purchases"),
+        count_rows(events, is_event(FIRST_VISIT)).alias("first_visits"),
+        count_rows(events, is_event(SESSION_START)).alias("session_starts"),
         F.bool_or("engaged").alias("engaged"),
         F.min("first_touch_micros").alias("first_touch_micros"),
     )
@@ -113,7 +133,7 @@ def daily_activity(events: DataFrame, goal: str | None = PURCHASE) -> DataFrame:
 
 def event_counts(events: DataFrame, by: Sequence[str] = ("event_name",)) -> DataFrame:
     """The number of `events` per event name, which is the inventory, or per other columns."""
-    return events.groupBy(*by).agg(F.count("*").alias("events"))
+    return events.groupBy(*by).agg(count_rows(events).alias("events"))
 
 
 def sum_events(counts: DataFrame, by: Sequence[str] = ("event_name",)) -> DataFrame:
@@ -146,7 +166,7 @@ def delivery_tallies(events: DataFrame, by_shards: bool = False) -> DataFrame:
     Distinct events can then be counted for any week or month without going back to the rows.
     """
     distinct = events.groupBy(*EVENT_KEY).agg(
-        F.count("*").alias("copies"),
+        count_rows(events).alias("copies"),
         (F.min("event_date") < F.max("event_date")).alias("is_spread"),
         F.sort_array(F.collect_set("event_date")).alias("shards"),
     )

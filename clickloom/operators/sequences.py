@@ -39,21 +39,27 @@ def shape_fingerprint() -> Column:
     return F.array(*halves)
 
 
-def session_shapes(events: DataFrame, k: int = 20, min_sessions: int = 2) -> DataFrame:
+def shape_counts(events: DataFrame) -> DataFrame:
+    """Per whole sequence of event names: its `sessions` and `cookies`, and an `example` session."""
+    sessions = session_sequences(events).groupBy(*SESSION_KEY)
+    sessions = sessions.agg(F.count("*").alias("length"), shape_fingerprint().alias("fingerprint"))
+    return sessions.groupBy("length", "fingerprint").agg(
+        F.count("*").alias("sessions"),
+        count_unique("cookie_id").alias("cookies"),
+        F.min(F.struct(*SESSION_KEY)).alias("example"),
+    )
+
+
+def session_shapes(
+    events: DataFrame, k: int = 20, min_sessions: int = 2, shapes: DataFrame | None = None
+) -> DataFrame:
     """The `k` most common whole sequences of event names, with their sessions and cookies.
 
     Sessions are compared by fingerprint. Only one example of each shape that can make the top is
-    spelt out, so a session that never ends is not gathered anywhere.
+    spelt out, so a session that never ends is not gathered anywhere. `shapes` are the events'
+    `shape_counts`, if those are stored already.
     """
-    sessions = session_sequences(events).groupBy(*SESSION_KEY)
-    sessions = sessions.agg(F.count("*").alias("length"), shape_fingerprint().alias("fingerprint"))
-    shapes = materialize(
-        sessions.groupBy("length", "fingerprint").agg(
-            F.count("*").alias("sessions"),
-            count_unique("cookie_id").alias("cookies"),
-            F.min(F.struct(*SESSION_KEY)).alias("example"),
-        )
-    )
+    shapes = materialize(shape_counts(events)) if shapes is None else shapes
     rank = [F.desc("sessions"), F.asc("length")]
     common = shapes.where(F.col("sessions") >= min_sessions)
     # The text of a shape only breaks ties, so whatever ties with one of the top is a contender.

@@ -1,4 +1,4 @@
-"""The sections of a site report: the quality gate, six analyses, and a summary of them all.
+"""The sections of a site report: the quality gate, the analyses, and a summary of them all.
 
 Each function names the sections of one analysis and says how to build them. Nothing is computed
 until a section is asked for.
@@ -17,35 +17,39 @@ from clickloom.dates import DateWindow
 from clickloom.functions.ratios import safe_ratio
 from clickloom.operators import (
     coverage,
+    discovered_params,
     discovery,
     funnels,
     kpis,
     lifecycle,
     priorities,
     quality,
+    quirks,
     recommendations,
     retention,
     segments,
+    sequences,
     trends,
 )
-from clickloom.operators.rollups import VISITOR
 from clickloom.plans.sections import Builders
 from clickloom.plans.site import Site
-from clickloom.relational import by_volume, literal_rows, record, union_all
+from clickloom.relational import by_volume, literal_rows, record, stack, union_all
 from clickloom.sources.layouts import Layout
-from clickloom.sources.schemas import FIELD_DESCRIPTION, describe_field
+from clickloom.sources.schemas import FIELD_DESCRIPTION, absent_fields, describe_field
 
 CHECKOUT_PAIR = ("begin_checkout", PURCHASE)
 # Dimensions with a long tail, and how many of their segments a report shows.
 SEGMENTS_SHOWN = {"country": 12, "state": 15}
+# The quirks that cannot be judged without an optional column.
+QUIRK_COLUMNS = {"placeholder_ids": ["ecommerce.transaction_id"], "inflated_items": ["items"]}
 
 
 def gate_sections(site: Site) -> Builders:
     """Which columns there are, what kind of site this is, and whether its rows can be trusted."""
 
     def verdicts() -> DataFrame:
-        deliveries = site.rollups["deliveries"]
-        checks = quality.gate_verdicts(site.events, deliveries, site.property_type())
+        visits, deliveries, tallies = site.rollups.all_of("visits", "deliveries", "tallies")
+        checks = quality.gate_verdicts(visits, deliveries, site.property_type(), tallies=tallies)
         not_applicable = () if site.layout is Layout.EXPORT else ("null_cookie", "zero_params")
         return checks.where(~F.col("check_name").isin(*not_applicable))
 
@@ -64,25 +68,29 @@ def gate_sections(site: Site) -> Builders:
 
 def audit_sections(site: Site) -> Builders:
     """How well each event is tracked, and a ranked list of fixes."""
-    events, roles, report, rollups = site.events, site.roles, site.report, site.rollups
+    roles, report, rollups = site.roles, site.report, site.rollups
+
+    def inventory() -> DataFrame:
+        pages = rollups["contents"].select("event_name", "page")
+        reach = discovery.event_reach(_side_by_side(rollups["visits"], pages), roles)
+        return reach.withColumn("property_type", F.lit(site.property_type()))
+
     return {
-        "audit.inventory": lambda: discovery.event_reach(events, roles).withColumn(
-            "property_type", F.lit(site.property_type())
-        ),
+        "audit.inventory": inventory,
         "audit.param_coverage": lambda: coverage.param_coverage(
             rollups["tallies"], site.expected_params
         ),
-        "audit.placeholders": lambda: coverage.placeholder_check(events),
+        "audit.placeholders": lambda: coverage.placeholder_check(rollups["contents"]),
         "audit.duplicates": lambda: quality.duplicates_by_event(rollups["deliveries"]),
-        "audit.orphans": lambda: quality.orphan_events(events, roles),
-        "audit.session_anomalies": lambda: quality.session_anomalies(events),
+        "audit.orphans": lambda: quality.orphan_events(rollups["visits"], roles),
+        "audit.session_anomalies": lambda: quality.session_anomalies(rollups["moments"]),
         "audit.missing_events": lambda: discovery.missing_events(
             rollups["inventory"], roles, site.property_type()
         ),
         "audit.role_volumes": lambda: coverage.role_volume_check(rollups["inventory"], roles),
         "audit.health_score": lambda: coverage.health_score(report["audit.param_coverage"]),
         "audit.fix_list": lambda: recommendations.fix_list(
-            report["audit.param_coverage"], report["gate.verdicts"], roles
+            report["audit.param_coverage"], report["gate.verdicts"], roles, site.absent_columns
         ),
     }
 
@@ -105,6 +113,19 @@ def trend_sections(site: Site) -> Builders:
     }
 
 
+def param_sections(site: Site) -> Builders:
+    """Every parameter that events were seen to carry, week by week, and those they have lost."""
+    report, rollups = site.report, site.rollups
+    return {
+        "params.map": lambda: discovered_params.discovered_params(rollups["tallies"]),
+        "params.weekly": lambda: discovered_params.param_trend(
+            rollups["tallies"], report["params.map"]
+        ),
+        "params.health": lambda: report["params.weekly"]["week_start", "health_score"].distinct(),
+        "params.regressed": lambda: discovered_params.regressed_params(report["params.weekly"]),
+    }
+
+
 def event_sections(site: Site) -> Builders:
     """The funnel of the discovered events, and which events to add, fix or remove."""
     roles, report, rollups = site.roles, site.report, site.rollups
@@ -120,7 +141,7 @@ def event_sections(site: Site) -> Builders:
             return None
         label = F.min("event_name").alias("event_name")
         labels = report["events.steps"].groupBy("stage").agg(label)
-        stages = funnels.user_funnel(site.events, roles).join(labels, "stage")
+        stages = funnels.user_funnel(rollups["visits"], roles).join(labels, "stage")
         return funnels.mark_biggest_leak(stages, site.settings.unreliable_steps, count="users")
 
     return {
@@ -142,10 +163,25 @@ def event_sections(site: Site) -> Builders:
     }
 
 
+def step_sections(site: Site) -> Builders:
+    """The steps that are under-tracked, what to do about them, and the leak among the others."""
+    report, unreliable = site.report, site.settings.unreliable_steps
+    return {
+        "steps.funnel": lambda: funnels.under_tracked_steps(
+            site.rollups["sessions"], report["events.steps"], unreliable
+        ),
+        "steps.fixes": lambda: recommendations.step_fixes(report["steps.funnel"]),
+    }
+
+
 def segment_sections(site: Site) -> Builders:
     """The funnel per segment, and the segments that stand out."""
     settings, rollups = site.settings, site.rollups
-    columns = [name for name in settings.dimensions if name != VISITOR] or ["source"]
+
+    def fill() -> DataFrame:
+        columns = site.user_dimensions() or ["source"]
+        filled = quality.column_completeness(rollups["visits"], columns, weight="events")
+        return filled.select("field", "events", "null_rows", "empty_rows")
 
     def funnel(dimension: str) -> DataFrame:
         totals = rollups["segment_totals"].where(F.col("dimension") == dimension)
@@ -158,9 +194,7 @@ def segment_sections(site: Site) -> Builders:
         return marked.orderBy(by_volume("sessions", "segment"))
 
     return {
-        "segments.fill": lambda: quality.column_completeness(site.events, columns).select(
-            "field", "events", "null_rows", "empty_rows"
-        ),
+        "segments.fill": fill,
         **{
             f"segments.{dimension}": partial(funnel, dimension)
             for dimension in (segments.ALL, *settings.dimensions)
@@ -174,9 +208,25 @@ def segment_sections(site: Site) -> Builders:
     }
 
 
+def user_sections(site: Site) -> Builders:
+    """The funnel per user in each segment, and whether login ids can carry it."""
+
+    def funnel(dimension: str) -> DataFrame:
+        return site.rollups["user_segments"].where(F.col("dimension") == dimension)
+
+    dimensions = (segments.ALL, *site.user_dimensions())
+    return {
+        "users.logins": partial(_logins, site),
+        "users.steps": lambda: discovery.role_steps(site.rollups["inventory"], site.roles),
+        **{f"users.{dimension}": partial(funnel, dimension) for dimension in dimensions},
+    }
+
+
 def retention_sections(site: Site) -> Builders:
     """Cohort retention and, where the site tracks them, activation, payment and churn."""
-    events, roles, rollups, unit = site.events, site.roles, site.rollups, site.settings.cohort_unit
+    roles, rollups, unit = site.roles, site.rollups, site.settings.cohort_unit
+    # Weekly cohorts are followed for the customary month, others to the end of the data.
+    horizon = retention.HORIZON if unit == "week" else None
 
     def cohorts() -> DataFrame:
         return retention.assign_cohorts(rollups["users"], site.span())
@@ -185,20 +235,18 @@ def retention_sections(site: Site) -> Builders:
         return rates(rollups["journeys"]) if site.is_saas() else None
 
     def buyers() -> DataFrame | None:
-        goal = site.conversion_event()
-        return None if site.is_saas() else retention.repeat_purchase(events, goal)
+        if site.is_saas():
+            return None
+        rows = _side_by_side(rollups["milestones"], rollups["visits"].select("user_key"))
+        return retention.repeat_purchase(rows, site.conversion_event())
 
     def matrix() -> DataFrame:
-        returns = retention.retention_matrix(site.report["retention.cells"], unit)
+        returns = retention.retention_matrix(site.report["retention.cells"], unit, horizon)
         return returns.join(site.report["retention.lifecycle"], "cohort", "left").orderBy("cohort")
 
     return {
-        "retention.logins": lambda: quality.identity_coverage(
-            events, site.conversion_event(), site.property_type()
-        ),
-        "retention.cells": lambda: retention.cohort_retention(
-            cohorts(), site.span(), unit, retention.HORIZON
-        ),
+        "retention.logins": partial(_logins, site),
+        "retention.cells": lambda: retention.cohort_retention(cohorts(), site.span(), unit, horizon),
         "retention.lifecycle": lambda: lifecycle.lifecycle_by_cohort(
             rollups["journeys"], cohorts(), unit
         ),
@@ -225,7 +273,7 @@ def kpi_sections(site: Site) -> Builders:
     return {
         "kpis.active_users": lambda: kpis.rolling_active_users(rollups["users"], site.span()),
         "kpis.daily": lambda: kpis.daily_series(rollups["activity"], site.span()),
-        "kpis.top": lambda: kpis.top_pages_and_events(site.events),
+        "kpis.top": lambda: kpis.top_pages_and_events(rollups["contents"]),
         "kpis.macro_funnel": lambda: funnels.funnel_by_period(
             rollups["sessions"],
             discovery.role_steps(rollups["inventory"], site.roles, funnels.MACRO_STAGES),
@@ -235,15 +283,55 @@ def kpi_sections(site: Site) -> Builders:
     }
 
 
+def quirk_sections(site: Site) -> Builders:
+    """How far each known quirk reaches, and the evidence for it."""
+    events, roles, report, rollups = site.events, site.roles, site.report, site.rollups
+    checks = {
+        "value_slots": lambda: quirks.value_slots(events),
+        "hollow_params": lambda: quirks.hollow_params(report["quirks.usable_values"]),
+        "placeholder_ids": lambda: quirks.placeholder_ids(report["audit.placeholders"]),
+        "inflated_items": lambda: quirks.inflated_items(events),
+        "rigid_shapes": lambda: quirks.rigid_shapes(rollups["shapes"]),
+        "page_load": lambda: quirks.page_load(rollups["moments"], roles),
+    }
+
+    def reach(quirk: str) -> DataFrame:
+        if not absent_fields(site.table.schema, QUIRK_COLUMNS.get(quirk, ())):
+            return checks[quirk]().withColumn("judged", F.lit(True))
+        schema = "affected bigint, total bigint, judged boolean"
+        return literal_rows(events.sparkSession, [(None, None, False)], schema)
+
+    def leaks() -> DataFrame | None:
+        steps = discovery.step_names(report["steps.funnel"].where("NOT under_tracked"))
+        return segments.biggest_leak(rollups["segment_totals"], steps) if len(steps) > 1 else None
+
+    return {
+        "quirks.reach": lambda: stack("quirk", {quirk: reach(quirk) for quirk in checks}),
+        "quirks.triggers": lambda: sequences.page_load_triggers(events, roles),
+        "quirks.param_map": lambda: discovery.param_map(events),
+        "quirks.page_map": lambda: discovery.event_page_map(rollups["contents"]),
+        "quirks.value_coverage": lambda: coverage.value_coverage(events),
+        "quirks.usable_values": lambda: quirks.usable_values(events),
+        "quirks.item_lengths": lambda: coverage.item_cardinality(events),
+        "quirks.shapes": lambda: sequences.session_shapes(
+            rollups["moments"], shapes=rollups["shapes"]
+        ),
+        "quirks.returning_lift": lambda: segments.new_returning_conversion(
+            rollups["visits"], site.conversion_event()
+        ),
+        "quirks.segment_leaks": leaks,
+    }
+
+
 def summary_sections(site: Site) -> Builders:
-    """The headline figures, and the findings of all six analyses as one ranked list."""
+    """The headline figures, and the findings of all analyses as one ranked list."""
     report = site.report
 
     def event_findings() -> DataFrame:
         dead = priorities.dead_event_findings(report["events.classes"])
         if site.is_saas():
             return dead.unionByName(priorities.leak_findings(report["events.user_funnel"]))
-        funnel = report["events.funnel"]
+        funnel = report["steps.funnel"]
         return union_all([dead, priorities.leak_findings(funnel), priorities.step_findings(funnel)])
 
     def ranked_findings() -> DataFrame:
@@ -256,6 +344,9 @@ def summary_sections(site: Site) -> Builders:
                 site.roles,
             ),
             "trend": priorities.trend_findings(report["trend.param_regressions"]),
+            "params": priorities.unexpected_param_findings(
+                report["params.regressed"], site.expected_params
+            ),
             "events": event_findings(),
             "segments": priorities.segment_findings(
                 report["segments.best_worst"], report["segments.attribution"]
@@ -273,14 +364,28 @@ def summary_sections(site: Site) -> Builders:
 SECTIONS = {
     "audit": audit_sections,
     "trend": trend_sections,
+    "params": param_sections,
     "events": event_sections,
+    "steps": step_sections,
     "segments": segment_sections,
+    "users": user_sections,
     "retention": retention_sections,
     "kpis": kpi_sections,
+    "quirks": quirk_sections,
     "summary": summary_sections,
 }
 
 
+def _side_by_side(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Two rollups as one table of events, for an analysis that needs some columns of each."""
+    return rows.unionByName(others, allowMissingColumns=True)
+
+
+def _logins(site: Site) -> DataFrame:
+    visits = site.rollups["visits"]
+    return quality.identity_coverage(visits, site.conversion_event(), site.property_type())
+
+
 def _headline(site: Site) -> DataFrame:
     goal = F.lit(site.goal()).cast("string")
     converted, returning = F.array_contains("event_names", goal), ~F.col("is_new")

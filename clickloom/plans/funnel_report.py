@@ -5,16 +5,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickloom.conventions import PURCHASE
 from clickloom.dates import DateWindow
+from clickloom.functions.aggregates import total
+from clickloom.functions.ratios import safe_ratio
 from clickloom.operators.discovery import discover_steps, event_inventory
-from clickloom.operators.funnels import step_dropoff, step_funnel, user_conversion
+from clickloom.operators.funnels import (
+    event_sessions,
+    funnel_of_reach,
+    step_dropoff,
+    user_conversion,
+)
 from clickloom.operators.rollups import event_counts, session_table
 from clickloom.operators.segments import ALL, MIN_SESSIONS, SEGMENT_KEY, by_segment
-from clickloom.plans.sections import Sections
-from clickloom.relational import as_rows, by_volume, literal_rows, record, top_k
+from clickloom.plans.sections import Once, Sections
+from clickloom.relational import by_volume, join_on, literal_rows, top_k, union_all
 from clickloom.runtime import materialize
 from clickloom.sources.history import MetricHistory
 from clickloom.sources.layouts import canonical_events
@@ -22,10 +30,16 @@ from clickloom.sources.snapshots import Snapshot, SnapshotStore
 from clickloom.sources.tables import scan_events
 
 DIMENSIONS = ("source", "browser", "state")
+SEGMENTED = (ALL, *DIMENSIONS)
 DROPOFF_DIMENSIONS = ("source", "browser")
 TOP_STATES = 15
 HISTORY_FOLDER = "history"
 
+_HISTORY_SCHEMA = (
+    "run_id bigint, dataset string, run_date timestamp, metric string, value double,"
+    " from_step string, to_step string, window_start date, window_end date"
+)
+
 
 def funnel_report(
     spark: SparkSession,
@@ -39,7 +53,7 @@ def funnel_report(
     """Report on the days `start` through `end` of a flat table or a nested export.
 
     The sections 'inventory', 'steps', 'funnels', 'dropoffs' and 'user_conversion' become a new
-    snapshot under `output`, which then is the latest report, and the overall rates are appended to
+    snapshot under `output`, which then is the latest report, and the baseline is appended to
     the history there. If discovery fails, nothing is written. A section that fails later is
     recorded in the snapshot's `failures`, and the others are written all the same.
 
@@ -54,37 +68,52 @@ def funnel_report(
     arguments = {"table": table, "window": str(window), "steps": list(steps or ())}
     snapshot = store.open_run(run_id, arguments)
     report = Sections(snapshot)
+    sessions = by_segment(session_table(events, None, DIMENSIONS, by_id_alone=True), SEGMENTED)
+    reach = Once(lambda: event_sessions(sessions, SEGMENT_KEY))
     builders = {
         "inventory": lambda: event_inventory(inventory).orderBy(by_volume("events", "event_name")),
         "steps": lambda: _named_steps(spark, steps) if steps else discover_steps(inventory),
-        "funnels": lambda: _funnels(events, report["steps"]),
+        "funnels": lambda: _funnels(reach(), report["steps"]),
         "dropoffs": lambda: _dropoffs(report["funnels"]),
         "user_conversion": lambda: _last_step_by_user(events, report["steps"]),
     }
     report.define(builders)
     report.write(builders)
     with report.recording_failure(HISTORY_FOLDER):
-        started = snapshot.started_at
+        started, baseline = snapshot.started_at, _baseline(reach(), report["funnels"], window)
         MetricHistory(spark, f"{output}/{HISTORY_FOLDER}").append_run(
-            int(started.strftime("%y%m%d%H%M%S%f")), table, started, _baseline(report["funnels"])
+            int(started.strftime("%y%m%d%H%M%S%f")), table, started, baseline
         )
     store.publish(snapshot, report.failures)
     return snapshot
 
 
+def history_trend(spark: SparkSession, output: str) -> DataFrame:
+    """Each figure that the runs under `output` have logged, against the last earlier window with it.
+
+    Only the stored history is read. Of several runs on one table and window, the last one counts.
+    """
+    figure = ["dataset", "metric", "from_step", "to_step"]
+    history = MetricHistory(spark, f"{output}/{HISTORY_FOLDER}")
+    logged = history.read() if history.exists else literal_rows(spark, [], _HISTORY_SCHEMA)
+    values = logged.groupBy("window_start", "window_end", *figure)
+    values = values.agg(F.max_by("value", "run_id").alias("value"))
+    previous = F.lag("value").over(Window.partitionBy(*figure).orderBy("window_start", "window_end"))
+    return values.withColumns({"previous_value": previous, "change": F.col("value") - previous})
+
+
 def _named_steps(spark: SparkSession, steps: Sequence[str]) -> DataFrame:
     return literal_rows(spark, enumerate(steps, 1), "step_no int, event_name string")
 
 
-def _funnels(events: DataFrame, steps: DataFrame) -> DataFrame:
-    """The funnel overall and per segment of every dimension, from one pass over the sessions."""
-    sessions = session_table(events, None, DIMENSIONS, by_id_alone=True)
-    funnels = step_funnel(by_segment(sessions, [ALL, *DIMENSIONS]), steps, SEGMENT_KEY)
+def _funnels(reach: DataFrame, steps: DataFrame) -> DataFrame:
+    """The funnel overall and per segment of every dimension; of the states, only the largest."""
     is_state = F.col("dimension") == "state"
-    states = funnels.where(is_state & (F.col("base") >= MIN_SESSIONS))
-    largest = top_k(states, TOP_STATES, by_volume("base", "segment"), ["step_no"]).drop("place")
-    shown = funnels.where(~is_state).unionByName(largest)
-    return shown.orderBy("dimension", *by_volume("base", "segment"), "step_no")
+    states = reach.where(is_state & F.isnull("event_name") & (F.col("sessions") >= MIN_SESSIONS))
+    largest = top_k(states, TOP_STATES, by_volume("sessions", "segment")).select(*SEGMENT_KEY)
+    shown = reach.where(~is_state).unionByName(join_on(reach, largest, SEGMENT_KEY, "left_semi"))
+    funnels = funnel_of_reach(shown, steps, SEGMENT_KEY)
+    return funnels.orderBy("dimension", *by_volume("base", "segment"), "step_no")
 
 
 def _dropoffs(funnels: DataFrame) -> DataFrame:
@@ -101,9 +130,29 @@ def _last_step_by_user(events: DataFrame, steps: DataFrame) -> DataFrame:
     )
 
 
-def _baseline(funnels: DataFrame) -> DataFrame:
+def _baseline(reach: DataFrame, funnels: DataFrame, window: DateWindow) -> DataFrame:
+    """The 'sessions', each step's 'rate', and its 'ratio' to the next step and to the purchase."""
+    is_overall, name, no_step = F.col("dimension") == ALL, F.col("event_name"), F.lit(None)
+
+    def logged(rows: DataFrame, metric: str, start: Column, end: Column, value: Column) -> DataFrame:
+        return rows.select(
+            F.lit(metric).alias("metric"),
+            value.cast("double").alias("value"),
+            start.cast("string").alias("from_step"),
+            end.cast("string").alias("to_step"),
+        )
+
+    steps, step = funnels.where(is_overall), F.struct(name, "sessions")
+    following = F.lead(step).over(Window.orderBy("step_no"))
+    purchase = F.max(F.when(name == PURCHASE, step)).over(Window.partitionBy())
+    pairs = steps.withColumn("targets", F.array_distinct(F.array(following, purchase)))
+    pairs = pairs.withColumn("to", F.explode("targets")).where(F.col("to.event_name") != name)
+    sessions = reach.agg(total("sessions", is_overall & name.isNull()).alias("sessions"))
+    ratio = safe_ratio("to.sessions", "sessions")
     metrics = [
-        record(metric=F.lit("sessions"), value=F.col("base").cast("double")),
-        record(metric=F.concat("event_name", F.lit("_rate")), value="share"),
+        logged(sessions, "sessions", no_step, no_step, F.col("sessions")),
+        logged(steps, "rate", no_step, name, F.col("share")),
+        logged(pairs, "ratio", name, F.col("to.event_name"), ratio),
     ]
-    return funnels.where(F.col("dimension") == ALL).select(as_rows(metrics)).distinct()
+    days = {"window_start": F.lit(window.start), "window_end": F.lit(window.end)}
+    return union_all(metrics).withColumns(days)

@@ -59,6 +59,10 @@ class Sections:
     def __getitem__(self, name: str) -> DataFrame:
         return self._tables[name]()
 
+    def all_of(self, *names: str) -> list[DataFrame]:
+        """The named tables, of which those not stored yet are built side by side."""
+        return concurrently(self.snapshot.folder.spark, self.__getitem__, names)
+
     def write(self, names: Iterable[str]) -> None:
         """Store the named sections side by side, noting in `failures` those that fail."""
 

@@ -16,8 +16,10 @@ from clickloom.sources.layouts import canonical_events
 from clickloom.sources.tables import read_table
 from clickloom.sources.vocabulary import Vocabulary, load_expected_params, load_roles
 
-SHOP, PRODUCT, FLAT = "shop_export", "saas_export", "flat_events"
+SHOP, PRODUCT, OUTLET, FLAT = "shop_export", "saas_export", "outlet_export", "flat_events"
 EXPORTS = (SHOP, PRODUCT)
+ALL_EXPORTS = (SHOP, PRODUCT, OUTLET)
+STOREFRONTS = (SHOP, OUTLET)
 EVENT_TABLES = (SHOP, PRODUCT, FLAT)
 
 PROPERTY_TYPE = {SHOP: ECOMMERCE, PRODUCT: SAAS, FLAT: ECOMMERCE}

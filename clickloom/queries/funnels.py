@@ -30,8 +30,10 @@ def segment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_funnel_discovered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same with one rate column for each discovered step, most frequent first."""
     inventory = event_counts(Datasets(spark, data_dir).events(FLAT, FLAT_WINDOW))
-    steps = step_names(discover_steps(inventory))
-    return segments.segment_funnel(_flat_totals(spark, data_dir, CHANNELS, steps), steps)
+    sessions = segments.by_segment(_flat_sessions(spark, data_dir, CHANNELS, steps=None), CHANNELS)
+    reach = funnels.event_sessions(sessions, segments.SEGMENT_KEY)
+    rates = funnels.pivoted_rates(reach, step_names(discover_steps(inventory)), segments.SEGMENT_KEY)
+    return rates.orderBy("dimension", *by_volume("sessions", "segment"))
 
 
 def top_state_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,32 +10,37 @@ from pyspark.sql import functions as F
 from clickloom.dates import DateWindow
 from clickloom.operators.segments import ALL
 from clickloom.plans import scan_requests
-from clickloom.plans.funnel_report import funnel_report
+from clickloom.plans.funnel_report import funnel_report, history_trend
 from clickloom.plans.site import SiteSettings
 from clickloom.plans.site_report import site_report
 from clickloom.queries.datasets import (
+    ALL_EXPORTS,
     EVENT_TABLES,
     EXPORTS,
     FLAT,
     FLAT_WINDOW,
+    PRODUCT,
     SHOP,
     SHOP_DIMENSIONS,
     SHOP_DOMAINS,
     SHOP_MONTH,
     SHOP_STEPS,
+    STOREFRONTS,
     Datasets,
 )
 from clickloom.relational import union_all
 from clickloom.runtime import new_folder
+from clickloom.sources.parquet import store
 from clickloom.sources.snapshots import Snapshot
 
 SHOP_SETTINGS = SiteSettings(
-    own_domains=SHOP_DOMAINS,
-    dimensions=SHOP_DIMENSIONS,
-    segment_steps=SHOP_STEPS,
-    unreliable_steps=("select_item",),
+    own_domains=SHOP_DOMAINS, dimensions=SHOP_DIMENSIONS, segment_steps=SHOP_STEPS
+)
+USER_DIMENSIONS = ("source", "device", "country")
+_FUNNEL_COLUMNS = (
+    *("step_no", "event_name", "event_role"),
+    *("sessions", "share", "step_ratio", "flag", "biggest_leak"),
 )
-_FUNNEL_DETAILS = ("stage", "base", "previous_sessions", "pass_through")
 
 
 def funnel_report_flat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +53,21 @@ def funnel_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return _funnel_overview(spark, Datasets(spark, data_dir).path(SHOP), SHOP_MONTH)
 
 
+def report_history_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the flat table's report month by month; returns the trend of the history they wrote.
+
+    The last run is repeated, as a scheduler might do, which adds nothing to the history.
+    """
+    data, output = Datasets(spark, data_dir), new_folder(spark, "report")
+    dated = data.events(FLAT).dropna(subset="event_date")
+    months = dated.select(F.trunc("event_date", "month"), F.last_day("event_date")).distinct()
+    months = sorted(months.collect())
+    for start, end in [*months, *months[-1:]]:
+        funnel_report(spark, data.path(FLAT), start, end, output, run_id=start.isoformat())
+    trend = store(history_trend(spark, output), f"{output}/trend")
+    return trend.withColumnRenamed("window_start", "month_start").drop("window_end", "dataset")
+
+
 def tracking_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the shop's tracking; returns the ranked fix list with the health score."""
     return _analyse(spark, data_dir, SHOP, "audit").read("audit.fix_list")
@@ -59,15 +79,48 @@ def tracking_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shop's funnel in stage order, with suspect steps and the biggest leak marked."""
-    funnel = _analyse(spark, data_dir, SHOP, "events").read("events.funnel")
-    return funnel.drop(*_FUNNEL_DETAILS)
+    """The shop's funnel in stage order, with suspect steps and the biggest leak marked.
+
+    Its `select_item` is known to be under-tracked, and is passed over in the search for the leak.
+    """
+    report = _analyse(spark, data_dir, SHOP, "events", unreliable_steps=("select_item",))
+    return report.read("events.funnel").select(*_FUNNEL_COLUMNS)
 
 
 def event_funnel_report_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same analysis on the flat table, whose steps it puts in stage and not frequency order."""
     funnel = _analyse(spark, data_dir, FLAT, "events").read("events.funnel")
-    return funnel.drop(*_FUNNEL_DETAILS)
+    return funnel.select(*_FUNNEL_COLUMNS)
+
+
+def under_tracked_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each storefront's under-tracked steps, found without a hint, and its biggest real leak."""
+    return Datasets(spark, data_dir).each(
+        STOREFRONTS,
+        lambda name: _analyse(spark, data_dir, name, "steps", skip_gate=True).read("steps.funnel"),
+    )
+
+
+def discovered_param_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly coverage of every parameter that an export's events carry, with losses marked."""
+    return Datasets(spark, data_dir).each(
+        ALL_EXPORTS,
+        lambda name: _analyse(spark, data_dir, name, "params", skip_gate=True).read("params.weekly"),
+    )
+
+
+def quirk_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each export for the quirks that mislead; returns how far each of them reaches."""
+    reach = Datasets(spark, data_dir).each(
+        ALL_EXPORTS, lambda name: _analyse(spark, data_dir, name, "quirks").read("quirks.reach")
+    )
+    return reach.drop("judged")
+
+
+def user_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subscription product's funnel per user, by source, device and country."""
+    report = _analyse(spark, data_dir, PRODUCT, "users", dimensions=USER_DIMENSIONS)
+    return union_all(report.read(f"users.{name}") for name in (ALL, *USER_DIMENSIONS))
 
 
 def segmentation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +164,9 @@ def run_scan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _analyse(spark: SparkSession, data_dir: str, name: str, *parts: str) -> Snapshot:
+def _analyse(spark: SparkSession, data_dir: str, name: str, *parts: str, **options) -> Snapshot:
     data, output = Datasets(spark, data_dir), new_folder(spark, "report")
-    settings = replace(SHOP_SETTINGS if name == SHOP else SiteSettings(), parts=parts)
+    settings = replace(SHOP_SETTINGS if name == SHOP else SiteSettings(), parts=parts, **options)
     return site_report(spark, data.path(name), None, None, output, settings, data.vocabulary())
 
 

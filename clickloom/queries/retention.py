@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from clickloom.dates import DateWindow
 from clickloom.operators import lifecycle, retention
 from clickloom.operators.identity import as_people, stitch_identities
-from clickloom.operators.rollups import user_table
+from clickloom.operators.rollups import condensed, user_table
 from clickloom.queries.datasets import EXPORTS, PRODUCT, Datasets
 from clickloom.relational import stack
+from clickloom.runtime import materialize
 
 
 def assign_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,9 @@ def retention_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_by_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscription product's weekly retention, counting cookies, users and stitched people."""
-    events = Datasets(spark, data_dir).events(PRODUCT)
+    identities = ["event_date", "login_id", "cookie_id", "user_key"]
+    events = condensed(Datasets(spark, data_dir).events(PRODUCT), identities)
+    events = materialize(events.select(*identities, "first_touch_micros"))
     span = DateWindow.spanning(events)
     views = {
         "cookie": events.withColumn("user_key", F.col("cookie_id")),

@@ -1,5 +1,5 @@
 -- Views that the statements in this folder share. They are put in front of each statement.
-WITH export_rows AS NOT MATERIALIZED (
+WITH all_export_rows AS NOT MATERIALIZED (
     SELECT
         dataset,
         strptime(event_date, '%Y%m%d')::DATE AS day,
@@ -30,8 +30,11 @@ WITH export_rows AS NOT MATERIALIZED (
         SELECT 'shop_export' AS dataset, * FROM shop_export
         UNION ALL
         SELECT 'saas_export', * FROM saas_export
+        UNION ALL
+        SELECT 'outlet_export', * FROM outlet_export
     )
 ),
+export_rows AS NOT MATERIALIZED (FROM all_export_rows WHERE dataset <> 'outlet_export'),
 shop AS NOT MATERIALIZED (FROM export_rows WHERE dataset = 'shop_export'),
 saas AS NOT MATERIALIZED (FROM export_rows WHERE dataset = 'saas_export'),
 spans AS (

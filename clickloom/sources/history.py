@@ -23,11 +23,18 @@ def logged_metrics(run_log: DataFrame) -> DataFrame:
 
 
 class MetricHistory:
-    """An append-only table of `run_id`, `dataset`, `run_date`, `metric` and `value`."""
+    """An append-only table of `run_id`, `dataset`, `run_date`, `metric` and `value`.
+
+    Runs may describe their metrics in further columns, as long as all use the same ones.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self._table = IncrementalTable(spark, root)
 
+    @property
+    def exists(self) -> bool:
+        return self._table.exists
+
     def read(self) -> DataFrame:
         return self._table.read()
 
@@ -44,7 +51,6 @@ class MetricHistory:
                 F.lit(run_id).cast("bigint").alias("run_id"),
                 F.lit(dataset).alias("dataset"),
                 F.lit(run_date).alias("run_date"),
-                "metric",
-                "value",
+                "*",
             )
         )

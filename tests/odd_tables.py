@@ -27,6 +27,7 @@ def _schema(**columns: str) -> T.StructType:
 SCHEMAS = {
     "shop_export": EXPORT_SCHEMA,
     "saas_export": EXPORT_SCHEMA,
+    "outlet_export": EXPORT_SCHEMA,
     "flat_events": FLAT_SCHEMA,
     "export_lines": LINES_SCHEMA,
     "run_log": _schema(run_id="long", dataset="string", run_date="timestamp", baseline="string"),
@@ -76,6 +77,7 @@ def write_odd_tables(folder: Path, seed: int) -> Path:
         "run_log": [_logged_run(random, run_id) for run_id in random.sample(range(900), 80)],
         "events": [_json_event(random) for _ in range(150)],
         "scan_requests": [_request(random, request_id) for request_id in range(40)],
+        "outlet_export": export_rows(random, SHOP_EVENTS, sessions=100),
     }
     return _write(folder, tables)
 

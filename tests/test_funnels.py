@@ -12,7 +12,8 @@ from clickloom.operators.rollups import event_counts, session_table
 from clickloom.queries import expected_sql
 from clickloom.queries.funnels import segment_funnel_discovered
 from clickloom.sources.layouts import canonical_events
-from tests.building import events_of, flat_table, hit, table, visit
+from clickloom.sources.schemas import FLAT_SCHEMA
+from tests.building import events_of, flat_table, hit, table, visit, write_rows
 from tests.comparing import assert_rows, assert_same, duckdb_over
 
 STEPS = ["product", "cart", "purchase"]
@@ -129,9 +130,14 @@ def test_discovered_steps_become_columns_with_the_rates_of_the_long_report(spark
         assert_rows(long, expected.fetchall())
 
 
-def test_too_many_steps_for_columns_are_refused_and_not_cut_short(events):
-    with pytest.raises(ValueError, match="step_funnel"):
-        discovery.step_names(discovery.discover_steps(event_counts(events)), at_most=2)
+def test_any_number_of_discovered_steps_gives_a_funnel(spark, tmp_path):
+    when = datetime(2026, 6, 1)
+    rows = [{"created_at": when, "event_type": f"e{n}", "session_id": str(n % 4)} for n in range(600)]
+    write_rows(tmp_path / "flat_events.parquet", rows, FLAT_SCHEMA)
+    assert_rows(
+        segment_funnel_discovered(spark, str(tmp_path)),
+        [(dimension, None, 4, *[0.25] * 600) for dimension in ("browser", "traffic_source")],
+    )
 
 
 def test_suspect_steps_and_the_biggest_leak(spark):
@@ -141,7 +147,7 @@ def test_suspect_steps_and_the_biggest_leak(spark):
         funnel.dropna(subset="flag").select("event_name", "flag"),
         [("cart", "out_of_sequence"), ("pay", "page_load")],
     )
-    for skip, leak in [([], ("select", 0.048)), (["select"], ("cart", 0.08))]:
+    for skip, leak in [([], ("cart", 0.08)), (["pay"], ("select", 0.048))]:
         marked = funnels.mark_biggest_leak(funnel, skip).where("biggest_leak")
         assert_rows(marked.select("event_name", "pass_through"), [leak])
 

@@ -8,9 +8,9 @@ import pytest
 
 from clickloom.dates import DateWindow
 from clickloom.plans import funnel_report as funnel_job
-from clickloom.plans.funnel_report import funnel_report
+from clickloom.plans.funnel_report import funnel_report, history_trend
 from clickloom.plans.scan_requests import run_scan_requests
-from clickloom.plans.site import PARTS, SiteSettings
+from clickloom.plans.site import ON_REQUEST, PARTS, SiteSettings
 from clickloom.plans.site_report import site_report
 from clickloom.sources.history import MetricHistory
 from clickloom.sources.layouts import normalize_events
@@ -18,6 +18,7 @@ from clickloom.sources.schemas import SchemaError
 from clickloom.sources.snapshots import SnapshotStore
 from tests.building import files_under, on, table, visit, write_rows
 from tests.comparing import assert_rows, assert_same
+from tests.watching import counting_rows
 
 FUNNEL = ["session_start", "view_item", "add_to_cart", "begin_checkout", "purchase"]
 
@@ -63,7 +64,7 @@ def test_both_layouts_give_the_same_report_and_every_run_is_kept(spark, shop, fl
     assert files.items() <= files_under(tmp_path).items()
     history = MetricHistory(spark, str(tmp_path / "history")).read()
     assert_rows(
-        history.where("metric = 'purchase_rate'").select("dataset", "value"),
+        history.where("metric = 'rate' AND to_step = 'purchase'").select("dataset", "value"),
         [(shop, 0.125), (flat_shop, 0.125)],
     )
 
@@ -93,7 +94,8 @@ def test_a_failed_section_is_recorded_and_made_up_for_on_resuming(spark, shop, t
 
 def test_the_full_audit_writes_every_analysis_after_the_gate(audit):
     assert audit.failures == {}
-    assert {section.partition(".")[0] for section in audit.sections} == {"gate", *PARTS}
+    parts = {section.partition(".")[0] for section in audit.sections}
+    assert parts == {"gate", *PARTS} - set(ON_REQUEST)
     records = sorted(Path(audit.folder.path, "_sections").glob("*.json"), key=os.path.getmtime)
     assert {p.stem for p in records[:3]} == {"gate.columns", "gate.property_type", "gate.verdicts"}
     assert audit.read("gate.property_type").first().property_type == "ecommerce"
@@ -107,8 +109,8 @@ def test_priorities_put_broken_tracking_before_business_findings(audit):
     found = [(f.concern, f.analysis, f.action, f.subject) for f in findings]
     planted = [
         ("distorts_all_figures", "audit", "FIX", "single_event_sessions"),
-        ("breaks_the_funnel", "events", "FIX", "begin_checkout"),
-        ("breaks_the_funnel", "trend", "FIX", "add_to_cart.currency"),
+        ("breaks_the_funnel", "trend, audit", "FIX", "add_to_cart"),
+        ("breaks_the_funnel", "events", "CHECK", "begin_checkout"),
         ("leaves_a_blind_spot", "audit", "ADD", "view_cart"),
         ("loses_customers", "retention", "INVESTIGATE", "new users"),
         ("loses_customers", "events", "INVESTIGATE", "add_to_cart"),
@@ -177,9 +179,71 @@ def test_a_flat_table_gets_the_analyses_that_fit_it(spark, flat_shop, tmp_path):
     assert report.failures == {}
     assert report.read("segments.browser").first().purchase_rate == 0.125
     assert report.read("retention.cohorts").where("day_0 = 1").count() == 21
+    assert report.read("retention.cohorts").where("day_20 = 0").count() == 1
     assert report.read("events.recommendations").where("event_name = 'start_trial'").count() == 1
 
 
+@pytest.mark.parametrize(
+    ("parts", "scans"),
+    [((), 6), (("audit",), 4), (("events",), 4), (("retention",), 4), (("kpis",), 4), (("users",), 4)],
+)
+def test_a_report_reads_the_events_only_a_few_times(spark, shop, tmp_path, parts, scans):
+    export = spark.read.parquet(shop)
+    counted, rows_read = counting_rows(export)
+    with patch("clickloom.plans.site_report.scan_events", return_value=counted):
+        report = site_report(spark, shop, None, None, str(tmp_path), SiteSettings(parts=parts))
+    assert report.failures == {}
+    assert rows_read.value == scans * export.count()
+
+
+def test_absent_columns_are_blamed_on_the_schema_and_not_judged(spark, shop, tmp_path):
+    spark.read.parquet(shop).drop("items", "ecommerce").write.parquet(str(tmp_path / "narrow"))
+    settings = SiteSettings(parts=("audit", "quirks"))
+    report = site_report(spark, str(tmp_path / "narrow"), None, None, str(tmp_path / "out"), settings)
+    assert report.failures == {}
+    assert_rows(
+        report.read("audit.fix_list").where("route != 'app_code'").select("param_key", "route"),
+        [("items", "schema"), ("user_id", "schema")],
+    )
+    assert report.read("audit.param_coverage").where("param_key = 'items'").isEmpty()
+    assert_rows(
+        report.read("quirks.reach").where("NOT judged").drop("judged"),
+        [("placeholder_ids", None, None), ("inflated_items", None, None)],
+    )
+
+
+def test_an_unreadable_input_leaves_the_latest_report_alone(spark, shop, tmp_path):
+    export, output, content = tmp_path / "export", str(tmp_path / "out"), Path(shop).read_bytes()
+    export.mkdir()
+    (export / "a.parquet").write_bytes(content)
+    settings = SiteSettings(parts=("params",))
+    good = site_report(spark, str(export), None, None, output, settings)
+    # This file is cut off on purpose.
+    (export / "b.parquet").write_bytes(content[: len(content) // 2])
+    with pytest.raises(Exception, match="b.parquet"):
+        site_report(spark, str(export), None, None, output, settings)
+    assert SnapshotStore(spark, output).latest().run_id == good.run_id
+
+
+def test_the_history_gives_a_trend_in_which_a_rerun_replaces_its_window(spark, tmp_path):
+    weeks = {0: [["cart", "purchase"], ["cart"]], 7: [["home"]], 14: [["cart"] * 2 + ["purchase"]]}
+    sessions = [(names, "c", n, day) for day in weeks for n, names in enumerate(weeks[day])]
+    rows = [row for session in sessions for row in visit(*session)]
+    export, output = write_rows(tmp_path / "export.parquet", rows), str(tmp_path / "out")
+    for day in (14, 0, 7, 14):
+        funnel_report(spark, export, on(day), on(day + 6), output)
+    trend = history_trend(spark, output).where(f"window_start = '{on(14)}'")
+    assert_rows(
+        trend.select("metric", "from_step", "to_step", "value", "previous_value", "change"),
+        [
+            ("sessions", None, None, 1.0, 1.0, 0.0),
+            ("rate", None, "cart", 1.0, 1.0, 0.0),
+            ("rate", None, "purchase", 1.0, 0.5, 0.5),
+            ("ratio", "cart", "purchase", 1.0, 0.5, 0.5),
+        ],
+    )
+
+
 def test_settings_are_checked():
     with pytest.raises(ValueError, match="dimensions"):
         SiteSettings(dimensions=("shoe size",))
