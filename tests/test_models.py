@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from clickloom.models import conversion, propensity, trials
+from clickloom.queries import behaviour
 from tests.building import events_of, hit, on, table
 from tests.comparing import assert_rows, assert_same
 
@@ -17,6 +18,14 @@ def pairwise_auc(scored, label):
     return mean((a > b) + (a == b) / 2 for a in hits for b in misses)
 
 
+def test_both_models_meet_their_bars_on_the_largest_sample(spark, data_root):
+    sessions = behaviour.purchase_propensity(spark, str(data_root / "sf0.1")).collect()
+    assert pairwise_auc(sessions, "purchased") >= 0.65
+    assert mean(row.score - row.purchased for row in sessions) == pytest.approx(0, abs=0.03)
+    users = behaviour.trial_conversion_model(spark, str(data_root / "sf0.1")).collect()
+    assert pairwise_auc(users, "converted") >= 0.6
+
+
 def test_purchase_propensity(spark, tmp_path):
     random, rows = Random(1), [hit("purchase", cookie=None), hit("purchase", second=None, day=20)]
     chances = {"mail": 0.6, "ads": 0.2, None: 0.05}
