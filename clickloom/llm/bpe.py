@@ -10,11 +10,9 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
-from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -23,7 +21,7 @@ from tokenizers import Tokenizer
 
 from clickloom.llm.batches import Memo, Work, as_struct, batched
 from clickloom.llm.bpe_merges import Merges
-from clickloom.llm.vocabularies import Vocabulary, id_lists
+from clickloom.llm.vocabularies import TOKEN_ID, Vocabulary, id_lists, packed_ids
 
 # The characters with Unicode's White_Space property.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -115,6 +113,7 @@ class _Encoder:
         self._split = splitter.pre_tokenizer.pre_tokenize_str
         longest_first = sorted(file.special, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._special_ids = {text: TOKEN_ID.type(n).tobytes() for text, n in file.special.items()}
         self._packed_ids = Memo(self._encode_chunks)
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -131,22 +130,22 @@ class _Encoder:
             chunks += [special, *_CHUNK.findall(following)]
         return chunks
 
-    def _encode_chunks(self, chunks: list[str]) -> Iterator[bytes]:
-        split = [[word for word, _ in self._split(self._normalize(chunk))] for chunk in chunks]
-        packed = self._encode_words(list(set(chain.from_iterable(split))))
-        for chunk, words in zip(chunks, split):
-            if chunk in self._file.special:
-                yield array("I", [self._file.special[chunk]]).tobytes()
-            else:
-                yield b"".join([packed[word] for word in words])
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        words, ends = [], [0]
+        for chunk in chunks:
+            words += [word for word, _ in self._split(self._normalize(chunk))]
+            ends.append(len(words))
+        codes, distinct = pd.factorize(np.array(words, object))
+        packed = _join(self._encode_words(distinct).take(codes), np.array(ends), b"")
+        return list(map(self._special_ids.get, chunks, packed.to_numpy(zero_copy_only=False)))
 
-    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+    def _encode_words(self, words: np.ndarray) -> pa.Array:
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         points = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
         is_last = np.zeros(len(points), np.int8)
         is_last[np.cumsum(lengths) - 1] = 1
-        encoded = self._file.merges.encode(self._file.symbols[is_last, points], lengths)
-        return {word: array("I", ids).tobytes() for word, ids in zip(words, encoded)}
+        ids, owners = self._file.merges.encode(self._file.symbols[is_last, points], lengths)
+        return packed_ids(ids, np.bincount(owners, minlength=len(words)))
 
 
 def _join(parts: pa.Array, offsets: np.ndarray, separator: bytes) -> pa.Array:

@@ -18,6 +18,11 @@ import pandas as pd
 _ID_BITS = 32
 _NEVER = np.iinfo(np.int32).max
 
+SHORT_WORD = 64
+
+# Token ids, and the number of the word that each belongs to.
+Tokens = tuple[np.ndarray, np.ndarray]
+
 
 class Merges:
     """The merges of a vocabulary in order, each as the ids of its left, right and merged token."""
@@ -36,22 +41,20 @@ class Merges:
         occurs = self.stay_apart(left, right, ranks)
         self._build_trie(self._table[occurs].tolist(), n_ids)
 
-    def encode(self, symbols: np.ndarray, lengths: np.ndarray) -> list[list[int]]:
-        """The token ids of each word, for words of these lengths whose symbols lie end to end."""
-        ends = np.cumsum(lengths)
+    def encode(self, symbols: np.ndarray, lengths: np.ndarray) -> Tokens:
+        """The tokens of words of these lengths, whose symbols lie end to end."""
         tokens, owners = self.propose(symbols, lengths)
         inner = np.flatnonzero(owners[:-1] == owners[1:])
         holds = self.stay_apart(tokens[inner], tokens[inner + 1], np.full(len(inner), _NEVER))
+        fails = np.zeros(len(lengths), bool)
+        fails[owners[inner[~holds]]] = True
 
-        bounds = np.searchsorted(owners, np.arange(len(lengths) + 1)).tolist()
-        proposed = tokens.tolist()
-        encoded = [proposed[start:end] for start, end in pairwise(bounds)]
-        for word in np.unique(owners[inner[~holds]]).tolist():
-            encoded[word] = self.merge(symbols[ends[word] - lengths[word] : ends[word]].tolist())
-        return encoded
+        merged, of_failed = self.merge(symbols[np.repeat(fails, lengths)], lengths[fails])
+        proven = tokens[~fails[owners]], owners[~fails[owners]]
+        return _in_word_order([proven, (merged, np.flatnonzero(fails)[of_failed])])
 
-    def propose(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens that greedy longest matching gives, and the number of each one's word."""
+    def propose(self, symbols: np.ndarray, lengths: np.ndarray) -> Tokens:
+        """The tokens that greedy longest matching gives."""
         owners = np.repeat(np.arange(len(lengths)), lengths)
         ends = np.cumsum(lengths)
         word_end = ends[owners]
@@ -96,8 +99,31 @@ class Merges:
             until = latest + undo_right
         return apart
 
-    def merge(self, symbols: list[int]) -> list[int]:
-        """Play out the merges of one word, in O(n log n) time for a word of any length."""
+    def merge(self, symbols: np.ndarray, lengths: np.ndarray) -> Tokens:
+        """Play out the merges. All short words take their next one in the same step."""
+        ends, finished = np.cumsum(lengths), [(symbols[:0], lengths[:0])]
+        for word in np.flatnonzero(lengths > SHORT_WORD):
+            merged = self._merge_long(symbols[ends[word] - lengths[word] : ends[word]].tolist())
+            finished.append((np.array(merged), np.full(len(merged), word)))
+
+        owners = np.repeat(np.arange(len(lengths)), lengths)
+        goes_on, tokens = lengths[owners] <= SHORT_WORD, symbols
+        while goes_on.any():
+            tokens, owners = tokens[goes_on], owners[goes_on]
+            ranks = self._pairs.get_indexer(tokens[:-1] << _ID_BITS | tokens[1:])
+            places = np.flatnonzero((ranks >= 0) & (owners[:-1] == owners[1:]))
+            first = np.full(len(lengths), _NEVER << _ID_BITS)
+            np.minimum.at(first, owners[places], ranks[places] << _ID_BITS | places)
+
+            can_merge = first >> _ID_BITS < _NEVER
+            goes_on = can_merge[owners]
+            finished.append((tokens[~goes_on], owners[~goes_on]))
+            rank, at = np.divmod(first[can_merge], 1 << _ID_BITS)
+            tokens[at], goes_on[at + 1] = self._table[rank, 2], False
+        return _in_word_order(finished)
+
+    def _merge_long(self, symbols: list[int]) -> list[int]:
+        """Merge one word through a queue, which takes O(n log n) time rather than O(n²)."""
         rank_of, merges = self._lookups
         tokens = [*symbols, -1]
         before, after = list(range(-1, len(tokens))), list(range(1, len(tokens) + 1))
@@ -137,3 +163,9 @@ class Merges:
         self._edges = pd.Index(list(edges), np.int64)
         self._token_at = np.full(n_ids + len(edges), -1)
         self._token_at[list(token_at)] = list(token_at.values())
+
+
+def _in_word_order(parts: Sequence[Tokens]) -> Tokens:
+    tokens, owners = map(np.concatenate, zip(*parts))
+    order = np.argsort(owners, kind="stable")
+    return tokens[order], owners[order]

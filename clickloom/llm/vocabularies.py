@@ -59,6 +59,13 @@ class Vocabulary:
         raise ValueError(f"{self.file_name} is neither a .model nor a .tiktoken file")
 
 
+def packed_ids(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Binary values that each hold the next so many of the ids, as `TOKEN_ID`s."""
+    offsets = np.append(0, np.cumsum(counts) * TOKEN_ID.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype(TOKEN_ID))]
+    return pa.Array.from_buffers(pa.binary(), len(counts), buffers)
+
+
 def id_lists(packed: pa.Array) -> pa.LargeListArray:
     """Lists of token ids from binary values that hold them as `TOKEN_ID`s."""
     lengths = pc.binary_length(packed).to_numpy() // TOKEN_ID.itemsize

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from clickloom.llm import queries
+from clickloom.llm import bpe_merges, queries
 from clickloom.llm.bpe import decode_documents, encode_documents
 from clickloom.llm.bpe_merges import Merges
 from clickloom.llm.vocabularies import TOKEN_ID, Vocabulary
@@ -65,11 +65,17 @@ def test_exactly_the_wrong_guesses_are_merged_afresh(seed):
     symbols, lengths = np.concatenate(words), np.array([len(word) for word in words])
     expected = [merged_one_by_one(word, random_merges(seed)) for word in words]
     merges = Merges(random_merges(seed), 14)
+
+    def by_word(tokens, owners):
+        return [tokens[owners == number].tolist() for number in range(len(words))]
+
     with patch.object(merges, "merge", wraps=merges.merge) as exact:
-        assert merges.encode(symbols, lengths) == expected
-    tokens, owners = merges.propose(symbols, lengths)
-    wrong = [n for n, ids in enumerate(expected) if tokens[owners == n].tolist() != ids]
-    assert [tuple(call.args[0]) for call in exact.call_args_list] == [words[n] for n in wrong]
+        assert by_word(*merges.encode(symbols, lengths)) == expected
+    guesses = by_word(*merges.propose(symbols, lengths))
+    wrong = [word for word, guess, ids in zip(words, guesses, expected) if guess != ids]
+    assert exact.call_args.args[0].tolist() == [symbol for word in wrong for symbol in word]
+    with patch.object(bpe_merges, "SHORT_WORD", 4):
+        assert by_word(*merges.merge(symbols, lengths)) == expected
 
 
 @pytest.mark.parametrize("path", [WORD_BPE, BYTE_BPE])
