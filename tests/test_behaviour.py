@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from clickloom.operators import identity, sequences, templates
 from clickloom.operators.role_suggestions import suggest_event_roles
+from clickloom.operators.rollups import session_table
+from clickloom.queries.datasets import OUTLET, Datasets
 from tests.building import events_of, hit
 from tests.comparing import assert_rows
 
@@ -88,6 +90,14 @@ def test_a_four_event_robot_is_flagged_and_short_visits_of_people_are_not(spark)
     assert kinds["robot"] >= 0.95 * len(caught)
 
 
+def test_the_robots_of_the_sample_outlet_hold_about_a_quarter_of_its_rows(spark, data_root):
+    events = Datasets(spark, data_root / "sf0.1").events(OUTLET)
+    marked = templates.mark_templated(session_table(events), templates.template_members(events))
+    rows = dict(marked.groupBy("templated").sum("events").collect())
+    assert 0.22 <= rows[True] / events.count() <= 0.28
+    assert sum(rows.values()) == events.where("in_session").count()
+
+
 def test_people_are_chained_through_shared_cookies(spark):
     links = [("cy", "k1"), ("bo", "k1"), ("bo", "k2"), ("al", "k2")]
     links += [("di", None), ("", "al"), (None, "")]
