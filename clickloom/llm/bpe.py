@@ -161,7 +161,9 @@ def _require_supported(spec: dict) -> None:
         or last_step.get("type") != "ByteLevel"
         or last_step["add_prefix_space"]
         or (spec["decoder"] or last_step)["type"] != "ByteLevel"
-        or any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges"))
+        or any(
+            model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")
+        )
         or any(token[name] for token in spec["added_tokens"] for name in token_options)
     ):
         raise ValueError("Only plain byte-level BPE with literal special tokens is supported")

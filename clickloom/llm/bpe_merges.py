@@ -82,7 +82,7 @@ class Merges:
         """Per pair of neighbouring tokens, whether no merge ranked below `until` joins across them.
 
         The merges that made the two are undone, latest first. At each step the two parts that touch
-        must not have a merge that comes before the one just undone. Of equal merges the left is first.
+        must not have a merge that comes before the one just undone. Ties go to the left.
         """
         apart = np.ones(len(left), bool)
         pending = np.arange(len(left))
@@ -127,7 +127,9 @@ class Merges:
         rank_of, merges = self._lookups
         tokens = [*symbols, -1]
         before, after = list(range(-1, len(tokens))), list(range(1, len(tokens) + 1))
-        queue = [(rank_of[pair], at) for at, pair in enumerate(pairwise(symbols)) if pair in rank_of]
+        queue = [
+            (rank_of[pair], at) for at, pair in enumerate(pairwise(symbols)) if pair in rank_of
+        ]
         heapq.heapify(queue)
         while queue:
             rank, at = heapq.heappop(queue)

@@ -101,7 +101,7 @@ def _crowded(blocks: DataFrame) -> DataFrame:
 
 
 def _name_pairs(level: DataFrame) -> DataFrame:
-    """The next level of the texts that still have several names. A last odd name pairs with null."""
+    """The next level of the texts that still have several names. An odd one pairs with null."""
     is_left = F.col("place") % 2 == 0
     halves = [F.ceil(F.col("length") / 2).alias("length"), F.shiftright("place", 1).alias("place")]
     pairs = level.where(F.col("length") > 1).groupBy("key", *halves)

@@ -34,7 +34,7 @@ _QUARTILE_SPAN = 1.349
 def measure_fertility(docs: DataFrame, vocabularies: Sequence[str] = VOCABULARIES) -> DataFrame:
     """Per row: its `key`, `lang`, plain counts, `script`, figures per vocabulary and `base_failed`.
 
-    A text fails the base rules if it is short or mostly repeats itself, as a null or empty one does.
+    A text fails the base rules if it is short or mostly repeats itself; a null one is short.
     """
     measures = text_measures([Vocabulary.read(path) for path in vocabularies])
     rows = docs.select(document_key().alias("key"), "lang", measures.alias("measures"))
@@ -47,8 +47,8 @@ def measure_fertility(docs: DataFrame, vocabularies: Sequence[str] = VOCABULARIE
 def fit_bands(measures: DataFrame, min_texts: int = 30) -> DataFrame:
     """The `band` of each `script` and `lang`, and under a null `lang` that of the whole script.
 
-    Every distinct text that passes the base rules counts once, and a band needs `min_texts` of them.
-    Figures are rounded to three digits, so their quantiles are exact and take bounded memory.
+    Every distinct text that passes the base rules counts once, and a band needs `min_texts` of
+    them. Figures are rounded to three digits, so their quantiles are exact and take bounded memory.
     """
     n_vocabularies = measures.agg(F.max(F.size(FERTILITY[0]))).first()[0] or 1
 
@@ -71,7 +71,7 @@ def fit_bands(measures: DataFrame, min_texts: int = 30) -> DataFrame:
 
 
 def apply_bands(measures: DataFrame, bands: DataFrame, max_deviations: float = 6.0) -> DataFrame:
-    """Add each row's largest `deviation` from its band, the `reason` it is rejected for, and `kept`.
+    """Add each row's largest `deviation` from its band, any `reason` to reject it, and `kept`.
 
     A row is held to the band of its language, or of its script if the language is null or has no
     band. Without either it is kept, unless it has no letters at all. A deviation of exactly
@@ -83,7 +83,9 @@ def apply_bands(measures: DataFrame, bands: DataFrame, max_deviations: float = 6
     rows = join_on(join_on(measures, of_language, ["script", "lang"]), of_script, ["script"])
 
     band = F.coalesce("band", "script_band")
-    widening = F.sqrt(F.greatest((1 + F.try_divide(band["usual_words"], "n_words")) / 2, F.lit(1.0)))
+    widening = F.sqrt(
+        F.greatest((1 + F.try_divide(band["usual_words"], "n_words")) / 2, F.lit(1.0))
+    )
     worst = F.greatest(
         *[record(size=_deviation(name, band) / widening, figure=F.lit(name)) for name in FERTILITY]
     )
@@ -92,12 +94,14 @@ def apply_bands(measures: DataFrame, bands: DataFrame, max_deviations: float = 6
         .when(F.isnull("script"), "no_letters")
         .when(worst["size"] > max_deviations, worst["figure"])
     )
-    judged = rows.select(*measures.columns, worst["size"].alias("deviation"), reason.alias("reason"))
+    judged = rows.select(
+        *measures.columns, worst["size"].alias("deviation"), reason.alias("reason")
+    )
     return judged.withColumn("kept", F.isnull("reason"))
 
 
 def judge_fertility(docs: DataFrame, vocabularies: Sequence[str] = VOCABULARIES) -> DataFrame:
-    """The measures and the verdict of each row, under bands fitted to these documents themselves."""
+    """The measures and the verdict of each row, under bands fitted to these very documents."""
     measures = measure_fertility(docs, vocabularies)
     return apply_bands(measures, fit_bands(measures))
 

@@ -73,7 +73,9 @@ def similar_documents(
         return materialize(_classes(members, nodes, stored("links", links)))
 
 
-def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, ngram_words: int = 5) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = 0.8, ngram_words: int = 5
+) -> DataFrame:
     """One unchanged row for each class of `similar_documents`."""
     return kept_once(docs, similar_documents(docs, threshold, ngram_words))
 

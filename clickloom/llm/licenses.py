@@ -71,7 +71,9 @@ def _catalogue(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
             f"A template may have {MAX_TEMPLATE_CHARS} characters, and all {MAX_CATALOGUE_CHARS}"
         )
     rows = [(number, *template) for number, template in enumerate(templates)]
-    catalogue = literal_rows(spark, rows, "template int, license string, family string, text string")
+    catalogue = literal_rows(
+        spark, rows, "template int, license string, family string, text string"
+    )
     catalogue = catalogue.withColumn("words", _words())
     if too_short := catalogue.where(F.size("words") < SHINGLE_WORDS).first():
         raise ValueError(f"The template {too_short.text!r} has under {SHINGLE_WORDS} words")
@@ -103,7 +105,9 @@ def _band_keys(texts: DataFrame, stride: int, banding: Banding) -> DataFrame:
 
     shingles = {f"shingle_{offset}": shingle(offset) for offset in range(WINDOW_SHINGLES)}
     seeds = [
-        record(**{f"seed_{row}": F.xxhash64(F.lit(band), F.lit(row)) for row in range(banding.rows)})
+        record(
+            **{f"seed_{row}": F.xxhash64(F.lit(band), F.lit(row)) for row in range(banding.rows)}
+        )
         for band in range(banding.bands)
     ]
     minima = [

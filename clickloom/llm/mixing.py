@@ -39,7 +39,7 @@ Weights = Mapping[str | None, float]
 
 @dataclass(frozen=True)
 class Mixture:
-    """Per dimension, the named `categories` and the `factors` for them and, last, for all others."""
+    """Per dimension, the named `categories`, and `factors` for them and, last, for the rest."""
 
     categories: dict[str, list[str | None]]
     factors: dict[str, list[float]]
@@ -79,7 +79,7 @@ def fit_mixture(
     temperature: float = 2.0,
     max_epochs: float = 1.0,
 ) -> Mixture:
-    """Calibrate rates that draw `token_share` of all tokens, and no document over `max_epochs` times.
+    """Calibrate rates, of at most `max_epochs`, that draw `token_share` of all tokens.
 
     `targets` gives relative weights per dimension; a category that they leave out is not drawn. A
     dimension without targets is flattened: its shares are raised to the power 1 / `temperature`.
@@ -106,7 +106,9 @@ def fit_mixture(
     for name, code in zip(DIMENSIONS, codes):
         held = np.bincount(code, tokens, len(categories[name]) + 1)
         given = name in targets
-        weights.append(np.array([*targets[name].values(), 0.0]) if given else held ** (1 / temperature))
+        weights.append(
+            np.array([*targets[name].values(), 0.0]) if given else held ** (1 / temperature)
+        )
         supplies.append(held * max_epochs * (weights[-1] > 0))
     budget = min(token_share * total, *(supply.sum() for supply in supplies))
     goals = [_share_out(budget, weight, supply) for weight, supply in zip(weights, supplies)]
@@ -162,7 +164,7 @@ def _category(value: Column, categories: list[str | None]) -> Column:
 
 
 def _share_out(budget: float, weights: np.ndarray, supply: np.ndarray) -> np.ndarray:
-    """Split the budget in proportion to the weights, asking no category for more than its supply."""
+    """Split the budget by the weights, asking no category for more than its supply."""
     exhausted = supply == 0
     while not exhausted.all():
         goals = weights * (budget - supply[exhausted].sum()) / weights[~exhausted].sum()
@@ -188,7 +190,9 @@ def _rake(
             # Factors drift apart without end if the goals contradict each other.
             scaled = factors[dimension] * goal / np.maximum(reached(dimension), 1e-100)
             factors[dimension] = np.clip(scaled, 1e-30, 1e30) * (goal > 0)
-        missed = max(np.abs(reached(dimension) - goal).max() for dimension, goal in enumerate(goals))
+        missed = max(
+            np.abs(reached(dimension) - goal).max() for dimension, goal in enumerate(goals)
+        )
         if (gap := missed / max(goals[0].sum(), 1)) <= TOLERANCE:
             break
     return [factor.tolist() for factor in factors], float(gap)

@@ -1,4 +1,4 @@
-"""Arrays compressed into one binary value, so that a shuffled n-gram costs a few bytes, not a row."""
+"""Arrays compressed into one binary value, so that a shuffled n-gram costs only a few bytes."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""A quality classifier: a document is kept unless a model of trusted text finds it too surprising."""
+"""A quality classifier: documents are kept unless they surprise a model of trusted text."""
 
 from __future__ import annotations
 
@@ -25,9 +25,9 @@ def judge_perplexity(
 
     A model is trained on all documents whose `doc_id` is among the trusted ones, but for those held
     out. A language's threshold is `slack` times the `quantile` of the perplexities of its distinct
-    held-out texts, and a perplexity equal to it is kept. Null is a language like any other. One with
-    fewer than `min_texts` takes the threshold of all languages together, and if even those are too
-    few there is no threshold and all rows are kept. Repeated rows each get the same result.
+    held-out texts, and a perplexity equal to it is kept. Null is a language like any other. One
+    with fewer than `min_texts` takes the threshold of all languages together, and if even those are
+    too few there is no threshold and all rows are kept. Repeated rows each get the same result.
     """
     trusted = broadcast_if_few(trusted_ids.select("doc_id"))
     trains = F.pmod(document_key()["text_hash"], F.lit(HELD_OUT_ONE_IN)) > 0

@@ -1,4 +1,4 @@
-"""Each corpus operator applied to a whole table of a folder, as a function of `(spark, data_dir)`."""
+"""Each corpus operator applied to a whole table, as a function of `(spark, data_dir)`."""
 
 from __future__ import annotations
 
@@ -71,7 +71,9 @@ def fertility_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those with the same text."""
     docs = _documents(spark, data_dir)
-    digests = docs.select(document_key().alias("key"), F.sha2(whole_text(), 256).alias("text_sha256"))
+    digests = docs.select(
+        document_key().alias("key"), F.sha2(whole_text(), 256).alias("text_sha256")
+    )
     groups = exact_duplicates(docs).join(digests.distinct(), "key")
     return groups.select("key.doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
@@ -93,7 +95,7 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def perplexity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's perplexity and verdict, under a model of those labelled good and not toxic."""
+    """Each document's perplexity and verdict. Those labelled good and not toxic are trusted."""
     labels = Datasets(spark, data_dir).table("labels")
     trusted = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
     return judge_perplexity(_documents(spark, data_dir), trusted)

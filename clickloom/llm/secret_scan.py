@@ -28,7 +28,7 @@ class Rule(NamedTuple):
 
 
 class CharacterClass(NamedTuple):
-    """A run of the alphabet is a secret if some `window` of it has `min_entropy` bits a character."""
+    """A run of the alphabet is a secret if some `window` of it has `min_entropy`, in bits."""
 
     kind: str
     alphabet: str
@@ -51,7 +51,7 @@ RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 
-# From the narrowest to the widest. About 97% of random windows reach their class's entropy.
+# From the narrowest to the widest. About 98% of random windows reach their class's entropy.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 24, 3.1),
     CharacterClass("entropy_upper", string.ascii_uppercase + string.digits, 20, 3.45),

@@ -90,7 +90,9 @@ class TokenRollup:
             return False
         n_docs, n_tokens = F.col("n_docs"), F.col("n_tokens")
         groups = self.totals().unionByName(changes).groupBy(*GROUP)
-        totals = materialize(groups.agg(*[F.sum(name).alias(name) for name in ("n_docs", "n_tokens")]))
+        totals = materialize(
+            groups.agg(*[F.sum(name).alias(name) for name in ("n_docs", "n_tokens")])
+        )
         overdrawn = (n_docs < 0) | (n_tokens < 0) | ((n_docs == 0) & (n_tokens > 0))
         if impossible := totals.where(overdrawn).first():
             raise ValueError(f"Batch {batch_id} removes what was never added: {impossible}")

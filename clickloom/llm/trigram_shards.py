@@ -28,7 +28,7 @@ TRIGRAM_LIFTS, BIGRAM_LIFTS, PAIR_BACKOFFS, REQUESTS = range(4)
 PACKETS = "shard int, lane int, kind int, size bigint, packet binary"
 SUMS = "id bigint, text_hash bigint, surprise bigint, n_predicted bigint"
 
-# Surprise, the negative log probability, is summed in whole units, so no order of adding changes it.
+# Surprise, the negative log probability, is summed in whole units, which any order adds up alike.
 UNITS_PER_NAT = 1 << 20
 
 _ENTRIES_AT_ONCE = 1_000_000
@@ -38,7 +38,7 @@ Batches = Iterator[pa.RecordBatch]
 
 @dataclass(frozen=True)
 class WordWeights:
-    """By word id: its unigram probability, its backoff as a context, and how many words share it."""
+    """By word id: its unigram probability, its backoff, and how many words share it."""
 
     probability: np.ndarray
     backoff: np.ndarray
@@ -71,7 +71,7 @@ def model_packets(batches: Batches, kind: int, n_shards: int) -> Batches:
 
 
 def request_packets(batches: Batches, lexicon: pd.Index, lanes: np.ndarray) -> Batches:
-    """Packets of the documents' trigrams. Within a shard, a document keeps to one of its `lanes`."""
+    """Packets of the documents' trigrams. A document keeps to one of each shard's `lanes`."""
     for batch in _sliced(batches):
         ids, text_hashes = batch["id"].to_numpy(), batch["text_hash"].to_numpy()
         grams, owners = _trigrams(batch["text"], lexicon)
@@ -146,7 +146,9 @@ def _trigrams(texts: pa.Array, lexicon: pd.Index) -> tuple[np.ndarray, np.ndarra
     return grams[starts[owners] + places_within(words.counts + 1)], owners
 
 
-def _entry_packets(kind: int, grams: np.ndarray, values: np.ndarray, n_shards: int) -> pa.RecordBatch:
+def _entry_packets(
+    kind: int, grams: np.ndarray, values: np.ndarray, n_shards: int
+) -> pa.RecordBatch:
     grams, firsts = np.unique(grams, return_index=True)
     values, shards = values[firsts].astype(np.float32), _shard(grams, n_shards)
     order = np.argsort(shards, kind="stable")

@@ -157,7 +157,8 @@ def _grow(shapes: DataFrame, level: int, min_support: int) -> DataFrame:
     apart = apart.select(*node, "segment", segment.alias("literal"))
     step = F.when(segment.isNotNull(), F.coalesce("literal", F.lit("*")))
     grown = join_on(shapes, apart, [*node, "segment"])
-    return grown.withColumn("template", F.concat_ws("/", "template", step)).drop("segment", "literal")
+    grown = grown.withColumn("template", F.concat_ws("/", "template", step))
+    return grown.drop("segment", "literal")
 
 
 def _g_statistic(n_bad: Column, n_labelled: Column, usual: Column) -> Column:

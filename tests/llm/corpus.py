@@ -38,7 +38,9 @@ CLASHING = ("key", "row", "kept", "name", "node", "n_rows", "profile", "rate", "
 
 def prose(seed: int, n_words: int = 120, lang: str = "en") -> str:
     """Words of a pseudo-language, with Zipf frequencies."""
-    words = ["".join(parts) for size in (1, 2, 3) for parts in product(SYLLABLES[lang], repeat=size)]
+    words = [
+        "".join(parts) for size in (1, 2, 3) for parts in product(SYLLABLES[lang], repeat=size)
+    ]
     weights = list(accumulate(1 / rank for rank in range(3, len(words) + 3)))
     return " ".join(random.Random(seed).choices(words, cum_weights=weights, k=n_words))
 

@@ -27,7 +27,9 @@ def hard_texts():
     spaces = [chr(point) for point in range(0x3001) if chr(point).isspace()]
     pieces = [*spaces, " ", " ", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "'s"]
     pieces += ["'LL", "aa", "a", "the", "ing", "!", "...", "12", "Σ", "İ", "ß", "日本", "🙂", "\x00"]
-    pieces += ["\N{COMBINING ACUTE ACCENT}", "\N{ZERO WIDTH SPACE}", "\N{MONGOLIAN VOWEL SEPARATOR}"]
+    pieces += [
+        "\N{COMBINING ACUTE ACCENT}", "\N{ZERO WIDTH SPACE}", "\N{MONGOLIAN VOWEL SEPARATOR}"
+    ]
     anything = [chr(p) for p in range(0, sys.maxunicode, 97) if not 0xD800 <= p <= 0xDFFF]
     return [
         *ODD_TEXTS,
@@ -102,7 +104,9 @@ def test_any_ids_decode_as_in_the_library(spark, path):
 
 
 def test_odd_rows(spark):
-    docs = with_clashing_columns(documents(spark, [(None, "a b", None, None), (1, None), (1, None)]))
+    docs = with_clashing_columns(
+        documents(spark, [(None, "a b", None, None), (1, None), (1, None)])
+    )
     result = encode_documents(docs.selectExpr("*", "1 AS token_ids").coalesce(1), WORD_BPE)
     assert result.columns == [*docs.columns, "token_ids"]
     assert sorted(len(row.token_ids) for row in result.collect()) == [0, 0, 8]

@@ -27,7 +27,9 @@ def assert_groups_by_text(spark, rows, block_bytes):
 def tangled_rows():
     """Short texts over few characters, so that blocks, pairs and whole texts all repeat."""
     chance = random.Random(1)
-    texts = ["".join(chance.choices("aé\x00", [6, 1, 1], k=chance.randrange(9))) for _ in range(900)]
+    texts = [
+        "".join(chance.choices("aé\x00", [6, 1, 1], k=chance.randrange(9))) for _ in range(900)
+    ]
     rows = list(enumerate([*texts, None]))
     return rows + rows[::7]
 
@@ -49,7 +51,9 @@ def test_identities_stay_apart_when_every_hash_collides(spark):
 
 def test_a_large_group_of_copies_is_spread_over_lanes(spark):
     rows = [(number, "copy" if number % 3 else f"text {number}") for number in range(3000)]
-    blocks = exact_dedup._blocks(documents(spark, rows), 2048).withColumn("bucket", F.hash("content"))
+    blocks = exact_dedup._blocks(documents(spark, rows), 2048).withColumn(
+        "bucket", F.hash("content")
+    )
     assert [row.lanes for row in exact_dedup._crowded(blocks).collect()] == [8]
     assert_groups_by_text(spark, rows, block_bytes=2048)
 

@@ -9,7 +9,14 @@ import pytest
 from clickloom.llm import fertility, queries
 from clickloom.llm.text_measures import COUNTS, ENTROPY_WINDOW
 from clickloom.llm.vocabularies import Vocabulary
-from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    sample_texts,
+    with_clashing_columns,
+    words_of,
+)
 
 
 def plain_counts(text):
@@ -17,7 +24,9 @@ def plain_counts(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     runs = list(zip(words, words[1:], words[2:]))
     seen = Counter(runs)
-    repeated = {start + step for start, run in enumerate(runs) if seen[run] > 1 for step in range(3)}
+    repeated = {
+        start + step for start, run in enumerate(runs) if seen[run] > 1 for step in range(3)
+    }
     n_symbols = sum(char in "#*$%&|<>" for char in text or "")
     return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -69,9 +78,13 @@ def test_each_language_has_its_own_band_and_the_script_stands_in(spark):
         106: (" ".join(f"λόγος{n}" for n in range(60)), "el", True),
     }
     rows = clean_rows() + [(number, text, lang) for number, (text, lang, _) in cases.items()]
-    verdicts = {r.key.doc_id: r for r in fertility.judge_fertility(documents(spark, rows)).collect()}
+    verdicts = {
+        r.key.doc_id: r for r in fertility.judge_fertility(documents(spark, rows)).collect()
+    }
     assert all(verdicts[number].kept for number, _, _ in clean_rows())
-    assert {number: verdicts[number].kept for number in cases} == {n: c[2] for n, c in cases.items()}
+    assert {number: verdicts[number].kept for number in cases} == {
+        n: c[2] for n, c in cases.items()
+    }
     assert verdicts[102].reason == "no_letters"
 
 
@@ -91,7 +104,9 @@ def test_odd_rows(spark):
 
 def test_the_bands_separate_the_labelled_sample_documents(spark, data_root):
     folder = data_root / "sf0.01"
-    labels = {r["doc_id"]: r["quality"] for r in pq.read_table(folder / "labels.parquet").to_pylist()}
+    labels = {
+        r["doc_id"]: r["quality"] for r in pq.read_table(folder / "labels.parquet").to_pylist()
+    }
     rows = queries.fertility_rules(spark, str(folder)).where("NOT base_failed").collect()
     kept = {q: mean(row.kept for row in rows if labels.get(row.doc_id) == q) for q in (0, 1)}
     assert kept[1] >= 0.99 and kept[0] <= 0.1

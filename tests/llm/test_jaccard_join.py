@@ -9,7 +9,14 @@ from clickloom.llm.banding import Banding
 from clickloom.llm.jaccard_join import drop_near_duplicates, similar_documents
 from clickloom.llm.ngram_sets import sketch
 from tests.comparing import assert_rows
-from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    sample_texts,
+    with_clashing_columns,
+    words_of,
+)
 
 COLUMNS = ("key.doc_id", "class_id", "n_links", "class_size", "kept")
 
@@ -74,7 +81,9 @@ def test_odd_rows(spark):
     rows += [(5, f"{other} end"), (6, "twice"), (6, "twice"), (6, "same id"), (None, "no id")]
     kept = [rows[place] for place in (1, 3, 5, 6, 8, 9)]
     docs, expected = (with_clashing_columns(documents(spark, r)) for r in (rows, kept))
-    assert sorted(drop_near_duplicates(docs).collect(), key=str) == sorted(expected.collect(), key=str)
+    assert sorted(drop_near_duplicates(docs).collect(), key=str) == sorted(
+        expected.collect(), key=str
+    )
     assert drop_near_duplicates(docs.limit(0)).collect() == []
 
 

@@ -32,7 +32,9 @@ def containment(template, text):
 
 
 def test_every_template_is_found_at_every_offset_and_at_either_end(spark):
-    cases = [(t, before, after) for t in DEFAULT_TEMPLATES for before in range(4) for after in (0, 9)]
+    cases = [
+        (t, before, after) for t in DEFAULT_TEMPLATES for before in range(4) for after in (0, 9)
+    ]
     rows = [
         (number, f"{prose(number, before)} {template.text} {prose(number, after)}")
         for number, (template, before, after) in enumerate(cases)
@@ -63,7 +65,8 @@ def test_parts_of_a_notice_that_lie_far_apart_are_no_match(spark):
 
 
 def test_a_family_reports_its_best_licenses_and_all_that_tie(spark):
-    notice = "GNU General Public License as published by the Free Software Foundation; either version"
+    notice = "GNU General Public License as published by the Free Software Foundation"
+    notice += "; either version"
     rows = [(1, f"{notice} 2"), (2, f"{notice} 2 or {notice} 3. All rights reserved")]
     assert found(documents(spark, rows)) == {
         1: {"GPL-2.0": 1.0},
@@ -75,7 +78,9 @@ def test_odd_rows(spark):
     long = f"{prose(1, 100_000)} all RIGHTS\nreserved"
     rows = [*enumerate(ODD_TEXTS), (None, long), (50, "CC BY 4.0"), (50, "CC BY 4.0"), (50, "none")]
     docs = with_clashing_columns(documents(spark, rows))
-    result = [(row.doc_id, [m.license for m in row.licenses]) for row in scan_licenses(docs).collect()]
+    result = [
+        (row.doc_id, [m.license for m in row.licenses]) for row in scan_licenses(docs).collect()
+    ]
     expected = [(number, []) for number in (*range(len(ODD_TEXTS)), 50)]
     expected += [(None, ["All-Rights-Reserved"]), (50, ["CC-BY-4.0"]), (50, ["CC-BY-4.0"])]
     assert sorted(result, key=str) == sorted(expected, key=str)
@@ -110,7 +115,9 @@ def test_the_query_finds_the_notices_of_the_sample_documents(spark, data_root):
     }
     result = queries.license_scan(spark, str(data_root / "sf0.01"))
     assert {row.doc_id: row.licenses for row in result.collect()} == {
-        number: ",".join(name for name, notice in notices.items() if notice in " ".join(text.split()))
+        number: ",".join(
+            name for name, notice in notices.items() if notice in " ".join(text.split())
+        )
         for number, text in sample_texts(data_root, "sf0.01").items()
     }
     assert_runs_no_python(result)

@@ -4,7 +4,14 @@ from collections import Counter
 import pytest
 
 from clickloom.llm import mixing, queries
-from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    sample_texts,
+    with_clashing_columns,
+    words_of,
+)
 
 TARGETS = {
     "source": {"web": 2, "books": 1, None: 1},
@@ -15,7 +22,7 @@ TARGETS = {
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    """Sources, languages and topics that depend on each other, so no one factor can meet a target."""
+    """Sources, languages and topics that depend on each other, so that their factors do too."""
     chance, rows = random.Random(1), []
     for number in range(20_000):
         source = chance.choices(["web", "books", None, "spam"], [12, 4, 3, 1])[0]

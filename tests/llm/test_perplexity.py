@@ -58,7 +58,9 @@ class TextbookModel:
 
 @pytest.fixture(scope="module")
 def training():
-    return [prose(seed, 200) for seed in range(60)] + [f"{prose(seed, 30)} end" for seed in range(9)]
+    return [prose(seed, 200) for seed in range(60)] + [
+        f"{prose(seed, 30)} end" for seed in range(9)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -77,10 +79,14 @@ def test_the_textbook_model_is_a_distribution(training):
 
 @pytest.mark.parametrize(("passes", "lane_trigrams"), [(2, 8_000_000), (1, 40)])
 def test_sharded_scores_equal_the_textbook(spark, training, model_path, passes, lane_trigrams):
-    texts = [*training[:3], *(prose(seed) for seed in range(100, 110)), prose(1, 50, "ru"), *ODD_TEXTS]
+    texts = [
+        *training[:3], *(prose(seed) for seed in range(100, 110)), prose(1, 50, "ru"), *ODD_TEXTS
+    ]
     rows = [*enumerate(texts), (0, texts[0]), (None, texts[0])]
     with patch.multiple(kneser_ney, LANE_TRIGRAMS=lane_trigrams, LOAD_SAMPLE_SHARE=1.0):
-        scores = TrigramModel.load(spark, model_path).perplexities(documents(spark, rows), (), passes)
+        scores = TrigramModel.load(spark, model_path).perplexities(
+            documents(spark, rows), (), passes
+        )
     textbook = TextbookModel(training)
     assert scores.count() == len(rows)
     for key, perplexity in scores.collect():

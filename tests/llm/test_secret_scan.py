@@ -23,8 +23,10 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 
-ASSIGNMENT = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PLAIN_RULES = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+ASSIGNMENT = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
+PLAIN_RULES = [
+    ("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)
+]
 
 
 def rule_spans(text):
@@ -43,11 +45,15 @@ def secrets_in(spark, texts, **options):
 
 
 def test_the_query_agrees_with_plain_regular_expressions(spark, data_root, tmp_path):
-    pieces = ["token", "API_KEY", "Passwd", "to\N{KELVIN SIGN}en", "=", ": ", '"', " ", "\n", "🙂", "é"]
+    pieces = [
+        "token", "API_KEY", "Passwd", "to\N{KELVIN SIGN}en", "=", ": ", '"', " ", "\n", "🙂", "é"
+    ]
     pieces += ["AKIA", "QWERTY12", "0123abcdef99", "abc", "x.y"]
     chance = random.Random(3)
     texts = ["".join(chance.choices(pieces, k=chance.randrange(400))) for _ in range(300)]
-    texts += [*ODD_TEXTS, "token: token: abcdefg", "secret=" + "f" * 24, *sample_texts(data_root).values()]
+    texts += [
+        *ODD_TEXTS, "token: token: abcdefg", "secret=" + "f" * 24, *sample_texts(data_root).values()
+    ]
     pq.write_table(arrow_documents(enumerate(texts)), tmp_path / "documents.parquet")
 
     result = queries.secret_scan(spark, str(tmp_path))

@@ -13,7 +13,9 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 
 def counts(spark, rows):
-    return literal_rows(spark, rows, "source string, lang string, tokenizer string, n_tokens bigint")
+    return literal_rows(
+        spark, rows, "source string, lang string, tokenizer string, n_tokens bigint"
+    )
 
 
 def test_counts_equal_those_of_another_library(spark):
@@ -24,12 +26,16 @@ def test_counts_equal_those_of_another_library(spark):
     rows = count_tokens(docs, ["byte_bpe_50k.tiktoken"]).collect()
     assert len(rows) == len(texts) + 1
     for row in rows:
-        assert row.n_tokens == len(library.encode(texts[row.doc_id] or "", add_special_tokens=False))
+        assert row.n_tokens == len(
+            library.encode(texts[row.doc_id] or "", add_special_tokens=False)
+        )
 
 
 def test_each_vocabulary_is_counted_under_its_own_version(spark):
     paths = ["byte_bpe_multi_50k.tiktoken", "piece_bpe_32k.model"]
-    rows = count_tokens(documents(spark, [(1, "Hello world")]), paths).select("tokenizer", "n_tokens")
+    rows = count_tokens(documents(spark, [(1, "Hello world")]), paths).select(
+        "tokenizer", "n_tokens"
+    )
     assert_rows(rows, [(Vocabulary.read(path).version, 2) for path in paths])
     assert Vocabulary("a.model", b"1").version != Vocabulary("a.model", b"2").version
     assert count_tokens(documents(spark, []), paths).collect() == []
@@ -40,7 +46,12 @@ def test_totals_follow_any_history_of_changes(spark, tmp_path):
 
     def some(number):
         return [
-            (chance.choice(["web", None]), chance.choice(["en", "", None]), "v1", chance.randrange(99))
+            (
+                chance.choice(["web", None]),
+                chance.choice(["en", "", None]),
+                "v1",
+                chance.randrange(99),
+            )
             for _ in range(number)
         ]
 

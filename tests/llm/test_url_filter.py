@@ -40,6 +40,10 @@ def judge(spark, labelled_urls, rules=()):
     return {row.host + row.path: row for row in judged}
 
 
+def outcome(row):
+    return row.template, row.verdict
+
+
 @pytest.fixture(scope="module")
 def judged(spark):
     slugs = [prose(seed, 4).replace(" ", "-") for seed in range(40)]
@@ -53,20 +57,24 @@ def judged(spark):
     urls += [(f"http://b.org/{slug}", False) for slug in slugs]
     urls += [(f"http://spam.org/{slug}", True) for slug in slugs]
     urls += [("http://once.org/x", True)] * 30 + [("http://c.org/en/tag/x", False)]
-    unseen = ["a.org/es/tag/new", "a.org/es/news/new", "b.org/999.html", "b.org/new", "spam.org/a/b"]
-    urls += [(f"http://{url}", None) for url in (*unseen, "spam.org/ok/1", "new.org/", "a.org/*/<n>")]
+    unseen = [
+        "a.org/es/tag/new", "a.org/es/news/new", "b.org/999.html", "b.org/new", "spam.org/a/b"
+    ]
+    urls += [
+        (f"http://{url}", None) for url in (*unseen, "spam.org/ok/1", "new.org/", "a.org/*/<n>")
+    ]
     return judge(spark, urls, [Rule(ALLOW, "spam.org", "/ok/")])
 
 
 def test_similar_branches_merge_and_pool_their_evidence(judged):
-    assert (judged["a.org/es/tag/new"].template, judged["a.org/es/tag/new"].verdict) == ("/*/tag/*", BLOCK)
-    assert (judged["a.org/es/news/new"].template, judged["a.org/es/news/new"].verdict) == ("/*/*/*", ALLOW)
+    assert outcome(judged["a.org/es/tag/new"]) == ("/*/tag/*", BLOCK)
+    assert outcome(judged["a.org/es/news/new"]) == ("/*/*/*", ALLOW)
     assert judged["c.org/en/tag/x"].verdict == ALLOW
 
 
 def test_numbers_become_wildcards_of_their_own(judged):
-    assert (judged["b.org/999.html"].template, judged["b.org/999.html"].verdict) == ("/<n>.html", BLOCK)
-    assert (judged["b.org/new"].template, judged["b.org/new"].verdict) == ("/*", ALLOW)
+    assert outcome(judged["b.org/999.html"]) == ("/<n>.html", BLOCK)
+    assert outcome(judged["b.org/new"]) == ("/*", ALLOW)
 
 
 def test_purity_is_drawn_towards_the_host_and_the_whole(judged):
@@ -91,7 +99,7 @@ def test_an_empty_table_has_no_verdicts(spark):
 def test_pages_are_labelled_by_their_visible_text(spark):
     text = prose(1)
     pages = {
-        f"<script>casino('</p>')</script><!-- poker --><p class='pills'>{text} alphabets</p>": False,
+        f"<script>casino('</p>')</script><!-- poker --><p id='pills'>{text} alphabets</p>": False,
         f"<p>{text} Casino!</p>": True,
         f"<p>{text.replace(' ', ' | ')}</p>": True,
         f"<p>short</p><style>{text}": True,
@@ -109,5 +117,7 @@ def test_the_query_applies_its_rules_as_their_sql_does(spark, data_root, tmp_pat
 
     result = queries.url_filter(spark, str(tmp_path))
     assert {row.verdict for row in result.collect()} == {ALLOW, BLOCK}
-    by_rule = result.selectExpr("page_id", "host", "path", "rule", "nvl2(rule, verdict, NULL) verdict")
+    by_rule = result.selectExpr(
+        "page_id", "host", "path", "rule", "nvl2(rule, verdict, NULL) verdict"
+    )
     assert_matches_sql(by_rule.toArrow(), queries.expected_sql("url_rules"), tmp_path)
