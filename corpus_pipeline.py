@@ -22,7 +22,7 @@ from clickloom.sources.parquet import store
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, empty, short and repetitive texts, and those that tokenise unlike their language."""
+    """Drop null, empty, short and repetitive texts, and those that tokenise unusually."""
     return drop_low_quality(docs)
 
 
@@ -32,7 +32,7 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the largest id, of texts linked by sharing 80% of their five-grams."""
+    """Of texts linked by sharing 80% of their five-grams, keep the row with the largest id."""
     return drop_near_duplicates(docs)
 
 
@@ -44,7 +44,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's packed token ids, and their number. A null or empty text has none."""
     n_tokens = (F.length("token_ids") / TOKEN_ID.itemsize).cast("bigint").alias("n_tokens")
-    return encode_documents(docs, TOKENIZER).select("doc_id", "source", "lang", n_tokens, "token_ids")
+    return encode_documents(docs, TOKENIZER).select(
+        "doc_id", "source", "lang", n_tokens, "token_ids"
+    )
 
 
 STAGES = [
