@@ -84,7 +84,7 @@ def step_funnel(sessions: DataFrame, steps: DataFrame, by: Sequence[str] = ()) -
 
 
 def event_sessions(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """How many of each group's `sessions` contain each event. A null name stands for all of them."""
+    """How many of each group's `sessions` contain each event. A null name counts them all."""
     names = F.explode(F.array_append("event_names", F.lit(None).cast("string")))
     marks = sessions.select(*by, names.alias("event_name"))
     return materialize(marks.groupBy(*by, "event_name").agg(F.count("*").alias("sessions")))
@@ -185,7 +185,9 @@ def under_tracked_steps(
     counts = (
         marks.withColumn("is_last", is_last)
         .groupBy("step_no")
-        .agg(F.sum("sessions").alias("sessions"), total("sessions", F.col("is_last")).alias("ended"))
+        .agg(
+            F.sum("sessions").alias("sessions"), total("sessions", F.col("is_last")).alias("ended")
+        )
     )
     got_this_far = F.sum("ended").over(Window.orderBy(F.desc("step_no")))
     funnel = steps.join(counts, "step_no", "left").fillna(0, ["sessions", "ended"])

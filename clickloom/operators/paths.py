@@ -42,7 +42,9 @@ def page_moves(events: DataFrame, goal: str = PURCHASE) -> DataFrame:
     return moves.agg(F.count("*").alias("moves"))
 
 
-def reach_probability(moves: DataFrame, tolerance: float = 1e-10, max_passes: int = 500) -> DataFrame:
+def reach_probability(
+    moves: DataFrame, tolerance: float = 1e-10, max_passes: int = 500
+) -> DataFrame:
     """Per page of `page_moves`, the chance that a walk along the moves converts before it exits.
 
     The trails of crawlers and the loops of robots make walks very long, so they are contracted
@@ -96,7 +98,9 @@ def _contract(flows: DataFrame, keep: Keep) -> tuple[DataFrame, list[DataFrame]]
         detours = links.selectExpr("source AS target", "target AS onward", "p")
         rerouted = join_on(flows.join(links, "source", "left_anti"), detours, ["target"])
         flows = _summed(
-            rerouted.selectExpr("source", "nvl(onward, target) AS target", "flow * nvl(p, 1) AS flow")
+            rerouted.selectExpr(
+                "source", "nvl(onward, target) AS target", "flow * nvl(p, 1) AS flow"
+            )
         )
 
 
@@ -119,7 +123,9 @@ def _removable(flows: DataFrame, seed: int) -> DataFrame:
     chained = join_on(chained, narrow.selectExpr("id AS target"), ["target"], "left_semi")
     sides = [record(id="source", other="target"), record(id="target", other="source")]
     comes_first = F.xxhash64(F.lit(seed), "id") < F.xxhash64(F.lit(seed), "other")
-    firsts = chained.select(as_rows(sides)).groupBy("id").agg(F.bool_and(comes_first).alias("first"))
+    firsts = chained.select(as_rows(sides)).groupBy("id").agg(
+        F.bool_and(comes_first).alias("first")
+    )
     return narrow.join(firsts.where("first"), "id").selectExpr("id AS source", "outflow")
 
 
@@ -142,4 +148,6 @@ def _solve(flows: DataFrame, tolerance: float, max_passes: int, keep: Keep) -> D
 def _one_move_back(links: DataFrame, chances: DataFrame) -> DataFrame:
     reached = join_on(links, chances.withColumnRenamed("id", "target"), ["target"])
     chance = F.nvl("value", (F.col("target") == _CONVERTS).cast("double"))
-    return reached.groupBy(F.col("source").alias("id")).agg(F.sum(F.col("p") * chance).alias("value"))
+    return reached.groupBy(F.col("source").alias("id")).agg(
+        F.sum(F.col("p") * chance).alias("value")
+    )

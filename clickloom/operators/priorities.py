@@ -145,7 +145,9 @@ def unexpected_param_findings(regressed: DataFrame, expected_params: DataFrame)
         "FIX",
         "event_name",
         1 - F.col("coverage"),
-        F.format_string("has been losing %s since the week of %s", "keys", F.col("since").cast("string")),
+        F.format_string(
+            "has been losing %s since the week of %s", "keys", F.col("since").cast("string")
+        ),
         LOST_PARAMETERS,
     )
 
@@ -155,8 +157,9 @@ def step_findings(funnel: DataFrame) -> DataFrame:
 
     A step is held against the last sound one before it, so it is not blamed for that one's fault.
     """
+    fixes = step_fixes(funnel)
     under_tracked = _findings(
-        step_fixes(funnel), Concern.BREAKS_THE_FUNNEL, "FIX", "event_name", "missed_share", "evidence"
+        fixes, Concern.BREAKS_THE_FUNNEL, "FIX", "event_name", "missed_share", "evidence"
     )
     kept, is_middle = F.col("pass_through"), F.col("step_no") < F.col("last_step")
     suspect = with_totals(funnel, last_step=F.max("step_no"))

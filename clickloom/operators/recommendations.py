@@ -86,7 +86,7 @@ def event_recommendations(
 
 
 def step_fixes(funnel: DataFrame) -> DataFrame:
-    """A 'FIX' for each step that `under_tracked_steps` finds, with the share of it that is missed."""
+    """A 'FIX' for each step that `under_tracked_steps` finds, with the share that is missed."""
     passed = F.col("sessions") + F.col("skipped")
     evidence = "is under-tracked: %d sessions reach a later step without it, and only %d send it"
     return funnel.where("under_tracked").select(

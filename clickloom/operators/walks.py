@@ -23,8 +23,9 @@ def expected_gain(
 
     Passing values back one link at a time would take as many passes as walks are long. Instead each
     pass adds the correction that most reduces what the equations are still off by, apart from what
-    earlier corrections covered (the generalised conjugate residual method). It ends once no equation
-    is off by more than `tolerance`. A node from which no gain can be reached stays exactly zero.
+    earlier corrections covered (the generalised conjugate residual method). It ends once no
+    equation is off by more than `tolerance`. A node from which no gain can be reached stays exactly
+    zero.
     """
     state = nodes.select("id", "weight", F.lit(0.0).alias("value"), F.col("gain").alias("residual"))
     residual, effect = F.col("residual"), F.col("effect")

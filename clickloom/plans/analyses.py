@@ -246,7 +246,9 @@ def retention_sections(site: Site) -> Builders:
 
     return {
         "retention.logins": partial(_logins, site),
-        "retention.cells": lambda: retention.cohort_retention(cohorts(), site.span(), unit, horizon),
+        "retention.cells": lambda: retention.cohort_retention(
+            cohorts(), site.span(), unit, horizon
+        ),
         "retention.lifecycle": lambda: lifecycle.lifecycle_by_cohort(
             rollups["journeys"], cohorts(), unit
         ),

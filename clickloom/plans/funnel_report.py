@@ -89,7 +89,7 @@ def funnel_report(
 
 
 def history_trend(spark: SparkSession, output: str) -> DataFrame:
-    """Each figure that the runs under `output` have logged, against the last earlier window with it.
+    """Each figure that the runs under `output` logged, against the last earlier window with it.
 
     Only the stored history is read. Of several runs on one table and window, the last one counts.
     """
@@ -98,7 +98,9 @@ def history_trend(spark: SparkSession, output: str) -> DataFrame:
     logged = history.read() if history.exists else literal_rows(spark, [], _HISTORY_SCHEMA)
     values = logged.groupBy("window_start", "window_end", *figure)
     values = values.agg(F.max_by("value", "run_id").alias("value"))
-    previous = F.lag("value").over(Window.partitionBy(*figure).orderBy("window_start", "window_end"))
+    previous = F.lag("value").over(
+        Window.partitionBy(*figure).orderBy("window_start", "window_end")
+    )
     return values.withColumns({"previous_value": previous, "change": F.col("value") - previous})
 
 
@@ -134,7 +136,9 @@ def _baseline(reach: DataFrame, funnels: DataFrame, window: DateWindow) -> DataF
     """The 'sessions', each step's 'rate', and its 'ratio' to the next step and to the purchase."""
     is_overall, name, no_step = F.col("dimension") == ALL, F.col("event_name"), F.lit(None)
 
-    def logged(rows: DataFrame, metric: str, start: Column, end: Column, value: Column) -> DataFrame:
+    def logged(
+        rows: DataFrame, metric: str, start: Column, end: Column, value: Column
+    ) -> DataFrame:
         return rows.select(
             F.lit(metric).alias("metric"),
             value.cast("double").alias("value"),

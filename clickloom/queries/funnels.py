@@ -32,7 +32,9 @@ def segment_funnel_discovered(spark: SparkSession, data_dir: str) -> DataFrame:
     inventory = event_counts(Datasets(spark, data_dir).events(FLAT, FLAT_WINDOW))
     sessions = segments.by_segment(_flat_sessions(spark, data_dir, CHANNELS, steps=None), CHANNELS)
     reach = funnels.event_sessions(sessions, segments.SEGMENT_KEY)
-    rates = funnels.pivoted_rates(reach, step_names(discover_steps(inventory)), segments.SEGMENT_KEY)
+    rates = funnels.pivoted_rates(
+        reach, step_names(discover_steps(inventory)), segments.SEGMENT_KEY
+    )
     return rates.orderBy("dimension", *by_volume("sessions", "segment"))
 
 

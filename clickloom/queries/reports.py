@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,26 +96,17 @@ def event_funnel_report_flat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def under_tracked_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each storefront's under-tracked steps, found without a hint, and its biggest real leak."""
-    return Datasets(spark, data_dir).each(
-        STOREFRONTS,
-        lambda name: _analyse(spark, data_dir, name, "steps", skip_gate=True).read("steps.funnel"),
-    )
+    return _section_of_each(spark, data_dir, STOREFRONTS, "steps.funnel", skip_gate=True)
 
 
 def discovered_param_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly coverage of every parameter that an export's events carry, with losses marked."""
-    return Datasets(spark, data_dir).each(
-        ALL_EXPORTS,
-        lambda name: _analyse(spark, data_dir, name, "params", skip_gate=True).read("params.weekly"),
-    )
+    return _section_of_each(spark, data_dir, ALL_EXPORTS, "params.weekly", skip_gate=True)
 
 
 def quirk_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each export for the quirks that mislead; returns how far each of them reaches."""
-    reach = Datasets(spark, data_dir).each(
-        ALL_EXPORTS, lambda name: _analyse(spark, data_dir, name, "quirks").read("quirks.reach")
-    )
-    return reach.drop("judged")
+    return _section_of_each(spark, data_dir, ALL_EXPORTS, "quirks.reach").drop("judged")
 
 
 def user_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,9 +123,7 @@ def segmentation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export's weekly cohorts with their retention, activation, payment and churn."""
-    cohorts = Datasets(spark, data_dir).each(
-        EXPORTS, lambda name: _analyse(spark, data_dir, name, "retention").read("retention.cohorts")
-    )
+    cohorts = _section_of_each(spark, data_dir, EXPORTS, "retention.cohorts")
     return cohorts.withColumnRenamed("cohort", "cohort_week")
 
 
@@ -170,6 +160,16 @@ def _analyse(spark: SparkSession, data_dir: str, name: str, *parts: str, **optio
     return site_report(spark, data.path(name), None, None, output, settings, data.vocabulary())
 
 
+def _section_of_each(
+    spark: SparkSession, data_dir: str, names: Sequence[str], section: str, **options
+) -> DataFrame:
+    """Run the part of the report that holds the section on each table, and stack the sections."""
+    part = section.partition(".")[0]
+    return Datasets(spark, data_dir).each(
+        names, lambda name: _analyse(spark, data_dir, name, part, **options).read(section)
+    )
+
+
 def _funnel_overview(spark: SparkSession, table: str, window: DateWindow) -> DataFrame:
     report = funnel_report(spark, table, window.start, window.end, new_folder(spark, "report"))
     sections = {ALL: "baseline", "source": "traffic_source"}

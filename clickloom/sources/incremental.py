@@ -133,7 +133,9 @@ class IncrementalTable:
                     kept = lacking_keys(self.read(touched), wanted, keys)
                     self._commit(kept.unionByName(self._within(merged, touched)), touched)
 
-    def follow(self, sources: Sequence[IncrementalTable], summarise: Callable[..., DataFrame]) -> None:
+    def follow(
+        self, sources: Sequence[IncrementalTable], summarise: Callable[..., DataFrame]
+    ) -> None:
         """Keep this table a summary, per partition value, of tables that are partitioned alike.
 
         Only the partitions that have changed since the last call are read and summarised again.

@@ -21,8 +21,8 @@ class SessionFunnel(StreamingJob):
     """A flat table's sessions, and per start day and segment how many contain each step.
 
     A late row can make a session start earlier and so change both its day and its segment. Sessions
-    are the stream's keyed state, which hands on those that a batch changes. They are stored by start
-    day, and the stored funnel is worked out again for just the days that change.
+    are the stream's keyed state, which hands on those that a batch changes. They are stored by
+    start day, and the stored funnel is worked out again for just the days that change.
     """
 
     schema = FLAT_SCHEMA

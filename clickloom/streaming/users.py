@@ -18,8 +18,9 @@ from clickloom.streaming.job import StreamingJob
 class DailyActiveUsers(StreamingJob):
     """Each day's distinct users, those first seen that day, and those who bought.
 
-    Two tables by day stand behind it: who was seen, and who was first seen. A user's first day comes
-    from the stream's keyed state, so a batch reads and changes only the days that it concerns.
+    Two tables by day stand behind it: who was seen, and who was first seen. A user's first day
+    comes from the stream's keyed state, so a batch reads and changes only the days that it
+    concerns.
     """
 
     schema = EXPORT_SCHEMA

@@ -77,8 +77,12 @@ def test_a_four_event_robot_is_flagged_and_short_visits_of_people_are_not(spark)
     for session in range(200):
         rows += paced(SCRIPT[:4], f"robot {session}", session, [0, 2, 5, 1])
         # The tracker fires these at the same moments on every arrival.
-        arrival = paced(["first_visit", *SCRIPT[:3]], f"person {session}", session, [0, 0, 0.01, 0.5])
-        stay = paced(SCRIPT[:4], f"reader {session}", 1, [random.expovariate(0.1) for _ in range(4)])
+        arrival = paced(
+            ["first_visit", *SCRIPT[:3]], f"person {session}", session, [0, 0, 0.01, 0.5]
+        )
+        stay = paced(
+            SCRIPT[:4], f"reader {session}", 1, [random.expovariate(0.1) for _ in range(4)]
+        )
         rows += arrival[: 1 + session % 4] + stay
 
     members = templates.template_members(events_of(spark, rows))

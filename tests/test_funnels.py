@@ -132,7 +132,9 @@ def test_discovered_steps_become_columns_with_the_rates_of_the_long_report(spark
 
 def test_any_number_of_discovered_steps_gives_a_funnel(spark, tmp_path):
     when = datetime(2026, 6, 1)
-    rows = [{"created_at": when, "event_type": f"e{n}", "session_id": str(n % 4)} for n in range(600)]
+    rows = [
+        {"created_at": when, "event_type": f"e{n}", "session_id": str(n % 4)} for n in range(600)
+    ]
     write_rows(tmp_path / "flat_events.parquet", rows, FLAT_SCHEMA)
     assert_rows(
         segment_funnel_discovered(spark, str(tmp_path)),

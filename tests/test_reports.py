@@ -185,7 +185,14 @@ def test_a_flat_table_gets_the_analyses_that_fit_it(spark, flat_shop, tmp_path):
 
 @pytest.mark.parametrize(
     ("parts", "scans"),
-    [((), 6), (("audit",), 4), (("events",), 4), (("retention",), 4), (("kpis",), 4), (("users",), 4)],
+    [
+        ((), 6),
+        (("audit",), 4),
+        (("events",), 4),
+        (("retention",), 4),
+        (("kpis",), 4),
+        (("users",), 4),
+    ],
 )
 def test_a_report_reads_the_events_only_a_few_times(spark, shop, tmp_path, parts, scans):
     export = spark.read.parquet(shop)
@@ -199,7 +206,9 @@ def test_a_report_reads_the_events_only_a_few_times(spark, shop, tmp_path, parts
 def test_absent_columns_are_blamed_on_the_schema_and_not_judged(spark, shop, tmp_path):
     spark.read.parquet(shop).drop("items", "ecommerce").write.parquet(str(tmp_path / "narrow"))
     settings = SiteSettings(parts=("audit", "quirks"))
-    report = site_report(spark, str(tmp_path / "narrow"), None, None, str(tmp_path / "out"), settings)
+    report = site_report(
+        spark, str(tmp_path / "narrow"), None, None, str(tmp_path / "out"), settings
+    )
     assert report.failures == {}
     assert_rows(
         report.read("audit.fix_list").where("route != 'app_code'").select("param_key", "route"),

@@ -98,7 +98,9 @@ def test_daily_shards_are_followed_one_small_batch_at_a_time(spark, root, tmp_pa
 
 def test_a_batch_of_users_reads_only_the_days_it_concerns(spark, root, tmp_path):
     arrivals, job = tmp_path / "arrivals", DailyActiveUsers(spark, root)
-    write_rows(arrivals / "1.parquet", [hit("scroll", f"user {day}", day=day) for day in range(1, 6)])
+    write_rows(
+        arrivals / "1.parquet", [hit("scroll", f"user {day}", day=day) for day in range(1, 6)]
+    )
     job.catch_up(str(arrivals))
     write_rows(arrivals / "2.parquet", [hit("scroll", "user 1", day=9), hit("scroll", "user 3")])
     with partitions_read() as read:
