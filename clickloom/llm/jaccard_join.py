@@ -1,30 +1,31 @@
 """Joining documents whose sets of word n-grams are alike, by MinHash banding.
 
 1. Each text is sketched, and texts with the same n-gram set become one `node`.
-2. Nodes are shuffled on their band hashes. Those that are alone in every bucket are done.
-3. The others are packed into blocks of bounded size, with nodes that collide mostly together. Two
-   blocks that meet in a bucket form a tile, as does each block with itself.
-4. A task verifies a tile on the full n-gram sets, by a matrix product. It returns per node how
-   many links it has there and one node it is connected to, so pairs are never written out.
-
-Every colliding pair lies in exactly one tile. No bucket is capped: a large one makes more tiles.
-Copies cost nothing extra, but counting the links among m different texts that are all alike takes
-work in proportion to m squared, spread evenly over tasks.
+2. Nodes are shuffled on their band hashes. Those that are alone in every bucket are done. Each of
+   the others follows a `leader`, the first of the nodes that it collides with.
+3. Followers are compared with their leader, on the full sets. Jaccard distance is a metric, so
+   those within half the allowed distance of it, its core, are proven to be linked to each other.
+4. Cores and the remaining followers are packed into blocks of bounded size. Two blocks that meet in
+   a bucket form a tile, unless they belong to one core. A task verifies a tile on the full sets and
+   returns, per node, its number of links and one node it is connected to.
+
+Every colliding pair lies in exactly one core or tile, and pairs are never written out. No bucket is
+capped. Copies and close copies take linear work, however many there are. Only nodes outside a core
+are compared with everything they collide with, in as many tiles as that takes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.banding import Banding
 from clickloom.llm.batches import batched
 from clickloom.llm.documents import broadcast_if_few, document_key, kept_once, readable_text
-from clickloom.llm.ngram_sets import LINKS, SKETCH, sketch, verify_tile
+from clickloom.llm.ngram_sets import CORE, LINKS, SKETCH, near_leader, sketch, verify_tile
 from clickloom.operators.components import connected_components
-from clickloom.relational import join_on, with_totals
-from clickloom.runtime import materialize, scratch_folder
-from clickloom.sources.parquet import store
+from clickloom.relational import join_on, record, with_totals
+from clickloom.runtime import materialize, scratch_tables
 
 MAX_HASHES = 192
 
@@ -38,6 +39,7 @@ def similar_documents(
     threshold: float = 0.8,
     ngram_words: int = 5,
     recall: float = 0.9999,
+    count_links: bool = True,
     block_ngrams: int = BLOCK_NGRAMS,
 ) -> DataFrame:
     """Per document: its `key`, `n_links`, and the `class_id` and `class_size` of its class.
@@ -45,43 +47,53 @@ def similar_documents(
     Two documents are linked if the Jaccard similarity of their n-gram sets is `threshold` or more.
     A link right at the threshold is found with chance `recall`, and a closer one more surely; no
     other pair is ever linked. A class is all that links connect. Its id is its largest `doc_id`,
-    and that document is the one `kept`.
+    and that document is the one `kept`. Without `count_links` there is no `n_links`, and the same
+    classes take less work, because all followers that are linked to their leader can form its core.
 
     Words are compared exactly. A text with too few words for an n-gram has them all as its only
     one, so null, empty and blank texts are linked to each other. Rows that repeat both id and text
     are one document, with their number in `n_rows`.
     """
     banding = Banding.for_recall(threshold, recall, MAX_HASHES)
+    closeness = (1 + threshold) / 2 if count_links else threshold
     sketched = batched(lambda: lambda texts: sketch(texts, ngram_words, banding), SKETCH)
     texts = docs.select(document_key().alias("key"), readable_text().alias("text"))
 
-    with scratch_folder(docs.sparkSession, "jaccard") as scratch:
-
-        def stored(name: str, rows: DataFrame) -> DataFrame:
-            return store(rows, f"{scratch.path}/{name}")
-
-        sketches = texts.select("key", sketched.alias("sketch")).select("key", "sketch.*")
-        sketches = stored("sketches", sketches)
+    with scratch_tables(docs.sparkSession, "jaccard") as keep:
+        sketches = keep(texts.select("key", sketched.alias("sketch")).select("key", "sketch.*"))
         members = sketches.groupBy("key", "node").agg(F.count("*").alias("n_rows"))
         nodes = members.groupBy("node").agg(F.max("key").alias("key"), F.count("*").alias("copies"))
-        nodes = stored("nodes", nodes)
+        nodes = keep(nodes)
+
+        collisions = keep(_collisions(sketches))
+        followers = collisions.groupBy("node", "size").agg(F.min("leader").alias("leader"))
+        followers = keep(followers.join(nodes, "node"))
+        needed = texts.join(broadcast_if_few(followers.select("key", "node")), "key")
+        needed = keep(needed.drop("key").dropDuplicates(["node"]))
+
+        def with_texts(seats: DataFrame) -> DataFrame:
+            return needed.join(broadcast_if_few(keep(seats)), "node")
 
-        collisions = stored("collisions", _collisions(sketches))
-        blocks = stored("blocks", _blocks(collisions, block_ngrams).join(nodes, "node"))
-        tiles = _tiles(texts, collisions, blocks).groupBy("low_block", "high_block")
+        circles = with_texts(_circles(followers, block_ngrams)).groupBy("block")
+        cores = keep(circles.applyInArrow(lambda c: near_leader(c, ngram_words, closeness), CORE))
+        followers = followers.join(cores, "node", "left")
+
+        blocks = keep(_blocks(followers, F.isnotnull("connected_to"), block_ngrams))
+        tiles = with_texts(_tiles(collisions, blocks)).groupBy("low_block", "high_block")
         links = tiles.applyInArrow(lambda tile: verify_tile(tile, ngram_words, threshold), LINKS)
-        return materialize(_classes(members, nodes, stored("links", links)))
+        classes = _classes(members, nodes, keep(links.unionByName(_links_within_cores(blocks))))
+        return materialize(classes if count_links else classes.drop("n_links"))
 
 
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, ngram_words: int = 5
 ) -> DataFrame:
     """One unchanged row for each class of `similar_documents`."""
-    return kept_once(docs, similar_documents(docs, threshold, ngram_words))
+    return kept_once(docs, similar_documents(docs, threshold, ngram_words, count_links=False))
 
 
 def _collisions(sketches: DataFrame) -> DataFrame:
-    """Each `node` with each `bucket` that it shares, and a number for that bucket's `leader`."""
+    """Each `node` with each `bucket` that it shares, and the hash of that bucket's `leader`."""
     distinct = sketches.select("node", "size", "bands").distinct()
     entries = distinct.select("node", "size", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(
@@ -91,30 +103,49 @@ def _collisions(sketches: DataFrame) -> DataFrame:
     return join_on(entries, shared, ["bucket"], "inner")
 
 
-def _blocks(collisions: DataFrame, block_ngrams: int) -> DataFrame:
-    """A `block` for each node. Nodes that follow the same leader fill as few blocks as they can."""
-    nodes = collisions.groupBy("node", "size").agg(F.min("leader").alias("leader"))
-    nodes = with_totals(nodes, ["leader"], load=F.sum(F.col("size") + NODE_NGRAMS))
-    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("load") / block_ngrams))
-    return nodes.select("node", F.xxhash64("leader", part).alias("block"))
-
-
-def _tiles(texts: DataFrame, collisions: DataFrame, blocks: DataFrame) -> DataFrame:
-    """One text of each node, once for every block with which the node shares a bucket."""
-    placed = collisions.join(blocks, "node").select("bucket", "node", "block")
-    present = placed.select("bucket", F.col("block").alias("partner")).distinct()
-    partners = join_on(placed, present, ["bucket"], "inner").select("node", "partner").distinct()
-    needed = texts.join(broadcast_if_few(blocks), "key").drop("key").dropDuplicates(["node"])
-    return needed.join(partners, "node").select(
-        F.least("block", "partner").alias("low_block"),
-        F.greatest("block", "partner").alias("high_block"),
-        (F.col("block") <= F.col("partner")).alias("is_low"),
+def _blocks(followers: DataFrame, is_core: Column, block_ngrams: int) -> DataFrame:
+    """Add each node's `party`, its leader's core or the rest, and its `block` of that party."""
+    nodes = followers.withColumn("party", record(leader="leader", is_core=is_core))
+    n_parts = F.ceil(F.sum(F.col("size") + NODE_NGRAMS) / block_ngrams)
+    block = record(party="party", part=F.pmod(F.xxhash64("node"), F.col("n_parts")))
+    return with_totals(nodes, ["party"], n_parts=n_parts).withColumn("block", block)
+
+
+def _circles(followers: DataFrame, block_ngrams: int) -> DataFrame:
+    """Blocks of followers, each with one more row for their leader."""
+    blocks = _blocks(followers, F.lit(False), block_ngrams)
+    leaders = followers.groupBy(F.xxhash64("node").alias("leader")).agg(F.min("node").alias("node"))
+    centres = blocks.select("leader", "block").distinct().join(leaders, "leader")
+    seats = blocks.select("block", "node", F.lit(False).alias("is_leader"))
+    return seats.union(centres.select("block", "node", F.lit(True)))
+
+
+def _tiles(collisions: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each node once for every block of every party that it meets in a bucket, but its own core."""
+    placed = collisions.select("bucket", "node").join(blocks, "node")
+    present = placed.select("bucket", F.struct("party", "n_parts").alias("other")).distinct()
+    met = (
+        join_on(placed, present, ["bucket"], "inner")
+        .where(~F.col("party.is_core") | (F.col("party") != F.col("other.party")))
+        .select("node", "copies", "block", "other")
+        .distinct()
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("other.n_parts") - 1)))
+    )
+    own, partner = F.col("block"), record(party="other.party", part="part")
+    return met.select(
+        F.least(own, partner).alias("low_block"),
+        F.greatest(own, partner).alias("high_block"),
+        (own <= partner).alias("is_low"),
         "node",
         "copies",
-        "text",
     )
 
 
+def _links_within_cores(blocks: DataFrame) -> DataFrame:
+    cores = with_totals(blocks.where("party.is_core"), ["leader"], n_documents=F.sum("copies"))
+    return cores.selectExpr("node", "n_documents - copies AS n_links", "connected_to")
+
+
 def _classes(members: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
     edges = links.where(F.col("node") != F.col("connected_to"))
     components = connected_components(edges.selectExpr("node AS a", "connected_to AS b"))

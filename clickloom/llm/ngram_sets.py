@@ -1,4 +1,4 @@
-"""What a task of the Jaccard join computes: sketches of texts, and the links within a tile."""
+"""What a task of the Jaccard join computes: sketches of texts, and comparisons of their sets."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from clickloom.llm.banding import Banding
 from clickloom.llm.batches import Words, as_lists, as_struct, hashes_of, runs
 
 SKETCH = "node binary, size bigint, bands array<bigint>"
+CORE = "node binary, connected_to binary"
 LINKS = "node binary, n_links bigint, connected_to binary"
 
 # Sets are intersected through 0/1 matrices of about so many cells at a time.
@@ -53,16 +54,24 @@ def sketch(texts: pa.Array, ngram_words: int, banding: Banding) -> pa.StructArra
     return as_struct(node=names, size=sizes, bands=as_lists(bands.view(np.int64)))
 
 
+def near_leader(circle: pa.Table, ngram_words: int, closeness: float) -> pa.Table:
+    """The `CORE` of a block: its nodes that are at least so similar to the one that `is_leader`."""
+    sets = ngram_sets(circle["text"].combine_chunks(), ngram_words)
+    is_leader = circle["is_leader"].to_numpy()
+    is_close = _similarities(sets, is_leader, ~is_leader)[0] >= closeness
+    core = circle["node"].filter(~is_leader).filter(is_close)
+    leader = circle["node"].take(np.full(len(core), is_leader.argmax()))
+    return pa.table({"node": core, "connected_to": leader})
+
+
 def verify_tile(tile: pa.Table, ngram_words: int, threshold: float) -> pa.Table:
     """The `LINKS` between a tile's two blocks, or within its only one, counted in documents."""
     sets = ngram_sets(tile["text"].combine_chunks(), ngram_words)
-    sizes = np.array([len(ngrams) for ngrams in sets])
     is_low = tile["is_low"].to_numpy()
     is_high = is_low if is_low.all() else ~is_low
     low, high = np.flatnonzero(is_low), np.flatnonzero(is_high)
 
-    shared = _intersections(sets, is_low, is_high)
-    similar = shared / (sizes[low, None] + sizes[high] - shared) >= threshold
+    similar = _similarities(sets, is_low, is_high) >= threshold
     rows, columns = np.nonzero(np.triu(similar, 1) if is_low.all() else similar)
     ends = np.concatenate([low[rows], high[columns]])
     other_ends = np.concatenate([high[columns], low[rows]])
@@ -73,9 +82,10 @@ def verify_tile(tile: pa.Table, ngram_words: int, threshold: float) -> pa.Table:
     return links.filter(n_links > 0)
 
 
-def _intersections(sets: list[np.ndarray], is_row: np.ndarray, is_column: np.ndarray) -> np.ndarray:
-    """How many n-grams each of the row sets shares with each other one among the column sets."""
-    owners = np.repeat(np.arange(len(sets)), [len(ngrams) for ngrams in sets])
+def _similarities(sets: list[np.ndarray], is_row: np.ndarray, is_column: np.ndarray) -> np.ndarray:
+    """The Jaccard similarity of each of the row sets with each other one among the column sets."""
+    sizes = np.array([len(ngrams) for ngrams in sets])
+    owners = np.repeat(np.arange(len(sets)), sizes)
     codes, distinct = pd.factorize(np.concatenate(sets))
     is_shared = np.bincount(codes) > 1
     for side in (is_row, is_column):
@@ -90,7 +100,7 @@ def _intersections(sets: list[np.ndarray], is_row: np.ndarray, is_column: np.nda
         holds = np.zeros((len(sets), width), np.float32)
         holds[owners[part], codes[part] % width] = 1
         shared += holds[is_row] @ holds[is_column].T
-    return shared
+    return shared / (sizes[is_row, None] + sizes[is_column] - shared)
 
 
 def _smallest_connected(n_nodes: int, ends: np.ndarray, other_ends: np.ndarray) -> np.ndarray:

@@ -1,10 +1,11 @@
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 
-from clickloom.llm import queries
+from clickloom.llm import jaccard_join, queries
 from clickloom.llm.banding import Banding
 from clickloom.llm.jaccard_join import drop_near_duplicates, similar_documents
 from clickloom.llm.ngram_sets import sketch
@@ -65,6 +66,21 @@ def test_links_and_classes_equal_brute_force_for_any_block_size(spark, block_ngr
     assert_rows(result.select(*COLUMNS), brute_force(texts))
 
 
+def test_classes_are_the_same_without_counting_links(spark):
+    texts = hard_corpus()
+    docs = documents(spark, texts.items())
+    result = similar_documents(docs, count_links=False, block_ngrams=12_000)
+    assert_rows(result.select(*COLUMNS[:2]), [row[:2] for row in brute_force(texts)])
+
+
+def test_close_copies_are_counted_without_comparing_them_with_each_other(spark):
+    page = prose(1, 200)
+    docs = documents(spark, [(number, f"{page} visitor {number}") for number in range(3000)])
+    with patch.object(jaccard_join, "verify_tile", None):
+        result = similar_documents(docs)
+    assert_rows(result.groupBy("class_id", "n_links").count(), [(2999, 2999, 3000)])
+
+
 def test_bands_collide_as_often_as_the_banding_promises():
     banding, n_pairs = Banding(bands=31, rows=6), 300
     words = [[f"{pair}-{number}" for number in range(104)] for pair in range(n_pairs)]
