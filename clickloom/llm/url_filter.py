@@ -56,7 +56,7 @@ def judge_urls(
     prior_weight: float = 5.0,
     min_purity: float = 0.7,
 ) -> DataFrame:
-    """For each row: `page_id`, `host`, `path`, `rule`, `verdict`, `template` and its `purity`.
+    """For each row: `page_id`, `host`, `path`, `rule`, `verdict`, and what its template says.
 
     `is_bad` labels a page, and is null for an unlabelled one. Pages with the same host and path
     count once, as bad if any of them is. Of the rules that fit, the longest decides, and on a tie
@@ -89,6 +89,7 @@ def judge_urls(
                 F.coalesce("rule.verdict", learnt).alias("verdict"),
                 F.when(F.col("template") == "", "/").otherwise(F.col("template")).alias("template"),
                 "purity",
+                learnt.alias("template_verdict"),
             )
         )
 
