@@ -177,11 +177,12 @@ def role_volume_check(
 def item_cardinality(events: DataFrame) -> DataFrame:
     """Per event, the mean, median and largest length of its non-empty item lists."""
     length = F.nullif(list_size("item_categories"), F.lit(0))
-    return events.groupBy("event_name").agg(
-        F.count("*").alias("events"),
-        F.count(length).alias("with_items"),
-        F.avg(length).alias("mean_items"),
-        # The median keeps one counter per distinct length, and there are few of those.
-        F.median(length).alias("median_items"),
-        F.max(length).alias("max_items"),
+    counts = event_counts(events.withColumn("length", length), ["event_name", "length"])
+    with_items = total("events", F.isnotnull("length"))
+    return counts.groupBy("event_name").agg(
+        F.sum("events").alias("events"),
+        with_items.alias("with_items"),
+        safe_ratio(F.sum(F.col("length") * F.col("events")), with_items).alias("mean_items"),
+        F.percentile("length", 0.5, F.col("events")).alias("median_items"),
+        F.max("length").alias("max_items"),
     )

@@ -103,14 +103,14 @@ def param_map(events: DataFrame) -> DataFrame:
 
     A key that repeats within a row counts once and is judged by its first entry.
     """
-    entries = events.select("event_name", param_keys().alias("keys"), F.posexplode_outer("params"))
+    entries = events.select("*", param_keys().alias("keys"), F.posexplode_outer("params"))
     key, position = F.col("col.key"), F.nvl("pos", F.lit(0))
     first_of_key = F.array_position("keys", key) == position + 1
     filled = {slot: F.col(f"col.value.{slot}_value").isNotNull() for slot in SLOTS}
     counts = entries.groupBy("event_name", F.when(first_of_key, key).alias("param_key")).agg(
-        F.count("*").alias("events"),
-        *[F.count_if(is_filled).alias(f"{slot}_rows") for slot, is_filled in filled.items()],
-        F.count_if(~F.greatest(*filled.values())).alias("valueless_rows"),
+        count_rows(events).alias("events"),
+        *[count_rows(events, has).alias(f"{slot}_rows") for slot, has in filled.items()],
+        count_rows(events, ~F.greatest(*filled.values())).alias("valueless_rows"),
     )
     totals = event_counts(events).withColumnRenamed("events", "all_events")
     return join_on(counts.where(F.col("param_key").isNotNull()), totals, ["event_name"]).select(

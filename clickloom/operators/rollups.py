@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from clickloom.conventions import FIRST_VISIT, PURCHASE, SESSION_START
 from clickloom.functions.aggregates import earliest, total
-from clickloom.functions.params import param_keys
+from clickloom.functions.params import NUMERIC_SLOTS, param_keys
 from clickloom.functions.values import is_event, list_size
+from clickloom.relational import record
 from clickloom.sources.layouts import EVENT_KEY, SESSION_KEY, session_rows
 
 VISITOR = "visitor"
@@ -159,6 +160,20 @@ def event_tallies(events: DataFrame) -> DataFrame:
     )
 
 
+def param_patterns(events: DataFrame) -> DataFrame:
+    """Condensed events that keep their keys, which slots are filled, and their number of items."""
+
+    def blanked(entry: Column) -> Column:
+        value = entry["value"]
+        text = F.when(value["string_value"] != "", "x").otherwise(value["string_value"])
+        numbers = {f"{s}_value": F.when(value[f"{s}_value"].isNotNull(), 0) for s in NUMERIC_SLOTS}
+        return record(key=entry["key"], value=record(string_value=text, **numbers))
+
+    items = F.array_repeat(F.lit(""), list_size("item_categories"))
+    blank = {"params": F.transform("params", blanked), "item_categories": items}
+    return event_counts(events.withColumns(blank), ["event_name", *blank])
+
+
 def delivery_tallies(events: DataFrame, by_shards: bool = False) -> DataFrame:
     """Per event name: its rows, its distinct events, and those that came twice or in two shards.
 

@@ -12,9 +12,9 @@ from clickloom.functions.times import SECOND
 from clickloom.functions.values import is_event
 from clickloom.operators.medians import exact_median
 from clickloom.operators.ordering import Slices, with_preceding
-from clickloom.operators.rollups import sum_events
+from clickloom.operators.rollups import count_rows, sum_events
 from clickloom.relational import join_on, top_k
-from clickloom.runtime import materialize, measured
+from clickloom.runtime import materialize, scratch_tables
 from clickloom.sources.layouts import SESSION_KEY, session_rows
 
 EVENT_ORDER = ("event_micros", "event_name")
@@ -64,18 +64,19 @@ def session_shapes(
     common = shapes.where(F.col("sessions") >= min_sessions)
     # The text of a shape only breaks ties, so whatever ties with one of the top is a contender.
     contenders = common.join(top_k(common, k, rank), ["sessions", "length"], "left_semi")
-    contenders = measured(contenders.select("example.*", "length", "sessions", "cookies"))
+    contenders = contenders.select("example.*", "length", "sessions", "cookies")
 
     names = F.sort_array(F.collect_set(F.struct(*EVENT_ORDER)))["event_name"]
-    spelt = (
-        join_on(_named_moments(events), contenders, SESSION_KEY, "inner")
-        .groupBy(*contenders.columns)
-        .agg(F.array_join(names, " > ").alias("shape"))
-    )
+    # As a table, the contenders have a known size, and are broadcast before events are shuffled.
+    with scratch_tables(events.sparkSession, "shapes") as keep:
+        spelt = (
+            join_on(_named_moments(events), keep(contenders), SESSION_KEY, "inner")
+            .groupBy(*contenders.columns)
+            .agg(F.array_join(names, " > ").alias("shape"))
+        )
+        top = materialize(top_k(spelt, k, [*rank, "shape"]))
     share = safe_ratio("sessions", shapes.agg(F.sum("sessions")).scalar())
-    return top_k(spelt, k, [*rank, "shape"]).select(
-        "place", "shape", "length", "sessions", "cookies", share.alias("share")
-    )
+    return top.select("place", "shape", "length", "sessions", "cookies", share.alias("share"))
 
 
 def page_load_triggers(events: DataFrame, roles: DataFrame, on_load: int = SECOND) -> DataFrame:
@@ -89,7 +90,7 @@ def page_load_triggers(events: DataFrame, roles: DataFrame, on_load: int = SECON
     slices, visit_key = Slices.of_timed(events), [*SESSION_KEY, "page"]
     repeats = slices.grouped(relevant.where(is_view | staged), visit_key, "event_name", "stage")
     moments = with_preceding(
-        repeats.agg(F.count("*").alias("events")),
+        repeats.agg(count_rows(events).alias("events")),
         visit_key,
         slices,
         [~is_view, "event_name"],

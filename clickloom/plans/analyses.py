@@ -289,10 +289,10 @@ def quirk_sections(site: Site) -> Builders:
     """How far each known quirk reaches, and the evidence for it."""
     events, roles, report, rollups = site.events, site.roles, site.report, site.rollups
     checks = {
-        "value_slots": lambda: quirks.value_slots(events),
+        "value_slots": lambda: quirks.value_slots(rollups["patterns"]),
         "hollow_params": lambda: quirks.hollow_params(report["quirks.usable_values"]),
         "placeholder_ids": lambda: quirks.placeholder_ids(report["audit.placeholders"]),
-        "inflated_items": lambda: quirks.inflated_items(events),
+        "inflated_items": lambda: quirks.inflated_items(rollups["patterns"]),
         "rigid_shapes": lambda: quirks.rigid_shapes(rollups["shapes"]),
         "page_load": lambda: quirks.page_load(rollups["moments"], roles),
     }
@@ -309,12 +309,12 @@ def quirk_sections(site: Site) -> Builders:
 
     return {
         "quirks.reach": lambda: stack("quirk", {quirk: reach(quirk) for quirk in checks}),
-        "quirks.triggers": lambda: sequences.page_load_triggers(events, roles),
-        "quirks.param_map": lambda: discovery.param_map(events),
+        "quirks.triggers": lambda: sequences.page_load_triggers(rollups["moments"], roles),
+        "quirks.param_map": lambda: discovery.param_map(rollups["patterns"]),
         "quirks.page_map": lambda: discovery.event_page_map(rollups["contents"]),
         "quirks.value_coverage": lambda: coverage.value_coverage(events),
-        "quirks.usable_values": lambda: quirks.usable_values(events),
-        "quirks.item_lengths": lambda: coverage.item_cardinality(events),
+        "quirks.usable_values": lambda: quirks.usable_values(rollups["patterns"]),
+        "quirks.item_lengths": lambda: coverage.item_cardinality(rollups["patterns"]),
         "quirks.shapes": lambda: sequences.session_shapes(
             rollups["moments"], shapes=rollups["shapes"]
         ),

@@ -192,6 +192,7 @@ def test_a_flat_table_gets_the_analyses_that_fit_it(spark, flat_shop, tmp_path):
         (("retention",), 4),
         (("kpis",), 4),
         (("users",), 4),
+        (("quirks",), 6),
     ],
 )
 def test_a_report_reads_the_events_only_a_few_times(spark, shop, tmp_path, parts, scans):
