@@ -98,15 +98,19 @@ def find_secrets(
     return docs.withColumn("secrets", spans)
 
 
-def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
+def peak_entropy(candidate: Column, alphabet: str, window: int, enough: float = math.inf) -> Column:
     """The highest Shannon entropy, in bits, of any `window` characters of a candidate that long.
 
     That entropy is log2(window) - mass / window, where the mass is the sum of n log2(n) over the
     counts of the characters. Sliding on changes two counts, and so only two terms of the mass.
+    Once a window has more than `enough`, the counts are no longer kept up.
     """
     terms = [n * math.log2(max(n, 1)) for n in range(window + 1)]
     gains = F.lit([after - before for before, after in zip(terms, terms[1:])])
 
+    def entropy(mass: Column) -> Column:
+        return math.log2(window) - mass / window
+
     def over(codes: Column) -> Column:
         def slide(state: Column, place: Column) -> Column:
             counts, entering, leaving = state["counts"], codes[place], F.get(codes, place - window)
@@ -116,17 +120,18 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
 
             lost = F.coalesce(F.get(gains, F.get(counts, leaving) - 1), F.lit(0.0))
             mass = state["mass"] - lost + gains[counts[entering] + change(entering) - 1]
-            return record(
+            moved = record(
                 counts=F.transform(counts, lambda count, code: count + change(code)),
                 mass=mass,
                 least=F.least(state["least"], F.when(place >= window - 1, mass)),
             )
+            return F.when(entropy(state["least"]) > enough, state).otherwise(moved)
 
         empty = record(counts=F.lit([0] * len(alphabet)), mass=F.lit(0.0), least=F.lit(terms[-1]))
         return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), empty, slide)["least"]
 
     codes = F.transform(F.split(candidate, ""), lambda char: F.instr(F.lit(alphabet), char) - 1)
-    return math.log2(window) - _let(codes, over) / window
+    return entropy(_let(codes, over))
 
 
 def _by_rule(text: Column, rule: Rule) -> Column:
@@ -138,8 +143,9 @@ def _by_entropy(text: Column, characters: CharacterClass, suppressed: Sequence[s
     is_suppressed = "|".join(f"(?:{pattern})" for pattern in suppressed) or "(?!)"
 
     def is_secret(match: Column) -> Column:
-        entropy = peak_entropy(match["value"], characters.alphabet, characters.window)
-        return ~match["value"].rlike(is_suppressed) & (entropy >= characters.min_entropy)
+        _, alphabet, window, min_entropy = characters
+        entropy = peak_entropy(match["value"], alphabet, window, enough=min_entropy)
+        return ~match["value"].rlike(is_suppressed) & (entropy >= min_entropy)
 
     return F.filter(_matches(text, characters.pattern, 0), is_secret)
 

@@ -87,7 +87,8 @@ def test_purity_is_drawn_towards_the_host_and_the_whole(judged):
 
 
 def test_a_rule_overrides_the_tree_and_blocking_wins_a_tie(spark, judged):
-    assert (judged["spam.org/ok/1"].rule, judged["spam.org/ok/1"].verdict) == ("spam.org/ok/", ALLOW)
+    row = judged["spam.org/ok/1"]
+    assert (row.rule, row.verdict, row.template_verdict) == ("spam.org/ok/", ALLOW, BLOCK)
     tied = [Rule(ALLOW, "org", "/"), Rule(BLOCK, "org", "/")]
     assert judge(spark, [("http://a.org/", None)], tied)["a.org/"].verdict == BLOCK
 
