@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from clickloom import runtime
 from clickloom.functions.times import DAY
+from clickloom.operators import lifecycle
 from clickloom.operators.ordering import SLICE, Slices, with_preceding
 from clickloom.queries import all_queries
-from clickloom.queries.datasets import FLAT, FLAT_WINDOW, SHOP, SHOP_MONTH, Datasets
+from clickloom.queries.datasets import FLAT, FLAT_WINDOW, PRODUCT, SHOP, SHOP_MONTH, Datasets
+from clickloom.sources.layouts import canonical_events
+from tests.watching import counting_rows
 
 # Queries that read one event table and do their main work in the plan that they return.
 SINGLE_PASS = [
@@ -26,7 +29,6 @@ SINGLE_PASS = [
     "segment_significance",
     "segment_vs_baseline",
     "session_anomalies",
-    "trial_to_paid",
     "trusted_funnel",
 ]
 
@@ -67,6 +69,13 @@ def test_the_events_are_scanned_once_inside_the_jvm_without_a_product(spark, odd
     assert not re.search("Cartesian|NestedLoop|Python", plan)
 
 
+def test_journeys_read_the_events_once_in_all_their_jobs(data, roles):
+    counted, rows_read = counting_rows(data.table(PRODUCT))
+    result = lifecycle.trial_to_paid(lifecycle.user_journeys(canonical_events(counted), roles))
+    assert result.collect() and rows_read.value == data.table(PRODUCT).count()
+    assert not re.search("Cartesian|NestedLoop|Python", plan_of(result))
+
+
 def test_a_group_that_holds_every_row_is_ordered_in_many_tasks(spark):
     session = spark.newSession()
     # Planned as for a table that is too large to be broadcast or merged into one partition.
