@@ -81,7 +81,7 @@ def audit_findings(
     )
     params = _findings(
         defects.join(roles, "event_name", "left"),
-        _either(F.col("stage").isNotNull(), Concern.BREAKS_THE_FUNNEL, Concern.LEAVES_A_BLIND_SPOT),
+        _concern_of_event(),
         "FIX",
         "event_name",
         "lacking",
@@ -107,7 +107,9 @@ def audit_findings(
     return union_all([gate, params, volumes, absent])
 
 
-def trend_findings(regressions: DataFrame, full_impact_days: int = 14) -> DataFrame:
+def trend_findings(
+    regressions: DataFrame, roles: DataFrame, full_impact_days: int = 14
+) -> DataFrame:
     """Each parameter's outage in `param_regressions` that still lasts, or else its longest one.
 
     A short outage ranks lower than a long one, but is listed from its first day.
@@ -117,8 +119,8 @@ def trend_findings(regressions: DataFrame, full_impact_days: int = 14) -> DataFr
     outages = worst.groupBy("event_name", "outage").agg(_listed_keys())
     recovered = F.col("recovered")
     return _findings(
-        outages.select("event_name", "keys", "outage.*"),
-        _either(recovered, Concern.HOUSEKEEPING, Concern.BREAKS_THE_FUNNEL),
+        outages.select("event_name", "keys", "outage.*").join(roles, "event_name", "left"),
+        F.when(recovered, Concern.HOUSEKEEPING.value).otherwise(_concern_of_event()),
         F.when(recovered, "ANNOTATE").otherwise("FIX"),
         "event_name",
         F.least(F.col("bad_days") / full_impact_days, F.lit(1)),
@@ -133,21 +135,24 @@ def trend_findings(regressions: DataFrame, full_impact_days: int = 14) -> DataFr
     )
 
 
-def unexpected_param_findings(regressed: DataFrame, expected_params: DataFrame) -> DataFrame:
+def unexpected_param_findings(
+    regressed: DataFrame, expected_params: DataFrame, slight: float = 0.2
+) -> DataFrame:
     """The lasting losses among `regressed_params` that no list of expected parameters covers."""
     lost = regressed.where("lasts").join(expected_params, ["event_name", "param_key"], "left_anti")
     events = lost.groupBy("event_name").agg(
-        _listed_keys(), F.min("first_week").alias("since"), F.min("last_coverage").alias("coverage")
+        _listed_keys(),
+        F.min("first_week").cast("string").alias("since"),
+        (1 - F.min("last_coverage")).alias("lacking"),
     )
+    evidence = "has been losing %s since the week of %s, lately in %.1f%% of cases"
     return _findings(
         events,
-        Concern.LEAVES_A_BLIND_SPOT,
+        _either(F.col("lacking") <= slight, Concern.HOUSEKEEPING, Concern.LEAVES_A_BLIND_SPOT),
         "FIX",
         "event_name",
-        1 - F.col("coverage"),
-        F.format_string(
-            "has been losing %s since the week of %s", "keys", F.col("since").cast("string")
-        ),
+        "lacking",
+        F.format_string(evidence, "keys", "since", 100 * F.col("lacking")),
         LOST_PARAMETERS,
     )
 
@@ -262,6 +267,10 @@ def kpi_findings(snapshot: DataFrame, min_fall: float = 0.1) -> DataFrame:
     )
 
 
+def _concern_of_event() -> Column:
+    return _either(F.isnotnull("stage"), Concern.BREAKS_THE_FUNNEL, Concern.LEAVES_A_BLIND_SPOT)
+
+
 def _listed_keys() -> Column:
     return F.array_join(F.sort_array(F.collect_list("param_key")), ", ").alias("keys")
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.aggregates import total
 from clickloom.relational import join_on
 from clickloom.runtime import Keep
 
@@ -32,10 +31,9 @@ def expected_gain(
     earlier: list[int] = []
     for number in range(max_passes):
         state = keep(_with_effect(state, links))
-        effects = [F.col(f"effect_{other}") for other in earlier]
-        products = [effect * residual, effect * effect, *(effect * other for other in effects)]
-        sums = [total(F.col("weight") * product) for product in products]
-        worst, usefulness, size, *overlaps = state.agg(F.max(F.abs(residual)), *sums).first()
+        factors = ["residual", "effect", *(f"effect_{other}" for other in earlier)]
+        sums = [f"sum(weight * effect * {name})" for name in factors]
+        worst, usefulness, size, *overlaps = state.selectExpr("max(abs(residual))", *sums).first()
         if (worst or 0) <= tolerance:
             return state.select("id", "value")
 
@@ -64,7 +62,7 @@ def expected_gain(
 def _with_effect(state: DataFrame, links: DataFrame) -> DataFrame:
     """Add by how much each equation would move if every value were raised by its residual."""
     targets = join_on(links, state.selectExpr("id AS target", "residual"), ["target"], "inner")
-    onward = targets.groupBy(F.col("source").alias("id"))
-    onward = onward.agg(F.sum(F.col("flow") * F.col("residual")).alias("onward"))
-    effect = F.col("residual") - F.zeroifnull("onward") / F.col("weight")
-    return state.join(onward, "id", "left").withColumn("effect", effect).drop("onward")
+    passed = targets.selectExpr("source AS id", "flow * residual AS onward")
+    rows = state.unionByName(passed, allowMissingColumns=True)
+    nodes = rows.groupBy("id").agg(*[F.expr(f"sum({name}) AS {name}") for name in rows.columns[1:]])
+    return nodes.withColumn("effect", F.expr("residual - nvl(onward, 0) / weight")).drop("onward")

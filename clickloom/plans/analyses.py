@@ -345,7 +345,7 @@ def summary_sections(site: Site) -> Builders:
                 report["audit.missing_events"],
                 site.roles,
             ),
-            "trend": priorities.trend_findings(report["trend.param_regressions"]),
+            "trend": priorities.trend_findings(report["trend.param_regressions"], site.roles),
             "params": priorities.unexpected_param_findings(
                 report["params.regressed"], site.expected_params
             ),
