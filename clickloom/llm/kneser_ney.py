@@ -7,8 +7,8 @@ order, which counts in how many contexts an n-gram was seen. With
 
 the model is  P(c | a b) = backoff(a b) * (lift(a b c) + P(c | b)),  down to a uniform distribution.
 
-Only figures per word, at most 65,536 of them, are held in one place. Bigrams and trigrams are stored
-in shards, to which the trigrams of the documents are shuffled.
+Only figures per word, at most 65,536 of them, are held in one place. Bigrams and trigrams are
+stored in shards, to which the trigrams of the documents are shuffled.
 """
 
 from __future__ import annotations
@@ -27,14 +27,17 @@ from clickloom.llm import trigram_shards as shards
 from clickloom.llm.documents import document_key, readable_text
 from clickloom.llm.trigram_shards import FIRST_WORD, ID_BITS, PACKETS, UNKNOWN, WordWeights
 from clickloom.relational import union_all
-from clickloom.runtime import materialize, scratch_folder
+from clickloom.runtime import materialize, scratch_folder, scratch_tables
 from clickloom.sources.files import Folder
-from clickloom.sources.parquet import store
+from clickloom.sources.parquet import store, write_parquet
 
 MAX_WORDS = (1 << ID_BITS) - FIRST_WORD
 SHARD_TRIGRAMS = 1_500_000
 MIN_SHARDS = 16
 
+# Large shuffles are done in so many parts, one after the other, which divides the disk they need.
+PASSES = 3
+
 # A task joins about so many trigrams to its shard. A busier shard is copied to several lanes.
 LANE_TRIGRAMS = 8_000_000
 LOAD_SAMPLE_SHARE = 0.01
@@ -53,7 +56,9 @@ class TrigramModel:
     packets: DataFrame
 
     @classmethod
-    def train(cls, docs: DataFrame, path: str, max_words: int = MAX_WORDS) -> TrigramModel:
+    def train(
+        cls, docs: DataFrame, path: str, max_words: int = MAX_WORDS, passes: int = PASSES
+    ) -> TrigramModel:
         """Train on every distinct text, and store the model in the new folder `path`.
 
         The most frequent words that occur at least twice are known. All others are one unknown
@@ -66,13 +71,16 @@ class TrigramModel:
             lexicon, n_unknown, trigrams = _count(docs, max_words, f"{scratch.path}/trigrams")
             bigrams = store(_continuations(trigrams, 2), f"{scratch.path}/bigrams")
             n_shards = max(MIN_SHARDS, math.ceil(trigrams.count() / SHARD_TRIGRAMS))
-            trigram_discounts = _discounts(trigrams)
-            bigram_weights = _weights(bigrams, _discounts(bigrams))
-            store(
-                _packets(_weights(trigrams, trigram_discounts), shards.TRIGRAM_LIFTS, n_shards)
-                .union(_packets(bigram_weights, shards.BIGRAM_LIFTS, n_shards)),
-                f"{path}/packets",
-            )
+            trigram_discounts, bigram_discounts = _discounts(trigrams), _discounts(bigrams)
+            bigram_weights = _weights(bigrams, bigram_discounts)
+            part = F.pmod(F.xxhash64(F.shiftright("gram", ID_BITS)), F.lit(passes))
+            parts = [_packets(bigram_weights, shards.BIGRAM_LIFTS, n_shards)]
+            for number in range(passes):
+                weights = _weights(trigrams.where(part == number), trigram_discounts)
+                parts.append(_packets(weights, shards.TRIGRAM_LIFTS, n_shards))
+            for number, packets in enumerate(parts):
+                write_parquet(packets, f"{path}/packets/{number}")
+
             probability, backoff = _word_figures(bigrams, bigram_weights, FIRST_WORD + len(lexicon))
             at_start = trigrams.where(F.col("gram") <= shards.WORD_MASK)
             start = _weights(at_start, trigram_discounts).first()
@@ -97,15 +105,16 @@ class TrigramModel:
         n_words = np.ones(len(saved["backoff"]))
         n_words[UNKNOWN] += saved["n_unknown"]
         words = WordWeights(np.array(saved["probability"]), np.array(saved["backoff"]), n_words)
-        packets = spark.read.schema(PACKETS).parquet(f"{path}/packets")
+        packets = spark.read.schema(PACKETS).parquet(f"{path}/packets", recursiveFileLookup=True)
         lexicon = pd.Index(saved["lexicon"], np.int64)
         return cls(lexicon, words, saved["start_backoff"], saved["n_shards"], packets)
 
-    def perplexities(self, docs: DataFrame, carry: Sequence[str] = (), passes: int = 3) -> DataFrame:
+    def perplexities(
+        self, docs: DataFrame, carry: Sequence[str] = (), passes: int = PASSES
+    ) -> DataFrame:
         """For each row: its `key`, the columns in `carry`, and its `perplexity`.
 
-        The end of a text is predicted too, so even a null or empty one has a perplexity. The corpus
-        is joined in `passes` parts, one after the other, which divides the disk that the join needs.
+        The end of a text is predicted too, so even a null or empty one has a perplexity.
         """
         spark = docs.sparkSession
         key = document_key()
@@ -114,12 +123,10 @@ class TrigramModel:
         texts = docs.select(*names, readable_text().alias("text"))
         lanes = self._lanes(texts, passes)
         part = F.pmod(F.xxhash64("id", "text_hash"), F.lit(passes))
-        with scratch_folder(spark, "scores") as scratch:
+        with scratch_tables(spark, "scores") as keep:
             with _releasing_shuffles(spark):
-                sums = union_all(
-                    store(self._sums(texts.where(part == number), lanes), f"{scratch.path}/{number}")
-                    for number in range(passes)
-                )
+                parts = [texts.where(part == number) for number in range(passes)]
+                sums = union_all(keep(self._sums(some, lanes)) for some in parts)
             rows = docs.select(key.alias("key"), F.struct(*carry).alias("carried"), *names)
             scored = rows.join(sums, ["id", "text_hash"])
             return materialize(scored.select("key", "carried.*", "perplexity"))
@@ -155,10 +162,9 @@ class TrigramModel:
 
 def _count(docs: DataFrame, max_words: int, path: str) -> tuple[pd.Index, int, DataFrame]:
     """The lexicon, the number of words left out of it, and the count `n` of each trigram."""
-    with scratch_folder(docs.sparkSession, "trusted") as scratch:
-        texts = store(docs.select(readable_text().alias("text")).distinct(), f"{scratch.path}/texts")
-        words = _summed(texts.mapInArrow(shards.word_counts, "hash bigint, n bigint"))
-        words = store(words, f"{scratch.path}/words")
+    with scratch_tables(docs.sparkSession, "trusted") as keep:
+        texts = keep(docs.select(readable_text().alias("text")).distinct())
+        words = keep(_summed(texts.mapInArrow(shards.word_counts, "hash bigint, n bigint")))
         known = words.where(F.col("n") > 1).orderBy(F.desc("n"), "hash").limit(max_words)
         lexicon = pd.Index(known.toArrow()["hash"].to_numpy())
 
@@ -191,14 +197,16 @@ def _discounts(counts: DataFrame) -> list[float]:
 
 
 def _weights(counts: DataFrame, discounts: list[float]) -> DataFrame:
-    """Each gram's `lift`, and its context's `backoff`. A context has at most one row per word id."""
+    """Each gram's `lift`, and its context's `backoff`. A context has at most one row per word."""
     context = Window.partitionBy(F.shiftright("gram", ID_BITS))
     discount = F.element_at(F.lit(discounts), F.least("n", F.lit(3)).cast("int"))
     sums = counts.withColumns(
         {"mass": F.sum(discount).over(context), "total": F.sum("n").over(context)}
     )
     lift = (F.col("n") - discount) / F.col("mass")
-    return sums.select("gram", lift.alias("lift"), (F.col("mass") / F.col("total")).alias("backoff"))
+    return sums.select(
+        "gram", lift.alias("lift"), (F.col("mass") / F.col("total")).alias("backoff")
+    )
 
 
 def _packets(weights: DataFrame, kind: int, n_shards: int) -> DataFrame:
