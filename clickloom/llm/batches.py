@@ -1,7 +1,8 @@
-"""Working on texts inside a task, a few megabytes at a time."""
+"""Working on texts inside a task, a megabyte at a time."""
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -10,12 +11,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.llm.documents import readable_text
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 MEMO_ENTRIES = 400_000
 
 Work = Callable[[pa.Array], pa.Array]
@@ -39,8 +40,13 @@ def places_within(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python a slice at a time, as a batch is held in several copies."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES)
+
+
 def batched(prepare: Callable[[], Work], result_type: str, values: Column | None = None) -> Column:
-    """A column computed from the text, or from `values`, by a function that a task prepares once."""
+    """A column computed from the text, or `values`, by a function that a task prepares once."""
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = None
@@ -48,7 +54,12 @@ def batched(prepare: Callable[[], Work], result_type: str, values: Column | None
             work = work or prepare()
             for rows in slices(batch):
                 yield work(batch[rows])
+        # The worker lives on, and should not hold this task's tables while the next builds its own.
+        del work
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
+    limit_batches(SparkSession.active())
     # The mark keeps the optimizer from copying the call into filters, which would repeat the work.
     function = F.arrow_udf(compute, result_type).asNondeterministic()
     return function(readable_text() if values is None else values)
