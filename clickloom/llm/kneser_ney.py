@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.llm import trigram_shards as shards
+from clickloom.llm.batches import limit_batches
 from clickloom.llm.documents import document_key, readable_text
 from clickloom.llm.trigram_shards import FIRST_WORD, ID_BITS, PACKETS, UNKNOWN, WordWeights
 from clickloom.relational import union_all
@@ -67,6 +68,7 @@ class TrigramModel:
         if max_words > MAX_WORDS:
             raise ValueError(f"A model can know at most {MAX_WORDS} words")
         spark = docs.sparkSession
+        limit_batches(spark)
         with scratch_folder(spark, "counts") as scratch, _releasing_shuffles(spark):
             lexicon, n_unknown, trigrams = _count(docs, max_words, f"{scratch.path}/trigrams")
             bigrams = store(_continuations(trigrams, 2), f"{scratch.path}/bigrams")
@@ -117,6 +119,7 @@ class TrigramModel:
         The end of a text is predicted too, so even a null or empty one has a perplexity.
         """
         spark = docs.sparkSession
+        limit_batches(spark)
         key = document_key()
         # Documents that are only told apart by a null and a zero id have the same text and score.
         names = [F.zeroifnull("doc_id").cast("long").alias("id"), key.text_hash.alias("text_hash")]
