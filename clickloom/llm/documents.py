@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickloom.relational import record
 
-# Rows of a few fixed-width numbers; so many make a hash table of about 64 MB.
+# Rows of a few fixed-width numbers; so many make a hash table of at most about 100 MB.
 MAX_BROADCAST_KEYS = 500_000
 
 
