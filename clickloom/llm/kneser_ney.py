@@ -151,9 +151,10 @@ class TrigramModel:
         words, start_backoff = self.words, self.start_backoff
         each_lane = F.explode(F.sequence(F.lit(1), F.lit(lanes.tolist())[F.col("shard")]))
         model = self.packets.withColumn("lane", each_lane).withColumn("lane", F.col("lane") - 1)
+        first_task = F.lit((np.cumsum(lanes) - lanes).tolist())[F.col("shard")]
         partial_sums = (
             model.unionByName(self._requests(texts, lanes))
-            .repartition(int(lanes.sum()), "shard", "lane")
+            .repartitionById(int(lanes.sum()), first_task + F.col("lane"))
             .sortWithinPartitions("shard", "lane", "kind")
             .mapInArrow(lambda rows: shards.shard_sums(rows, words, start_backoff), shards.SUMS)
         )
