@@ -109,6 +109,12 @@ def hashes_of(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(words))
 
 
+def stir(values: np.ndarray) -> np.ndarray:
+    """A one-to-one scrambling of 64-bit numbers; the factor is 2**64 over the golden ratio."""
+    values = values * np.uint64(0x9E3779B97F4A7C15)
+    return values ^ (values >> np.uint64(29))
+
+
 class Memo:
     """Remembers the results of a function of many strings. It starts afresh once it is full."""
 

@@ -7,94 +7,105 @@ order, which counts in how many contexts an n-gram was seen. With
 
 the model is  P(c | a b) = backoff(a b) * (lift(a b c) + P(c | b)),  down to a uniform distribution.
 
-Only figures per word, at most 65,536 of them, are held in one place. Bigrams and trigrams are
-stored in shards, to which the trigrams of the documents are shuffled.
+The vocabulary is open: every word, bigram and trigram of the training texts is counted. They are
+stored in shards, to which the trigrams of the documents are shuffled. A word is named by a 48-bit
+hash, unless it is on a shortlist of the most frequent ones, whose short ids only save space.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.llm import trigram_shards as shards
 from clickloom.llm.batches import limit_batches
 from clickloom.llm.documents import document_key, readable_text
-from clickloom.llm.trigram_shards import FIRST_WORD, ID_BITS, PACKETS, UNKNOWN, WordWeights
+from clickloom.llm.trigram_shards import BOUNDARY, EVERY_SHARD, PACKETS, SHORT_BITS, Sharding
 from clickloom.relational import union_all
-from clickloom.runtime import materialize, scratch_folder, scratch_tables
+from clickloom.runtime import Keep, materialize, scratch_tables
 from clickloom.sources.files import Folder
-from clickloom.sources.parquet import store, write_parquet
+from clickloom.sources.parquet import write_parquet
 
-MAX_WORDS = (1 << ID_BITS) - FIRST_WORD
+SHORTLIST_WORDS = shards.LONG - 1
 SHARD_TRIGRAMS = 1_500_000
-MIN_SHARDS = 16
+MIN_SHARDS = 18
 
-# Large shuffles are done in so many parts, one after the other, which divides the disk they need.
-PASSES = 3
+# N-grams with the same context, or the same ending, are spread over tasks if there are more than
+# MIN_CROWD, and more than one in MAX_CROWDS of all words. That bounds the broadcast of such crowds.
+MIN_CROWD = 10_000
+MAX_CROWDS = 65_000
+
+# Large shuffles are done in parts, one after the other, which divides the disk they need. In
+# scoring, each part of the documents meets each part of the shards.
+TRAINING_PASSES = 4
+DOCUMENT_PASSES = 2
+SHARD_PASSES = 3
 
 # A task joins about so many trigrams to its shard. A busier shard is copied to several lanes.
 LANE_TRIGRAMS = 8_000_000
 LOAD_SAMPLE_SHARE = 0.01
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SPARING_DISK = {
+    # Shuffle files go when their job ends, and not at some garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """A trained model. `lexicon` holds the hashes of the known words, in the order of their ids."""
+    """A trained model. `shortlist` holds the hashes of words, in the order of their short ids."""
 
-    lexicon: pd.Index
-    words: WordWeights
-    start_backoff: float
-    n_shards: int
+    shortlist: pd.Index
+    sharding: Sharding
+    unseen_probability: float
     packets: DataFrame
 
     @classmethod
-    def train(
-        cls, docs: DataFrame, path: str, max_words: int = MAX_WORDS, passes: int = PASSES
-    ) -> TrigramModel:
+    def train(cls, docs: DataFrame, path: str, passes: int = TRAINING_PASSES) -> TrigramModel:
         """Train on every distinct text, and store the model in the new folder `path`.
 
-        The most frequent words that occur at least twice are known. All others are one unknown
-        word, whose probability they share evenly, with one share more for words never seen.
+        The uniform distribution is over the words seen, the end of a text, and one word more that
+        stands for any other. Trained on no texts, the model gives everything a probability of 1.
         """
-        if max_words > MAX_WORDS:
-            raise ValueError(f"A model can know at most {MAX_WORDS} words")
         spark = docs.sparkSession
         limit_batches(spark)
-        with scratch_folder(spark, "counts") as scratch, _releasing_shuffles(spark):
-            lexicon, n_unknown, trigrams = _count(docs, max_words, f"{scratch.path}/trigrams")
-            bigrams = store(_continuations(trigrams, 2), f"{scratch.path}/bigrams")
-            n_shards = max(MIN_SHARDS, math.ceil(trigrams.count() / SHARD_TRIGRAMS))
-            trigram_discounts, bigram_discounts = _discounts(trigrams), _discounts(bigrams)
-            bigram_weights = _weights(bigrams, bigram_discounts)
-            part = F.pmod(F.xxhash64(F.shiftright("gram", ID_BITS)), F.lit(passes))
-            parts = [_packets(bigram_weights, shards.BIGRAM_LIFTS, n_shards)]
-            for number in range(passes):
-                weights = _weights(trigrams.where(part == number), trigram_discounts)
-                parts.append(_packets(weights, shards.TRIGRAM_LIFTS, n_shards))
-            for number, packets in enumerate(parts):
-                write_parquet(packets, f"{path}/packets/{number}")
-
-            probability, backoff = _word_figures(bigrams, bigram_weights, FIRST_WORD + len(lexicon))
-            at_start = trigrams.where(F.col("gram") <= shards.WORD_MASK)
-            start = _weights(at_start, trigram_discounts).first()
+        with _sparing_disk(spark), ExitStack() as cleanup:
+            scopes = [cleanup.enter_context(ExitStack()) for _ in range(passes)]
+            keeps = [scope.enter_context(scratch_tables(spark, "counts")) for scope in scopes]
+            shortlist, crowd, trigrams = _count(docs, keeps)
+            bigrams = [keep(_counted(part, "b", "c")) for keep, part in zip(keeps, trigrams)]
+            sharding = _sharding(union_all(bigrams), union_all(trigrams).count(), crowd)
+            trigram_discount = _discount(union_all(trigrams))
+            bigram_discount = _discount(union_all(bigrams))
+
+            def save(figures: DataFrame, kind: int, part: int) -> None:
+                packets = figures.mapInArrow(
+                    lambda rows: shards.model_packets(rows, kind, sharding), PACKETS
+                )
+                write_parquet(packets, f"{path}/packets/{kind}-{part}")
+
+            words, unseen = _word_figures(union_all(bigrams), bigram_discount, keeps[0])
+            save(words, shards.WORDS, 0)
+            for part, scope in enumerate(scopes):
+                save(_weights(trigrams[part], trigram_discount, crowd), shards.TRIGRAMS, part)
+                save(_weights(bigrams[part], bigram_discount, crowd), shards.BIGRAMS, part)
+                scope.close()
         Folder(spark, path).create_record(
             "model",
             {
-                "lexicon": lexicon.tolist(),
-                "n_unknown": n_unknown,
-                "probability": probability.tolist(),
-                "backoff": backoff.tolist(),
-                "start_backoff": start.backoff if start else 1.0,
-                "n_shards": n_shards,
+                "shortlist": shortlist.tolist(),
+                "n_shards": sharding.n_shards,
+                "crowded": sharding.crowded.tolist(),
+                "unseen_probability": unseen,
             },
         )
         return cls.load(spark, path)
@@ -104,15 +115,15 @@ class TrigramModel:
         saved = Folder(spark, path).read_record("model")
         if saved is None:
             raise FileNotFoundError(f"No model has been stored in {path}")
-        n_words = np.ones(len(saved["backoff"]))
-        n_words[UNKNOWN] += saved["n_unknown"]
-        words = WordWeights(np.array(saved["probability"]), np.array(saved["backoff"]), n_words)
-        packets = spark.read.schema(PACKETS).parquet(f"{path}/packets", recursiveFileLookup=True)
-        lexicon = pd.Index(saved["lexicon"], np.int64)
-        return cls(lexicon, words, saved["start_backoff"], saved["n_shards"], packets)
+        return cls(
+            pd.Index(saved["shortlist"], np.int64),
+            Sharding(saved["n_shards"], pd.Index(saved["crowded"], np.int64)),
+            saved["unseen_probability"],
+            spark.read.schema(PACKETS).parquet(f"{path}/packets", recursiveFileLookup=True),
+        )
 
     def perplexities(
-        self, docs: DataFrame, carry: Sequence[str] = (), passes: int = PASSES
+        self, docs: DataFrame, carry: Sequence[str] = (), passes: int = DOCUMENT_PASSES
     ) -> DataFrame:
         """For each row: its `key`, the columns in `carry`, and its `perplexity`.
 
@@ -125,122 +136,162 @@ class TrigramModel:
         names = [F.zeroifnull("doc_id").cast("long").alias("id"), key.text_hash.alias("text_hash")]
         texts = docs.select(*names, readable_text().alias("text"))
         lanes = self._lanes(texts, passes)
-        part = F.pmod(F.xxhash64("id", "text_hash"), F.lit(passes))
+        document_part = F.pmod(F.xxhash64("id", "text_hash"), F.lit(passes))
+        shard_part = np.arange(len(lanes)) % SHARD_PASSES
         with scratch_tables(spark, "scores") as keep:
-            with _releasing_shuffles(spark):
-                parts = [texts.where(part == number) for number in range(passes)]
-                sums = union_all(keep(self._sums(some, lanes)) for some in parts)
+            with _sparing_disk(spark):
+                sums = union_all(
+                    keep(self._sums(texts.where(document_part == d), lanes * (shard_part == s)))
+                    for d in range(passes)
+                    for s in range(SHARD_PASSES)
+                )
+            # A repeated row multiplies both sums alike, which leaves their ratio as it is.
+            mean = F.sum("surprise").cast("double") / F.sum("n_predicted")
+            perplexity = F.exp(mean / shards.UNITS_PER_NAT).alias("perplexity")
             rows = docs.select(key.alias("key"), F.struct(*carry).alias("carried"), *names)
-            scored = rows.join(sums, ["id", "text_hash"])
+            scored = rows.join(sums.groupBy("id", "text_hash").agg(perplexity), ["id", "text_hash"])
             return materialize(scored.select("key", "carried.*", "perplexity"))
 
     def _lanes(self, texts: DataFrame, passes: int) -> np.ndarray:
         """How many tasks each shard needs. A sample tells; it affects the plan but no result."""
-        sample = texts.sample(LOAD_SAMPLE_SHARE, seed=1)
-        requests = self._requests(sample, np.ones(self.n_shards, np.int64))
-        lanes = np.ones(self.n_shards, np.int64)
-        for shard, size in requests.groupBy("shard").sum("size").collect():
+        lanes = np.ones(self.sharding.n_shards, np.int64)
+        requests = self._requests(texts.sample(LOAD_SAMPLE_SHARE, seed=1), lanes.copy())
+        for shard, size in requests.groupBy("target").sum("size").collect():
             lanes[shard] = math.ceil(size / LOAD_SAMPLE_SHARE / passes / LANE_TRIGRAMS)
         return lanes
 
     def _requests(self, texts: DataFrame, lanes: np.ndarray) -> DataFrame:
-        lexicon = self.lexicon
-        return texts.mapInArrow(lambda rows: shards.request_packets(rows, lexicon, lanes), PACKETS)
+        shortlist, sharding = self.shortlist, self.sharding
+        return texts.mapInArrow(
+            lambda rows: shards.request_packets(rows, shortlist, sharding, lanes), PACKETS
+        )
 
     def _sums(self, texts: DataFrame, lanes: np.ndarray) -> DataFrame:
-        words, start_backoff = self.words, self.start_backoff
-        each_lane = F.explode(F.sequence(F.lit(1), F.lit(lanes.tolist())[F.col("shard")]))
-        model = self.packets.withColumn("lane", each_lane).withColumn("lane", F.col("lane") - 1)
-        first_task = F.lit((np.cumsum(lanes) - lanes).tolist())[F.col("shard")]
-        partial_sums = (
-            model.unionByName(self._requests(texts, lanes))
-            .repartitionById(int(lanes.sum()), first_task + F.col("lane"))
-            .sortWithinPartitions("shard", "lane", "kind")
-            .mapInArrow(lambda rows: shards.shard_sums(rows, words, start_backoff), shards.SUMS)
+        """Each document's `SUMS` over the shards that have lanes, with one task for each lane."""
+        unseen_probability, n_lanes = self.unseen_probability, int(lanes.sum())
+        shard = F.col("target")
+        end = F.get(F.lit(np.cumsum(lanes).tolist()), shard)
+        n_own = F.get(F.lit(lanes.tolist()), shard)
+        own_lanes = F.when(shard == EVERY_SHARD, F.sequence(F.lit(0), F.lit(n_lanes - 1)))
+        own_lanes = own_lanes.when(n_own > 0, F.sequence(end - n_own, end - 1))
+        return (
+            self.packets.withColumn("target", F.explode(own_lanes))
+            .unionByName(self._requests(texts, lanes))
+            .repartitionById(n_lanes, "target")
+            .sortWithinPartitions("target", "kind")
+            .mapInArrow(lambda rows: shards.shard_sums(rows, unseen_probability), shards.SUMS)
+            .groupBy("id", "text_hash")
+            .agg(
+                F.sum(F.col("surprise").cast("decimal(19)")).alias("surprise"),
+                F.sum("n_predicted").alias("n_predicted"),
+            )
         )
-        # A repeated row multiplies both sums alike, which leaves their ratio as it is.
-        mean = F.sum(F.col("surprise").cast("decimal(19)")).cast("double") / F.sum("n_predicted")
-        perplexity = F.exp(mean / shards.UNITS_PER_NAT).alias("perplexity")
-        return partial_sums.groupBy("id", "text_hash").agg(perplexity)
 
 
-def _count(docs: DataFrame, max_words: int, path: str) -> tuple[pd.Index, int, DataFrame]:
-    """The lexicon, the number of words left out of it, and the count `n` of each trigram."""
+class _Crowd(NamedTuple):
+    """More than `size` n-grams are a crowd. Only words up to `last_id` occur often enough."""
+
+    size: int
+    last_id: int
+
+    def is_possible(self, words: Sequence[str]) -> Column:
+        return F.greatest(F.lit(BOUNDARY), *words) <= self.last_id
+
+
+def _count(docs: DataFrame, keeps: Sequence[Keep]) -> tuple[pd.Index, _Crowd, list[DataFrame]]:
+    """The shortlist, what makes a crowd, and the count `n` of each trigram, in one part per keep.
+
+    Parts go by the middle word, so each has all it takes to weigh its trigrams and its bigrams.
+    """
     with scratch_tables(docs.sparkSession, "trusted") as keep:
         texts = keep(docs.select(readable_text().alias("text")).distinct())
-        words = keep(_summed(texts.mapInArrow(shards.word_counts, "hash bigint, n bigint")))
-        known = words.where(F.col("n") > 1).orderBy(F.desc("n"), "hash").limit(max_words)
-        lexicon = pd.Index(known.toArrow()["hash"].to_numpy())
+        words = texts.mapInArrow(shards.word_counts, "hash bigint, n bigint")
+        words = keep(words.groupBy("hash").agg(F.sum("n").alias("n")))
+        top = words.orderBy(F.desc("n"), "hash").limit(SHORTLIST_WORDS).toArrow()
+        shortlist = pd.Index(top["hash"].to_numpy())
+        size = max(MIN_CROWD, (words.agg(F.sum("n")).first()[0] or 0) // MAX_CROWDS)
+        crowd = _Crowd(size, int((top["n"].to_numpy() > size).sum()))
 
-        def count(rows: shards.Batches) -> shards.Batches:
-            return shards.trigram_counts(rows, lexicon)
+        def counts(part: int, n_parts: int) -> DataFrame:
+            trigrams = texts.mapInArrow(
+                lambda rows: shards.trigram_rows(rows, shortlist, part, n_parts),
+                "a bigint, b bigint, c bigint",
+            )
+            return _counted(trigrams, "a", "b", "c")
 
-        trigrams = store(_summed(texts.mapInArrow(count, "gram bigint, n bigint")), path)
-        return lexicon, words.count() - len(lexicon), trigrams
+        return shortlist, crowd, [own(counts(part, len(keeps))) for part, own in enumerate(keeps)]
 
 
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(counts.columns[0]).agg(F.sum("n").alias("n"))
+def _counted(grams: DataFrame, *words: str) -> DataFrame:
+    """The number `n` of rows with these words; of distinct longer grams, their continuations."""
+    return grams.groupBy(*words).agg(F.count("*").alias("n"))
 
 
-def _continuations(counts: DataFrame, order: int) -> DataFrame:
-    """For each `gram` of this order, the number `n` of different words seen before it."""
-    suffix = F.col("gram").bitwiseAND((1 << order * ID_BITS) - 1)
-    return counts.groupBy(suffix.alias("gram")).agg(F.count("*").alias("n"))
+def _sharding(bigrams: DataFrame, n_trigrams: int, crowd: _Crowd) -> Sharding:
+    crowded = bigrams.where(crowd.is_possible(["b", "c"]) & (F.col("n") > crowd.size))
+    pairs = {pair.b << SHORT_BITS | pair.c for pair in crowded.collect()}
+    # Every shard needs the context of a text's first word, too.
+    everywhere = pd.Index(sorted({BOUNDARY, *pairs}), np.int64)
+    return Sharding(max(MIN_SHARDS, math.ceil(n_trigrams / SHARD_TRIGRAMS)), everywhere)
 
 
-def _discounts(counts: DataFrame) -> list[float]:
-    """D1, D2 and D3, from how many grams occur one to four times; half a count if too few do."""
+def _discount(counts: DataFrame) -> Column:
+    """The discount off `n`, by how many grams occur one to four times; a half if too few do."""
     having = [0, *counts.agg(*[F.count_if(F.col("n") == n) for n in range(1, 5)]).first()]
+    discounts = [0.5, 1.0, 1.5]
     if all(having[1:]):
         ratio = having[1] / (having[1] + 2 * having[2])
-        discounts = [n - (n + 1) * ratio * having[n + 1] / having[n] for n in (1, 2, 3)]
-        if min(discounts) > 0:
-            return discounts
-    return [0.5, 1.0, 1.5]
-
-
-def _weights(counts: DataFrame, discounts: list[float]) -> DataFrame:
-    """Each gram's `lift`, and its context's `backoff`. A context has at most one row per word."""
-    context = Window.partitionBy(F.shiftright("gram", ID_BITS))
-    discount = F.element_at(F.lit(discounts), F.least("n", F.lit(3)).cast("int"))
-    sums = counts.withColumns(
-        {"mass": F.sum(discount).over(context), "total": F.sum("n").over(context)}
+        estimates = [n - (n + 1) * ratio * having[n + 1] / having[n] for n in (1, 2, 3)]
+        if min(estimates) > 0:
+            discounts = estimates
+    return F.element_at(F.lit(discounts), F.least("n", F.lit(3)).cast("int"))
+
+
+def _weights(counts: DataFrame, discount: Column, crowd: _Crowd) -> DataFrame:
+    """Each gram's words, its `lift`, and its context's `backoff`.
+
+    A context is summed in a window, unless it is crowded. Then its sums are broadcast instead, and
+    its grams stay apart.
+    """
+    *context, word, _ = counts.columns
+    crowded = (
+        counts.where(crowd.is_possible(context))
+        .groupBy(*context)
+        .agg(F.sum(discount).alias("mass"), F.sum("n").alias("total"), F.count("*").alias("size"))
+        .where(F.col("size") > crowd.size)
     )
-    lift = (F.col("n") - discount) / F.col("mass")
-    return sums.select(
-        "gram", lift.alias("lift"), (F.col("mass") / F.col("total")).alias("backoff")
+    group = Window.partitionBy(F.xxhash64(*context, F.when(F.isnotnull("mass"), F.col(word))))
+    sums = counts.join(F.broadcast(crowded), context, "left").withColumns(
+        {
+            "mass": F.coalesce("mass", F.sum(discount).over(group)),
+            "total": F.coalesce("total", F.sum("n").over(group)),
+        }
     )
-
-
-def _packets(weights: DataFrame, kind: int, n_shards: int) -> DataFrame:
-    return weights.mapInArrow(lambda rows: shards.model_packets(rows, kind, n_shards), PACKETS)
+    lift, backoff = (F.col("n") - discount) / F.col("mass"), F.col("mass") / F.col("total")
+    return sums.select(*context, word, lift.alias("lift"), backoff.alias("backoff"))
 
 
 def _word_figures(
-    bigrams: DataFrame, bigram_weights: DataFrame, n_ids: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """By word id, the unigram probability and the backoff after that word."""
-    unigrams = materialize(_continuations(bigrams, 1))
-    seen = _weights(unigrams, _discounts(unigrams)).toArrow()
-    probability = np.full(n_ids, 1 / n_ids)
-    if len(seen):
-        probability[seen["gram"].to_numpy()] += seen["lift"].to_numpy()
-        probability *= seen["backoff"][0].as_py()
-
-    word = F.shiftright("gram", ID_BITS).alias("word")
-    contexts = bigram_weights.groupBy(word).agg(F.max("backoff").alias("backoff")).toArrow()
-    backoff = np.ones(n_ids)
-    backoff[contexts["word"].to_numpy()] = contexts["backoff"].to_numpy()
-    return probability, backoff
+    bigrams: DataFrame, bigram_discount: Column, keep: Keep
+) -> tuple[DataFrame, float]:
+    """Each word's `probability` and the `backoff` after it, and an unseen word's probability."""
+    unigrams = keep(_counted(bigrams, "c"))
+    discount = _discount(unigrams)
+    mass, total, n_words = unigrams.agg(F.sum(discount), F.sum("n"), F.count("*")).first()
+    unseen = mass / total / (n_words + 1) if n_words else 1.0
+    probability = ((F.col("n") - discount) / (total or 1) + unseen).alias("probability")
+    backoff = (F.sum(bigram_discount) / F.sum("n")).alias("backoff")
+    contexts = bigrams.groupBy(F.col("b").alias("c")).agg(backoff)
+    return unigrams.select("c", probability).join(contexts, "c"), unseen
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, shuffle files go when their job ends and not at some garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _sparing_disk(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _SPARING_DISK}
     try:
+        for name, value in _SPARING_DISK.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

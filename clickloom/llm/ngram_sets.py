@@ -8,7 +8,7 @@ import pyarrow as pa
 import xxhash
 
 from clickloom.llm.banding import Banding
-from clickloom.llm.batches import Words, as_lists, as_struct, hashes_of, runs
+from clickloom.llm.batches import Words, as_lists, as_struct, hashes_of, runs, stir
 
 SKETCH = "node binary, size bigint, bands array<bigint>"
 CORE = "node binary, connected_to binary"
@@ -27,7 +27,7 @@ def ngram_sets(texts: pa.Array, ngram_words: int) -> list[np.ndarray]:
     padded[places] = hashes_of(words.distinct)[words.codes]
     hashes = np.zeros(len(padded) - ngram_words, np.uint64)
     for offset in range(ngram_words):
-        hashes = _stir(hashes + padded[offset : offset + len(hashes)])
+        hashes = stir(hashes + padded[offset : offset + len(hashes)])
 
     starts = np.cumsum(words.counts + ngram_words) - (words.counts + ngram_words)
     ends = starts + np.maximum(words.counts - ngram_words + 1, 1)
@@ -48,7 +48,7 @@ def sketch(texts: pa.Array, ngram_words: int, banding: Banding) -> pa.StructArra
         np.multiply(values, np.uint32(factor | 1), out=permuted)
         permuted += np.uint32(shift)
         band = number // banding.rows
-        bands[:, band] = _stir(bands[:, band] + np.minimum.reduceat(permuted, starts))
+        bands[:, band] = stir(bands[:, band] + np.minimum.reduceat(permuted, starts))
 
     names = pa.array([xxhash.xxh3_128_digest(ngrams.tobytes()) for ngrams in sets], pa.binary())
     return as_struct(node=names, size=sizes, bands=as_lists(bands.view(np.int64)))
@@ -114,9 +114,3 @@ def _smallest_connected(n_nodes: int, ends: np.ndarray, other_ends: np.ndarray)
 def _sorted_distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     return values[np.concatenate([[True], values[1:] != values[:-1]])]
-
-
-def _stir(values: np.ndarray) -> np.ndarray:
-    """A one-to-one scrambling of 64-bit numbers; the factor is 2**64 over the golden ratio."""
-    values = values * np.uint64(0x9E3779B97F4A7C15)
-    return values ^ (values >> np.uint64(29))

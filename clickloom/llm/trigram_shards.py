@@ -1,12 +1,11 @@
 """What the tasks of the trigram model compute: ids, packets for shards, and a shard's scores.
 
-An n-gram is one integer that holds its 16-bit word ids, the last word lowest. Model entries and
-the trigrams of documents alike belong to the shard of their last two words.
+N-grams are the columns of a matrix of word ids, with their last words in its last row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -15,34 +14,50 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from clickloom.llm.batches import Words, hashes_of, places_within, runs, slices
+from clickloom.llm.batches import Words, hashes_of, runs, slices, stir
 from clickloom.llm.packets import pack, unpack
 
-ID_BITS = 16
-WORD_MASK, PAIR_MASK = (1 << ID_BITS) - 1, (1 << 2 * ID_BITS) - 1
-BOUNDARY, UNKNOWN, FIRST_WORD = 0, 1, 2
+# The edge of a text and the words on the shortlist have short ids. Other ids are LONG or more.
+SHORT_BITS, LONG_BITS = 16, 48
+BOUNDARY, LONG = 0, (1 << SHORT_BITS) - 1
 
 # Kinds of packet, in the order in which a shard has to see them.
-TRIGRAM_LIFTS, BIGRAM_LIFTS, PAIR_BACKOFFS, REQUESTS = range(4)
+TRIGRAMS, CONTEXTS, BIGRAMS, WORDS, REQUESTS = range(5)
+EVERY_SHARD = -1
 
-PACKETS = "shard int, lane int, kind int, size bigint, packet binary"
+PACKETS = "target int, kind int, size bigint, packet binary"
 SUMS = "id bigint, text_hash bigint, surprise bigint, n_predicted bigint"
 
 # Surprise, the negative log probability, is summed in whole units, which any order adds up alike.
 UNITS_PER_NAT = 1 << 20
 
-_ENTRIES_AT_ONCE = 1_000_000
+_ENTRIES_AT_ONCE = 500_000
 
 Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
-class WordWeights:
-    """By word id: its unigram probability, its backoff, and how many words share it."""
+class Sharding:
+    """Places n-grams so that a trigram shares its shard with its last bigram and its last word.
 
-    probability: np.ndarray
-    backoff: np.ndarray
-    n_words: np.ndarray
+    What ends in a rare word goes by that word, and the rest by its last two words. A `crowded`
+    pair ends too many trigrams for one shard, so those are spread by their first word as well.
+    These pairs and the words on the shortlist, a bounded number of each, are in every shard.
+    """
+
+    n_shards: int
+    crowded: pd.Index
+
+    def of(self, grams: np.ndarray) -> np.ndarray:
+        last = grams[-1]
+        if len(grams) == 1:
+            return np.where(last < LONG, EVERY_SHARD, _scatter(last) % self.n_shards)
+        ending = np.where(last < LONG, grams[-2] << SHORT_BITS | last, last)
+        is_crowded = (self.crowded.get_indexer(ending) >= 0) & (last < LONG)
+        shards = _scatter(ending) % self.n_shards
+        spread = _scatter(ending[is_crowded] + _scatter(grams[0, is_crowded])) % self.n_shards
+        shards[is_crowded] = spread if len(grams) == 3 else EVERY_SHARD
+        return shards
 
 
 def word_counts(batches: Batches) -> Batches:
@@ -53,124 +68,162 @@ def word_counts(batches: Batches) -> Batches:
         yield pa.record_batch({"hash": hashes, "n": np.bincount(words.codes)})
 
 
-def trigram_counts(batches: Batches, lexicon: pd.Index) -> Batches:
-    """Partial counts `n` of each `gram` in the texts."""
+def trigram_rows(batches: Batches, shortlist: pd.Index, part: int, n_parts: int) -> Batches:
+    """The trigrams `a b c` of the texts whose middle word belongs to this part."""
     for batch in _sliced(batches):
-        grams, counts = np.unique(_trigrams(batch["text"], lexicon)[0], return_counts=True)
-        yield pa.record_batch({"gram": grams, "n": counts})
+        grams, _ = _trigrams(batch["text"], shortlist)
+        yield pa.record_batch(
+            list(grams.compress(_scatter(grams[1]) % n_parts == part, axis=1)), ["a", "b", "c"]
+        )
 
 
-def model_packets(batches: Batches, kind: int, n_shards: int) -> Batches:
-    """Packets of each gram's `lift` and, for trigrams, of the `backoff` of their contexts."""
+def model_packets(batches: Batches, kind: int, sharding: Sharding) -> Batches:
+    """Packets for each shard, from rows of word ids followed by a value and a backoff."""
     for table in _joined(batches):
-        grams = table["gram"].to_numpy()
-        yield _entry_packets(kind, grams, table["lift"].to_numpy(), n_shards)
-        if kind == TRIGRAM_LIFTS:
-            backoffs = table["backoff"].to_numpy()
-            yield _entry_packets(PAIR_BACKOFFS, grams >> ID_BITS, backoffs, n_shards)
+        *ids, values, backoffs = (column.to_numpy() for column in table.columns)
+        grams = np.stack(ids)
+        if kind == TRIGRAMS:
+            yield _entry_packets(TRIGRAMS, grams, [values], sharding)
+            yield _entry_packets(CONTEXTS, grams[:2], [backoffs], sharding)
+        else:
+            yield _entry_packets(kind, grams, [values, backoffs], sharding)
+
 
+def request_packets(
+    batches: Batches, shortlist: pd.Index, sharding: Sharding, lanes: np.ndarray
+) -> Batches:
+    """Packets of the documents' trigrams for the shards that have any `lanes`.
 
-def request_packets(batches: Batches, lexicon: pd.Index, lanes: np.ndarray) -> Batches:
-    """Packets of the documents' trigrams. A document keeps to one of each shard's `lanes`."""
+    Lanes are numbered through all shards, and a document keeps to one lane of each.
+    """
+    first_lanes = np.cumsum(lanes) - lanes
     for batch in _sliced(batches):
         ids, text_hashes = batch["id"].to_numpy(), batch["text_hash"].to_numpy()
-        grams, owners = _trigrams(batch["text"], lexicon)
-        shards = _shard(grams, len(lanes))
-        targets = shards * lanes.max() + _scatter(ids + text_hashes)[owners] % lanes[shards]
-        order = np.argsort(targets.astype(np.min_scalar_type(targets.max())), kind="stable")
-        packets = []
-        for rows in map(order.__getitem__, runs(targets[order])):
-            docs, counts = np.unique(owners[rows], return_counts=True)
-            packet = pack(ids[docs], text_hashes[docs], counts.astype(np.int32), grams[rows])
-            packets.append((*divmod(targets[rows[0]], lanes.max()), REQUESTS, len(rows), packet))
-        yield _as_batch(packets)
-
-
-def shard_sums(batches: Batches, words: WordWeights, start_backoff: float) -> Batches:
-    """Join requests to the model, for packets sorted by shard, lane and kind, and sum per document.
+        grams, owners = _trigrams(batch["text"], shortlist)
+        shards = sharding.of(grams)
+        wanted = np.flatnonzero(lanes[shards])
+        shards, luck = shards[wanted], _scatter(ids + text_hashes)[owners[wanted]]
+        targets = first_lanes[shards] + luck % lanes[shards]
+        order = np.argsort(targets.astype(np.min_scalar_type(lanes.sum())), kind="stable")
+        wanted, targets, packets = wanted[order], targets[order], []
+        for run in runs(targets):
+            docs, counts = np.unique(owners[wanted[run]], return_counts=True)
+            words = grams.take(wanted[run], axis=1).ravel()
+            short, long = np.minimum(words, LONG).astype(np.uint16), words[words >= LONG]
+            packet = pack(ids[docs], text_hashes[docs], counts.astype(np.int32), short, long)
+            packets.append((targets[run.start], REQUESTS, counts.sum(), packet))
+        if packets:
+            yield _as_batch(packets)
+
+
+def shard_sums(batches: Batches, unseen_probability: float) -> Batches:
+    """Join requests to the model, for packets sorted by lane and kind, and sum per document.
 
     The backoff of a context is charged to the trigram that ends in it, one word before it applies.
     A document's total is the same, and every factor of a trigram is found in a single shard.
     """
+    defaults = {TRIGRAMS: [0], CONTEXTS: [1], BIGRAMS: [0, 1], WORDS: [unseen_probability, 1]}
     rows = (row for batch in batches for row in batch.to_pylist())
-    for _, of_lane in groupby(rows, itemgetter("shard", "lane")):
-        tables = dict.fromkeys(range(REQUESTS), _Entries([]))
+    for _, of_lane in groupby(rows, itemgetter("target")):
+        tables = {kind: _Entries([], values) for kind, values in defaults.items()}
         for kind, of_kind in groupby(of_lane, itemgetter("kind")):
             packets = map(itemgetter("packet"), of_kind)
             if kind == REQUESTS:
-                yield from (_score(packet, tables, words, start_backoff) for packet in packets)
+                yield from (_score(packet, tables) for packet in packets)
             else:
-                tables[kind] = _Entries(packets)
+                tables[kind] = _Entries(packets, defaults[kind])
 
 
 class _Entries:
-    """One shard's values of one kind, by gram."""
+    """One shard's values of one kind, by key, and the `defaults` for a key that it lacks."""
 
-    def __init__(self, packets: Iterable[bytes]):
+    def __init__(self, packets: Iterable[bytes], defaults: Sequence[float]):
         parts = [unpack(packet, np.int64, np.float32) for packet in packets]
-        grams = pd.Index(np.concatenate([[-1], *(np.cumsum(gaps) for gaps, _ in parts)]))
-        values = np.concatenate([np.zeros(1, np.float32), *(values for _, values in parts)])
-        is_first = ~grams.duplicated()
-        self._grams, self._values = grams[is_first], values[is_first]
-
-    def get(self, grams: np.ndarray, default: float) -> np.ndarray:
-        places = self._grams.get_indexer(grams)
-        return np.where(places >= 0, self._values[places], default).astype(np.float64)
-
-
-def _score(
-    packet: bytes, tables: dict[int, _Entries], words: WordWeights, start_backoff: float
-) -> pa.RecordBatch:
-    ids, text_hashes, counts, grams = unpack(packet, np.int64, np.int64, np.int32, np.int64)
-    pairs, last = grams & PAIR_MASK, grams & WORD_MASK
-    chance = tables[BIGRAM_LIFTS].get(pairs, 0) + words.probability[last]
-    chance = tables[TRIGRAM_LIFTS].get(grams, 0) + words.backoff[pairs >> ID_BITS] * chance
-    chance *= np.where(last == BOUNDARY, start_backoff, tables[PAIR_BACKOFFS].get(pairs, 1))
-    surprise = np.rint(-np.log(chance / words.n_words[last]) * UNITS_PER_NAT).astype(np.int64)
+        parts.append([np.array([-1]), np.array(defaults, np.float32)])
+        self._keys = pd.Index(np.concatenate([np.cumsum(gaps) for gaps, _ in parts]))
+        self._values = np.hstack([values.reshape(len(defaults), -1) for _, values in parts])
+        if not self._keys.is_unique:
+            is_first = ~self._keys.duplicated()
+            self._keys, self._values = self._keys[is_first], self._values.compress(is_first, axis=1)
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        return self._values.take(self._keys.get_indexer(keys), axis=1).astype(np.float64)
+
+
+def _score(packet: bytes, tables: dict[int, _Entries]) -> pa.RecordBatch:
+    ids, text_hashes, counts, short, long = unpack(
+        packet, np.int64, np.int64, np.int32, np.uint16, np.int64
+    )
+    words = short.astype(np.int64)
+    words[short == LONG] = long
+    grams = words.reshape(3, -1)
+    pairs, last = _keys(grams[1:]), grams[2]
+
+    chance, word_backoff = tables[WORDS].get(last)
+    lift, middle_backoff = tables[BIGRAMS].get(pairs)
+    seen = np.flatnonzero(lift)
+    lift[seen] += tables[TRIGRAMS].get(_keys(grams.take(seen, axis=1)))[0] / middle_backoff[seen]
+    # Nothing follows the end of a text, so it is charged for the context of the first word.
+    (pair_backoff,) = tables[CONTEXTS].get(np.where(last == BOUNDARY, BOUNDARY, pairs))
+    chance = (chance + lift) * word_backoff * pair_backoff
+
+    surprise = np.rint(-np.log(chance) * UNITS_PER_NAT).astype(np.int64)
     sums = np.add.reduceat(surprise, np.cumsum(counts) - counts)
     columns = [ids, text_hashes, sums, counts.astype(np.int64)]
     return pa.record_batch(columns, ["id", "text_hash", "surprise", "n_predicted"])
 
 
-def _trigrams(texts: pa.Array, lexicon: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+def _trigrams(texts: pa.Array, shortlist: pd.Index) -> tuple[np.ndarray, np.ndarray]:
     """The trigrams that predict each word and the end of each text, and the number of that text."""
     words = Words.of(texts)
-    places = lexicon.get_indexer(hashes_of(words.distinct).view(np.int64))
-    ids = np.where(places >= 0, places + FIRST_WORD, UNKNOWN)
+    hashes = hashes_of(words.distinct)
+    places = shortlist.get_indexer(hashes.view(np.int64))
+    ids = np.where(places >= 0, places + 1, np.maximum(_shortened(hashes), LONG))
     padded = np.full(len(words.codes) + 2 * len(texts) + 1, BOUNDARY)
     padded[np.arange(len(words.codes)) + 2 * words.owners + 2] = ids[words.codes]
-    grams = padded[:-2] << 2 * ID_BITS | padded[1:-1] << ID_BITS | padded[2:]
 
     owners = np.repeat(np.arange(len(texts)), words.counts + 1)
-    starts = np.cumsum(words.counts + 2) - (words.counts + 2)
-    return grams[starts[owners] + places_within(words.counts + 1)], owners
+    starts = np.arange(len(owners)) + owners
+    return np.stack([padded[offset:][starts] for offset in range(3)]), owners
+
+
+def _keys(grams: np.ndarray) -> np.ndarray:
+    """What tells an n-gram from the others of its shard: its short ids side by side, or a hash."""
+    if len(grams) == 1:
+        return grams[0]
+    packed, hashes = np.zeros(grams.shape[1], np.int64), np.zeros(grams.shape[1], np.uint64)
+    for ids in grams:
+        packed, hashes = packed << SHORT_BITS | ids, stir(hashes + ids.view(np.uint64))
+    return np.where(grams.max(axis=0) < LONG, packed, _shortened(hashes) | 1 << LONG_BITS)
 
 
 def _entry_packets(
-    kind: int, grams: np.ndarray, values: np.ndarray, n_shards: int
+    kind: int, grams: np.ndarray, values: Sequence[np.ndarray], sharding: Sharding
 ) -> pa.RecordBatch:
-    grams, firsts = np.unique(grams, return_index=True)
-    values, shards = values[firsts].astype(np.float32), _shard(grams, n_shards)
-    order = np.argsort(shards, kind="stable")
+    keys, firsts = np.unique(_keys(grams), return_index=True)
+    figures = np.array(values, np.float32).take(firsts, axis=1)
+    shards = sharding.of(grams.take(firsts, axis=1))
+    order = np.argsort(shards.astype(np.min_scalar_type(-sharding.n_shards)), kind="stable")
     packets = []
     for rows in map(order.__getitem__, runs(shards[order])):
-        packet = pack(np.diff(grams[rows], prepend=0), values[rows])
-        packets.append((shards[rows[0]], 0, kind, len(rows), packet))
+        packet = pack(np.diff(keys[rows], prepend=0), figures.take(rows, axis=1).ravel())
+        packets.append((shards[rows[0]], kind, len(rows), packet))
     return _as_batch(packets)
 
 
-def _shard(grams: np.ndarray, n_shards: int) -> np.ndarray:
-    return _scatter(grams & PAIR_MASK) % n_shards
+def _shortened(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - LONG_BITS)).view(np.int64)
 
 
 def _scatter(numbers: np.ndarray) -> np.ndarray:
-    """A non-negative hash of each number; the factor is 2**64 over the golden ratio."""
-    return (numbers.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).view(np.int64)
+    """A non-negative hash of each number."""
+    return (stir(numbers.view(np.uint64)) >> np.uint64(33)).view(np.int64)
 
 
 def _as_batch(packets: list[tuple]) -> pa.RecordBatch:
-    small = [(name, pa.int32()) for name in ("shard", "lane", "kind")]
-    schema = pa.schema([*small, ("size", pa.int64()), ("packet", pa.binary())])
+    schema = pa.schema(
+        {"target": pa.int32(), "kind": pa.int32(), "size": pa.int64(), "packet": pa.binary()}
+    )
     return pa.record_batch([list(column) for column in zip(*packets)], schema)
 
 

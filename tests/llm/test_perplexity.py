@@ -21,17 +21,18 @@ class TextbookModel:
     """Interpolated modified Kneser-Ney, as the recursion is usually written."""
 
     def __init__(self, texts):
-        seen = Counter(word for text in texts for word in words_of(text))
-        self.known = {word for word, count in seen.items() if count > 1} | {EDGE, UNKNOWN}
-        self.unknown_words = 1 + sum(count == 1 for count in seen.values())
+        self.known = {word for text in texts for word in words_of(text)} | {EDGE, UNKNOWN}
         counts = Counter(gram for text in texts for gram in self.trigrams(text))
         self.followers, self.discounts = defaultdict(dict), {}
+        self.freed, self.totals = Counter(), Counter()
         for order in (3, 2, 1):
             n = Counter(counts.values())
             y = n[1] / (n[1] + 2 * n[2])
             self.discounts[order] = [0, *(k - (k + 1) * y * n[k + 1] / n[k] for k in (1, 2, 3))]
             for gram, count in counts.items():
                 self.followers[gram[:-1]][gram[-1]] = count
+                self.freed[gram[:-1]] += self.discounts[order][min(count, 3)]
+                self.totals[gram[:-1]] += count
             counts = Counter(gram[1:] for gram in counts)
 
     def trigrams(self, text):
@@ -43,17 +44,12 @@ class TextbookModel:
         counts, discounts = self.followers.get(context), self.discounts[len(context) + 1]
         if not counts:
             return lower
-        freed = sum(discounts[min(count, 3)] for count in counts.values())
         own = counts.get(word, 0)
-        return (own - discounts[min(own, 3)] + freed * lower) / sum(counts.values())
+        return (own - discounts[min(own, 3)] + self.freed[context] * lower) / self.totals[context]
 
     def perplexity(self, text):
-        return math.exp(
-            -mean(
-                math.log(self.probability(c, (a, b)) / (self.unknown_words if c == UNKNOWN else 1))
-                for a, b, c in self.trigrams(text)
-            )
-        )
+        chances = [self.probability(c, (a, b)) for a, b, c in self.trigrams(text)]
+        return math.exp(-mean(map(math.log, chances)))
 
 
 @pytest.fixture(scope="module")
@@ -93,6 +89,22 @@ def test_sharded_scores_equal_the_textbook(spark, training, model_path, passes,
         assert perplexity == pytest.approx(textbook.perplexity(texts[key.doc_id or 0]), rel=1e-5)
 
 
+def test_no_word_is_left_out_and_crowds_change_no_score(spark, training, tmp_path):
+    # More words than short ids, many of them before and after one and the same pair.
+    rare = [f"w{number}" for number in range(kneser_ney.SHORTLIST_WORDS + 5_000)]
+    crowd = " of the ".join(rare[: kneser_ney.MIN_CROWD + 500])
+    training = [*training, " ".join(rare), crowd]
+    model = TrigramModel.train(documents(spark, enumerate(training)), str(tmp_path), passes=2)
+    assert len(model.sharding.crowded) == 2
+
+    texts = [" ".join(rare), " ".join(rare[::-9]), crowd, "new of the w1 of the", prose(300), ""]
+    textbook = TextbookModel(training)
+    assert all(min(discounts[1:]) > 0 for discounts in textbook.discounts.values())
+    scores = model.perplexities(documents(spark, enumerate(texts)), passes=1).collect()
+    expected = {number: textbook.perplexity(text) for number, text in enumerate(texts)}
+    assert {key.doc_id: score for key, score in scores} == pytest.approx(expected, rel=1e-5)
+
+
 def test_thresholds_follow_the_language(spark):
     # The model sees less Russian, so good Russian is more surprising than good English.
     trusted = [(n, prose(n, 150), "en") for n in range(400)]
