@@ -131,9 +131,14 @@ def draw(docs: DataFrame, profile: Column, mixture: Mixture, seed: int = 0) -> D
     return rows.withColumn("copies", F.ceil(F.col("rate") - F.col("luck")).cast("int")).drop("luck")
 
 
-def mix_documents(docs: DataFrame, seed: int = 0, **options) -> DataFrame:
-    """The drawn rows, unchanged and as often as drawn. `options` are those of `fit_mixture`."""
-    profile = document_profile()
+def mix_documents(
+    docs: DataFrame, seed: int = 0, n_tokens: str | None = None, topic: str | None = None, **options
+) -> DataFrame:
+    """The drawn rows, unchanged and as often as drawn.
+
+    `n_tokens` and `topic` are as in `document_profile`, and `options` are those of `fit_mixture`.
+    """
+    profile = document_profile(n_tokens, topic)
     drawn = draw(docs, profile, fit_mixture(docs, profile, **options), seed)
     return drawn.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 

@@ -64,6 +64,12 @@ def test_a_small_source_gives_all_it_has_or_is_repeated(docs):
     assert shares(repeated, "source", "drawn")["spam"] == pytest.approx(0.5, abs=0.02)
 
 
+def test_documents_are_mixed_by_their_own_topics_and_token_counts(docs):
+    targets = {"topic": {"art": 3, "law": 1}}
+    mixed = mixing.mix_documents(docs, 0, "size", "topic", targets=targets, token_share=0.2)
+    assert shares(mixed.toPandas(), "topic", "size")["art"] == pytest.approx(0.75, abs=0.025)
+
+
 def test_contradicting_targets_are_reported(docs):
     tied = docs.withColumn("lang", docs.topic)
     with pytest.warns(UserWarning, match="No mixture meets all targets"):
