@@ -13,7 +13,7 @@ from clickloom.functions.params import event_param
 from clickloom.functions.times import DAY, utc_day
 from clickloom.functions.values import is_event
 from clickloom.models.conversion import magnitude, train_and_score, trait
-from clickloom.relational import join_on
+from clickloom.operators.hot_keys import spread_join
 from clickloom.runtime import measured
 
 TRIAL_LENGTH = 14 * DAY
@@ -32,13 +32,14 @@ def trial_examples(
     signs = ("source", "device", "plan")
     timed = events.dropna(subset=["user_key", "event_micros"])
     timed = timed.withColumn("plan", event_param(PLAN_PARAM))
+    timed = timed.select("user_key", "event_micros", "event_name", *signs)
     trials = timed.where(F.col("event_name") == trial).groupBy("user_key")
     trials = trials.agg(F.min("event_micros").alias("trial_micros"))
 
     since_trial = F.try_subtract("event_micros", "trial_micros")
     is_known = F.col("event_micros") <= F.col("trial_micros")
     per_event = (
-        join_on(timed, measured(trials), ["user_key"], "inner")
+        spread_join(timed, measured(trials), ["user_key"])
         .groupBy("user_key", "trial_micros", "event_name")
         .agg(
             F.count_if(is_known).alias("uses"),

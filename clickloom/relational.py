@@ -1,7 +1,7 @@
 """Small relational building blocks that the analyses share.
 
-Nothing here, or anywhere else in the library, forces a broadcast. Spark broadcasts a side only
-after checking its size, from file sizes or at run time, and otherwise shuffles both sides.
+Nothing here forces a broadcast. Spark broadcasts a side only after checking its size, from file
+sizes or at run time, and otherwise shuffles both sides.
 """
 
 from __future__ import annotations

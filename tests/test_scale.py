@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clickloom import runtime
 from clickloom.functions.times import DAY
 from clickloom.operators import lifecycle
+from clickloom.operators.hot_keys import spread_join
 from clickloom.operators.ordering import SLICE, Slices, with_preceding
 from clickloom.queries import all_queries
 from clickloom.queries.datasets import FLAT, FLAT_WINDOW, PRODUCT, SHOP, SHOP_MONTH, Datasets
@@ -90,6 +91,20 @@ def test_a_group_that_holds_every_row_is_ordered_in_many_tasks(spark):
     assert sum(sizes) == 50_000 and max(sizes) < 15_000
 
 
+def test_a_hot_key_is_joined_in_many_tasks_without_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = session.range(300_000, numPartitions=4).selectExpr("id", "if(id < 900, id, NULL) AS key")
+    lookup = session.range(500).selectExpr("nullif(id, 0) AS key", "id AS value")
+    joined = spread_join(rows, lookup, ["key"])
+    assert joined.columns == ["id", "key", "value"]
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task")
+    _, sizes, values = zip(*tasks.agg(F.count("*"), F.sum("value")).collect())
+    assert (sum(sizes), sum(values)) == (299_100 + 499, sum(range(500)))
+    assert max(sizes) < 100_000
+
+
 @pytest.mark.parametrize("every_third, shuffles", [("id", 1), ("500", 2), ("NULL", 2)])
 def test_only_a_pile_of_copies_gets_a_shuffle_of_its_own(spark, every_third, shuffles):
     rows = spark.range(9000).selectExpr("id % 2 AS key", f"if(id % 3 = 0, {every_third}, id) AS at")
