@@ -4,14 +4,16 @@ Iterative proportional fitting finds one factor per source, language and topic.
 rate at which a document is sampled, and is calibrated so that the expected tokens meet all three
 sets of targets at once. Documents are then drawn by a hash, so a rerun draws the same ones.
 
-Only token totals per cell are shuffled. Categories too small to calibrate share one factor, which
-bounds the number of cells whatever the corpus holds.
+Every category has its own target and factor, however small it is. The fit needs only token totals
+per cell: a small table of them is raked in memory, and a larger one by the same steps as joins.
 """
 
 from __future__ import annotations
 
+import math
 import warnings
 from collections.abc import Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,38 +24,36 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.batches import Words, as_struct, batched, hashes_of
 from clickloom.llm.documents import document_key
-from clickloom.relational import record
-from clickloom.runtime import materialize
+from clickloom.relational import join_on, record, union_all
+from clickloom.runtime import materialize, scratch_tables
 
 DIMENSIONS = ("source", "lang", "topic")
 N_TOPICS = 8
 MIN_TOPIC_WORD_CHARS = 5
 
-# Without explicit targets, a category has its own factor from this share on. So at most 200 do.
-MIN_SHARE = 0.005
 MAX_SWEEPS = 1_000
 TOLERANCE = 1e-9
 
+# A table up to this size, counting its names and so much per row, is collected or broadcast.
+SMALL_TABLE_BYTES = 16 << 20
+ROW_BYTES = 100
+
 Weights = Mapping[str | None, float]
+Tables = dict[str, DataFrame]
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Per dimension, the named `categories`, and `factors` for them and, last, for the rest."""
+    """Per dimension, a table of `factors`: each category and its `log_factor`.
+
+    Factors drift apart without end if targets contradict each other; logarithms do not overflow.
+    """
 
-    categories: dict[str, list[str | None]]
-    factors: dict[str, list[float]]
+    factors: Tables
     max_epochs: float
     gap: float
     """By what share of the token budget the expected tokens miss a target, at worst."""
 
-    def rate(self, profile: Column) -> Column:
-        """How many copies of a document to expect; below 1, its chance of being drawn."""
-        rate = F.lit(1.0)
-        for name in DIMENSIONS:
-            rate *= F.lit(self.factors[name])[_category(profile[name], self.categories[name])]
-        return F.least(rate, F.lit(self.max_epochs))
-
 
 def document_profile(n_tokens: str | None = None, topic: str | None = None) -> Column:
     """A struct of a document's `source`, `lang`, `topic` and `n_tokens`.
@@ -90,33 +90,24 @@ def fit_mixture(
     if set(targets) - set(DIMENSIONS) or any(w < 0 for t in targets.values() for w in t.values()):
         raise ValueError(f"Targets are non-negative weights for some of {DIMENSIONS}")
     profiles = docs.select(profile.alias("profile")).select("profile.*")
-    cells = materialize(profiles.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("n_tokens")))
-    total = cells.agg(F.sum("n_tokens")).first()[0] or 0
-    categories = {
-        name: list(targets[name]) if name in targets else _large_categories(cells, name, total)
-        for name in DIMENSIONS
-    }
-    numbers = [_category(F.col(name), categories[name]).alias(name) for name in DIMENSIONS]
-    table = cells.groupBy(*numbers).agg(F.sum("n_tokens").alias("n_tokens")).toArrow()
-    table = table.sort_by([(name, "ascending") for name in DIMENSIONS])
-    tokens = table["n_tokens"].to_numpy().astype(float)
-    codes = [table[name].to_numpy() for name in DIMENSIONS]
-
-    weights, supplies = [], []
-    for name, code in zip(DIMENSIONS, codes):
-        held = np.bincount(code, tokens, len(categories[name]) + 1)
-        given = name in targets
-        weights.append(
-            np.array([*targets[name].values(), 0.0]) if given else held ** (1 / temperature)
-        )
-        supplies.append(held * max_epochs * (weights[-1] > 0))
-    budget = min(token_share * total, *(supply.sum() for supply in supplies))
-    goals = [_share_out(budget, weight, supply) for weight, supply in zip(weights, supplies)]
-
-    factors, gap = _rake(tokens, codes, goals, max_epochs)
+    with scratch_tables(docs.sparkSession, "mixture") as keep:
+        tokens = F.sum("n_tokens").cast("double").alias("n_tokens")
+        cells = keep(profiles.groupBy(*DIMENSIONS).agg(tokens))
+        supply = F.when(F.col("weight") > 0, F.col("n_tokens") * max_epochs).otherwise(0.0)
+        offers = {}
+        for name in DIMENSIONS:
+            held = _with_weight(cells.groupBy(name).agg(tokens), targets.get(name), temperature)
+            offers[name] = keep(held.withColumn("supply", supply))
+        supplies = [_total(offer, "supply") for offer in offers.values()]
+        budget = min(token_share * _total(cells, "n_tokens"), *supplies)
+        goals = {name: _share_out(budget, offer) for name, offer in offers.items()}
+
+        rake = _rake_in_memory if _is_small(cells, *DIMENSIONS) else _rake_by_joins
+        factors, missed = rake(cells, goals, float(max_epochs), TOLERANCE * max(budget, 1))
+    gap = missed / max(budget, 1)
     if gap > 1e-3:
         warnings.warn(f"No mixture meets all targets; one is missed by {gap:.1%}", stacklevel=2)
-    return Mixture(categories, dict(zip(DIMENSIONS, factors)), float(max_epochs), gap)
+    return Mixture(factors, float(max_epochs), gap)
 
 
 def draw(docs: DataFrame, profile: Column, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -127,8 +118,13 @@ def draw(docs: DataFrame, profile: Column, mixture: Mixture, seed: int = 0) -> D
     """
     luck = F.shiftrightunsigned(F.xxhash64(F.lit(seed), document_key()), 11) / 2.0**53
     rows = docs.select(F.struct("*").alias("row"), profile.alias("profile"), luck.alias("luck"))
-    rows = rows.withColumn("rate", mixture.rate(F.col("profile")))
-    return rows.withColumn("copies", F.ceil(F.col("rate") - F.col("luck")).cast("int")).drop("luck")
+    factors = {
+        name: F.broadcast(table) if _is_small(table, name) else table
+        for name, table in mixture.factors.items()
+    }
+    rows = _with_rate(rows.select("*", "profile.*"), factors, mixture.max_epochs)
+    copies = F.ceil(F.col("rate") - F.col("luck")).cast("int")
+    return rows.select("row", "profile", "rate", copies.alias("copies"))
 
 
 def mix_documents(
@@ -154,50 +150,108 @@ def _words_and_topics(texts: pa.Array) -> pa.StructArray:
     return as_struct(n_tokens=words.counts, topic=topics)
 
 
-def _large_categories(cells: DataFrame, name: str, total: int) -> list[str | None]:
-    held = cells.groupBy(name).agg(F.sum("n_tokens").alias("n_tokens"))
-    large = held.where(F.col("n_tokens") >= max(MIN_SHARE * total, 1))
-    return sorted((category for category, _ in large.collect()), key=repr)
-
-
-def _category(value: Column, categories: list[str | None]) -> Column:
-    """The value's place among the categories, or their number if it is none of them."""
-    place = F.array_position(F.lit(categories).cast("array<string>"), value) - 1
-    if None in categories:
-        place = F.when(value.isNull(), categories.index(None)).otherwise(place)
-    return F.when(place >= 0, place).otherwise(len(categories)).cast("int")
-
-
-def _share_out(budget: float, weights: np.ndarray, supply: np.ndarray) -> np.ndarray:
-    """Split the budget by the weights, asking no category for more than its supply."""
-    exhausted = supply == 0
-    while not exhausted.all():
-        goals = weights * (budget - supply[exhausted].sum()) / weights[~exhausted].sum()
-        if not (goals > supply)[~exhausted].any():
-            return np.where(exhausted, supply, goals)
-        exhausted |= goals > supply
-    return supply
-
-
-def _rake(
-    tokens: np.ndarray, codes: list[np.ndarray], goals: list[np.ndarray], max_rate: float
-) -> tuple[list[list[float]], float]:
-    """Scale each dimension's factors in turn to meet its goals, until all are met together."""
-    factors = [np.ones(len(goal)) for goal in goals]
-
-    def reached(dimension: int) -> np.ndarray:
-        rates = np.prod([factor[code] for factor, code in zip(factors, codes)], axis=0)
-        expected = tokens * np.minimum(rates, max_rate)
-        return np.bincount(codes[dimension], expected, len(goals[dimension]))
-
-    for _ in range(MAX_SWEEPS):
-        for dimension, goal in enumerate(goals):
-            # Factors drift apart without end if the goals contradict each other.
-            scaled = factors[dimension] * goal / np.maximum(reached(dimension), 1e-100)
-            factors[dimension] = np.clip(scaled, 1e-30, 1e30) * (goal > 0)
-        missed = max(
-            np.abs(reached(dimension) - goal).max() for dimension, goal in enumerate(goals)
-        )
-        if (gap := missed / max(goals[0].sum(), 1)) <= TOLERANCE:
-            break
-    return [factor.tolist() for factor in factors], float(gap)
+def _total(rows: DataFrame, value: Column | str) -> float:
+    return rows.agg(F.sum(value)).first()[0] or 0.0
+
+
+def _is_small(table: DataFrame, *names: str) -> bool:
+    return _total(table, F.octet_length(F.concat_ws("", *names)) + ROW_BYTES) <= SMALL_TABLE_BYTES
+
+
+def _with_weight(held: DataFrame, target: Weights | None, temperature: float) -> DataFrame:
+    """Add each category's `weight`: that of the target, or without one its flattened tokens."""
+    if target is None:
+        return held.withColumn("weight", F.pow("n_tokens", 1 / temperature))
+    name = held.columns[0]
+    weights = pa.table(
+        {
+            name: pa.array(list(target)).cast(pa.string()),
+            "weight": pa.array(map(float, target.values()), pa.float64()),
+        }
+    )
+    return join_on(held, held.sparkSession.createDataFrame(weights), [name]).fillna(0.0, "weight")
+
+
+def _with_rate(rows: DataFrame, factors: Tables, max_rate: float) -> DataFrame:
+    """Add the `rate`: how many copies of a document to expect; below 1, its chance to be drawn."""
+    rows = rows.withColumn("log_rate", F.lit(0.0))
+    log_rate = F.col("log_rate") + F.coalesce("log_factor", F.lit(-math.inf))
+    for name in DIMENSIONS:
+        rows = join_on(rows, factors[name].select(name, "log_factor"), [name])
+        rows = rows.withColumn("log_rate", log_rate).drop("log_factor")
+    return rows.withColumn("rate", F.least(F.exp("log_rate"), F.lit(max_rate))).drop("log_rate")
+
+
+def _share_out(budget: float, offers: DataFrame) -> DataFrame:
+    """Each category's `goal`: the budget split by `weight`, asking none for over its `supply`."""
+    weight, supply = F.col("weight"), F.col("supply")
+    level, n_before = 0.0, None
+    while True:
+        has_more = supply > weight * level
+        n_open, open_weight, spent = offers.agg(
+            F.count_if(has_more), F.sum(F.when(has_more, weight)), F.sum(F.when(~has_more, supply))
+        ).first()
+        if n_open in (0, n_before):
+            return offers.select(offers.columns[0], F.least(supply, weight * level).alias("goal"))
+        level, n_before = max(level, (budget - (spent or 0.0)) / open_weight), n_open
+
+
+def _rake_by_joins(
+    cells: DataFrame, goals: Tables, max_rate: float, tolerance: float
+) -> tuple[Tables, float]:
+    """Scale each dimension's factors in turn to meet its goals, until all are met together.
+
+    Also returns by how many tokens a goal is still missed, at worst.
+    """
+    factors = {name: table.withColumn("log_factor", F.lit(0.0)) for name, table in goals.items()}
+    goal = F.col("goal")
+    step = F.when(goal > 0, F.log(goal / F.greatest("reached", F.lit(1e-100)))).otherwise(-math.inf)
+
+    def reached(name: str) -> DataFrame:
+        expected = F.sum(F.col("n_tokens") * F.col("rate")).alias("reached")
+        sums = _with_rate(cells, factors, max_rate).groupBy(name).agg(expected)
+        return join_on(factors[name], sums, [name])
+
+    with ExitStack() as stored:
+        for _ in range(MAX_SWEEPS):
+            # The tables of the sweep before go once this one's are written.
+            with stored.pop_all():
+                keep = stored.enter_context(scratch_tables(cells.sparkSession, "sweep"))
+                for name in DIMENSIONS:
+                    scaled = reached(name).withColumn("log_factor", F.col("log_factor") + step)
+                    factors[name] = keep(scaled.drop("reached"))
+            margins = union_all(reached(name).drop(name) for name in DIMENSIONS)
+            missed = margins.agg(F.max(F.abs(F.col("reached") - goal))).first()[0] or 0.0
+            if missed <= tolerance:
+                break
+        return {name: materialize(table.drop("goal")) for name, table in factors.items()}, missed
+
+
+def _rake_in_memory(
+    cells: DataFrame, goals: Tables, max_rate: float, tolerance: float
+) -> tuple[Tables, float]:
+    """The sweeps of `_rake_by_joins` for a small table, without a Spark job for each step."""
+    table = cells.toArrow().sort_by([(name, "ascending") for name in DIMENSIONS])
+    tokens = table["n_tokens"].to_numpy()
+    margins = {name: goals[name].toArrow() for name in DIMENSIONS}
+    codes = {name: pc.index_in(table[name], margins[name][name]).to_numpy() for name in DIMENSIONS}
+    wanted = {name: margins[name]["goal"].to_numpy() for name in DIMENSIONS}
+    logs = {name: np.zeros(len(goal)) for name, goal in wanted.items()}
+
+    def reached(name: str) -> np.ndarray:
+        rates = np.exp(sum(logs[other][code] for other, code in codes.items()))
+        return np.bincount(codes[name], tokens * np.minimum(rates, max_rate), len(wanted[name]))
+
+    with np.errstate(divide="ignore", over="ignore"):
+        for _ in range(MAX_SWEEPS):
+            for name, goal in wanted.items():
+                logs[name] += np.log(goal / np.maximum(reached(name), 1e-100))
+            missed = max(np.abs(reached(name) - wanted[name]).max(initial=0) for name in DIMENSIONS)
+            if missed <= tolerance:
+                break
+
+    def factors(name: str) -> DataFrame:
+        found = pa.table({name: margins[name][name], "log_factor": logs[name]})
+        return cells.sparkSession.createDataFrame(found)
+
+    return {name: factors(name) for name in DIMENSIONS}, float(missed)

@@ -76,10 +76,47 @@ def test_contradicting_targets_are_reported(docs):
         drawn_tokens(tied, targets={"lang": {"art": 1, "law": 4}, "topic": {"art": 4, "law": 1}})
 
 
-def test_a_long_tail_of_sources_shares_one_factor(docs):
-    many = docs.withColumn("source", docs.doc_id)
+def test_hundreds_of_small_sources_each_meet_their_own_target_beside_a_hot_one(spark):
+    sizes = {"hot": 20_000, **{f"small {number}": 20 + number for number in range(300)}}
+    rows = [(size, "art", "en", source) for source, size in sizes.items()]
+    tail = documents(spark, rows).selectExpr("*", "text AS topic", "doc_id AS size")
+    table = drawn_tokens(tail, token_share=0.1)
+    roots = Counter({source: size**0.5 for source, size in sizes.items()})
+    wanted = {source: root / roots.total() for source, root in roots.items()}
+    assert shares(table, "source", "expected") == pytest.approx(wanted)
+    assert table.expected.sum() == pytest.approx(0.1 * sum(sizes.values()))
+
+
+def test_every_source_of_a_long_tail_has_its_own_factor(docs):
+    many = docs.selectExpr("doc_id AS source", "'en' AS lang", "'art' AS topic", "size")
     mixture = mixing.fit_mixture(many, mixing.document_profile("size", "topic"))
-    assert mixture.categories["source"] == [] and mixture.gap < 1e-6
+    assert mixture.factors["source"].count() == docs.count() and mixture.gap < 1e-6
+
+
+def test_sources_of_one_document_leave_no_room_for_other_targets_but_keep_the_budget(docs):
+    with pytest.warns(UserWarning, match="No mixture meets all targets"):
+        table = drawn_tokens(docs.withColumn("source", docs.doc_id), token_share=0.1)
+    assert table.expected.sum() == pytest.approx(0.1 * table.n_tokens.sum())
+    per_root = table.expected / table.n_tokens**0.5
+    assert per_root.max() < 2 * per_root.min()
+
+
+def test_raking_by_joins_gives_the_same_rates_as_in_memory(docs, monkeypatch):
+    # Both take the same steps, so they have to agree before the fit has settled, too.
+    monkeypatch.setattr(mixing, "MAX_SWEEPS", 3)
+    options = {"targets": {"source": TARGETS["source"]}, "token_share": 0.7}
+    with pytest.warns(UserWarning) as warned:
+        in_memory = drawn_tokens(docs, **options)
+        monkeypatch.setattr(mixing, "SMALL_TABLE_BYTES", 0)
+        by_joins = drawn_tokens(docs, **options)
+
+    def rates(table):
+        return table.groupby(list(mixing.DIMENSIONS)).rate.sum().to_dict()
+
+    assert rates(by_joins) == pytest.approx(rates(in_memory), rel=1e-9)
+    assert (by_joins.rate.min(), by_joins.rate.max()) == (0, 1)
+    first, second = (str(w.message) for w in warned if "No mixture" in str(w.message))
+    assert first == second
 
 
 def test_the_draw_depends_on_the_seed_and_not_on_the_partitioning(spark):
