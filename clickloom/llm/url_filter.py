@@ -5,7 +5,8 @@ wildcards by their form. At each node, branches with too few labelled pages are
 `*`, and so do the branches whose share of bad pages is statistically like that of their siblings;
 their subtrees merge. A template is blocked if its smoothed share of bad pages is high.
 
-Each level is a few aggregations over distinct path shapes, so no task ever holds a whole host.
+The tree is as deep as the paths are, but only a level at which a branch stays apart takes a pass.
+Each pass is a few aggregations over distinct path shapes, so no task ever holds a whole host.
 """
 
 from __future__ import annotations
@@ -23,9 +24,6 @@ from clickloom.sources.parquet import store
 
 ALLOW, BLOCK = "allow", "block"
 
-# The tree has so many levels. The rest of a deeper path is its last segment.
-MAX_DEPTH = 8
-
 # A branch stays apart if its G statistic is significant at 0.1% and its share differs by this much.
 MIN_G_STATISTIC = 10.83
 MIN_DIFFERENCE = 0.1
@@ -74,8 +72,15 @@ def judge_urls(
             F.count("bad").alias("n_labelled"), F.count_if("bad").alias("n_bad")
         )
         shapes = store(shapes.withColumn("template", F.lit("")), f"{scratch.path}/root")
-        for level in range(shapes.agg(F.max(F.size("shape"))).first()[0] or 0):
-            shapes = store(_grow(shapes, level, min_support), f"{scratch.path}/level-{level}")
+        depth = 0
+        while True:
+            apart = store(_apart(shapes, depth, min_support), f"{scratch.path}/apart-{depth}")
+            level = apart.agg(F.min("level")).first()[0]
+            if level is None:
+                break
+            shapes = store(_grow(shapes, apart, depth, level), f"{scratch.path}/level-{level}")
+            depth = level + 1
+        shapes = shapes.withColumn("template", _starred(depth, F.size("shape")))
 
         judged = join_on(rows, _with_purity(shapes, prior_weight), ["host", "shape"], "inner")
         judged = judged.withColumn("rule", _fitting_rule(rules))
@@ -133,17 +138,20 @@ def _shape(path: Column) -> Column:
         path = F.replace(path, F.lit(literal), F.lit(escaped))
     for pattern, wildcard in WILDCARDS:
         path = F.regexp_replace(path, pattern, wildcard)
-    return F.array_remove(F.split(F.btrim(path, F.lit("/")), "/+", MAX_DEPTH), "")
+    return F.array_remove(F.split(F.btrim(path, F.lit("/")), "/+"), "")
+
 
+def _apart(shapes: DataFrame, depth: int, min_support: int) -> DataFrame:
+    """The branches that stand out at any `level` from `depth` on, if all in between are `*`.
 
-def _grow(shapes: DataFrame, level: int, min_support: int) -> DataFrame:
-    """Extend each template by its segment at this level, or by `*` if that does not stand out."""
-    node = ["host", "template"]
+    That holds for the first such level; those below it have to be looked at again.
+    """
+    node = ["host", "template", "level"]
     sums = [F.sum(name).alias(name) for name in ("n_labelled", "n_bad")]
     segment, is_supported = F.col("segment"), F.col("n_labelled") >= min_support
-    shapes = shapes.withColumn("segment", F.get("shape", level))
+    segments = shapes.select("*", F.posexplode("shape").alias("level", "segment"))
 
-    branches = shapes.dropna(subset="segment").groupBy(*node, "segment").agg(*sums)
+    branches = segments.where(F.col("level") >= depth).groupBy(*node, "segment").agg(*sums)
     branches = branches.groupBy(*node, F.when(is_supported, segment).alias("segment")).agg(*sums)
     share = F.col("n_bad") / F.col("n_labelled")
     # Branches are compared with the variable ones that they would join, else with their median.
@@ -154,14 +162,25 @@ def _grow(shapes: DataFrame, level: int, min_support: int) -> DataFrame:
     stands_out = (F.abs(share - F.col("usual")) >= MIN_DIFFERENCE) & (
         _g_statistic(F.col("n_bad"), F.col("n_labelled"), F.col("usual")) >= MIN_G_STATISTIC
     )
-    apart = branches.where(segment.isNotNull() & stands_out)
-    apart = apart.select(*node, "segment", segment.alias("literal"))
+    return branches.where(segment.isNotNull() & stands_out).select(*node, "segment")
+
+
+def _grow(shapes: DataFrame, apart: DataFrame, depth: int, level: int) -> DataFrame:
+    """Extend each template from `depth` through `level`: by `*`, or there by a segment `apart`."""
+    branch, segment = ["host", "template", "segment"], F.col("segment")
+    literals = apart.where(F.col("level") == level).select(*branch, segment.alias("literal"))
     step = F.when(segment.isNotNull(), F.coalesce("literal", F.lit("*")))
-    grown = join_on(shapes, apart, [*node, "segment"])
-    grown = grown.withColumn("template", F.concat_ws("/", "template", step))
+    grown = join_on(shapes.withColumn("segment", F.get("shape", level)), literals, branch)
+    grown = grown.withColumn("template", F.concat_ws("/", _starred(depth, F.lit(level)), step))
     return grown.drop("segment", "literal")
 
 
+def _starred(depth: int, end: Column) -> Column:
+    """The template, with a `*` for each segment that its path has from `depth` up to `end`."""
+    n_segments = F.greatest(F.least(F.size("shape"), end) - depth, F.lit(0))
+    return F.concat("template", F.repeat(F.lit("/*"), n_segments))
+
+
 def _g_statistic(n_bad: Column, n_labelled: Column, usual: Column) -> Column:
     """How unlikely so many bad pages are at the usual share, which is never taken as certain."""
     usual = F.least(F.greatest(usual, F.lit(0.02)), F.lit(0.98))

@@ -93,6 +93,20 @@ def test_a_rule_overrides_the_tree_and_blocking_wins_a_tie(spark, judged):
     assert judge(spark, [("http://a.org/", None)], tied)["a.org/"].verdict == BLOCK
 
 
+def test_a_bad_branch_gets_its_own_verdict_at_any_depth(spark):
+    stems = {depth: f"deep-{depth}.org{'/a' * depth}" for depth in (7, 300)}
+    urls = [
+        (f"http://{stem}/{section}/{'x' * length}", section == "spam")
+        for stem in stems.values()
+        for section, n_pages in (("news", 30), ("spam", 20))
+        for length in range(1, n_pages + 1)
+    ]
+    judged = judge(spark, urls)
+    for depth, stem in stems.items():
+        assert outcome(judged[f"{stem}/spam/x"]) == ("/*" * depth + "/spam/*", BLOCK)
+        assert outcome(judged[f"{stem}/news/x"]) == ("/*" * (depth + 2), ALLOW)
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert judge(spark, []) == {}
 
