@@ -94,6 +94,20 @@ def test_a_four_event_robot_is_flagged_and_short_visits_of_people_are_not(spark)
     assert kinds["robot"] >= 0.95 * len(caught)
 
 
+def test_long_runs_of_a_loop_cluster_though_a_short_run_tops_their_buckets(spark, monkeypatch):
+    monkeypatch.setattr(templates, "TILE_PATTERNS", 2)
+    # All runs have the same beats. That of 20 laps is close in length only to that of 16.
+    laps = [3] * 5 + [7] * 4 + [8] + [13] * 3 + [16] * 2 + [20] + [60]
+    rows = [
+        row
+        for session, n in enumerate(laps)
+        for row in paced(["page_view", "scroll"] * n, "robot", session, [2] * 2 * n)
+    ]
+    members = templates.template_members(events_of(spark, rows))
+    clusters = members.groupBy("cluster_id").agg(F.sort_array(F.collect_set(F.col("length") / 2)))
+    assert sorted(found for _, found in clusters.collect()) == [[3], [7, 8], [13, 16, 20], [60]]
+
+
 def test_the_robots_of_the_sample_outlet_hold_about_a_quarter_of_its_rows(spark, data_root):
     events = Datasets(spark, data_root / "sf0.1").events(OUTLET)
     marked = templates.mark_templated(session_table(events), templates.template_members(events))
