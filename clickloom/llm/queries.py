@@ -43,8 +43,12 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those the rules find, and all spans."""
-    kinds = [rule.kind for rule in RULES]
+    """Each document's secrets: counts and a digest of those the rules find, and all spans.
+
+    A rule's span is its whole match, so that of an assignment starts at the keyword.
+    """
+    rules = [rule._replace(whole_match=True) for rule in RULES]
+    kinds = [rule.kind for rule in rules]
 
     def of_kind(*wanted: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*wanted))
@@ -53,7 +57,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(texts, ",")
 
-    return find_secrets(_documents(spark, data_dir)).select(
+    return find_secrets(_documents(spark, data_dir), rules).select(
         "doc_id",
         *[F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds],
         F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),

@@ -19,12 +19,16 @@ from clickloom.relational import record
 
 
 class Rule(NamedTuple):
-    """A pattern whose `group`, with which each match must end, is a secret if long enough."""
+    """A pattern whose `group`, with which each match must end, is a secret if long enough.
+
+    The span is that of the group or, with `whole_match`, also covers what leads up to it.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 class CharacterClass(NamedTuple):
@@ -135,7 +139,7 @@ def peak_entropy(candidate: Column, alphabet: str, window: int, enough: float =
 
 
 def _by_rule(text: Column, rule: Rule) -> Column:
-    matches = _matches(text, rule.pattern, rule.group)
+    matches = _matches(text, rule.pattern, rule.group, rule.whole_match)
     return F.filter(matches, lambda match: F.length(match["value"]) >= rule.min_length)
 
 
@@ -150,15 +154,19 @@ def _by_entropy(text: Column, characters: CharacterClass, suppressed: Sequence[s
     return F.filter(_matches(text, characters.pattern, 0), is_secret)
 
 
-def _matches(text: Column, pattern: str, group: int) -> Column:
-    """The `value` of the group and the `end` of each leftmost, non-overlapping match."""
+def _matches(text: Column, pattern: str, group: int, whole_match: bool = False) -> Column:
+    """The `value` of the group and the `span` of each leftmost, non-overlapping match."""
 
     def located(values: Column) -> Column:
+        def place(spanned: Column, end: Column) -> Column:
+            return record(start=end - F.length(spanned), end=end)
+
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
         wholes = F.regexp_extract_all(text, F.lit(pattern), 0) if group else values
         steps = F.zip_with(gaps, wholes, lambda gap, whole: F.length(gap) + F.length(whole))
-        ends = F.when(F.size(values) > 0, _let(steps, _running_sums)).otherwise(F.array())
-        return F.zip_with(values, ends, lambda value, end: record(value=value, end=end))
+        spans = F.zip_with(wholes if whole_match else values, _let(steps, _running_sums), place)
+        spans = F.when(F.size(values) > 0, spans).otherwise(F.array())
+        return F.zip_with(values, spans, lambda value, span: record(value=value, span=span))
 
     return _let(F.regexp_extract_all(text, F.lit(pattern), group), located)
 
@@ -175,7 +183,7 @@ def _running_sums(numbers: Column) -> Column:
 
 def _ranked(matches: Column, rank: Column) -> Column:
     def span(match: Column) -> Column:
-        return record(start=match["end"] - F.length(match["value"]), rank=rank, end=match["end"])
+        return record(start=match["span"]["start"], rank=rank, end=match["span"]["end"])
 
     return F.transform(matches, span)
 

@@ -31,7 +31,7 @@ PLAIN_RULES = [
 
 def rule_spans(text):
     spans = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, shortest) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -69,6 +69,13 @@ def test_the_query_agrees_with_plain_regular_expressions(spark, data_root, tmp_p
     assert_runs_no_python(result)
 
 
+def test_the_query_spans_an_assignment_from_its_keyword_but_measures_its_value(spark, tmp_path):
+    texts = ['🙂 token = "' + "f" * 24 + '"', "password = short", "API_KEY:abcdef"]
+    pq.write_table(arrow_documents(enumerate(texts)), tmp_path / "documents.parquet")
+    rows = queries.secret_scan(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.spans for row in rows] == ["assign:2:35,hex:11:35", "", "assign:0:14"]
+
+
 def test_incremental_entropy_equals_counting_every_window_afresh(spark):
     chance, window = random.Random(1), 12
     texts = [
