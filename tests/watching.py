@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
 from pyspark import Accumulator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.sources.incremental import IncrementalTable
@@ -37,3 +39,29 @@ def counting_rows(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
         return True
 
     return rows.where(F.udf(count, "boolean").asNondeterministic()()), counter
+
+
+def without_broadcasts(spark: SparkSession) -> SparkSession:
+    """A session that plans joins as for tables too large to be broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
+@contextmanager
+def shuffled(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended, the `rows` and `bytes` that its jobs wrote to shuffles."""
+    context, tag, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        # Spark forgets skipped stages first, and those have written nothing.
+        if context.statusTracker().getStageInfo(stage):
+            attempt = engine.statusStore().lastStageAttempt(stage)
+            totals.update(rows=attempt.shuffleWriteRecords(), bytes=attempt.shuffleWriteBytes())
