@@ -10,23 +10,24 @@ import pyarrow as pa
 
 def pack(*arrays: np.ndarray) -> bytes:
     """Each byte position of an array is compressed apart, since it has statistics of its own."""
-    packet = io.BytesIO()
+    packet, codec = io.BytesIO(), pa.Codec("zstd")
     for values in arrays:
         packet.write(len(values).to_bytes(4))
-        for plane in np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T:
-            compressed = pa.compress(plane.tobytes(), "zstd", asbytes=True)
+        planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+        for plane in np.ascontiguousarray(planes):
+            compressed = codec.compress(plane, asbytes=True)
             packet.write(len(compressed).to_bytes(4) + compressed)
     return packet.getvalue()
 
 
 def unpack(packed: bytes, *types: type) -> list[np.ndarray]:
     """The arrays of a packet, given their types."""
-    packet, arrays = io.BytesIO(packed), []
+    packet, codec, arrays = io.BytesIO(packed), pa.Codec("zstd"), []
     for dtype in map(np.dtype, types):
         length = int.from_bytes(packet.read(4))
         values = np.empty((length, dtype.itemsize), np.uint8)
         for plane in values.T:
             compressed = packet.read(int.from_bytes(packet.read(4)))
-            plane[:] = np.frombuffer(pa.decompress(compressed, length, "zstd"), np.uint8)
+            plane[:] = np.frombuffer(codec.decompress(compressed, length), np.uint8)
         arrays.append(values.view(dtype).ravel())
     return arrays

@@ -14,8 +14,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from clickloom.llm.batches import Words, hashes_of, runs, slices, stir
+from clickloom.llm.batches import runs, slices, stir
 from clickloom.llm.packets import pack, unpack
+from clickloom.llm.word_hashes import hashed_words
 
 # The edge of a text and the words on the shortlist have short ids. Other ids are LONG or more.
 SHORT_BITS, LONG_BITS = 16, 48
@@ -51,21 +52,22 @@ class Sharding:
     def of(self, grams: np.ndarray) -> np.ndarray:
         last = grams[-1]
         if len(grams) == 1:
-            return np.where(last < LONG, EVERY_SHARD, _scatter(last) % self.n_shards)
-        ending = np.where(last < LONG, grams[-2] << SHORT_BITS | last, last)
-        is_crowded = (self.crowded.get_indexer(ending) >= 0) & (last < LONG)
-        shards = _scatter(ending) % self.n_shards
-        spread = _scatter(ending[is_crowded] + _scatter(grams[0, is_crowded])) % self.n_shards
-        shards[is_crowded] = spread if len(grams) == 3 else EVERY_SHARD
+            return np.where(last < LONG, EVERY_SHARD, _bucket(last, self.n_shards))
+        is_short = last < LONG
+        ending = (grams[-2] << SHORT_BITS) * is_short | last
+        crowded = np.flatnonzero((self.crowded.get_indexer(ending) >= 0) & is_short)
+        shards = _bucket(ending, self.n_shards)
+        spread = _bucket(ending[crowded] + _scatter(grams[0, crowded]), self.n_shards)
+        shards[crowded] = spread if len(grams) == 3 else EVERY_SHARD
         return shards
 
 
 def word_counts(batches: Batches) -> Batches:
     """Partial counts `n` of each word's `hash` in the texts."""
-    for batch in _sliced(batches):
-        words = Words.of(batch["text"])
-        hashes = hashes_of(words.distinct).view(np.int64)
-        yield pa.record_batch({"hash": hashes, "n": np.bincount(words.codes)})
+    words = (hashed_words(batch["text"])[0].view(np.int64) for batch in _sliced(batches))
+    for table in _joined(pa.record_batch({"hash": hashes}) for hashes in words):
+        distinct, counts = np.unique(table["hash"].to_numpy(), return_counts=True)
+        yield pa.record_batch({"hash": distinct, "n": counts})
 
 
 def trigram_rows(batches: Batches, shortlist: pd.Index, part: int, n_parts: int) -> Batches:
@@ -73,7 +75,7 @@ def trigram_rows(batches: Batches, shortlist: pd.Index, part: int, n_parts: int)
     for batch in _sliced(batches):
         grams, _ = _trigrams(batch["text"], shortlist)
         yield pa.record_batch(
-            list(grams.compress(_scatter(grams[1]) % n_parts == part, axis=1)), ["a", "b", "c"]
+            list(grams.compress(_bucket(grams[1], n_parts) == part, axis=1)), ["a", "b", "c"]
         )
 
 
@@ -101,15 +103,15 @@ def request_packets(
         ids, text_hashes = batch["id"].to_numpy(), batch["text_hash"].to_numpy()
         grams, owners = _trigrams(batch["text"], shortlist)
         shards = sharding.of(grams)
-        wanted = np.flatnonzero(lanes[shards])
-        shards, luck = shards[wanted], _scatter(ids + text_hashes)[owners[wanted]]
-        targets = first_lanes[shards] + luck % lanes[shards]
+        wanted = np.flatnonzero((lanes > 0).take(shards))
+        shards, names = shards[wanted], (ids + text_hashes)[owners[wanted]]
+        targets = first_lanes[shards] + _bucket(names, lanes[shards])
         order = np.argsort(targets.astype(np.min_scalar_type(lanes.sum())), kind="stable")
         wanted, targets, packets = wanted[order], targets[order], []
         for run in runs(targets):
             docs, counts = np.unique(owners[wanted[run]], return_counts=True)
             words = grams.take(wanted[run], axis=1).ravel()
-            short, long = np.minimum(words, LONG).astype(np.uint16), words[words >= LONG]
+            short, long = np.minimum(words, LONG).astype(np.uint16), words.compress(words >= LONG)
             packet = pack(ids[docs], text_hashes[docs], counts.astype(np.int32), short, long)
             packets.append((targets[run.start], REQUESTS, counts.sum(), packet))
         if packets:
@@ -140,14 +142,16 @@ class _Entries:
     def __init__(self, packets: Iterable[bytes], defaults: Sequence[float]):
         parts = [unpack(packet, np.int64, np.float32) for packet in packets]
         parts.append([np.array([-1]), np.array(defaults, np.float32)])
-        self._keys = pd.Index(np.concatenate([np.cumsum(gaps) for gaps, _ in parts]))
-        self._values = np.hstack([values.reshape(len(defaults), -1) for _, values in parts])
-        if not self._keys.is_unique:
-            is_first = ~self._keys.duplicated()
-            self._keys, self._values = self._keys[is_first], self._values.compress(is_first, axis=1)
+        keys = np.concatenate([np.cumsum(gaps) for gaps, _ in parts])
+        values = np.hstack([values.reshape(len(defaults), -1) for _, values in parts]).T
+        # Sorting finds repeated keys for much less than a hash table that has to be built again.
+        if not np.diff(np.sort(keys)).all():
+            kept = _one_of_each(keys)
+            keys, values = keys[kept], values[kept]
+        self._keys, self._values = pd.Index(keys), np.ascontiguousarray(values)
 
     def get(self, keys: np.ndarray) -> np.ndarray:
-        return self._values.take(self._keys.get_indexer(keys), axis=1).astype(np.float64)
+        return self._values.take(self._keys.get_indexer(keys), axis=0).T.astype(np.float64, "C")
 
 
 def _score(packet: bytes, tables: dict[int, _Entries]) -> pa.RecordBatch:
@@ -155,17 +159,22 @@ def _score(packet: bytes, tables: dict[int, _Entries]) -> pa.RecordBatch:
         packet, np.int64, np.int64, np.int32, np.uint16, np.int64
     )
     words = short.astype(np.int64)
-    words[short == LONG] = long
+    words[np.flatnonzero(short == LONG)] = long
     grams = words.reshape(3, -1)
     pairs, last = _keys(grams[1:]), grams[2]
 
     chance, word_backoff = tables[WORDS].get(last)
     lift, middle_backoff = tables[BIGRAMS].get(pairs)
-    seen = np.flatnonzero(lift)
+    is_known = lift != 0
+    seen = np.flatnonzero(is_known)
     lift[seen] += tables[TRIGRAMS].get(_keys(grams.take(seen, axis=1)))[0] / middle_backoff[seen]
     # Nothing follows the end of a text, so it is charged for the context of the first word.
-    (pair_backoff,) = tables[CONTEXTS].get(np.where(last == BOUNDARY, BOUNDARY, pairs))
-    chance = (chance + lift) * word_backoff * pair_backoff
+    is_end = last == BOUNDARY
+    pairs[is_end] = BOUNDARY
+    chance = (chance + lift) * word_backoff
+    # Any other pair is a context only if it is a known bigram.
+    contexts = np.flatnonzero(is_known | is_end)
+    chance[contexts] *= tables[CONTEXTS].get(pairs[contexts])[0]
 
     surprise = np.rint(-np.log(chance) * UNITS_PER_NAT).astype(np.int64)
     sums = np.add.reduceat(surprise, np.cumsum(counts) - counts)
@@ -175,16 +184,16 @@ def _score(packet: bytes, tables: dict[int, _Entries]) -> pa.RecordBatch:
 
 def _trigrams(texts: pa.Array, shortlist: pd.Index) -> tuple[np.ndarray, np.ndarray]:
     """The trigrams that predict each word and the end of each text, and the number of that text."""
-    words = Words.of(texts)
-    hashes = hashes_of(words.distinct)
-    places = shortlist.get_indexer(hashes.view(np.int64))
-    ids = np.where(places >= 0, places + 1, np.maximum(_shortened(hashes), LONG))
-    padded = np.full(len(words.codes) + 2 * len(texts) + 1, BOUNDARY)
-    padded[np.arange(len(words.codes)) + 2 * words.owners + 2] = ids[words.codes]
+    hashes, counts = hashed_words(texts)
+    ids = shortlist.get_indexer(hashes.view(np.int64)) + 1
+    rare = np.flatnonzero(ids == 0)
+    ids[rare] = np.maximum(_shortened(hashes[rare]), LONG)
 
-    owners = np.repeat(np.arange(len(texts)), words.counts + 1)
-    starts = np.arange(len(owners)) + owners
-    return np.stack([padded[offset:][starts] for offset in range(3)]), owners
+    padded = np.insert(ids, np.r_[0, 0, np.cumsum(counts)], BOUNDARY)
+    grams = np.stack([padded[:-2], padded[1:-1], padded[2:]])
+    # One boundary parts two texts, so a first trigram would reach into the text before.
+    grams[0, np.cumsum(counts + 1)[:-1]] = BOUNDARY
+    return grams, np.repeat(np.arange(len(texts)), counts + 1)
 
 
 def _keys(grams: np.ndarray) -> np.ndarray:
@@ -200,9 +209,10 @@ def _keys(grams: np.ndarray) -> np.ndarray:
 def _entry_packets(
     kind: int, grams: np.ndarray, values: Sequence[np.ndarray], sharding: Sharding
 ) -> pa.RecordBatch:
-    keys, firsts = np.unique(_keys(grams), return_index=True)
-    figures = np.array(values, np.float32).take(firsts, axis=1)
-    shards = sharding.of(grams.take(firsts, axis=1))
+    keys = _keys(grams)
+    kept = _one_of_each(keys)
+    keys, shards = keys[kept], sharding.of(grams)[kept]
+    figures = np.array(values, np.float32).take(kept, axis=1)
     order = np.argsort(shards.astype(np.min_scalar_type(-sharding.n_shards)), kind="stable")
     packets = []
     for rows in map(order.__getitem__, runs(shards[order])):
@@ -211,15 +221,26 @@ def _entry_packets(
     return _as_batch(packets)
 
 
+def _one_of_each(keys: np.ndarray) -> np.ndarray:
+    """One place of each distinct key, in the order of the keys."""
+    order = np.argsort(keys)
+    return order.compress(np.r_[True, np.diff(keys[order]) != 0])
+
+
 def _shortened(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - LONG_BITS)).view(np.int64)
 
 
 def _scatter(numbers: np.ndarray) -> np.ndarray:
-    """A non-negative hash of each number."""
+    """A 31-bit hash of each number."""
     return (stir(numbers.view(np.uint64)) >> np.uint64(33)).view(np.int64)
 
 
+def _bucket(numbers: np.ndarray, n_buckets: int | np.ndarray) -> np.ndarray:
+    """A hash of each number below `n_buckets`. Scaling it down is much faster than dividing."""
+    return _scatter(numbers) * n_buckets >> 31
+
+
 def _as_batch(packets: list[tuple]) -> pa.RecordBatch:
     schema = pa.schema(
         {"target": pa.int32(), "kind": pa.int32(), "size": pa.int64(), "packet": pa.binary()}

@@ -1,17 +1,23 @@
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from statistics import mean
 from unittest.mock import patch
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
-from clickloom.llm import kneser_ney, queries
+from clickloom.llm import kneser_ney, queries, trigram_shards
 from clickloom.llm.kneser_ney import TrigramModel
 from clickloom.llm.packets import pack, unpack
 from clickloom.llm.perplexity import judge_perplexity
+from clickloom.sources.files import Folder
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 
 EDGE, UNKNOWN = " edge", " unknown"
@@ -129,6 +135,41 @@ def test_without_trusted_text_nothing_is_rejected(spark):
     assert judge_perplexity(documents(spark, []), nobody).collect() == []
 
 
+def test_ordinary_words_take_no_python_call_each():
+    texts = [prose(1, 500), prose(2, 500, "ru")]
+    batch = pa.record_batch({"id": [1, 2], "text_hash": [3, 4], "text": texts})
+    nothing = pd.Index([], np.int64)
+    sharding, lanes = trigram_shards.Sharding(2, nothing), np.array([1, 3])
+    with patch.object(xxhash, "xxh3_64_intdigest", wraps=xxhash.xxh3_64_intdigest) as hash_one:
+        (words,) = trigram_shards.word_counts([batch])
+        (trigrams,) = trigram_shards.trigram_rows([batch], nothing, 0, 1)
+        (requests,) = trigram_shards.request_packets([batch], nothing, sharding, lanes)
+    assert words["n"].sum().as_py() == 1000
+    assert len(trigrams) == requests["size"].sum().as_py() == 1002
+    assert hash_one.call_count == 0
+
+
+def test_weighing_shuffles_the_grams_once_and_without_their_window_key(spark):
+    counts = spark.range(9).selectExpr("id % 3 AS b", "id AS c", "id + 1 AS n")
+    weights = kneser_ney._weights(counts, F.col("n") / 2, kneser_ney._Crowd(100, 5))
+    plan = weights._jdf.queryExecution().executedPlan().toString()
+    # The other shuffle is that of the partial sums of crowded contexts.
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["xxhash64", "b"]
+
+
+def test_training_leaves_no_storage_settings_behind(spark, model_path):
+    assert spark.conf.get("parquet.enable.dictionary", None) is None
+    assert spark.conf.get("parquet.compression.codec.zstd.level", None) is None
+    assert spark.conf.get("spark.sql.parquet.compression.codec") == "snappy"
+
+
+def test_a_model_of_another_format_is_refused(spark, tmp_path):
+    saved = {"shortlist": [], "n_shards": 1, "crowded": [0], "unseen_probability": 1.0}
+    Folder(spark, str(tmp_path)).create_record("model", saved)
+    with pytest.raises(ValueError, match="trained again"):
+        TrigramModel.load(spark, str(tmp_path))
+
+
 def test_packets_round_trip():
     arrays = [np.array([-1, 2**62, 0]), np.array([0.5, 1e-30], np.float32), np.array([], np.int32)]
     unpacked = unpack(pack(*arrays), np.int64, np.float32, np.int32)
